@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The nearest doubles below and above what each integer type can hold.
+_OPEN_RANGES = {"int": (-(2**31) - 1, 2**31), "bigint": (-(2**63) - 2048, 2**63)}
+
 
 def is_present(name: str) -> Column:
     """Neither null nor NaN. The null test is spelled out so that it reaches the file scan."""
@@ -14,8 +17,13 @@ def nan_to_null(number: Column | str) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
-def truncate(number: Column | str, to: str = "int") -> Column:
-    """Drop the fraction, toward zero. A number that does not fit fails the job, in ANSI mode or not."""
-    value = nan_to_null(number)
-    overflow = F.raise_error(F.format_string(f"%s does not fit the type {to}", value))
-    return F.when(F.isnotnull(value), F.coalesce(value.try_cast(to), overflow))
+def truncate(number: str, to: str = "int") -> Column:
+    """A column or SQL expression without its fraction, toward zero.
+
+    A number that does not fit the type fails the job, whether or not the session is in ANSI mode.
+    """
+    low, high = _OPEN_RANGES[to]
+    return F.expr(
+        f"CASE WHEN {number} > {low}D AND {number} < {high}D THEN CAST({number} AS {to})"
+        f" WHEN nanvl({number}, NULL) IS NOT NULL THEN raise_error('{number} does not fit the type {to}') END"
+    )

@@ -16,12 +16,7 @@ def loose_name(name: Column | str) -> Column:
     return F.translate(F.trim(name), ascii_uppercase, ascii_lowercase)
 
 
-def fit_width(text: Column | str, width: int) -> Column:
-    """The text without the spaces beyond ``width``; null if anything else lies beyond it."""
-    return F.when(F.length(F.rtrim(text)) <= width, F.substring(text, 1, width))
-
-
 def require_width(name: str, width: int) -> Column:
-    """Like :func:`fit_width`, but text that is too long fails the job."""
+    """A column without its spaces beyond ``width``. Anything else beyond it fails the job."""
     too_long = F.raise_error(f"{name} holds text of more than {width} characters")
-    return F.when(F.isnotnull(name), F.coalesce(fit_width(name, width), too_long))
+    return F.when(F.length(F.rtrim(name)) > width, too_long).otherwise(F.substring(name, 1, width))

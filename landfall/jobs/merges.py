@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import month_label, month_start
 from landfall.operators.cleaning import clean
 from landfall.operators.counting import stays_by
+from landfall.operators.joins import KeyedLookup
 from landfall.operators.star import country_dimension
 from landfall.operators.versions import extend_history, live, newest_per_id, revision_rows
-from landfall.runtime import broadcast_if_small, staged
+from landfall.runtime import staged
 from landfall.schemas import FACT_COLUMNS, SCORE, Layout
 from landfall.sources.tables import Table, Warehouse
 
@@ -51,11 +52,11 @@ def upsert(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
         table.replace(changes)
         return
     with staged(changes) as changes:
-        (ids,) = broadcast_if_small(changes.select("id"))
-        months = table.months_of(table.read().join(ids, "id", "left_semi").unionByName(changes))
+        ids = KeyedLookup(changes.select("id"), "id", table.read())
+        months = table.months_of(ids.join(table.read(), "left_semi").unionByName(changes))
         stored = table.read(months)
-        winners = newest_per_id(stored.join(ids, "id", "left_semi").unionByName(changes), order)
-        table.replace_months(stored.join(ids, "id", "left_anti").unionByName(winners), months)
+        winners = newest_per_id(ids.join(stored, "left_semi").unionByName(changes), order)
+        table.replace_months(ids.join(stored, "left_anti").unionByName(winners), months)
 
 
 def upsert_filings(raw: DataFrame, warehouse: Warehouse) -> Table:
@@ -96,8 +97,8 @@ def revise_summary(fact: DataFrame, revisions: DataFrame, warehouse: Warehouse)
     apply_revisions(revisions, latest)
     included = latest.read(version=latest.version(included_version))
     news = latest.read().join(included, "revision_id", "left_anti")
-    (first_revised,) = broadcast_if_small(latest.read().join(included, "id", "left_anti").select("id"))
-    superseded = fact.join(first_revised, "id", "left_semi").unionByName(
+    first_revised = KeyedLookup(latest.read().join(included, "id", "left_anti").select("id"), "id", fact)
+    superseded = first_revised.join(fact, "left_semi").unionByName(
         live(included).join(news, "id", "left_semi").drop("revision_id")
     )
     corrections = _add_up(_summarise(live(news)), _summarise(superseded, sign=-1))

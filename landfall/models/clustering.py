@@ -1,9 +1,11 @@
 """Kinds of market and segments of visitors, by k-means."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from landfall.operators.cleaning import AIR
 from landfall.operators.counting import count_by
 from landfall.runtime import checkpoint
 
+MAX_ITERATIONS = 200
+
 # What describes a country as a market: the shares of its arrivals that meet these conditions.
 MARKET_SHARES = {
     "work_share": "visa_type = 1",
@@ -24,7 +28,7 @@ def cluster_countries(fact: DataFrame, clusters: int = 5, seed: int = 0) -> Data
     """Group the countries of residence by why and how their residents travel. Countries weigh equally."""
     shares = [F.expr(f"count_if({condition}) / count(*) AS {name}") for name, condition in MARKET_SHARES.items()]
     countries = checkpoint(fact.groupBy("arrival_country").agg(F.count("*").alias("arrivals"), *shares))
-    return with_clusters(countries, list(MARKET_SHARES), F.lit(1.0), clusters, seed)
+    return with_clusters(countries, list(MARKET_SHARES), F.lit(1.0), clusters, tolerance=1e-4, seed=seed)
 
 
 def segment_visitors(fact: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
@@ -37,7 +41,7 @@ def segment_visitors(fact: DataFrame, segments: int = 6, seed: int = 0) -> DataF
     points = cells.selectExpr("*", *(f"{value} AS {axis}" for axis, value in axes.items()))
     deviations = points.agg(*(_deviation(axis) for axis in axes)).first()
     scaled = {axis: F.col(axis) * (1 / spread if spread else 0.0) for axis, spread in zip(axes, deviations, strict=True)}
-    clustered = with_clusters(points.withColumns(scaled), list(axes), F.col("arrivals"), segments, seed)
+    clustered = with_clusters(points.withColumns(scaled), list(axes), F.col("arrivals"), segments, tolerance=5e-3, seed=seed)
     return clustered.selectExpr("age", "duration", "arrivals", "cluster AS segment")
 
 
@@ -47,14 +51,25 @@ def _deviation(axis: str) -> Column:
 
 
 def with_clusters(
-    points: DataFrame, axes: Sequence[str], weight: Column, clusters: int, seed: int, starts: int = 3
+    points: DataFrame, axes: Sequence[str], weight: Column, clusters: int, tolerance: float, seed: int, starts: int = 4
 ) -> DataFrame:
-    """Add the ``cluster`` of each point, from the best of several k-means runs."""
-    vectors = VectorAssembler(inputCols=list(axes), outputCol="point").transform(points).withColumn("mass", weight)
-    models = [
-        KMeans(k=clusters, seed=seed + start, featuresCol="point", weightCol="mass", predictionCol="cluster", maxIter=200, tol=1e-4).fit(vectors)
-        for start in range(starts)
-    ]
-    print([(m.summary.trainingCost, m.summary.numIter) for m in models])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).drop("point", "mass")
+    """Add the ``cluster`` of each point. With no more distinct points than clusters, each is its own.
+
+    K-means can end in a poor local optimum or with an empty cluster, so it is run from several starts
+    side by side, each until no centre moves by ``tolerance``, and the best outcome is kept.
+    """
+    distinct = points.select(*axes).distinct().take(clusters + 1)
+    if len(distinct) <= clusters:
+        known = F.lit([list(point) for point in sorted(distinct)]).cast("array<array<double>>")
+        return points.withColumn("cluster", (F.array_position(known, F.array(*axes)) - 1).cast("int"))
+
+    vectors = points.withColumns({"features": array_to_vector(F.array(*axes)), "mass": weight})
+
+    def fit(start: int) -> KMeansModel:
+        settings = {"k": clusters, "seed": seed + start, "tol": tolerance, "maxIter": MAX_ITERATIONS}
+        return KMeans(weightCol="mass", predictionCol="cluster", **settings).fit(vectors)
+
+    with ThreadPoolExecutor(starts) as pool:
+        models = list(pool.map(inheritable_thread_target(points.sparkSession)(fit), range(starts)))
+    best = max(models, key=lambda model: (sum(map(bool, model.summary.clusterSizes)), -model.summary.trainingCost))
+    return best.transform(vectors).drop("features", "mass")

@@ -69,7 +69,7 @@ def fact_columns() -> dict[str, Column]:
         "mode": truncate("i94mode"),
         "airline": F.col("airline"),
         # Whole days between two moments, which can be one less than the days between their dates.
-        "duration": truncate(F.col("depdate") - F.col("arrdate")),
+        "duration": truncate("depdate - arrdate"),
     }
     return {name: column.alias(name) for name, column in columns.items()}
 

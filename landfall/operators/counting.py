@@ -5,7 +5,7 @@ are, and Spark forms it before the shuffle, where a hot value costs nothing extr
 in the reports run on such counts, never on the arrivals themselves.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,14 +38,15 @@ def with_share(counts: DataFrame, *within: str, of: str = "arrivals") -> DataFra
     return counts.withColumn("share", F.col(of) / total)
 
 
-def stack_attributes(rows: DataFrame, kept: Sequence[Column | str], attributes: Mapping[str, str]) -> DataFrame:
-    """One row per input row and ``attribute``, with its ``value`` as text.
-
-    Grouping the outcome counts all attributes in one pass. ``attributes`` maps labels to columns.
-    """
-    pairs = [f"named_struct('attribute', '{label}', 'value', string({name}))" for label, name in attributes.items()]
-    narrow = rows.select(*kept, F.expr(f"array({', '.join(pairs)})").alias("pairs"))
-    return narrow.select("*", F.inline("pairs")).drop("pairs")
+def count_by_attribute(
+    rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], *measures: Column
+) -> DataFrame:
+    """``arrivals`` and other measures per keys, ``attribute`` and its ``value`` as text, all in one pass."""
+    attribute = F.coalesce(*(F.expr(f"if(grouping({name}) = 0, '{name}', NULL)") for name in attributes))
+    value = F.coalesce(*(F.expr(f"string({name})") for name in attributes))
+    groups = rows.groupingSets([[*keys, name] for name in attributes], *keys, *attributes)
+    counts = groups.agg(attribute.alias("attribute"), F.count("*").alias("arrivals"), *measures)
+    return counts.withColumn("value", value).drop(*attributes)
 
 
 def with_running_counts(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.cleaning import by_air
-from landfall.operators.counting import commonest, count_by, group_total, stack_attributes
+from landfall.operators.counting import commonest, count_by, count_by_attribute, group_total
 from landfall.operators.matrices import column_products
 
 PURPOSE_ATTRIBUTES = ("gender", "mode", "airline", "region", "day")
@@ -48,8 +48,7 @@ def purpose_associations(documents: DataFrame) -> DataFrame:
     Empty cells are never formed. Each would add its expected count to the statistic, and for one
     value these add up to the value's arrivals times the share of the purposes that it lacks.
     """
-    stacked = stack_attributes(documents, ["visa"], {name: name for name in PURPOSE_ATTRIBUTES})
-    cells = count_by(stacked, "attribute", "value", "visa").withColumns(
+    cells = count_by_attribute(documents, ["visa"], PURPOSE_ATTRIBUTES).withColumns(
         {
             "total": group_total("attribute"),
             "purpose_no": F.dense_rank().over(Window.partitionBy("attribute").orderBy("visa")),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import month_label, month_start
 from landfall.functions.numbers import is_present
 from landfall.operators import cleaning
-from landfall.operators.counting import count_by, stack_attributes, with_share
+from landfall.operators.counting import count_by, count_by_attribute, with_share
 from landfall.operators.star import country_dimension
 from landfall.runtime import report_frame
 from landfall.schemas import FACT, RAW_COLUMNS
@@ -17,7 +17,7 @@ from landfall.sources.inputs import Lookups
 
 # The kinds of code in the fact, and the columns that hold them.
 CODE_COLUMNS = {"visa": "visa_type", "mode": "mode", "country": "arrival_country"}
-MIX_ATTRIBUTES = {**CODE_COLUMNS, "gender": "gender", "airline": "airline"}
+MIX_ATTRIBUTES = (*CODE_COLUMNS, "gender", "airline")
 
 
 def profile(raw: DataFrame) -> DataFrame:
@@ -149,15 +149,16 @@ def audit_deliveries(parsed: DataFrame) -> DataFrame:
     }
     return parsed.groupBy("delivery").agg(
         F.count("*").alias("lines"),
-        F.count("problem").alias("bad_lines"),
-        *(F.count_if(F.isnull("problem") & applies).alias(name) for name, applies in findings.items()),
+        F.count_if(~F.col("is_good")).alias("bad_lines"),
+        *(F.count_if(F.col("is_good") & applies).alias(name) for name, applies in findings.items()),
     )
 
 
 def mix_drift(fact: DataFrame) -> DataFrame:
     """The total variation distance between each month's mix of values and that of the month before."""
-    stacked = stack_attributes(fact, [month_start("arrival_date").alias("month")], MIX_ATTRIBUTES)
-    shares = with_share(count_by(stacked, "month", "attribute", "value"), "month", "attribute")
+    by_month = fact.withColumn("month", month_start("arrival_date"))
+    labelled = by_month.withColumnsRenamed({name: kind for kind, name in CODE_COLUMNS.items()})
+    shares = with_share(count_by_attribute(labelled, ["month"], MIX_ATTRIBUTES), "month", "attribute")
     # Each share stands in its own month as the current one, and in the next as the earlier one.
     sides = shares.selectExpr(
         "attribute", "value", "stack(2, month, share, 0D, add_months(month, 1), 0D, share) AS (month, now, before)"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_label, month_start
-from landfall.operators.counting import count_by, stack_attributes, stays_by, with_average_stay, with_share
+from landfall.operators.counting import count_by, count_by_attribute, stays_by, with_average_stay, with_share
 from landfall.operators.documents import FLAG_SCORES
 
 PANELS = ("gender", "visa", "airline", "day", *FLAG_SCORES)
@@ -24,9 +24,9 @@ def average_stay(documents: DataFrame, column: str) -> DataFrame:
 
 def monthly_panels(flagged: DataFrame) -> DataFrame:
     """The buckets of all panels for every month, from one pass over documents with home flags."""
-    kept = [month_start("arrival_date").alias("month"), "duration"]
-    stacked = stack_attributes(flagged, kept, {panel: panel for panel in PANELS})
-    return with_share(stays_by(stacked, "month", "attribute", "value"), "month", "attribute").select(
+    by_month = flagged.withColumn("month", month_start("arrival_date"))
+    buckets = count_by_attribute(by_month, ["month"], PANELS, F.sum("duration").alias("total_stay"))
+    return with_share(with_average_stay(buckets), "month", "attribute").select(
         month_label("month").alias("arrival_month"),
         F.col("attribute").alias("panel"),
         F.col("value").alias("bucket"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.numbers import is_present
 from landfall.operators.cleaning import fact_columns
+from landfall.operators.joins import KeyedLookup
 from landfall.runtime import stage
 
 
@@ -14,13 +15,13 @@ def link_visits(raw: DataFrame) -> DataFrame:
     admitted = filings.where(is_present("admnum") & (F.col("admnum") != 0))
     # Linking each number to the smallest of its admission connects them with one edge each.
     admissions = admitted.groupBy("admnum").agg(F.min("id").alias("other"), F.max("id").alias("largest"))
-    shared = stage(admissions.where("other < largest").drop("largest"))
-    members = connected_components(admitted.join(shared, "admnum").select("id", "other"))
+    shared = KeyedLookup(stage(admissions.where("other < largest").drop("largest")), "admnum", admitted)
+    members = connected_components(shared.join(admitted).select("id", "other"))
     visits = stage(members.groupBy("component").agg(F.min("id").alias("visit_id"), F.count("*").alias("visit_size")))
     return (
         filings.select("id")
         .distinct()
-        .join(members.join(visits, "component"), "id", "left")
+        .join(KeyedLookup(visits, "component", members).join(members), "id", "left")
         .selectExpr("id", "coalesce(visit_id, id) AS visit_id", "coalesce(visit_size, 1) AS visit_size")
     )
 
@@ -31,23 +32,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every id merges into whichever
     of itself and its neighbours has the lowest hash, until no edge is left. The graph shrinks by a
     constant factor each time, so even a chain takes a logarithmic number of steps. A hub is handled
-    by partial aggregation and by joins that adaptive execution can split; no neighbours are gathered.
+    by partial aggregation and salted joins; its neighbours are never gathered.
     """
     merges = []
     edges = stage(_proper(edges))
     while not edges.isEmpty():
         both_ways = edges.selectExpr("stack(2, id, other, other, id) AS (id, other)")
         # Each hash serves twice: a hub first takes its lowest neighbour's id, then draws in all others.
-        salt = len(merges) // 2
-        lower = f"if(xxhash64({salt}, other) < xxhash64({salt}, id), other, id)"
-        merge = stage(both_ways.groupBy("id").agg(F.expr(f"min_by({lower}, xxhash64({salt}, {lower})) AS component")))
+        seed = len(merges) // 2
+        lower = f"if(xxhash64({seed}, other) < xxhash64({seed}, id), other, id)"
+        merge = stage(both_ways.groupBy("id").agg(F.expr(f"min_by({lower}, xxhash64({seed}, {lower})) AS component")))
         merges.append(merge)
-        edges = stage(_proper(_relabel(_relabel(edges, "id", merge), "other", merge)))
+        lookup = KeyedLookup(merge, "id", both_ways)
+        # Each join relabels the first end of an edge and turns the edge around.
+        for _ in range(2):
+            edges = lookup.join(edges).selectExpr("other AS id", "component AS other")
+        edges = stage(_proper(edges))
     if not merges:
         return edges.withColumnRenamed("other", "component")
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = stage(_relabel(merge, "component", labels))
+        later = KeyedLookup(labels.selectExpr("id AS component", "component AS final"), "component", merge)
+        labels = stage(later.join(merge, "left").selectExpr("id", "coalesce(final, component) AS component"))
     return labels
 
 
@@ -55,9 +61,3 @@ def _proper(edges: DataFrame) -> DataFrame:
     """Each edge once, and no loops."""
     ordered = edges.where("id != other").selectExpr("greatest(id, other) AS id", "least(id, other) AS other")
     return ordered.distinct()
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the ids in a column by their components, where they have one."""
-    joined = rows.join(labels.selectExpr(f"id AS {column}", "component AS label"), column, "left")
-    return joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.jobs.staging import quarantine
 from landfall.operators import names, quality, visits
 from landfall.plans.common import WITH_FACT, WITH_FACT_LINES, fact_of, raw_of, warehouse_at
-from landfall.schemas import FACT, RAW_COLUMNS
-from landfall.sources.delimited import FACT_FILES, parse_lines
+from landfall.schemas import RAW_COLUMNS
+from landfall.sources.delimited import FACT_FILES
 from landfall.sources.inputs import read_input, read_lookups
 
 
@@ -124,7 +124,7 @@ SELECT id, min(other) AS visit_id, count(*) AS visit_size FROM reach GROUP BY id
 
 def audit_fact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged delivery of fact files, checked against the table's types and the cleaning rules."""
-    return quality.audit_deliveries(parse_lines(read_input(spark, data_dir, "fact_lines"), FACT.columns, FACT_FILES))
+    return quality.audit_deliveries(FACT_FILES.parse(read_input(spark, data_dir, "fact_lines")))
 
 
 DELIVERY_AUDIT_SQL = f"""{WITH_FACT_LINES}

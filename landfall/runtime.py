@@ -71,22 +71,24 @@ def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(*frames: DataFrame) -> list[DataFrame]:
-    """Measure the frames in one action and hint a broadcast for those within the limit.
-
-    A larger frame comes back unhinted. It is then joined by shuffle, where adaptive execution
-    splits the partitions of hot keys.
-    """
+def fits_broadcast(*frames: DataFrame) -> list[bool]:
+    """Whether each frame is within the broadcast limit. All are measured in one action."""
     limit = int(frames[0].sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_sizes = [
         frame.selectExpr(f"{position} AS position", f"{_row_bytes(frame)} AS bytes")
         for position, frame in enumerate(frames)
     ]
     sizes = dict(reduce(DataFrame.union, row_sizes).groupBy("position").sum("bytes").collect())
-    return [
-        F.broadcast(frame) if sizes.get(position, 0) <= limit else frame
-        for position, frame in enumerate(frames)
-    ]
+    return [sizes.get(position, 0) <= limit for position in range(len(frames))]
+
+
+def broadcast_if_small(*frames: DataFrame) -> list[DataFrame]:
+    """Hint a broadcast for the frames that are within the limit.
+
+    A larger frame comes back unhinted. It is then joined by shuffle, where adaptive execution
+    splits the partitions of hot keys.
+    """
+    return [F.broadcast(frame) if fits else frame for frame, fits in zip(frames, fits_broadcast(*frames), strict=True)]
 
 
 def _row_bytes(frame: DataFrame) -> str:

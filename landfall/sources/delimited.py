@@ -7,14 +7,13 @@ is lenient about numbers, so lines are split and typed with column expressions i
 
 import re
 from dataclasses import dataclass
-from functools import cache
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.text import fit_width
 from landfall.runtime import broadcast_if_small, checkpoint, stage
-from landfall.schemas import Columns, text_width
+from landfall.schemas import FACT, LINE_COLUMNS, RAW_COLUMNS, Columns, text_width, value_type
 
 # Null is an empty field and empty text is "". Quotes are doubled and nothing is trimmed. A quoted
 # line break makes a file unsplittable for its reader, hence the limit on the records of one file.
@@ -29,24 +28,85 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {"escape": '"', "lineSep": "\n", "multiLine": "true", "nullValue": "\0null\0", "mode": "FAILFAST"}
 
 # How a field of each type must be written, in full.
-_INTEGER = r"-?[0-9]+"
-_NUMBER = r"-?[0-9]+([.][0-9]+)?"
+_INTEGER = r"-?[0-9]++"
+_NUMBER = r"-?[0-9]++(?:[.][0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER, "decimal": _NUMBER, "date": _DATE}
 
 
 @dataclass(frozen=True)
-class Dialect:
-    """How a delivery is written. ``missing_number`` stands for null in numbers, as an empty field does."""
+class LineFormat:
+    """How a delivery is written. An empty field is null, and in a number so is ``missing_number``."""
 
+    columns: Columns
     delimiter: str = ","
     header_lines: int = 0
-    missing_number: str | None = None
-
+    missing_number: str = ""
+
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or self.delimiter in "0123456789.- ":
+            raise ValueError("the delimiter must be one character that no number, date or padding contains")
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The data lines with their fields as typed columns, by position, and whether each ``is_good``.
+
+        A good line has one field per column, and each is empty or of the column's type and width.
+        """
+        fields, values, is_good = self._expressions
+        typed = lines.where(F.col("line_no") > self.header_lines).select("*", fields).select("*", *values)
+        # A filter is not pushed through a generator, so it cannot have each line split and typed again.
+        return typed.withColumn("is_good", F.explode(F.array(is_good))).drop("fields")
+
+    def bad_lines(self, parsed: DataFrame) -> DataFrame:
+        """The parsed lines that are not good, with where they stand and their first ``problem``."""
+        count = len(self.columns)
+        findings = [f"WHEN size(fields) != {count} THEN size(fields) || ' fields instead of {count}'"]
+        for position, (name, sql_type) in enumerate(self.columns.items()):
+            is_valid = f"fields[{position}] RLIKE patterns[{position}] AND {self._has_value(position, name)}"
+            findings.append(f"WHEN NOT ({is_valid}) THEN '{name} is not a valid {sql_type}'")
+        patterns = [rf"\A{self._pattern(sql_type)}\z" for sql_type in self.columns.values()]
+        _, values, _ = self._expressions
+        # Bad lines are few and scattered, so they are gathered before they are looked at and written.
+        gathered = parsed.where("NOT is_good").select(*LINE_COLUMNS).hint("rebalance")
+        return (
+            gathered.withColumns({"fields": F.split("line", re.escape(self.delimiter)), "patterns": F.lit(patterns)})
+            .select("*", *values)
+            .selectExpr(*LINE_COLUMNS, f"CASE {' '.join(findings)} END AS problem")
+        )
 
-FACT_FILES = Dialect()
-LOOKUP_FILES = Dialect(header_lines=1)
-DAILY_EXTRACTS = Dialect(delimiter="|", header_lines=2, missing_number=".")
+    @cached_property
+    def _expressions(self) -> tuple[Column, list[Column], Column]:
+        """The ``fields`` of a well-formed line, their typed values, and whether all are within range."""
+        delimiter = re.escape(self.delimiter)
+        whole_line = delimiter.join(map(self._pattern, self.columns.values()))
+        fields = F.when(F.col("line").rlike(rf"\A{whole_line}\z"), F.split("line", delimiter)).alias("fields")
+        values, in_range = [], ["fields IS NOT NULL"]
+        for position, (name, sql_type) in enumerate(self.columns.items()):
+            text, width = f"fields[{position}]", text_width(sql_type)
+            value = f"left({text}, {width})" if width else f"try_cast({text} AS {sql_type})"
+            values.append(F.expr(f"if({self._is_missing(position, name)}, NULL, {value}) AS `{name}`"))
+            if value_type(sql_type) not in ("string", "double"):
+                in_range.append(self._has_value(position, name))
+        return fields, values, F.expr(" AND ".join(in_range))
+
+    def _pattern(self, sql_type: str) -> str:
+        """How a field of that type may be written. Spaces beyond a text's width are padding."""
+        text = f"[^{re.escape(self.delimiter)}]"
+        if value_type(sql_type) == "string":
+            return f"{text}{{0,{width}}}+ *+" if (width := text_width(sql_type)) else f"{text}*+"
+        return f"(?:{_PATTERNS[sql_type.partition('(')[0]]}|{re.escape(self.missing_number)}|)"
+
+    def _is_missing(self, position: int, name: str) -> str:
+        is_number = value_type(self.columns[name]) not in ("string", "date")
+        markers = f"'', r'{self.missing_number}'" if is_number and self.missing_number else "''"
+        return f"fields[{position}] IN ({markers})"
+
+    def _has_value(self, position: int, name: str) -> str:
+        return f"(`{name}` IS NOT NULL OR {self._is_missing(position, name)})"
+
+
+FACT_FILES = LineFormat(FACT.columns)
+DAILY_EXTRACTS = LineFormat(RAW_COLUMNS, delimiter="|", header_lines=2, missing_number=".")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -74,60 +134,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, columns: Columns, dialect: Dialect) -> DataFrame:
-    """Split the data lines by position and add the typed ``columns`` and a ``problem``.
-
-    ``problem`` is null for a good line. Otherwise it names the first thing that is wrong: the number
-    of fields, or a field that is not of its column's type or width. An empty field is null.
-    """
-    split = lines.where(F.col("line_no") > dialect.header_lines).withColumn(
-        "fields", F.split("line", re.escape(dialect.delimiter))
-    )
-    values, problem = _line_expressions(tuple(columns.items()), dialect.missing_number)
-    # Filters are not pushed through a generator, so each line is split and typed only once.
-    return split.select("*", F.inline(F.array(values))).withColumn("problem", problem).drop("fields")
-
-
-def good_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that can be loaded."""
-    return parsed.where(F.isnull("problem"))
-
-
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that cannot be loaded, with where they stand and why."""
-    return parsed.where(F.isnotnull("problem")).select("file_name", "line_no", "line", "problem")
-
-
 def csv_records(rows: DataFrame) -> DataFrame:
     """Each row as the ``line`` that it is in our CSV files, where a record may span several lines."""
     return rows.select(F.to_csv(F.struct("*"), CSV_WRITE_OPTIONS).alias("line"))
-
-
-@cache
-def _line_expressions(columns: tuple[tuple[str, str], ...], missing_number: str | None) -> tuple[Column, Column]:
-    """The typed values of the array ``fields``, and the problem that shows in comparing the two."""
-    found = F.size("fields")
-    problem = F.when(found != len(columns), F.format_string(f"%d fields instead of {len(columns)}", found))
-    values = []
-    for position, (name, sql_type) in enumerate(columns):
-        text = F.get("fields", position)
-        is_number = missing_number is not None and _pattern(sql_type) in (_INTEGER, _NUMBER)
-        is_given = ~text.isin("", missing_number) if is_number else text != ""
-        values.append(F.when(is_given, _typed(text, sql_type)).alias(name))
-        problem = problem.when(F.isnull(name) & is_given, f"{name} is not a valid {sql_type}")
-    return F.struct(*values), problem
-
-
-def _pattern(sql_type: str) -> str | None:
-    return _PATTERNS.get(sql_type.partition("(")[0])
-
-
-def _typed(text: Column, sql_type: str) -> Column:
-    """The value of a field, or null if it is not one of that type."""
-    if pattern := _pattern(sql_type):
-        return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(sql_type))
-    if width := text_width(sql_type):
-        return fit_width(text, width)
-    if sql_type == "string":
-        return text
-    raise ValueError(f"delimited files cannot hold the type {sql_type}")

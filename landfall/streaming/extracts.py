@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.cleaning import clean, is_clean
 from landfall.runtime import staged
-from landfall.schemas import MONTHLY_FACT, RAW_COLUMNS, Layout
-from landfall.sources.delimited import DAILY_EXTRACTS, Dialect, bad_lines, good_lines, parse_lines
+from landfall.schemas import MONTHLY_FACT, Layout
+from landfall.sources.delimited import DAILY_EXTRACTS, LineFormat
 from landfall.sources.tables import Warehouse
 from landfall.streaming.sinks import append_once, start
 
@@ -20,7 +20,7 @@ def load_extracts(
     warehouse: Warehouse,
     checkpoint: str,
     interval: str | None = None,
-    dialect: Dialect = DAILY_EXTRACTS,
+    line_format: LineFormat = DAILY_EXTRACTS,
 ) -> StreamingQuery:
     """Clean a stream of numbered extract lines into the fact table, set bad lines aside and log every file."""
     fact, set_aside, log = (
@@ -29,16 +29,16 @@ def load_extracts(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # A good line lives on in its values, so its text is not kept.
-        typed = parse_lines(batch, RAW_COLUMNS, dialect).withColumn("line", F.expr("nvl2(problem, line, NULL)"))
+        typed = line_format.parse(batch).withColumn("line", F.expr("if(is_good, NULL, line)"))
         with staged(typed) as parsed:
-            append_once(fact, clean(good_lines(parsed)), batch_id)
-            append_once(set_aside, bad_lines(parsed), batch_id)
+            append_once(fact, clean(parsed.where("is_good")), batch_id)
+            append_once(set_aside, line_format.bad_lines(parsed), batch_id)
             counts = parsed.groupBy("file_name", "export_date").agg(
                 F.count("*").alias("data_lines"),
-                F.count("problem").alias("bad_lines"),
-                F.count_if(F.isnull("problem") & is_clean()).alias("clean_rows"),
+                F.count_if(~F.col("is_good")).alias("bad_lines"),
+                F.count_if(F.col("is_good") & is_clean()).alias("clean_rows"),
             )
-            headers = batch.where(F.col("line_no") <= dialect.header_lines)
+            headers = batch.where(F.col("line_no") <= line_format.header_lines)
             append_once(log, counts.union(headers.selectExpr("file_name", "export_date", "0", "0", "0")), batch_id)
 
     return start(lines, write_batch, checkpoint, interval)
