@@ -34,25 +34,32 @@ def country_dimension(countries: DataFrame, report: DataFrame, how: str = "inner
     return countries.join(scores, name_key("country") == name_key("report_name"), how)
 
 
-def join_dimensions(fact: DataFrame, dimensions: Dimensions, losses: Observation | None = None) -> DataFrame:
+def join_dimensions(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per match of an arrival with all three dimensions; an unknown code matches nothing.
 
     ``mode`` becomes the dimension's text, and its code moves to ``mode_id``. Dimensions of the usual
-    size are broadcast, so the fact is not shuffled. ``losses`` receives the number of ``unmatched``
-    arrivals while the join runs, which spares a second pass.
+    size are broadcast, so the fact is not shuffled.
     """
-    how = "inner" if losses is None else "left"
-    joined = fact.withColumnRenamed("mode", "mode_id")
-    codes = ("arrival_country", "mode_id", "visa_type")
-    matches = [f"{code}_match" for code in codes]
-    for code, match, dimension in zip(codes, matches, broadcast_if_small(*dimensions), strict=True):
-        joined = joined.join(dimension.withColumnRenamed("id", match), F.expr(f"{code} = {match}"), how)
-    if losses is not None:
-        matched = F.expr(" AND ".join(f"{match} IS NOT NULL" for match in matches))
-        joined = joined.observe(losses, F.count_if(~matched).alias("unmatched")).where(matched)
-    return joined.drop(*matches)
-
-
-def result_rows(fact: DataFrame, dimensions: Dimensions, losses: Observation | None = None) -> DataFrame:
+    countries, modes, visas = broadcast_if_small(*dimensions)
+    return (
+        fact.withColumnRenamed("mode", "mode_id")
+        .join(countries.withColumnRenamed("id", "arrival_country"), "arrival_country")
+        .join(modes.withColumnRenamed("id", "mode_id"), "mode_id")
+        .join(visas.withColumnRenamed("id", "visa_type"), "visa_type")
+    )
+
+
+def result_rows(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The wide result: arrivals with the texts of their codes and their region. Nulls stay null."""
-    return join_dimensions(fact, dimensions, losses).select(*RESULT.columns)
+    return join_dimensions(fact, dimensions).select(*RESULT.columns)
+
+
+def observe_unmatched(fact: DataFrame, dimensions: Dimensions, losses: Observation) -> DataFrame:
+    """The fact unchanged. While it is read, ``losses`` counts the rows that stay ``unmatched`` in the join."""
+    codes = ("arrival_country", "mode", "visa_type")
+    known_ids = broadcast_if_small(*(dimension.select("id").distinct() for dimension in dimensions))
+    marked = fact
+    for code, ids in zip(codes, known_ids, strict=True):
+        marked = marked.join(ids.selectExpr(f"id AS {code}", f"true AS {code}_known"), code, "left")
+    is_lost = F.expr(" OR ".join(f"{code}_known IS NULL" for code in codes))
+    return marked.observe(losses, F.count_if(is_lost).alias("unmatched")).select(*fact.columns)

@@ -125,6 +125,7 @@ RESULT = Layout(
         "region": "string",
     },
 )
+STAR_TABLES = (FACT, COUNTRY, HAPPINESS, MODE_DIM, VISA_DIM, HAPPINESS_DIM, RESULT)
 RESULT_EXPORT = Layout("result_export", RESULT.columns, "csv")
 DOCUMENTS = Layout(
     "documents",

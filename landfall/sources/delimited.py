@@ -109,8 +109,8 @@ FACT_FILES = LineFormat(FACT.columns)
 DAILY_EXTRACTS = LineFormat(RAW_COLUMNS, delimiter="|", header_lines=2, missing_number=".")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, folder or glob as ``file_name, line_no, line``.
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The lines of text files, folders or globs as ``file_name, line_no, line``.
 
     A large file is read by many tasks. Each numbers its own block, and the line counts of the
     blocks before it are added afterwards, so no line is shuffled.

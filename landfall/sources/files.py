@@ -1,12 +1,18 @@
 """Small control files on whatever file system Spark is configured for."""
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """The glob that matches exactly this path. Spark's readers take every path for a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder reached through Hadoop's file system API, so local, HDFS and object store paths all work."""
 

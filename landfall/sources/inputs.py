@@ -22,7 +22,12 @@ class Lookups:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of an input folder, with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{data_dir}/{table}.parquet")
+    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
+
+
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A Parquet file, folder or glob anywhere, with the declared schema of that input table."""
+    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(path)
 
 
 def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:

@@ -6,8 +6,8 @@ load leaves the earlier content in place, and a job may read the table that it i
 
     immigration_fact/
         _versions/00000002.json
-        v00000001-3f9c1a7e/part-....parquet
-        v00000002-b81d04c2/part-....parquet
+        v00000001-3f9c1a7e52d0/part-....parquet
+        v00000002-b81d04c29e6f/part-....parquet
 
 Files of earlier versions are never removed; :meth:`Table.unused_folders` lists them for whoever
 is in charge of retention. A table takes one writer at a time.
@@ -64,35 +64,49 @@ class Version:
     """
 
     number: int
-    columns: Columns
+    layout: Layout
     folders: Folders = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
 
 
+def _read_version(folder: Folder, number: int | None = None) -> Version:
+    name = folder.last_name("_versions/*.json") if number is None else f"{number:08d}.json"
+    if name is None:
+        raise FileNotFoundError(f"there is no table at {folder.path}")
+    stored = folder.read_json(f"_versions/{name}")
+    return Version(**stored | {"layout": Layout(**stored["layout"])})
+
+
 class Table:
-    """The table with a given layout at a given path."""
+    """The table at a path. It is written with the given layout and read with the one it was stored with."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, path)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """An existing table, with the layout it has."""
+        return cls(spark, path, _read_version(Folder(spark, path)).layout)
+
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self.folder.last_name("_versions/*.json") is not None
 
+    def is_loaded(self) -> bool:
+        """Whether a write has ever been completed."""
+        return self.exists() and self.version().number > 0
+
     def create_if_missing(self) -> "Table":
         """Declare the table, without rows, unless it exists."""
         if not self.exists():
-            self._publish(Version(0, dict(self.layout.columns)))
+            self._publish(Version(0, self.layout))
         return self
 
     def version(self, number: int | None = None) -> Version:
         """The current state, or an earlier one."""
-        name = self.folder.last_name("_versions/*.json") if number is None else f"{number:08d}.json"
-        if name is None:
-            raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        return Version(**self.folder.read_json(f"_versions/{name}"))
+        return _read_version(self.folder, number)
 
     def paths(self, months: Collection[str] | None = None, version: Version | None = None) -> list[str]:
         """The folders that hold the rows, for tools that read the files themselves."""
@@ -103,31 +117,30 @@ class Table:
     def read(self, months: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """All rows, or those of some ``yyyy-MM`` months; the files of other months are not even listed."""
         version = version or self.version()
+        columns, file_format = version.layout.columns, version.layout.file_format
         paths = self.paths(months, version)
         if not paths:
-            nulls = [f"CAST(NULL AS {value_type(kind)}) AS `{name}`" for name, kind in version.columns.items()]
+            nulls = [f"CAST(NULL AS {value_type(kind)}) AS `{name}`" for name, kind in columns.items()]
             return self.spark.range(1).selectExpr(*nulls).where("false")
-        options = CSV_READ_OPTIONS if self.layout.file_format == "csv" else {"mode": "FAILFAST"}
-        return self.spark.read.load(paths, self.layout.file_format, ddl(version.columns), **options)
+        options = CSV_READ_OPTIONS if file_format == "csv" else {"mode": "FAILFAST"}
+        return self.spark.read.load(paths, file_format, ddl(columns), **options)
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The months under which the table files these rows."""
         days = rows.select(self.layout.month_of).distinct()
         return {month for (month,) in days.select(self._month()).distinct().collect()}
 
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Replace the content, even with no rows."""
+        self._write(rows, keep=lambda month: False, notes=notes)
+
     def reload(self, rows: DataFrame) -> int:
-        """Replace the content and return the number of rows written. An empty load is refused."""
-        counts = []
-        self._write(
+        """Replace the content and return the rows counted in the new files. An empty load is refused."""
+        return self._write(
             rows,
             keep=lambda month: False,
-            check=lambda written: counts.append(checked_count(self.read(version=written), self.layout.name)),
+            check=lambda written: checked_count(self.read(version=written), self.layout.name),
         )
-        return counts[0]
-
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Replace the content, even with no rows."""
-        self._write(rows, keep=lambda month: False, notes=notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows to the content."""
@@ -142,16 +155,18 @@ class Table:
 
         self._write(rows, keep=lambda month: month not in months, notes=notes, check=check)
 
+    def compact(self) -> None:
+        """Rewrite the months that appends have spread over several folders. Rows and notes stay the same."""
+        if months := [month for month, names in self.version().folders.items() if len(names) > 1]:
+            self.replace_months(self.read(months), months)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of killed jobs that hold no part of the current content."""
         in_use = {name for names in self.version().folders.values() for name in names}
-        writes_in_use = {name.split("/")[0] for name in in_use}
         unused = []
         for write in self.folder.names("v[0-9]*-*"):
-            if write in writes_in_use:
-                unused += [name for (name,) in self._folders_of(write).values() if name not in in_use]
-            else:
-                unused.append(write)
+            parts = {f"{write}/{name}" for name in self.folder.names(f"{write}/month=*")} or {write}
+            unused += sorted(parts - in_use) if parts & in_use else [write]
         return [f"{self.folder.path}/{name}" for name in unused]
 
     def save_files(self, rows: DataFrame, path: str) -> None:
@@ -173,26 +188,26 @@ class Table:
         rows: DataFrame,
         keep: Callable[[str], bool],
         notes: Notes | None = None,
-        check: Callable[[Version], None] | None = None,
-    ) -> None:
-        """Write and check new files, then publish them beside the stored months that ``keep`` selects."""
+        check: Callable[[Version], Any] = lambda written: None,
+    ) -> Any:
+        """Write new files and publish them beside the months that ``keep`` selects. Returns what ``check`` does."""
         before = self.create_if_missing().version()
-        number, columns = before.number + 1, dict(self.layout.columns)
+        number = before.number + 1
         folders = {month: names for month, names in before.folders.items() if keep(month)}
-        if folders and before.columns != columns:
-            raise ValueError(f"{self.folder.path} was declared with other columns: {before.columns}")
-        new_folder = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
+        if folders and before.layout != self.layout:
+            raise ValueError(f"{self.folder.path} was declared differently: {before.layout}")
+        new_folder = f"v{number:08d}-{uuid.uuid4().hex[:12]}"
         try:
             self.save_files(rows, f"{self.folder.path}/{new_folder}")
-            written = Version(number, columns, self._folders_of(new_folder))
-            if check:
-                check(written)
+            written = Version(number, self.layout, self._folders_of(new_folder))
+            verdict = check(written)
         except BaseException:
             self.folder.discard(new_folder)
             raise
         for month, names in written.folders.items():
             folders[month] = folders.get(month, []) + names
-        self._publish(Version(number, columns, folders, {**before.notes, **(notes or {})}))
+        self._publish(Version(number, self.layout, folders, {**before.notes, **(notes or {})}))
+        return verdict
 
     def _publish(self, version: Version) -> None:
         self.folder.create_json(f"_versions/{version.number:08d}.json", asdict(version))
@@ -229,7 +244,7 @@ class Warehouse:
         if len(paths) != 1:
             raise ValueError(f"{layout.name} lies in {len(paths)} folders; a catalog table needs exactly one")
         name = f"`{database}`.`{layout.name}`"
-        columns = ", ".join(f"`{column}` {kind}" for column, kind in version.columns.items())
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in version.layout.columns.items())
         location = "'" + paths[0].replace("\\", "\\\\").replace("'", "\\'") + "'"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")

@@ -1,4 +1,9 @@
-"""The job on the stream of daily text extracts."""
+"""The job on the stream of daily text extracts.
+
+Clean records go into the fact table, bad lines are set aside, and every file is entered in a log.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.operators.cleaning import clean, is_clean
 from landfall.runtime import staged
 from landfall.schemas import MONTHLY_FACT, Layout
-from landfall.sources.delimited import DAILY_EXTRACTS, LineFormat
+from landfall.sources.delimited import DAILY_EXTRACTS, LineFormat, read_lines
+from landfall.sources.files import escape_glob
 from landfall.sources.tables import Warehouse
 from landfall.streaming.sinks import append_once, start
 
+FILES_PER_BATCH = 1000
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _COUNTS = ("data_lines", "bad_lines", "clean_rows")
 EXTRACT_LOG = Layout("extract_log", {"file_name": "string", "export_date": "date", **dict.fromkeys(_COUNTS, "bigint")})
 
@@ -22,29 +31,50 @@ def load_extracts(
     interval: str | None = None,
     line_format: LineFormat = DAILY_EXTRACTS,
 ) -> StreamingQuery:
-    """Clean a stream of numbered extract lines into the fact table, set bad lines aside and log every file."""
-    fact, set_aside, log = (
-        warehouse.table(layout).create_if_missing() for layout in (MONTHLY_FACT, MONTHLY_FACT.bad_lines(), EXTRACT_LOG)
-    )
+    """Load a stream of ``file_name, export_date, line_no, line``. A file's lines may come in any batches."""
+    warehouse.table(EXTRACT_LOG).create_if_missing()
+    return start(lines, partial(_load_batch, warehouse, line_format), checkpoint, interval)
+
+
+def load_extract_files(
+    path: str,
+    warehouse: Warehouse,
+    checkpoint: str,
+    interval: str | None = None,
+    line_format: LineFormat = DAILY_EXTRACTS,
+) -> StreamingQuery:
+    """Load the text files that land under a path, in folders named ``yyyy-MM-dd`` for their export date."""
+    spark = warehouse.spark
+    warehouse.table(EXTRACT_LOG).create_if_missing()
+    # A text stream cannot tell line numbers, so the stream only names new files and each batch reads them.
+    listing = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = listing.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH).load(path).select("path")
+    export_date = F.regexp_extract("file_name", r"([^/]*)/[^/]*$", 1).try_cast("date")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # A good line lives on in its values, so its text is not kept.
-        typed = line_format.parse(batch).withColumn("line", F.expr("if(is_good, NULL, line)"))
-        with staged(typed) as parsed:
-            append_once(fact, clean(parsed.where("is_good")), batch_id)
-            append_once(set_aside, line_format.bad_lines(parsed), batch_id)
-            counts = parsed.groupBy("file_name", "export_date").agg(
-                F.count("*").alias("data_lines"),
-                F.count_if(~F.col("is_good")).alias("bad_lines"),
-                F.count_if(F.col("is_good") & is_clean()).alias("clean_rows"),
-            )
-            headers = batch.where(F.col("line_no") <= line_format.header_lines)
-            append_once(log, counts.union(headers.selectExpr("file_name", "export_date", "0", "0", "0")), batch_id)
-
-    return start(lines, write_batch, checkpoint, interval)
+        if paths := [escape_glob(name) for (name,) in batch.collect()]:
+            lines = read_lines(spark, paths).withColumn("export_date", export_date)
+            _load_batch(warehouse, line_format, lines, batch_id)
+
+    return start(files, write_batch, checkpoint, interval)
 
 
 def file_log(warehouse: Warehouse) -> DataFrame:
     """One row per file that was picked up, even if its lines came in several batches or were all headers."""
     entries = warehouse.read(EXTRACT_LOG).groupBy("file_name", "export_date")
     return entries.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _load_batch(warehouse: Warehouse, line_format: LineFormat, lines: DataFrame, batch_id: int) -> None:
+    # A good line lives on in its values, so its text is not kept.
+    with staged(line_format.parse(lines).withColumn("line", F.expr("if(is_good, NULL, line)"))) as parsed:
+        append_once(warehouse.table(MONTHLY_FACT), clean(parsed.where("is_good")), batch_id)
+        append_once(warehouse.table(MONTHLY_FACT.bad_lines()), line_format.bad_lines(parsed), batch_id)
+        counts = parsed.groupBy("file_name", "export_date").agg(
+            F.count("*").alias("data_lines"),
+            F.count_if(~F.col("is_good")).alias("bad_lines"),
+            F.count_if(F.col("is_good") & is_clean()).alias("clean_rows"),
+        )
+        headers = lines.where(F.col("line_no") <= line_format.header_lines)
+        entries = counts.union(headers.selectExpr("file_name", "export_date", "0", "0", "0"))
+        append_once(warehouse.table(EXTRACT_LOG), entries, batch_id)

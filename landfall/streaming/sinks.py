@@ -35,22 +35,30 @@ def start(
         settings.set(_STATE_STORE_SETTING, state_store)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append the rows of a micro-batch unless they are there already.
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> bool:
+    """Append the rows of a micro-batch unless they are there already, and return whether they were new.
 
     After a stop Spark repeats the last batch. The table notes the last batch of each query together
     with its rows, so the repeat is recognised.
     """
     query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     note = f"last_batch:{query_id}"
-    if batch_id > table.create_if_missing().version().notes.get(note, -1):
+    is_new = batch_id > table.create_if_missing().version().notes.get(note, -1)
+    if is_new:
         table.append(rows, {note: batch_id})
+    return is_new
 
 
 def append_to(stream: DataFrame, table: Table, checkpoint: str, interval: str | None, **options) -> StreamingQuery:
     """Append every row that a stream emits to a table."""
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        if not append_once(table, rows, batch_id):
+            # A stream's state only moves on when the batch is computed, even if its rows are not needed.
+            rows.write.format("noop").mode("append").save()
+
     table.create_if_missing()
-    return start(stream, lambda rows, batch_id: append_once(table, rows, batch_id), checkpoint, interval, **options)
+    return start(stream, write_batch, checkpoint, interval, **options)
 
 
 def keep_current(figures: DataFrame, table: Table, checkpoint: str, interval: str | None) -> StreamingQuery:

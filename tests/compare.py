@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from landfall.schemas import INPUT_TABLES
+from landfall.sources.tables import Table
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -32,10 +33,11 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(result, pa.Table):
         result = zip(*(column.to_pylist() for column in result.columns), strict=True)
 
-    def order(row: tuple) -> list:
-        return [(value is not None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
+    def order(value) -> tuple:
+        is_noisy = isinstance(value, float) and not value.is_integer()
+        return value is not None, float(f"{value:.9g}") if is_noisy else value
 
-    return sorted(map(tuple, result), key=order)
+    return sorted(map(tuple, result), key=lambda row: list(map(order, row)))
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
@@ -56,6 +58,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def file_text(table: Table) -> str:
+    """All that the current files of a text table hold."""
+    return "".join(file.read_bytes().decode() for folder in table.paths() for file in Path(folder).glob("part-*"))
+
+
 def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")

@@ -1,7 +1,7 @@
 """Small inputs for the tests. All records, names and corrupted lines here are made up."""
 
 import random
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.schemas import INPUT_TABLES, REPORT_SCORES, SCORE, ddl
+from landfall.schemas import INPUT_TABLES, REPORT_SCORES, SCORE, Layout, ddl
 from landfall.sources.inputs import Lookups
 
 NAN = float("nan")
@@ -28,6 +28,21 @@ _ARROW_TYPES = {
 }
 
 
+class Stop(Exception):
+    """A crash that a test causes."""
+
+
+def stopping(save_files: Callable, layout: Layout | None = None) -> Callable:
+    """``Table.save_files``, but crashing before the files are published; for one layout or for all."""
+
+    def save_and_stop(table, rows, path):
+        save_files(table, rows, path)
+        if layout in (None, table.layout):
+            raise Stop
+
+    return save_and_stop
+
+
 def day_number(day: date) -> float:
     return float((day - date(1960, 1, 1)).days)
 
