@@ -1,6 +1,7 @@
 """Loading the fact a month or a morning at a time."""
 
 import logging
+from calendar import monthrange
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame
@@ -27,9 +28,10 @@ def store_by_month(raw: DataFrame, warehouse: Warehouse) -> Table:
 def reload_month(raw: DataFrame, warehouse: Warehouse, month: str) -> Table:
     """Replace the arrivals of one ``yyyy-MM`` month. The files of all other months stay as they are."""
     first = date.fromisoformat(f"{month}-01")
-    following = date(first.year + first.month // 12, first.month % 12 + 1, 1)
+    start = (first - DAY_ZERO).days
+    _, length = monthrange(first.year, first.month)
     # As a range of raw day numbers, the filter lets the scan skip the other months.
-    in_month = (F.col("arrdate") >= (first - DAY_ZERO).days) & (F.col("arrdate") < (following - DAY_ZERO).days)
+    in_month = (F.col("arrdate") >= start) & (F.col("arrdate") < start + length)
     table = warehouse.table(MONTHLY_FACT)
     table.replace_months(clean(raw.where(in_month)), [month])
     return table

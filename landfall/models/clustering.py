@@ -39,9 +39,9 @@ def segment_visitors(fact: DataFrame, segments: int = 6, seed: int = 0) -> DataF
     cells = checkpoint(count_by(fact, "age", "duration"))
     axes = {"x": "double(least(greatest(age, 0), 100))", "y": "log1p(duration)"}
     points = cells.selectExpr("*", *(f"{value} AS {axis}" for axis, value in axes.items()))
-    deviations = points.agg(*(_deviation(axis) for axis in axes)).first()
-    scaled = {axis: F.col(axis) * (1 / spread if spread else 0.0) for axis, spread in zip(axes, deviations, strict=True)}
-    clustered = with_clusters(points.withColumns(scaled), list(axes), F.col("arrivals"), segments, tolerance=5e-3, seed=seed)
+    deviations = points.agg(*(_deviation(axis).alias(axis) for axis in axes)).first()
+    scaled = points.withColumns({axis: F.col(axis) / (deviations[axis] or 1) for axis in axes})
+    clustered = with_clusters(scaled, list(axes), F.col("arrivals"), segments, tolerance=5e-3, seed=seed)
     return clustered.selectExpr("age", "duration", "arrivals", "cluster AS segment")
 
 

@@ -1,6 +1,6 @@
 """A forecast of daily arrivals, made for days that are already known so that it can be judged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.counting import count_by, group_total
@@ -8,28 +8,30 @@ from landfall.operators.series import WEEK, calendar, date_range
 from landfall.runtime import checkpoint
 
 
-def backtest_daily_arrivals(fact: DataFrame, horizon: int = 28, weekly_decay: float = 0.9) -> DataFrame:
+def backtest_daily_arrivals(fact: DataFrame, horizon: int = 28, pattern_weeks: int = 12) -> DataFrame:
     """``forecast`` and ``actual`` arrivals per purpose on each of the last ``horizon`` days.
 
     The forecast spreads the total of the last training week over the days of the week. Traffic moves
-    quickly with the season, so older weeks would only blur that level. The weekly pattern is steady, so
-    it is learned from all training weeks, each weighing ``weekly_decay`` times as much as the next.
+    quickly with the season, so older weeks would only blur that level. A weekday's share is steady, so
+    it is the median over ``pattern_weeks`` weeks, which a surge or a storm day does not move.
     """
     counts = checkpoint(count_by(fact, "visa_type", "arrival_date"))
     _, last = date_range(counts)
-    first_held_out = F.date_sub(last, horizon - 1)
-    training = counts.withColumn("days_before", F.datediff(first_held_out, "arrival_date")).where("days_before > 0")
-    weekdays = training.groupBy("visa_type", F.dayofweek("arrival_date").alias("weekday")).agg(
-        F.expr(f"sum(arrivals * pow({weekly_decay}, (days_before - 1) DIV {WEEK})) AS pattern"),
-        F.expr(f"sum(if(days_before <= {WEEK}, arrivals, 0)) AS last_week"),
+    last_trained = F.date_sub(last, horizon)
+    purposes = counts.where(F.col("arrival_date") <= last_trained).select("visa_type")
+    days = (
+        calendar(purposes, F.date_sub(last_trained, WEEK * pattern_weeks - 1), last)
+        .join(counts, ["visa_type", "arrival_date"], "left")
+        .fillna(0, "arrivals")
+        .withColumn("weeks_back", F.floor(F.datediff(last_trained, "arrival_date") / WEEK))
     )
-    share_of_week = F.try_divide("pattern", group_total("visa_type", of="pattern"))
-    forecasts = weekdays.withColumn("forecast", group_total("visa_type", of="last_week") * share_of_week)
+    is_held_out = F.col("weeks_back") < 0
+    share = F.when(~is_held_out, F.try_divide("arrivals", group_total("visa_type", "weeks_back")))
+    usual_share = F.median("share").over(Window.partitionBy("visa_type", F.dayofweek("arrival_date")))
+    level = group_total("visa_type", of=F.expr("if(weeks_back = 0, arrivals, 0)"))
     return (
-        calendar(training.select("visa_type"), first_held_out, last)
-        .withColumn("weekday", F.dayofweek("arrival_date"))
-        .join(forecasts, ["visa_type", "weekday"], "left")
-        .join(counts, ["visa_type", "arrival_date"], "left")
+        days.withColumn("share", share)
+        .withColumn("forecast", F.coalesce(level * usual_share, F.lit(0.0)))
+        .where(is_held_out)
         .selectExpr("visa_type", "arrival_date", "arrivals AS actual", "forecast")
-        .fillna(0, ["actual", "forecast"])
     )

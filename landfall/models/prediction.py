@@ -1,10 +1,13 @@
 """Predictions per arrival. Both models train on the earlier arrivals and score the latest ones."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.models.effects import fit_effects, log_stay_cells
 from landfall.models.levels import level_of, with_summed_weights
+from landfall.operators.counting import group_total
 from landfall.runtime import checkpoint
 
 HELD_OUT_DAYS = 60
@@ -13,7 +16,7 @@ HELD_OUT_DAYS = 60
 KNOWN_PURPOSES = (1, 2, 3)
 
 STAY_FACTORS = ("visa_type", "arrival_country", "mode", "airline", "age_band")
-PURPOSE_FACTORS = ("stay_band", "age_band", "arrival_country", "mode", "weekday")
+PURPOSE_FACTORS = ("stay_band", "age_band", "arrival_country", "weekday")
 
 
 def _is_held_out(fact: DataFrame, days: int) -> Column:
@@ -47,32 +50,45 @@ def predict_stays(fact: DataFrame, held_out_days: int = HELD_OUT_DAYS, shrinkage
 def predict_purposes(fact: DataFrame, held_out_days: int = HELD_OUT_DAYS, shrinkage: float = 10.0) -> DataFrame:
     """Held-out arrivals and those of unknown purpose, with the likeliest purpose and its probability.
 
-    The model is naive Bayes. A level's mix of purposes is pulled toward the overall mix as by
-    ``shrinkage`` arrivals, so a rare level is weak evidence and an unseen one is none.
+    The model is log-linear: the odds of a purpose are its overall share times one weight per factor.
     """
     trains = ~_is_held_out(fact, held_out_days) & F.col("visa_type").isin(*KNOWN_PURPOSES)
     rows = _with_age_band(fact).withColumns(
         {"stay_band": F.floor(4 * F.log1p("duration")), "weekday": F.dayofweek("arrival_date")}
     )
-    levels = rows.where(trains).select("visa_type", F.explode(F.array(*map(level_of, PURPOSE_FACTORS))).alias("level"))
     tallies = [F.expr(f"count_if(visa_type = {purpose}) AS n{purpose}") for purpose in KNOWN_PURPOSES]
-    counts = checkpoint(levels.groupBy("level").agg(F.count("*").alias("n"), *tallies))
-
-    totals = counts.agg(*(F.sum(f"n{purpose}") for purpose in KNOWN_PURPOSES)).first()
-    smoothed = [(total or 0) + 1 for total in totals]
-    priors = {purpose: count / sum(smoothed) for purpose, count in zip(KNOWN_PURPOSES, smoothed, strict=True)}
-    evidence = [
-        F.log((F.col(f"n{purpose}") / prior + shrinkage) / (F.col("n") + shrinkage)).alias(f"evidence{purpose}")
-        for purpose, prior in priors.items()
-    ]
-    scored = with_summed_weights(rows.where(~trains), counts.select("level", *evidence), PURPOSE_FACTORS)
-    odds = {f"odds{purpose}": prior * F.exp(f"evidence{purpose}") for purpose, prior in priors.items()}
+    cells = checkpoint(rows.where(trains).groupBy(*PURPOSE_FACTORS).agg(F.count("*").alias("arrivals"), *tallies))
+    totals = cells.selectExpr(*(f"coalesce(sum(n{purpose}), 0) + 1" for purpose in KNOWN_PURPOSES)).first()
+    shares = {purpose: total / sum(totals) for purpose, total in zip(KNOWN_PURPOSES, totals, strict=True)}
+
+    scored = with_summed_weights(rows.where(~trains), _fit_log_weights(cells, shares, shrinkage), PURPOSE_FACTORS)
+    odds = {f"odds{purpose}": share * F.exp(f"weight{purpose}") for purpose, share in shares.items()}
     best = F.greatest(*odds)
-    likeliest = F.coalesce(*(F.when(F.col(f"odds{purpose}") == best, purpose) for purpose in KNOWN_PURPOSES))
+    likeliest = F.coalesce(*(F.when(F.col(f"odds{purpose}") == best, purpose) for purpose in shares))
+    confidence = best / F.expr(" + ".join(odds))
     return scored.withColumns(odds).select(
-        "id",
-        "arrival_date",
-        "visa_type",
-        likeliest.alias("predicted_type"),
-        (best / F.expr(" + ".join(odds))).alias("confidence"),
+        "id", "arrival_date", "visa_type", likeliest.alias("predicted_type"), confidence.alias("confidence")
     )
+
+
+def _fit_log_weights(cells: DataFrame, shares: Mapping[int, float], shrinkage: float) -> DataFrame:
+    """The logarithm of each level's weight for each purpose, by one sweep of iterative scaling.
+
+    A weight is the ratio of the level's arrivals with the purpose to those that the factors before it lead
+    one to expect, so what two factors both tell counts once. ``shrinkage`` arrivals on either side of the
+    ratio keep the weight of a rare level near 1.
+    """
+    state = cells.withColumns({f"odds{purpose}": F.lit(share) for purpose, share in shares.items()})
+    all_odds = " + ".join(f"odds{purpose}" for purpose in shares)
+    levels = []
+    for factor in PURPOSE_FACTORS:
+        ratios = {}
+        for purpose, share in shares.items():
+            seen = group_total(factor, of=f"n{purpose}")
+            expected = group_total(factor, of=F.expr(f"arrivals * odds{purpose} / ({all_odds})"))
+            ratios[f"{factor}{purpose}"] = (seen + shrinkage * share) / (expected + shrinkage * share)
+        odds = {f"odds{purpose}": F.expr(f"odds{purpose} * {factor}{purpose}") for purpose in shares}
+        state = state.withColumns(ratios).withColumns(odds)
+        weights = [F.expr(f"ln({factor}{purpose}) AS weight{purpose}") for purpose in shares]
+        levels.append(F.struct(level_of(factor).alias("level"), *weights))
+    return checkpoint(state.select(F.inline(F.array(*levels))).dropDuplicates(["level"]))

@@ -79,7 +79,8 @@ def nights_by_month(fact: DataFrame) -> DataFrame:
             F.sum(F.datediff(F.last_day(last_night), last_night)).alias("nights_after"),
         )
     )
-    months = spans.selectExpr("*", "explode(sequence(first_month, last_month, INTERVAL 1 MONTH)) AS month")
+    steps = spans.selectExpr("*", "explode(sequence(0, int(months_between(last_month, first_month)))) AS step")
+    months = steps.withColumn("month", F.add_months("first_month", "step"))
     nights = F.expr(
         "visitors * day(last_day(month))"
         " - if(month = first_month, nights_before, 0) - if(month = last_month, nights_after, 0)"

@@ -1,4 +1,4 @@
-"""The starting points that the queries share, in Spark and in SQL."""
+"""The starting points that the queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,115 +43,3 @@ def flagged_of(spark: SparkSession, data_dir: str, home: str) -> DataFrame:
 def warehouse_at(spark: SparkSession, output_dir: str | None) -> Warehouse:
     """The tables under ``output_dir``, or in a new scratch folder."""
     return Warehouse(spark, output_dir or scratch_path(spark, "warehouse"))
-
-
-def typed_records_sql(table: str) -> str:
-    """A table of raw records with NaN as null, the fact's columns and ``is_clean``."""
-    numbers = ("cicid", "arrdate", "depdate", "i94res", "i94bir", "i94visa", "i94mode")
-    without_nan = ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in numbers)
-    return f"""
-    SELECT *, trunc(cicid)::BIGINT AS id,
-        DATE '1960-01-01' + floor(arrdate)::INT AS arrival_date,
-        DATE '1960-01-01' + floor(depdate)::INT AS departure_date,
-        strftime(arrival_date, '%Y-%m') AS arrival_month,
-        trunc(i94res)::INT AS arrival_country, trunc(i94bir)::INT AS age,
-        trunc(i94visa)::INT AS visa_type, trunc(i94mode)::INT AS mode,
-        trunc(depdate - arrdate)::INT AS duration,
-        coalesce(depdate >= arrdate AND i94res + i94bir + i94visa IS NOT NULL AND gender IS NOT NULL
-            AND if(airline IS NULL, i94mode IN (2, 3, 9), i94mode = 1), false) AS is_clean
-    FROM (SELECT * REPLACE ({without_nan}) FROM {table})"""
-
-
-FACT_FIELDS = "id, arrival_date, departure_date, arrival_country, age, gender, visa_type, mode, airline, duration"
-
-WITH_FACT = f"""
-WITH RECURSIVE records AS ({typed_records_sql("arrivals")}),
-fact AS (SELECT * FROM records WHERE is_clean)"""
-
-WITH_RESULT = f"""{WITH_FACT},
-result AS (
-    SELECT f.* EXCLUDE (mode), v.visa, m.mode, c.country, h.country AS report_name, h.* EXCLUDE (country)
-    FROM fact f
-    JOIN visa_codes v ON v.id = f.visa_type
-    JOIN mode_codes m ON m.id = f.mode
-    JOIN country_codes c ON c.id = f.arrival_country
-    JOIN happiness h ON rtrim(h.country, ' ') = rtrim(c.country, ' '))"""
-
-WITH_DOCUMENTS = f"""{WITH_RESULT},
-home AS (SELECT * FROM happiness WHERE country = 'United States'),
-docs AS (
-    SELECT * REPLACE (coalesce(visa, 'NA') AS visa, coalesce(mode, 'NA') AS mode,
-            coalesce(airline, 'NA') AS airline, coalesce(region, 'NA') AS region),
-        if(happiness_score <= (SELECT happiness_score FROM home), 'False', 'True') AS is_more_happy,
-        if(economy <= (SELECT economy FROM home), 'False', 'True') AS is_better_economy,
-        (dayofweek(arrival_date) + 1)::INT AS day
-    FROM result)"""
-
-LATEST_REVISIONS_SQL = f"""
-    SELECT * FROM ({typed_records_sql("arrival_revisions")})
-    WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY revision_id DESC) = 1"""
-
-
-def _whole_sql(field: str, sql_type: str = "INT") -> str:
-    return f"CASE WHEN regexp_full_match({field}, '-?[0-9]+') THEN try_cast({field} AS {sql_type}) END"
-
-
-def _date_sql(field: str) -> str:
-    shaped = f"regexp_full_match({field}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {field} >= '0001'"
-    return f"CASE WHEN {shaped} THEN try_cast({field} AS DATE) END"
-
-
-def _text_sql(field: str, width: int | str) -> str:
-    return f"CASE WHEN {field} <> '' AND length(rtrim({field}, ' ')) <= {width} THEN left({field}, {width}) END"
-
-
-def _all_typed_sql(columns: str) -> str:
-    """The list ``f`` has one field per column, and every field that is not empty gave a value."""
-    names = columns.split(", ")
-    typed = [f"(f[{position}] = '' OR {name} IS NOT NULL)" for position, name in enumerate(names, 1)]
-    return " AND ".join([f"len(f) = {len(names)}", *typed])
-
-
-WITH_FACT_LINES = f"""
-WITH parsed AS (
-    SELECT *, {_whole_sql("f[1]", "BIGINT")} AS id,
-        {_date_sql("f[2]")} AS arrival_date, {_date_sql("f[3]")} AS departure_date,
-        {_whole_sql("f[4]")} AS arrival_country, {_whole_sql("f[5]")} AS age, {_text_sql("f[6]", 1)} AS gender,
-        {_whole_sql("f[7]")} AS visa_type, {_whole_sql("f[8]")} AS mode, {_text_sql("f[9]", 5)} AS airline,
-        {_whole_sql("f[10]")} AS duration, {_all_typed_sql(FACT_FIELDS)} AS good
-    FROM (SELECT *, string_split(line, ',') AS f FROM fact_lines))"""
-
-WITH_CODE_LINES = f"""
-WITH parsed AS (
-    SELECT replace(file_name, '.csv', '') AS list_name, {_whole_sql("f[1]")} AS id,
-        {_text_sql("f[2]", "if(list_name = 'country', 50, 20)")} AS label, {_all_typed_sql("id, label")} AS good
-    FROM (SELECT *, string_split(line, ',') AS f FROM lookup_lines)
-    WHERE line_no > 1 AND file_name IN ('country.csv', 'mode.csv', 'visa.csv'))"""
-
-_SCORE_FIELDS = (
-    "happiness_score, lower_confidence, upper_confidence, economy, family, health, freedom, trust_on_gov, "
-    "generosity, dystopia"
-)
-REPORT_FIELDS = f"country, region, happiness_rank, {_SCORE_FIELDS}"
-_SCORES_SQL = ", ".join(
-    f"CASE WHEN regexp_full_match(f[{position}], '-?[0-9]+([.][0-9]+)?') THEN try_cast(round(try_cast("
-    f"regexp_extract(f[{position}], '^-?[0-9]+([.][0-9]{{1,6}})?') AS DECIMAL(38,6)), 5) AS DECIMAL(8,5)) END AS {name}"
-    for position, name in enumerate(_SCORE_FIELDS.split(", "), 4)
-)
-
-WITH_REPORT_LINES = f"""
-WITH parsed AS (
-    SELECT {_text_sql("f[1]", 30)} AS country, {_text_sql("f[2]", 50)} AS region,
-        {_whole_sql("f[3]")} AS happiness_rank, {_SCORES_SQL}, {_all_typed_sql(REPORT_FIELDS)} AS good
-    FROM (SELECT *, string_split(line, ',') AS f FROM lookup_lines)
-    WHERE line_no > 1 AND file_name = 'happiness.csv')"""
-
-WITH_EXTRACT_LINES = """
-WITH parsed AS (
-    SELECT file_name, line_no, export_date,
-        try_cast(f[1] AS DOUBLE) AS cicid, try_cast(f[2] AS DOUBLE) AS arrdate, try_cast(f[3] AS DOUBLE) AS depdate,
-        try_cast(f[4] AS DOUBLE) AS i94res, try_cast(f[5] AS DOUBLE) AS i94bir, nullif(f[6], '') AS gender,
-        try_cast(f[7] AS DOUBLE) AS i94visa, try_cast(f[8] AS DOUBLE) AS i94mode, nullif(f[9], '') AS airline,
-        regexp_full_match(line, replace('(N[|]){5}[^|]*[|](N[|]){2}[^|]*', 'N', '(-?[0-9]+([.][0-9]+)?|[.])?')) AS good
-    FROM (SELECT *, string_split(line, '|') AS f FROM arrival_lines))"""

@@ -6,7 +6,8 @@ from landfall.jobs.publishing import refresh_panels
 from landfall.operators import trends
 from landfall.operators.counting import count_by
 from landfall.operators.documents import DEFAULT_HOME
-from landfall.plans.common import WITH_DOCUMENTS, WITH_FACT, documents_of, fact_of, flagged_of, warehouse_at
+from landfall.plans.common import documents_of, fact_of, flagged_of, warehouse_at
+from landfall.plans.common_sql import WITH_DOCUMENTS, WITH_FACT
 
 
 def _distribution_sql(column: str) -> str:

@@ -7,7 +7,8 @@ from landfall.models import clustering, effects, forecast, prediction, raking, r
 from landfall.operators import sketches
 from landfall.operators.cleaning import clean
 from landfall.operators.sampling import stratified_sample
-from landfall.plans.common import WITH_FACT, documents_of, fact_of, raw_of, warehouse_at
+from landfall.plans.common import documents_of, fact_of, raw_of, warehouse_at
+from landfall.plans.common_sql import WITH_FACT
 
 
 def approx_distinct_visitors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,23 +1,16 @@
 """Cleaning raw records and loading delimited deliveries."""
 
+from dataclasses import replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.jobs import loads, staging
-from landfall.plans.common import (
-    FACT_FIELDS,
-    REPORT_FIELDS,
-    WITH_CODE_LINES,
-    WITH_EXTRACT_LINES,
-    WITH_FACT,
-    WITH_FACT_LINES,
-    WITH_REPORT_LINES,
-    fact_of,
-    raw_of,
-    warehouse_at,
-)
-from landfall.schemas import STAGED_FACT
+from landfall.plans.common import fact_of, raw_of, warehouse_at
+from landfall.plans.common_sql import FACT_FIELDS, PARSED_EXTRACT_LINES, PARSED_FACT_LINES, WITH_FACT, parsed_lines_sql
+from landfall.schemas import HAPPINESS, STAGED_FACT
+from landfall.sources.delimited import DAILY_EXTRACTS
 from landfall.sources.inputs import read_input
 
 
@@ -42,7 +35,7 @@ def load_fact_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     return loads.load_fact(read_input(spark, data_dir, "fact_lines"), warehouse_at(spark, output_dir)).read()
 
 
-LOADED_FACT_SQL = f"{WITH_FACT_LINES} SELECT {FACT_FIELDS} FROM parsed WHERE good"
+LOADED_FACT_SQL = f"SELECT {FACT_FIELDS} FROM {PARSED_FACT_LINES} WHERE good"
 
 
 def reload_fact_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,11 +43,11 @@ def reload_fact_table(spark: SparkSession, data_dir: str, output_dir: str | None
     return loads.reload_fact(read_input(spark, data_dir, "fact_lines"), warehouse_at(spark, output_dir))
 
 
-RELOAD_REPORT_SQL = f"""{WITH_FACT_LINES},
-deliveries AS (
+RELOAD_REPORT_SQL = f"""
+WITH deliveries AS (
     SELECT delivery, count(*) AS lines, count(*) FILTER (NOT good) AS bad_lines, bad_lines = 0 AS accepted,
         coalesce(sum(duration), 0)::BIGINT AS duration
-    FROM parsed GROUP BY delivery)
+    FROM {PARSED_FACT_LINES} GROUP BY delivery)
 SELECT delivery, lines, bad_lines, accepted,
     coalesce(last_value(if(accepted, lines, NULL) IGNORE NULLS) OVER so_far, 0) AS table_rows,
     coalesce(last_value(if(accepted, duration, NULL) IGNORE NULLS) OVER so_far, 0) AS table_duration
@@ -64,11 +57,16 @@ FROM deliveries WINDOW so_far AS (ORDER BY delivery)"""
 def load_code_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the country, mode and visa files into their tables and return the rows of all three."""
     tables = loads.load_code_lists(read_input(spark, data_dir, "lookup_lines"), warehouse_at(spark, output_dir))
-    lists = [table.read().selectExpr(f"'{name}' AS list_name", "id", f"{name} AS label") for name, table in tables.items()]
-    return reduce(DataFrame.union, lists)
+    lists = (table.read().selectExpr(f"'{name}'", "id", name) for name, table in tables.items())
+    return reduce(DataFrame.union, lists).toDF("list_name", "id", "label")
 
 
-CODE_LISTS_SQL = f"{WITH_CODE_LINES} SELECT list_name, id, label FROM parsed WHERE good"
+CODE_LISTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS list_name, id, {name} AS label FROM {parsed_lines_sql("lookup_lines", layout.columns)}
+    WHERE file_name = '{name}.csv' AND line_no > 1 AND good"""
+    for name, layout in loads.CODE_LISTS.items()
+)
 
 
 def load_happiness_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,12 +74,30 @@ def load_happiness_table(spark: SparkSession, data_dir: str, output_dir: str | N
     return loads.load_happiness(read_input(spark, data_dir, "lookup_lines"), warehouse_at(spark, output_dir)).read()
 
 
-LOADED_REPORT_SQL = f"{WITH_REPORT_LINES} SELECT {REPORT_FIELDS} FROM parsed WHERE good"
+LOADED_REPORT_SQL = f"""
+SELECT {", ".join(HAPPINESS.columns)} FROM {parsed_lines_sql("lookup_lines", HAPPINESS.columns)}
+WHERE file_name = 'happiness.csv' AND line_no > 1 AND good"""
 
 
-def read_arrival_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The typed raw records of all daily text extracts, each with its file and line. Bad lines are set aside."""
-    return loads.read_extracts(read_input(spark, data_dir, "arrival_lines"), warehouse_at(spark, output_dir))
+def read_arrival_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delimiter: str = DAILY_EXTRACTS.delimiter,
+    header_lines: int = DAILY_EXTRACTS.header_lines,
+    run_date: date | None = None,
+    path_template: str = "exports/{run_date}/*",
+) -> DataFrame:
+    """The typed raw records of the daily text extracts, each with its file and line. Bad lines are set aside.
+
+    All days are read, or with a ``run_date`` the files that the template names for it.
+    """
+    lines = read_input(spark, data_dir, "arrival_lines")
+    if run_date:
+        lines = loads.lines_of_day(lines, path_template, run_date)
+    line_format = replace(DAILY_EXTRACTS, delimiter=delimiter, header_lines=header_lines)
+    return loads.read_extracts(lines, warehouse_at(spark, output_dir), line_format)
 
 
-EXTRACT_RECORDS_SQL = f"{WITH_EXTRACT_LINES} SELECT * EXCLUDE (good) FROM parsed WHERE good AND line_no > 2"
+EXTRACT_RECORDS_SQL = f"""
+SELECT {", ".join(loads.EXTRACTS.columns)} FROM {PARSED_EXTRACT_LINES} WHERE line_no > 2 AND good"""

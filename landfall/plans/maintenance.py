@@ -1,14 +1,15 @@
 """Incremental loads and merges, each played through from an empty warehouse to the end of the input."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import DAY_ZERO, month_label, month_start
+from landfall.functions.dates import month_label, month_start
 from landfall.jobs import incremental, merges
 from landfall.operators.versions import live
-from landfall.plans.common import FACT_FIELDS, LATEST_REVISIONS_SQL, WITH_FACT, fact_of, raw_of, warehouse_at
+from landfall.plans.common import fact_of, raw_of, warehouse_at
+from landfall.plans.common_sql import FACT_FIELDS, LATEST_REVISIONS_SQL, WITH_FACT
 from landfall.schemas import FACT_COLUMNS
 from landfall.sources.inputs import read_input
 
@@ -35,11 +36,12 @@ FROM fact GROUP BY 1"""
 
 
 def _due_dates(raw: DataFrame, count: int) -> list[date]:
-    """That many dates, spread evenly up to the last one on which a record falls due."""
+    """That many rising dates, spread evenly up to the last one on which a record falls due."""
     first, last = raw.agg(F.min(incremental.due_date()), F.max(incremental.due_date())).first()
     if last is None:
-        return [DAY_ZERO] * count
-    return [last - (last - first) * remaining / count for remaining in reversed(range(count))]
+        first = last = date.today()
+    step = max((last - first).days // count, 1)
+    return [last - timedelta(days=step * remaining) for remaining in reversed(range(count))]
 
 
 def daily_morning_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 3) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.jobs.staging import quarantine
 from landfall.operators import names, quality, visits
-from landfall.plans.common import WITH_FACT, WITH_FACT_LINES, fact_of, raw_of, warehouse_at
+from landfall.plans.common import fact_of, raw_of, warehouse_at
+from landfall.plans.common_sql import PARSED_FACT_LINES, WITH_FACT
 from landfall.schemas import RAW_COLUMNS
 from landfall.sources.delimited import FACT_FILES
 from landfall.sources.inputs import read_input, read_lookups
@@ -127,13 +128,13 @@ def audit_fact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_deliveries(FACT_FILES.parse(read_input(spark, data_dir, "fact_lines")))
 
 
-DELIVERY_AUDIT_SQL = f"""{WITH_FACT_LINES}
+DELIVERY_AUDIT_SQL = f"""
 SELECT delivery, count(*) AS lines, count(*) FILTER (NOT good) AS bad_lines,
     count(*) FILTER (good AND (list_contains(f[2:8], '') OR f[10] = '')) AS incomplete,
     count(*) FILTER (good AND NOT if(airline IS NULL, mode IN (2, 3, 9), mode = 1)) AS mode_airline,
     count(*) FILTER (good AND (duration < 0 OR departure_date < arrival_date)) AS negative_stay,
     count(*) FILTER (good AND departure_date - arrival_date - duration NOT IN (0, 1)) AS wrong_duration
-FROM parsed GROUP BY delivery"""
+FROM {PARSED_FACT_LINES} GROUP BY delivery"""
 
 
 def monthly_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.jobs.merges import LATEST_REVISIONS
 from landfall.operators.documents import DEFAULT_HOME
 from landfall.operators.versions import live
-from landfall.plans.common import (
+from landfall.plans.common import dimensions_of, home_of, warehouse_at
+from landfall.plans.common_sql import (
     FACT_FIELDS,
     LATEST_REVISIONS_SQL,
+    PARSED_EXTRACT_LINES,
     WITH_DOCUMENTS,
-    WITH_EXTRACT_LINES,
     WITH_FACT,
-    dimensions_of,
-    home_of,
     typed_records_sql,
-    warehouse_at,
 )
 from landfall.schemas import DOCUMENTS, MONTHLY_FACT
 from landfall.sources.inputs import stream_input
@@ -56,7 +54,8 @@ def stream_weekly_traffic(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 WEEKLY_TRAFFIC_SQL = f"""{WITH_DOCUMENTS}
-SELECT date_trunc('week', arrival_date)::DATE AS week_start, region, visa, count(*) AS arrivals, avg(duration) AS avg_stay
+SELECT date_trunc('week', arrival_date)::DATE AS week_start, region, visa,
+    count(*) AS arrivals, avg(duration) AS avg_stay
 FROM docs GROUP BY ALL"""
 
 
@@ -101,7 +100,7 @@ def stream_close_open_stays(spark: SparkSession, data_dir: str, output_dir: str
     feeds = (stream_input(spark, data_dir, name) for name in ("arrivals", "arrival_revisions"))
     warehouse = warehouse_at(spark, output_dir)
     revisions.close_open_stays(*feeds, warehouse, _checkpoint(warehouse, "open_stays")).awaitTermination()
-    return warehouse.read(revisions.CLOSED_STAYS)
+    return revisions.read_closed_stays(warehouse)
 
 
 CLOSED_STAYS_SQL = f"""{WITH_FACT}
@@ -119,9 +118,9 @@ def stream_load_exports(spark: SparkSession, data_dir: str, output_dir: str | No
     return extracts.file_log(warehouse)
 
 
-EXTRACT_LOG_SQL = f"""{WITH_EXTRACT_LINES}
+EXTRACT_LOG_SQL = f"""
 SELECT file_name, export_date, count(*) FILTER (line_no > 2) AS data_lines,
     count(*) FILTER (line_no > 2 AND NOT good) AS bad_lines,
     count(*) FILTER (line_no > 2 AND good AND depdate >= arrdate AND i94res + i94bir + i94visa IS NOT NULL
         AND gender IS NOT NULL AND if(airline IS NULL, i94mode IN (2, 3, 9), i94mode = 1)) AS clean_rows
-FROM parsed GROUP BY ALL"""
+FROM {PARSED_EXTRACT_LINES} GROUP BY ALL"""

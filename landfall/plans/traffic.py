@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import markets, series, stays
-from landfall.plans.common import WITH_DOCUMENTS, WITH_FACT, documents_of, fact_of, raw_of
+from landfall.plans.common import documents_of, fact_of, raw_of
+from landfall.plans.common_sql import WITH_DOCUMENTS, WITH_FACT
 
 _WITH_DATES = f"""{WITH_FACT},
 dates AS (

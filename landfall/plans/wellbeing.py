@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import wellbeing
 from landfall.operators.documents import DEFAULT_HOME
-from landfall.plans.common import WITH_DOCUMENTS, WITH_FACT, documents_of, fact_of
+from landfall.plans.common import documents_of, fact_of
+from landfall.plans.common_sql import WITH_DOCUMENTS, WITH_FACT
 from landfall.sources.inputs import read_input
 
 
@@ -35,7 +36,8 @@ def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 CORRELATIONS_SQL = _WITH_VISITORS + " UNION ALL ".join(
     f"""
     SELECT '{factor}' AS factor, '{measure}' AS measure, count(*) AS countries,
-        if(count(DISTINCT {factor}) > 1 AND count(DISTINCT {measure}) > 1, corr({factor}, {measure}), NULL) AS correlation
+        if(count(DISTINCT {factor}) > 1 AND count(DISTINCT {measure}) > 1,
+            corr({factor}, {measure}), NULL) AS correlation
     FROM visitors JOIN happiness USING (country) WHERE {factor} IS NOT NULL"""
     for factor in "happiness_score economy family health freedom trust_on_gov generosity dystopia".split()
     for measure in ("arrivals", "avg_stay", "air_share")

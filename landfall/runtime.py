@@ -39,7 +39,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/landfall/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/landfall"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -59,11 +63,9 @@ def stage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`stage`, for rows that are not needed after the ``with`` block."""
-    path = scratch_path(rows.sparkSession, "stage")
-    try:
-        yield _through_parquet(rows, path)
-    finally:
-        Folder(rows.sparkSession, path).discard()
+    scratch = Folder(rows.sparkSession, _scratch_folder(rows.sparkSession))
+    with scratch.new_entry("stage", temporary=True) as name:
+        yield _through_parquet(rows, f"{scratch.path}/{name}")
 
 
 def _through_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -62,7 +62,7 @@ class LineFormat:
         count = len(self.columns)
         findings = [f"WHEN size(fields) != {count} THEN size(fields) || ' fields instead of {count}'"]
         for position, (name, sql_type) in enumerate(self.columns.items()):
-            is_valid = f"fields[{position}] RLIKE patterns[{position}] AND {self._has_value(position, name)}"
+            is_valid = f"get(fields, {position}) RLIKE patterns[{position}] AND {self._has_value(position, name)}"
             findings.append(f"WHEN NOT ({is_valid}) THEN '{name} is not a valid {sql_type}'")
         patterns = [rf"\A{self._pattern(sql_type)}\z" for sql_type in self.columns.values()]
         _, values, _ = self._expressions
@@ -82,7 +82,7 @@ class LineFormat:
         fields = F.when(F.col("line").rlike(rf"\A{whole_line}\z"), F.split("line", delimiter)).alias("fields")
         values, in_range = [], ["fields IS NOT NULL"]
         for position, (name, sql_type) in enumerate(self.columns.items()):
-            text, width = f"fields[{position}]", text_width(sql_type)
+            text, width = f"get(fields, {position})", text_width(sql_type)
             value = f"left({text}, {width})" if width else f"try_cast({text} AS {sql_type})"
             values.append(F.expr(f"if({self._is_missing(position, name)}, NULL, {value}) AS `{name}`"))
             if value_type(sql_type) not in ("string", "double"):
@@ -99,7 +99,7 @@ class LineFormat:
     def _is_missing(self, position: int, name: str) -> str:
         is_number = value_type(self.columns[name]) not in ("string", "date")
         markers = f"'', r'{self.missing_number}'" if is_number and self.missing_number else "''"
-        return f"fields[{position}] IN ({markers})"
+        return f"get(fields, {position}) IN ({markers})"
 
     def _has_value(self, position: int, name: str) -> str:
         return f"(`{name}` IS NOT NULL OR {self._is_missing(position, name)})"

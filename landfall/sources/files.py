@@ -1,8 +1,10 @@
-"""Small control files on whatever file system Spark is configured for."""
+"""Folders and small control files on whatever file system Spark is configured for."""
 
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,8 +23,9 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _at(self, name: str):
-        return self._to_path(f"{self.path}/{name}")
+    def uri(self, name: str) -> str:
+        """The absolute address of an entry."""
+        return self._system.makeQualified(self._at(name)).toString()
 
     def exists(self, name: str = "") -> bool:
         """Whether the entry exists; without a name, whether the folder itself does."""
@@ -34,11 +37,11 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The last path component of every entry that matches a glob, in ascending order."""
-        return [status.getPath().getName() for status in self._system.globStatus(self._at(pattern)) or []]
+        return [status.getPath().getName() for status in self._matching(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest of :meth:`names`, without fetching the others from the JVM."""
-        found = self._system.globStatus(self._at(pattern))
+        found = self._matching(pattern)
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_json(self, name: str) -> Any:
@@ -51,18 +54,34 @@ class Folder:
 
     def create_json(self, name: str, content: Any) -> None:
         """Add a JSON file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._at(f".draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(json.dumps(content, indent=1).encode())
-        finally:
-            stream.close()
         target = self._at(name)
         self._system.mkdirs(target.getParent())
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            self._system.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        with self.new_entry(".draft") as draft:
+            stream = self._system.create(self._at(draft), False)
+            try:
+                stream.write(json.dumps(content, indent=1).encode())
+            finally:
+                stream.close()
+            if self._system.exists(target) or not self._system.rename(self._at(draft), target):
+                raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    @contextmanager
+    def new_entry(self, prefix: str, temporary: bool = False) -> Iterator[str]:
+        """A new random name to write to. What is there is removed if the block fails, or if it is ``temporary``.
+
+        This is the only way in which the library ever removes anything.
+        """
+        name = f"{prefix}-{uuid.uuid4().hex[-12:]}"
+        is_wanted = False
+        try:
+            yield name
+            is_wanted = not temporary
+        finally:
+            if not is_wanted:
+                self._system.delete(self._at(name), True)
+
+    def _at(self, name: str):
+        return self._to_path(f"{self.path}/{name}")
 
-    def discard(self, name: str = "") -> None:
-        """Remove a folder that the caller has just made itself, under a random name of its own."""
-        self._system.delete(self._at(name), True)
+    def _matching(self, pattern: str):
+        return self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []

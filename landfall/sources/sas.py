@@ -8,6 +8,7 @@ pages that start in its range of bytes and has pandas read them behind the file'
 import io
 import struct
 import sys
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -77,7 +78,7 @@ def _read_split(file: pa.NativeFile, split: range, types: Mapping[str, pa.DataTy
             yield from _decode(SAS7BDATReader(file, convert_dates=False), whole.row_count, types)
         return
     offsets = pages.offsets
-    first, stop = (len(range(offsets.start, min(edge, offsets.stop), offsets.step)) for edge in (split.start, split.stop))
+    first, stop = bisect_left(offsets, split.start), bisect_left(offsets, split.stop)
     description = file.read_at(offsets.start, 0)
     own_pages = file.read_at((stop - first) * offsets.step, offsets.start + first * offsets.step)
     part = SAS7BDATReader(io.BytesIO(description + own_pages), convert_dates=False)

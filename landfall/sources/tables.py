@@ -25,9 +25,9 @@ from pyspark.sql.types import StructType
 
 from landfall.functions.dates import month_label
 from landfall.functions.text import require_width
-from landfall.schemas import Columns, Layout, ddl, text_width, value_type
+from landfall.schemas import Layout, ddl, text_width, value_type
 from landfall.sources.delimited import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
-from landfall.sources.files import Folder
+from landfall.sources.files import Folder, escape_glob
 
 log = logging.getLogger(__name__)
 
@@ -123,12 +123,11 @@ class Table:
             nulls = [f"CAST(NULL AS {value_type(kind)}) AS `{name}`" for name, kind in columns.items()]
             return self.spark.range(1).selectExpr(*nulls).where("false")
         options = CSV_READ_OPTIONS if file_format == "csv" else {"mode": "FAILFAST"}
-        return self.spark.read.load(paths, file_format, ddl(columns), **options)
+        return self.spark.read.load(list(map(escape_glob, paths)), file_format, ddl(columns), **options)
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The months under which the table files these rows."""
-        days = rows.select(self.layout.month_of).distinct()
-        return {month for (month,) in days.select(self._month()).distinct().collect()}
+        return {month for (month,) in rows.select(self._month()).distinct().collect()}
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the content, even with no rows."""
@@ -196,14 +195,10 @@ class Table:
         folders = {month: names for month, names in before.folders.items() if keep(month)}
         if folders and before.layout != self.layout:
             raise ValueError(f"{self.folder.path} was declared differently: {before.layout}")
-        new_folder = f"v{number:08d}-{uuid.uuid4().hex[:12]}"
-        try:
+        with self.folder.new_entry(f"v{number:08d}") as new_folder:
             self.save_files(rows, f"{self.folder.path}/{new_folder}")
             written = Version(number, self.layout, self._folders_of(new_folder))
             verdict = check(written)
-        except BaseException:
-            self.folder.discard(new_folder)
-            raise
         for month, names in written.folders.items():
             folders[month] = folders.get(month, []) + names
         self._publish(Version(number, self.layout, folders, {**before.notes, **(notes or {})}))
@@ -240,12 +235,12 @@ class Warehouse:
         """Point a catalog table at the current files of a table that is loaded whole, for SQL users."""
         table = self.table(layout)
         version = table.version()
-        paths = table.paths(version=version)
-        if len(paths) != 1:
-            raise ValueError(f"{layout.name} lies in {len(paths)} folders; a catalog table needs exactly one")
+        folders = [name for names in version.folders.values() for name in names]
+        if len(folders) != 1:
+            raise ValueError(f"{layout.name} lies in {len(folders)} folders; a catalog table needs exactly one")
         name = f"`{database}`.`{layout.name}`"
         columns = ", ".join(f"`{column}` {kind}" for column, kind in version.layout.columns.items())
-        location = "'" + paths[0].replace("\\", "\\\\").replace("'", "\\'") + "'"
+        location = "'" + table.folder.uri(folders[0]).replace("\\", "\\\\").replace("'", "\\'") + "'"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")

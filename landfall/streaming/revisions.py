@@ -11,8 +11,9 @@ from landfall.schemas import Layout
 from landfall.sources.tables import Warehouse
 from landfall.streaming.sinks import append_once, start
 
-# Open arrivals (without a revision_id) and closing revisions, each with its day number and filing time.
-STAY_EVENTS = Layout("stay_events", {"id": "bigint", "revision_id": "bigint", "day": "double", "at": "timestamp"})
+# Open arrivals (without a revision_id) and closing revisions, each with its day number and the time ``at`` which
+# it was put on file. That is kept in microseconds, because Parquet readers can skip files by a number.
+STAY_EVENTS = Layout("stay_events", {"id": "bigint", "revision_id": "bigint", "day": "double", "at": "bigint"})
 CLOSED_STAYS = Layout(
     "closed_stays",
     {
@@ -22,6 +23,7 @@ CLOSED_STAYS = Layout(
         "id": "bigint",
         "departure_date": "date",
         "stay_days": "int",
+        "at": "bigint",
     },
 )
 
@@ -50,23 +52,28 @@ def close_open_stays(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with staged(batch.distinct()) as news:
-            earliest, latest = news.selectExpr("unix_micros(min(at))", "unix_micros(max(at))").first()
+            earliest, latest = news.selectExpr("min(at)", "max(at)").first()
             if earliest is None:
                 return
-            reach = [
-                F.timestamp_micros(F.lit(earliest - CLOSING_PERIOD_MICROS)),
-                F.timestamp_micros(F.lit(latest + CLOSING_PERIOD_MICROS)),
-            ]
-            earlier = seen.read().where(F.col("at").between(*reach))
+            in_reach = F.col("at").between(earliest - CLOSING_PERIOD_MICROS, latest + CLOSING_PERIOD_MICROS)
+            earlier = seen.read().where(in_reach)
             matches = _matches(news, earlier.union(news)).union(_matches(earlier, news)).distinct()
-            known = closed.read().where(F.col("filed_at").between(*reach))
-            append_once(closed, matches.join(known, ["revision_id", "filed_at", "arrival_date"], "left_anti"), batch_id)
+            unknown = matches.join(closed.read().where(in_reach), ["revision_id", "at", "arrival_date"], "left_anti")
+            append_once(closed, unknown, batch_id)
             append_once(seen, news, batch_id)
 
-    return start(events, write_batch, checkpoint, interval)
+    return start(events.withColumn("at", F.unix_micros("at")), write_batch, checkpoint, interval)
+
+
+def read_closed_stays(warehouse: Warehouse) -> DataFrame:
+    """The matches that :func:`close_open_stays` has found so far."""
+    return warehouse.read(CLOSED_STAYS).drop("at")
 
 
 def _matches(with_arrivals: DataFrame, with_revisions: DataFrame) -> DataFrame:
-    opened = with_arrivals.where("revision_id IS NULL").selectExpr("id", "day AS arrdate", "at AS filed_at")
-    closing = with_revisions.where("revision_id IS NOT NULL").withColumnsRenamed({"day": "depdate", "at": "revised_at"})
-    return closed_stays(opened, closing)
+    opened = with_arrivals.where("revision_id IS NULL")
+    closing = with_revisions.where("revision_id IS NOT NULL")
+    return closed_stays(
+        opened.selectExpr("id", "day AS arrdate", "timestamp_micros(at) AS filed_at"),
+        closing.selectExpr("id", "revision_id", "day AS depdate", "timestamp_micros(at) AS revised_at"),
+    ).withColumn("at", F.unix_micros("filed_at"))

@@ -70,4 +70,4 @@ def physical_plan(result: DataFrame) -> str:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]

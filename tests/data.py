@@ -96,7 +96,7 @@ COUNTRY_NAMES = {
     12: "Borvia",
     13: " Borvia",
     14: "corland",
-    15: "Dun, \"Isle\" of",
+    15: 'Dun, "Isle" of',
     16: None,
     17: "Elvé",
     18: "Twin",
@@ -112,8 +112,8 @@ LOOKUP_ROWS = {
         report_row("Aland", "7.10401", "1.5", family=Decimal("1")),
         report_row("Borvia ", "7.104", "1.6", region=None, family=Decimal("1")),
         report_row("Corland", "3", "0.5"),
-        report_row("Dun, \"Isle\" of", None, "0.25", region="South\nEast", health=Decimal("0.5")),
-        report_row("Elvé", "5", None, region=""),
+        report_row('Dun, "Isle" of', None, "0.25", region="South\nEast", health=Decimal("0.5")),
+        report_row("Elve\u0301", "5", None, region=""),
         report_row("Twin", "8", None, region="NA"),
         report_row("Twin ", "2", "0.1", region="South"),
     ],
@@ -136,7 +136,7 @@ def odd_arrivals(count: int, seed: int = 0) -> list[dict]:
         arrived = pick([APRIL_1 + rng.randrange(-130, 50)], [None, NAN, -0.5, 3, 20743, 20909, 20910, APRIL_1 + 0.75])
         stay = pick([0, 1, 2, 3, 5, 8, 40], [None, NAN, -1, -0.25, 0.5, 400, 3000])
         mode = pick([1, 1, 1, 2, 3, 9], [None, NAN, 0, 1.5, 4])
-        airlines = ["AB", "AB", "CD", "NA", "ab", "AB ", "", "A,B", 'A"B', "É😀", "￿", "A\nB", "A\rB"]
+        airlines = ["AB", "AB", "CD", "NA", "ab", "AB ", "", "A,B", 'A"B', "É😀", "\uffff", "A\nB", "A\rB"]
         filed = utc(2016, 4, 1, 7) + timedelta(days=rng.randrange(-100, 60), microseconds=rng.choice([0, -1, 10**10]))
         record = {
             "cicid": pick([rng.randrange(count // 2)], [None, NAN, -0.0, 0.5, -3.5, 7.25, 2**53]),
@@ -163,7 +163,8 @@ def odd_revisions(count: int) -> list[dict]:
         delay = timedelta(days=rng.randrange(-100, 150), microseconds=rng.choice([0, 1]))
         issued = None if number % 17 == 0 else utc(2016, 4, 1, 7) + delay
         withdrawn = rng.choice([False, False, False, None, True])
-        revisions += [record | {"revision_id": number, "revised_at": issued, "withdrawn": withdrawn}] * rng.choice([1, 1, 2])
+        reissued = record | {"revision_id": number, "revised_at": issued, "withdrawn": withdrawn}
+        revisions += [reissued] * rng.choice([1, 1, 2])
     rng.shuffle(revisions)
     return revisions
 
@@ -207,7 +208,7 @@ BAD_FACT_LINES = [
     "1,2015-01-05,2015-01-15,10,42,M,1,1,AB,10\r",
     "x" * 100_000,
 ]
-EXTRACT_HEADERS = ["﻿Daily extract", "cicid|arrdate|depdate|i94res|i94bir|gender|i94visa|i94mode|airline"]
+EXTRACT_HEADERS = ["\ufeffDaily extract", "cicid|arrdate|depdate|i94res|i94bir|gender|i94visa|i94mode|airline"]
 GOOD_EXTRACT_LINES = [
     "1|20820.0|20823.5|10|50|M|1|1|AB",
     "1|20820.0|20823.5|10|50|M|1|1|AB",
@@ -237,7 +238,7 @@ def odd_lookup_lines() -> list[dict]:
     countries = ["1,Aland", "1,Aland", ",", "2," + "x" * 50 + "  ", "3," + "x" * 51, "4,A,B", "x,Y", "5, é\t", ""]
     report = [*(report_line(score=score) for score in scores), report_line("y" * 31), report_line(rank="1.0"), "A,B"]
     return [
-        *numbered("country.csv", ["﻿id,country", *countries]),
+        *numbered("country.csv", ["\ufeffid,country", *countries]),
         *numbered("mode.csv", ["1,A header that looks like data", "1,Air" + " " * 30, "2147483648,Sea"]),
         *numbered("visa.csv", ["id,visa", '-1,"Work"', "2," + "x" * 21]),
         *numbered("happiness.csv", ["header", *report]),

@@ -14,7 +14,7 @@ from landfall.operators.sampling import stratified_sample
 from landfall.operators.sketches import busiest_routes, distinct_visitors, visitor_sketches
 from landfall.operators.visits import connected_components, link_visits
 from landfall.plans import estimates, quality
-from landfall.plans.common import WITH_DOCUMENTS, WITH_FACT
+from landfall.plans.common_sql import WITH_DOCUMENTS, WITH_FACT
 from landfall.runtime import BROADCAST_LIMIT_SETTING, fits_broadcast, report_frame
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.data import arrival, frame
@@ -62,7 +62,8 @@ def test_column_products_over_many_tiles(spark):
     rng = random.Random(0)
     matrix = {(rng.choice([None, *"abcdefghijkl"]), rng.randrange(-9, 9)): rng.random() for _ in range(60)}
     matrix |= {("full", column): 1.0 for column in range(-9, 0)}
-    entries = report_frame(spark, (cell + (value,) for cell, value in matrix.items()), "row string, column int, value double")
+    cells = [(row, column, value) for (row, column), value in matrix.items()]
+    entries = report_frame(spark, cells, "row string, column int, value double")
     rows, expected = {row for row, _ in matrix}, []
     for left, right in combinations(range(-9, 9), 2):
         terms = [matrix[row, left] * matrix[row, right] for row in rows if {(row, left), (row, right)} <= matrix.keys()]
@@ -159,8 +160,8 @@ def test_sketches_stay_small_and_count_a_number_once_across_groups(spark):
 
 
 def test_busy_routes_are_found_among_far_more_routes_than_counters(spark):
-    port = "CASE WHEN id < 200 THEN NULL WHEN id % 1000 = 500 THEN 'spread' WHEN id BETWEEN 201 AND 399 THEN 'short' END"
-    fact = spark.range(200_000, numPartitions=6).selectExpr(
-        "1 AS arrival_country", "'AB' AS airline", "1 AS mode", f"if(id < 200, NULL, nvl({port}, string(id))) AS i94port"
-    )
+    port = """CASE WHEN id < 200 THEN NULL WHEN id % 1000 = 500 THEN 'spread'
+        WHEN id BETWEEN 201 AND 399 THEN 'one short' ELSE string(id) END AS i94port"""
+    rows = spark.range(200_000, numPartitions=6)
+    fact = rows.selectExpr("1 AS arrival_country", "'AB' AS airline", "1 AS mode", port)
     assert rows_of(busiest_routes(fact)) == [(1, "AB", None, 200), (1, "AB", "spread", 200)]

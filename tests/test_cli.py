@@ -25,9 +25,9 @@ def lookup_files(tmp_path):
     folder.mkdir()
     report = ["header", data.report_line("Aland", score="7.5"), data.report_line("Homeland", score="7")]
     for name, lines in {
-        "country.csv": ["﻿id,country", "10,Aland ", "0,Homeland"],
-        "mode.csv": ["﻿id,mode", "1,Air"],
-        "visa.csv": ["﻿id,visa", "1,Work"],
+        "country.csv": ["\ufeffid,country", "10,Aland ", "0,Homeland"],
+        "mode.csv": ["\ufeffid,mode", "1,Air"],
+        "visa.csv": ["\ufeffid,visa", "1,Work"],
         "report.csv": report,
     }.items():
         (folder / name).write_text("\n".join(lines), "utf-8")
@@ -60,7 +60,8 @@ def test_the_warehouse_steps_one_by_one(spark, run, lookup_files, warehouse, tmp
     run(f"load-lookups --files {lookup_files} --report-file report.csv {at}")
     run(f"build-result {at}")
     run(f"export --output {tmp_path}/out {at}")
-    assert file_text(Table.open(spark, f"{tmp_path}/out")) == "1,2015-01-05,2015-01-15,10,42,M,Work,Air,AB,10,Aland ,North\n"
+    exported = file_text(Table.open(spark, f"{tmp_path}/out"))
+    assert exported == "1,2015-01-05,2015-01-15,10,42,M,Work,Air,AB,10,Aland ,North\n"
     run(f"publish --home Aland {at}")
     run(f"publish --home Homeland --append {at}")
     run(f"compact --table {warehouse.path}/documents")
@@ -72,14 +73,16 @@ def test_publishing_from_a_database_through_a_connector(spark, run, odd_dir, war
     options.write_text(json.dumps({"path": f"{tmp_path}/index"}))
     with embedded_database(spark) as database:
         send_star(fact_of(spark, odd_dir), dimensions_of(spark, odd_dir), database)
-        run(f"publish --warehouse {warehouse.path} --jdbc-url {database.url} --connector orc --connector-options {options}")
+        source = f"--warehouse {warehouse.path} --jdbc-url {database.url}"
+        run(f"publish {source} --connector orc --connector-options {options}")
     assert_matches_sql(spark.read.orc(f"{tmp_path}/index"), publishing.DOCUMENTS_SQL, odd_dir)
 
 
 def test_jobs_on_raw_arrivals(spark, run, odd_dir, warehouse, tmp_path):
     source, at = f"--arrivals {odd_dir}/arrivals.parquet", f"--warehouse {warehouse.path}"
     run(f"clean {source} --output {warehouse.path}/staged_fact")
-    for job in ("quarantine", "load-months", "load-months --month 2016-04", "load-morning --run-date 2017-01-01", "upsert"):
+    loads = ("load-months", "load-months --month 2016-04", "load-morning --run-date 2017-01-01")
+    for job in ("quarantine", "upsert", *loads):
         run(f"{job} {source} {at}")
     clean_rows = fact_of(spark, odd_dir).count()
     for layout in (schemas.STAGED_FACT, schemas.MONTHLY_FACT, incremental.MORNING_FACT):

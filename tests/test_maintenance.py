@@ -107,7 +107,8 @@ def test_the_summary_catches_up_after_a_stop_and_drops_empty_groups(spark, wareh
 
 
 def test_editions_can_come_one_by_one_and_twice_but_not_out_of_order(spark, odd_dir, warehouse):
-    countries, editions = lookups(spark).countries, frame(spark, "happiness_editions", odd_tables()["happiness_editions"])
+    countries = lookups(spark).countries
+    editions = frame(spark, "happiness_editions", odd_tables()["happiness_editions"])
     for condition in ("edition <= 2015", "edition = 2015", "true"):
         history = merges.merge_editions(countries, editions.where(condition), warehouse)
     assert_matches_sql(history.read(), maintenance.COUNTRY_HISTORY_SQL, odd_dir)

@@ -11,7 +11,8 @@ from landfall.models import clustering, effects, forecast, prediction, raking, r
 from landfall.models.levels import with_summed_weights
 from landfall.operators.cleaning import clean
 from landfall.plans import estimates
-from landfall.plans.common import WITH_DOCUMENTS, WITH_FACT, documents_of, fact_of, raw_of
+from landfall.plans.common import documents_of, fact_of, raw_of
+from landfall.plans.common_sql import WITH_DOCUMENTS, WITH_FACT
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.data import APRIL_1, arrival, frame
 

@@ -41,7 +41,8 @@ def test_names_match_despite_trailing_spaces_and_nothing_else(dimensions):
 def test_equal_scores_are_flagged_false_and_missing_ones_true(spark, dimensions):
     arrivals = fact(spark, *(arrival(cicid=code, i94res=code) for code in (0, 10, 12, 15)))
     flags = make_documents(arrivals, dimensions, HOME).select("id", "is_more_happy", "is_better_economy")
-    assert rows_of(flags) == [(0, "False", "False"), (10, "True", "False"), (12, "False", "True"), (15, "True", "False")]
+    expected = [(0, "False", "False"), (10, "True", "False"), (12, "False", "True"), (15, "True", "False")]
+    assert rows_of(flags) == expected
     unscored_home = make_documents(arrivals, dimensions, HomeScores(None, None))
     assert rows_of(unscored_home.select("is_more_happy", "is_better_economy").distinct()) == [("True", "True")]
 
