@@ -47,13 +47,15 @@ def upsert(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
     Only the ids and dates of the whole table are scanned, and only the months that hold or receive one
     of these ids are rewritten. The table changes all at once, or not at all if the merge stops.
     """
-    changes = newest_per_id(rows.where(F.isnotnull("id")), order)
+    changes = rows.where(F.isnotnull("id"))
     if not table.create_if_missing().paths():
-        table.replace(changes)
+        table.replace(newest_per_id(changes, order))
         return
-    with staged(changes) as changes:
-        ids = KeyedLookup(changes.select("id"), "id", table.read())
-        months = table.months_of(ids.join(table.read(), "left_semi").unionByName(changes))
+    place = ["id", month_start("arrival_date").alias("arrival_date")]
+    stored_places = table.read().select(place)
+    with staged(changes.select(place).distinct()) as new_places:
+        ids = KeyedLookup(new_places.select("id"), "id", stored_places)
+        months = table.months_of(ids.join(stored_places, "left_semi").union(new_places))
         stored = table.read(months)
         winners = newest_per_id(ids.join(stored, "left_semi").unionByName(changes), order)
         table.replace_months(ids.join(stored, "left_anti").unionByName(winners), months)

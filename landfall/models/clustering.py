@@ -1,9 +1,8 @@
 """Kinds of market and segments of visitors, by k-means."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.cleaning import AIR
 from landfall.operators.counting import count_by
-from landfall.runtime import checkpoint
+from landfall.runtime import checkpoint, side_by_side
 
 MAX_ITERATIONS = 200
 
@@ -69,7 +68,6 @@ def with_clusters(
         settings = {"k": clusters, "seed": seed + start, "tol": tolerance, "maxIter": MAX_ITERATIONS}
         return KMeans(weightCol="mass", predictionCol="cluster", **settings).fit(vectors)
 
-    with ThreadPoolExecutor(starts) as pool:
-        models = list(pool.map(inheritable_thread_target(points.sparkSession)(fit), range(starts)))
+    models = side_by_side(points.sparkSession, [partial(fit, start) for start in range(starts)])
     best = max(models, key=lambda model: (sum(map(bool, model.summary.clusterSizes)), -model.summary.trainingCost))
     return best.transform(vectors).drop("features", "mass")

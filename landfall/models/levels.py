@@ -16,7 +16,7 @@ def level_of(factor: str) -> Column:
 def with_summed_weights(rows: DataFrame, weights: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Add each column of ``weights`` but ``level``, summed over a row's levels. Unseen levels add nothing."""
     names = [name for name in weights.columns if name != "level"]
-    (weights,) = broadcast_if_small(weights)
+    weights = broadcast_if_small(weights)
     joined = rows
     for factor in factors:
         own = weights.toDF(*(f"{factor}_{name}" for name in weights.columns))

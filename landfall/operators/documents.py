@@ -1,8 +1,7 @@
 """Documents: one flat record per arrival, as the dashboard sees it.
 
-They are made in three steps, so that a report pays only for what it uses: :func:`enrich` joins the
-dimensions, :func:`with_home_flags` compares with the home country, and :func:`as_published` gives
-the values the form they have in the document store.
+What depends on the country alone, such as the comparison with the home country, is worked out on the
+dimension before the join, so once per country and not once per arrival.
 """
 
 from decimal import Decimal
@@ -35,7 +34,10 @@ class HomeScores(NamedTuple):
 
 def home_scores(report: DataFrame, home: str = DEFAULT_HOME) -> HomeScores:
     """The scores of the report's row named exactly ``home``. Fails without one, or if two disagree."""
-    found = report.where(F.col("country") == home).select(*HomeScores._fields).distinct().take(2)
+    scores = report.where(F.col("country") == home).select(*HomeScores._fields)
+    found = scores.take(2)
+    if len(found) > 1:
+        found = scores.distinct().take(2)
     if len(found) != 1:
         raise HomeCountryError(f"the report has {'conflicting rows' if found else 'no row'} for {home!r}")
     return HomeScores(*found[0])
@@ -51,23 +53,17 @@ def enrich(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     return join_dimensions(fact, dimensions).fillna(MISSING_TEXT).withColumn("day", F.dayofweek("arrival_date"))
 
 
-def with_home_flags(documents: DataFrame, home: HomeScores) -> DataFrame:
-    """Add whether the country of residence is happier than home, and whether its economy is stronger."""
-    return documents.withColumns(
-        {
-            flag: exceeds(F.col(score), F.lit(getattr(home, score)).cast(SCORE))
-            for flag, score in FLAG_SCORES.items()
-        }
-    )
-
-
-def as_published(flagged: DataFrame) -> DataFrame:
-    """The sixteen published fields, with dates as ISO text and scores as doubles."""
-    dates = {name: midnight_text(name) for name in ("arrival_date", "departure_date")}
-    scores = {name: F.col(name).cast("double") for name in HomeScores._fields}
-    return flagged.withColumns(dates | scores).select(*DOCUMENTS.columns)
+def with_home_flags(dimensions: Dimensions, home: HomeScores) -> Dimensions:
+    """Mark each country by whether it is happier than home, and whether its economy is stronger."""
+    flags = {
+        flag: exceeds(F.col(score), F.lit(getattr(home, score)).cast(SCORE)) for flag, score in FLAG_SCORES.items()
+    }
+    return dimensions._replace(countries=dimensions.countries.withColumns(flags))
 
 
 def make_documents(fact: DataFrame, dimensions: Dimensions, home: HomeScores) -> DataFrame:
-    """All three steps: the documents of a batch or stream of fact rows, ready for the store."""
-    return as_published(with_home_flags(enrich(fact, dimensions), home))
+    """The sixteen published fields for a batch or stream of fact rows, with dates as ISO text and scores as doubles."""
+    flagged = with_home_flags(dimensions, home)
+    countries = flagged.countries.withColumns({name: F.col(name).cast("double") for name in HomeScores._fields})
+    dates = {name: midnight_text(name) for name in ("arrival_date", "departure_date")}
+    return enrich(fact, flagged._replace(countries=countries)).withColumns(dates).select(*DOCUMENTS.columns)

@@ -7,11 +7,11 @@ from landfall.runtime import fits_broadcast
 
 HOT_KEY_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.01
-SALTS = 1024
+MAX_SALTS = 1024
 
 
 class KeyedLookup:
-    """A table with one row per key, made ready to be joined to rows that may crowd on a few keys.
+    """A table with few rows per key, made ready to be joined to rows that may crowd on a few keys.
 
     A small table is broadcast. Otherwise the keys that are frequent among ``probes`` are found from a
     sample, their rows are spread over many tasks and their entries copied to each. Adaptive execution
@@ -21,7 +21,7 @@ class KeyedLookup:
 
     def __init__(self, table: DataFrame, key: str, probes: DataFrame):
         self._table, self._key = table, key
-        (self._is_small,) = fits_broadcast(table)
+        self._is_small = fits_broadcast(table)
         if not self._is_small:
             sample = probes.select(key).sample(HOT_KEY_SAMPLE, seed=0).dropna()
             (self._hot_keys,) = sample.freqItems([key], HOT_KEY_SHARE).first()
@@ -31,9 +31,10 @@ class KeyedLookup:
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._key, how)
         is_hot = self._is_hot()
+        count = min(MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         # Copies differ in nothing but the task that reads them, and that is the same after a retry.
-        salt = F.when(is_hot | F.isnull(self._key), F.spark_partition_id() % SALTS).otherwise(0)
-        salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+        salt = F.when(is_hot | F.isnull(self._key), F.spark_partition_id() % count).otherwise(0)
+        salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, count - 1).otherwise(0)))
         salted = rows.withColumn("salt", salt).join(self._table.withColumn("salt", salts), [self._key, "salt"], how)
         return salted.drop("salt")
 
@@ -41,3 +42,15 @@ class KeyedLookup:
         kind = dict(self._table.dtypes)[self._key]
         keys = ", ".join(f"CAST('{key}' AS {kind})" for key in self._hot_keys)
         return F.expr(f"`{self._key}` IN ({keys})" if keys else "false")
+
+
+def not_stored(news: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of ``news`` that are not among the ``stored`` ones. Neither side repeats a row, and ``key`` is filled.
+
+    Whole rows are compared, so no value can be hot. If the news are few, their keys sift the stored rows
+    while those are scanned, and only the rest is shuffled.
+    """
+    keys = news.select(key)
+    if fits_broadcast(keys):
+        stored = stored.join(F.broadcast(keys), key, "left_semi")
+    return news.subtract(stored.where(F.isnotnull(key)).select(*news.columns))

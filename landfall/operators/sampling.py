@@ -25,7 +25,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     values = [name for name in rows.columns if name not in strata]
     bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*values), F.lit(buckets)))
     counts = checkpoint(count_by(bucketed, *strata, "bucket"))
-    (hits,) = broadcast_if_small(checkpoint(_locate(_draw(counts, strata, size, seed), counts, strata)))
+    hits = broadcast_if_small(checkpoint(_locate(_draw(counts, strata, size, seed), counts, strata)))
 
     place = [*strata, "bucket"]
     hits = hits.withColumnsRenamed({name: f"hit_{name}" for name in place})

@@ -55,7 +55,7 @@ def busiest_routes(fact_with_port: DataFrame, min_share: float = 0.001) -> DataF
     """
     routes = by_air(fact_with_port).select(F.struct(*ROUTE).alias("route"))
     frequent = routes.freqItems(["route"], min_share / 2).select(F.explode("route_freqItems").alias("candidate"))
-    (candidates,) = broadcast_if_small(checkpoint(frequent))
+    candidates = broadcast_if_small(checkpoint(frequent))
     counts = count_by(routes.join(candidates, F.expr("route = candidate"), "left"), "candidate")
     busiest = with_share(checkpoint(counts)).where(F.isnotnull("candidate") & (F.col("share") >= min_share))
     return busiest.select("candidate.*", "arrivals")

@@ -2,12 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from landfall.functions.text import name_key
 from landfall.runtime import broadcast_if_small
-from landfall.schemas import RESULT
+from landfall.schemas import HAPPINESS_DIM, RESULT
 from landfall.sources.inputs import Lookups
 
 
@@ -21,7 +20,8 @@ class Dimensions(NamedTuple):
     @classmethod
     def from_lookups(cls, lookups: Lookups) -> "Dimensions":
         """The dimensions that follow from the code lists and the report."""
-        return cls(country_dimension(lookups.countries, lookups.happiness), lookups.modes, lookups.visas)
+        countries = country_dimension(lookups.countries, lookups.happiness)
+        return cls(countries.select(*HAPPINESS_DIM.columns, "report_name"), lookups.modes, lookups.visas)
 
 
 def country_dimension(countries: DataFrame, report: DataFrame, how: str = "inner") -> DataFrame:
@@ -34,19 +34,16 @@ def country_dimension(countries: DataFrame, report: DataFrame, how: str = "inner
     return countries.join(scores, name_key("country") == name_key("report_name"), how)
 
 
-def join_dimensions(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+def join_dimensions(fact: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
     """One row per match of an arrival with all three dimensions; an unknown code matches nothing.
 
     ``mode`` becomes the dimension's text, and its code moves to ``mode_id``. Dimensions of the usual
     size are broadcast, so the fact is not shuffled.
     """
-    countries, modes, visas = broadcast_if_small(*dimensions)
-    return (
-        fact.withColumnRenamed("mode", "mode_id")
-        .join(countries.withColumnRenamed("id", "arrival_country"), "arrival_country")
-        .join(modes.withColumnRenamed("id", "mode_id"), "mode_id")
-        .join(visas.withColumnRenamed("id", "visa_type"), "visa_type")
-    )
+    joined = fact.withColumnRenamed("mode", "mode_id")
+    for dimension, code in zip(dimensions, ("arrival_country", "mode_id", "visa_type"), strict=True):
+        joined = joined.join(broadcast_if_small(dimension).withColumnRenamed("id", code), code, how)
+    return joined
 
 
 def result_rows(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -54,12 +51,6 @@ def result_rows(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     return join_dimensions(fact, dimensions).select(*RESULT.columns)
 
 
-def observe_unmatched(fact: DataFrame, dimensions: Dimensions, losses: Observation) -> DataFrame:
-    """The fact unchanged. While it is read, ``losses`` counts the rows that stay ``unmatched`` in the join."""
-    codes = ("arrival_country", "mode", "visa_type")
-    known_ids = broadcast_if_small(*(dimension.select("id").distinct() for dimension in dimensions))
-    marked = fact
-    for code, ids in zip(codes, known_ids, strict=True):
-        marked = marked.join(ids.selectExpr(f"id AS {code}", f"true AS {code}_known"), code, "left")
-    is_lost = F.expr(" OR ".join(f"{code}_known IS NULL" for code in codes))
-    return marked.observe(losses, F.count_if(is_lost).alias("unmatched")).select(*fact.columns)
+def matched_rows(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The fact rows that find a match in every dimension, each once even if it finds several."""
+    return join_dimensions(fact, dimensions, "left_semi").withColumnRenamed("mode_id", "mode")

@@ -37,8 +37,7 @@ def long_stays(fact: DataFrame, spreads: int = 3) -> DataFrame:
     """Stays more than ``spreads`` interquartile ranges above the upper quartile of their market."""
     lower, upper = (percentile("duration", percent).cast("bigint") for percent in (25, 75))
     fences = _market_histograms(fact).agg((upper + spreads * (upper - lower)).alias("fence"))
-    (fences,) = broadcast_if_small(checkpoint(fences))
-    beyond = fact.join(fences, MARKET).where("duration > fence")
+    beyond = fact.join(broadcast_if_small(checkpoint(fences)), MARKET).where("duration > fence")
     return beyond.select("id", "arrival_date", *MARKET, "duration", "fence")
 
 

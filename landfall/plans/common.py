@@ -37,7 +37,8 @@ def documents_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_of(spark: SparkSession, data_dir: str, home: str) -> DataFrame:
     """Its enriched arrivals, compared with the home country."""
-    return with_home_flags(documents_of(spark, data_dir), home_of(spark, data_dir, home))
+    dimensions = with_home_flags(dimensions_of(spark, data_dir), home_of(spark, data_dir, home))
+    return enrich(fact_of(spark, data_dir), dimensions)
 
 
 def warehouse_at(spark: SparkSession, output_dir: str | None) -> Warehouse:

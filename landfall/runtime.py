@@ -1,13 +1,15 @@
-"""Where intermediate results are kept, and when a join side may be broadcast."""
+"""Where intermediate results are kept, when a join side may be broadcast, and concurrent actions."""
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +19,9 @@ from landfall.sources.files import Folder
 
 BROADCAST_LIMIT_SETTING = "spark.landfall.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+UNPACKING_FACTOR = 64
+
+Outcome = TypeVar("Outcome")
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -29,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not is_single_process(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="landfall-")
     if context.getCheckpointDir() is None:
@@ -73,30 +78,41 @@ def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def fits_broadcast(*frames: DataFrame) -> list[bool]:
-    """Whether each frame is within the broadcast limit. All are measured in one action."""
-    limit = int(frames[0].sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_sizes = [
-        frame.selectExpr(f"{position} AS position", f"{_row_bytes(frame)} AS bytes")
-        for position, frame in enumerate(frames)
-    ]
-    sizes = dict(reduce(DataFrame.union, row_sizes).groupBy("position").sum("bytes").collect())
-    return [sizes.get(position, 0) <= limit for position in range(len(frames))]
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame is within the broadcast limit. It is measured, unless its files are tiny."""
+    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return _planned_bytes(frame) <= limit or _measured_bytes(frame) <= limit
 
 
-def broadcast_if_small(*frames: DataFrame) -> list[DataFrame]:
-    """Hint a broadcast for the frames that are within the limit.
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Hint a broadcast if the frame is within the limit.
 
     A larger frame comes back unhinted. It is then joined by shuffle, where adaptive execution
     splits the partitions of hot keys.
     """
-    return [F.broadcast(frame) if fits else frame for frame, fits in zip(frames, fits_broadcast(*frames), strict=True)]
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
+
+
+def _planned_bytes(frame: DataFrame) -> int:
+    """A pessimistic size that costs no job: files unpack manyfold, and a join is the product of its sides."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    stored = sum(sources.apply(position).stats().sizeInBytes() for position in range(sources.size()))
+    return max(plan.stats().sizeInBytes(), UNPACKING_FACTOR * stored)
 
 
-def _row_bytes(frame: DataFrame) -> str:
+def _measured_bytes(frame: DataFrame) -> int:
     fixed = 8 * (len(frame.columns) + 2)
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
-    return " + ".join([f"{fixed}L", *texts])
+    row_bytes = " + ".join([f"{fixed}L", *texts])
+    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Outcome]]) -> list[Outcome]:
+    """Run independent Spark actions at the same time. All are waited for before the first failure is raised."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.runtime import broadcast_if_small, checkpoint, stage
-from landfall.schemas import FACT, LINE_COLUMNS, RAW_COLUMNS, Columns, text_width, value_type
+from landfall.schemas import FACT, LINE_COLUMNS, RAW_COLUMNS, Columns, ddl, text_width, value_type
 
 # Null is an empty field and empty text is "". Quotes are doubled and nothing is trimmed. A quoted
 # line break makes a file unsplittable for its reader, hence the limit on the records of one file.
@@ -51,11 +51,13 @@ class LineFormat:
         """The data lines with their fields as typed columns, by position, and whether each ``is_good``.
 
         A good line has one field per column, and each is empty or of the column's type and width.
+        It lives on in its values, so only the other lines keep their text.
         """
         fields, values, is_good = self._expressions
         typed = lines.where(F.col("line_no") > self.header_lines).select("*", fields).select("*", *values)
         # A filter is not pushed through a generator, so it cannot have each line split and typed again.
-        return typed.withColumn("is_good", F.explode(F.array(is_good))).drop("fields")
+        judged = typed.withColumn("is_good", F.explode(F.array(is_good))).drop("fields")
+        return judged.withColumn("line", F.expr("if(is_good, NULL, line)"))
 
     def bad_lines(self, parsed: DataFrame) -> DataFrame:
         """The parsed lines that are not good, with where they stand and their first ``problem``."""
@@ -128,10 +130,20 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_position")).alias("shift"))
-    (shifts,) = broadcast_if_small(checkpoint(shifts))
-    return positioned.join(shifts, ["file_name", "block"]).selectExpr(
-        "file_name", "position + shift AS line_no", "line"
-    )
+    shifted = positioned.join(broadcast_if_small(checkpoint(shifts)), ["file_name", "block"])
+    return shifted.selectExpr("file_name", "position + shift AS line_no", "line")
+
+
+def read_csv(spark: SparkSession, paths: list[str], columns: Columns) -> DataFrame:
+    """Our CSV files with their types. Dates are read as text and cast, which takes half as long as the reader does."""
+    dates = {name: F.col(name).cast("date") for name, kind in columns.items() if kind == "date"}
+    as_text = {**columns, **dict.fromkeys(dates, "string")}
+    return spark.read.load(paths, "csv", ddl(as_text), **CSV_READ_OPTIONS).withColumns(dates)
+
+
+def ends_inside_quotes(line: str) -> Column:
+    """Whether a line of one of our CSV files has an odd number of quotes, so that its record goes on."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
 def csv_records(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ is in charge of retention. A table takes one writer at a time.
 """
 
 import logging
-import uuid
+import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.dates import month_label
+from landfall.functions.dates import month_start
 from landfall.functions.text import require_width
+from landfall.runtime import side_by_side
 from landfall.schemas import Layout, ddl, text_width, value_type
-from landfall.sources.delimited import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from landfall.sources.delimited import CSV_WRITE_OPTIONS, csv_records, ends_inside_quotes, read_csv
 from landfall.sources.files import Folder, escape_glob
 
 log = logging.getLogger(__name__)
@@ -41,15 +42,16 @@ class EmptyTableError(ValueError):
     """A table that must hold rows has none."""
 
 
-def require_rows(rows: DataFrame, name: str) -> None:
-    """Fail if there are no rows. Stops reading at the first one."""
-    if rows.isEmpty():
-        raise EmptyTableError(f"{name} has no rows")
+def require_rows(inputs: Mapping[str, DataFrame]) -> None:
+    """Fail if one of the named inputs has no rows. Reading stops at the first row of each."""
+    spark = next(iter(inputs.values())).sparkSession
+    for name, is_empty in zip(inputs, side_by_side(spark, [rows.isEmpty for rows in inputs.values()]), strict=True):
+        if is_empty:
+            raise EmptyTableError(f"{name} has no rows")
 
 
-def checked_count(rows: DataFrame, name: str) -> int:
-    """Count and log the rows, and fail if there are none."""
-    count = rows.count()
+def checked_count(count: int, name: str) -> int:
+    """Log and return the number of rows that something holds, and fail if it is 0."""
     if count == 0:
         raise EmptyTableError(f"{name} has no rows")
     log.info("%s holds %d rows", name, count)
@@ -77,6 +79,12 @@ def _read_version(folder: Folder, number: int | None = None) -> Version:
     return Version(**stored | {"layout": Layout(**stored["layout"])})
 
 
+def _month_in(text: str) -> str:
+    """The ``yyyy-MM`` in a date or in the name of a month's folder."""
+    match = re.search(r"\d{4,}-\d\d", text)
+    return match[0] if match else NO_MONTH
+
+
 class Table:
     """The table at a path. It is written with the given layout and read with the one it was stored with."""
 
@@ -118,16 +126,32 @@ class Table:
         """All rows, or those of some ``yyyy-MM`` months; the files of other months are not even listed."""
         version = version or self.version()
         columns, file_format = version.layout.columns, version.layout.file_format
-        paths = self.paths(months, version)
+        paths = list(map(escape_glob, self.paths(months, version)))
         if not paths:
             nulls = [f"CAST(NULL AS {value_type(kind)}) AS `{name}`" for name, kind in columns.items()]
             return self.spark.range(1).selectExpr(*nulls).where("false")
-        options = CSV_READ_OPTIONS if file_format == "csv" else {"mode": "FAILFAST"}
-        return self.spark.read.load(list(map(escape_glob, paths)), file_format, ddl(columns), **options)
+        if file_format == "csv":
+            return read_csv(self.spark, paths, columns)
+        return self.spark.read.load(paths, file_format, ddl(columns), mode="FAILFAST")
+
+    def records(self, version: Version | None = None) -> DataFrame:
+        """Each row of a CSV or JSON table as the ``line`` that it is in the files."""
+        version = version or self.version()
+        paths = list(map(escape_glob, self.paths(version=version)))
+        lines = self.spark.read.schema("line string").text(paths, lineSep="\n")
+        if version.layout.file_format == "csv" and not lines.where(ends_inside_quotes("line")).isEmpty():
+            return csv_records(self.read(version=version))
+        return lines
+
+    def count(self, version: Version | None = None) -> int:
+        """The number of rows in the files. Their values are not parsed."""
+        version = version or self.version()
+        is_text = version.layout.file_format in ("csv", "json")
+        return (self.records(version) if is_text else self.read(version=version)).count()
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The months under which the table files these rows."""
-        return {month for (month,) in rows.select(self._month()).distinct().collect()}
+        return {_month_in(str(first_day)) for (first_day,) in rows.select(self._month()).distinct().collect()}
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the content, even with no rows."""
@@ -135,11 +159,11 @@ class Table:
 
     def reload(self, rows: DataFrame) -> int:
         """Replace the content and return the rows counted in the new files. An empty load is refused."""
-        return self._write(
-            rows,
-            keep=lambda month: False,
-            check=lambda written: checked_count(self.read(version=written), self.layout.name),
-        )
+
+        def check(written: Version) -> int:
+            return checked_count(self.count(written), self.layout.name)
+
+        return self._write(rows, keep=lambda month: False, check=check)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows to the content."""
@@ -154,10 +178,21 @@ class Table:
 
         self._write(rows, keep=lambda month: month not in months, notes=notes, check=check)
 
-    def compact(self) -> None:
-        """Rewrite the months that appends have spread over several folders. Rows and notes stay the same."""
-        if months := [month for month, names in self.version().folders.items() if len(names) > 1]:
-            self.replace_months(self.read(months), months)
+    def compact(self, months: Collection[str] | None = None) -> None:
+        """Rewrite months into files of even size; by default those that appends have spread over several folders.
+
+        Loads do not shuffle, so a task leaves a small file for each month of which it saw a few late records.
+        Rows and notes stay the same.
+        """
+        if months is None:
+            months = [month for month, names in self.version().folders.items() if len(names) > 1]
+        if not months:
+            return
+        rows = self.read(months)
+        if self.layout.month_of:
+            self.replace_months(rows.withColumn("month", self._month()).hint("rebalance", "month"), months)
+        else:
+            self.replace_months(rows.hint("rebalance"), months)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of killed jobs that hold no part of the current content."""
@@ -175,8 +210,7 @@ class Table:
         rows = rows.to(StructType.fromDDL(ddl(columns)))
         rows = rows.withColumns({name: require_width(name, width) for name, width in widths.items()})
         if self.layout.month_of:
-            # Rebalancing gathers a month's stragglers into few files and splits a large month.
-            writer = rows.withColumn("month", self._month()).hint("rebalance", "month").write.partitionBy("month")
+            writer = rows.withColumn("month", self._month()).write.partitionBy("month")
         else:
             writer = rows.write
         options = CSV_WRITE_OPTIONS if self.layout.file_format == "csv" else {}
@@ -210,10 +244,10 @@ class Table:
     def _folders_of(self, write: str) -> Folders:
         if not self.layout.month_of:
             return {NO_MONTH: [write]}
-        return {name.removeprefix("month="): [f"{write}/{name}"] for name in self.folder.names(f"{write}/month=*")}
+        return {_month_in(name): [f"{write}/{name}"] for name in self.folder.names(f"{write}/month=*")}
 
     def _month(self) -> Column:
-        return F.coalesce(month_label(self.layout.month_of), F.lit(NO_MONTH))
+        return month_start(self.layout.month_of)
 
 
 @dataclass(frozen=True)

@@ -14,10 +14,12 @@ from landfall.functions.dates import from_day_number, utc_date
 from landfall.operators.cleaning import clean, is_clean
 from landfall.operators.counting import stays_by
 from landfall.operators.documents import HomeScores, enrich, make_documents
+from landfall.operators.joins import not_stored
 from landfall.operators.star import Dimensions
+from landfall.runtime import staged
 from landfall.schemas import FACT_COLUMNS, MONTHLY_FACT, Layout
 from landfall.sources.tables import Table, Warehouse
-from landfall.streaming.sinks import append_to, keep_current, start
+from landfall.streaming.sinks import append_once, append_to, keep_current, start
 
 log = logging.getLogger(__name__)
 
@@ -51,15 +53,21 @@ def append_distinct(
 ) -> StreamingQuery:
     """Append each clean record the first time it is seen. Records without a number are never taken for copies.
 
-    A copy may come at any time, so the state holds every record and is kept on disk. It is an aggregate
-    rather than ``dropDuplicates``, which would send all copies of a record to one task before dropping any.
+    A copy may come at any time, so a state store would have to hold every record for ever. The table is the
+    memory instead: a copy has the arrival date of its original, so a batch is compared with its own months.
     """
-    fact = clean(raw)
-    # The time of a micro-batch is the same for all of its rows, and again if the batch is repeated.
-    sightings = fact.where(F.isnotnull("id")).withColumn("seen_at", F.current_timestamp())
-    records = sightings.groupBy(*FACT_COLUMNS).agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-    new_rows = records.where("is_new").drop("is_new").union(fact.where(F.isnull("id")))
-    return append_to(new_rows, warehouse.table(DISTINCT_FACT), checkpoint, interval, mode="update", state_on_disk=True)
+    table = warehouse.table(DISTINCT_FACT).create_if_missing()
+
+    def write_batch(fact: DataFrame, batch_id: int) -> None:
+        numbered, unnumbered = fact.where(F.isnotnull("id")).distinct(), fact.where(F.isnull("id"))
+        if not table.paths():
+            append_once(table, numbered.union(unnumbered), batch_id)
+            return
+        with staged(numbered) as records:
+            news = not_stored(records, table.read(table.months_of(records)), "id")
+            append_once(table, news.union(unnumbered), batch_id)
+
+    return start(clean(raw), write_batch, checkpoint, interval)
 
 
 def track_weekly_traffic(

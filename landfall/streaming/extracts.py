@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.cleaning import clean, is_clean
-from landfall.runtime import staged
+from landfall.runtime import side_by_side, staged
 from landfall.schemas import MONTHLY_FACT, Layout
 from landfall.sources.delimited import DAILY_EXTRACTS, LineFormat, read_lines
 from landfall.sources.files import escape_glob
@@ -66,10 +66,12 @@ def file_log(warehouse: Warehouse) -> DataFrame:
 
 
 def _load_batch(warehouse: Warehouse, line_format: LineFormat, lines: DataFrame, batch_id: int) -> None:
-    # A good line lives on in its values, so its text is not kept.
-    with staged(line_format.parse(lines).withColumn("line", F.expr("if(is_good, NULL, line)"))) as parsed:
-        append_once(warehouse.table(MONTHLY_FACT), clean(parsed.where("is_good")), batch_id)
-        append_once(warehouse.table(MONTHLY_FACT.bad_lines()), line_format.bad_lines(parsed), batch_id)
+    with staged(line_format.parse(lines)) as parsed:
+        additions = [
+            partial(append_once, warehouse.table(MONTHLY_FACT), clean(parsed.where("is_good")), batch_id),
+            partial(append_once, warehouse.table(MONTHLY_FACT.bad_lines()), line_format.bad_lines(parsed), batch_id),
+        ]
+        side_by_side(warehouse.spark, additions)
         counts = parsed.groupBy("file_name", "export_date").agg(
             F.count("*").alias("data_lines"),
             F.count_if(~F.col("is_good")).alias("bad_lines"),

@@ -1,15 +1,13 @@
 """Writing micro-batches to stored tables exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.sources.tables import Table
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def start(
     stream: DataFrame,
@@ -17,48 +15,28 @@ def start(
     checkpoint: str,
     interval: str | None,
     mode: str = "append",
-    state_on_disk: bool = False,
 ) -> StreamingQuery:
-    """Start a query that polls at an ``interval``, or without one works off what is there and stops.
-
-    ``state_on_disk`` keeps its state in RocksDB instead of on the executors' heaps.
-    """
+    """Start a query that polls at an ``interval``, or without one works off what is there and stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
-    settings = stream.sparkSession.conf
-    state_store = settings.get(_STATE_STORE_SETTING)
-    # A query copies the session's settings when it starts, so the session gets its own back at once.
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB if state_on_disk else state_store)
-    try:
-        return writer.start(checkpointLocation=checkpoint)
-    finally:
-        settings.set(_STATE_STORE_SETTING, state_store)
+    return writer.start(checkpointLocation=checkpoint)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> bool:
-    """Append the rows of a micro-batch unless they are there already, and return whether they were new.
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append the rows of a micro-batch unless they are there already.
 
     After a stop Spark repeats the last batch. The table notes the last batch of each query together
     with its rows, so the repeat is recognised.
     """
     query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     note = f"last_batch:{query_id}"
-    is_new = batch_id > table.create_if_missing().version().notes.get(note, -1)
-    if is_new:
+    if batch_id > table.create_if_missing().version().notes.get(note, -1):
         table.append(rows, {note: batch_id})
-    return is_new
 
 
-def append_to(stream: DataFrame, table: Table, checkpoint: str, interval: str | None, **options) -> StreamingQuery:
-    """Append every row that a stream emits to a table."""
-
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
-        if not append_once(table, rows, batch_id):
-            # A stream's state only moves on when the batch is computed, even if its rows are not needed.
-            rows.write.format("noop").mode("append").save()
-
-    table.create_if_missing()
-    return start(stream, write_batch, checkpoint, interval, **options)
+def append_to(stream: DataFrame, table: Table, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Append every row of a stream without state to a table."""
+    return start(stream, partial(append_once, table.create_if_missing()), checkpoint, interval)
 
 
 def keep_current(figures: DataFrame, table: Table, checkpoint: str, interval: str | None) -> StreamingQuery:

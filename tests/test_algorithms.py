@@ -89,7 +89,8 @@ def test_placeholder_admission_numbers_link_nothing(spark):
 def test_the_broadcast_limit_counts_the_bytes_of_text(spark, settings):
     settings(BROADCAST_LIMIT_SETTING, "1000")
     short, long = (report_frame(spark, [[text], [None]], "name string") for text in ("é", "é" * 500))
-    assert fits_broadcast(short, long, short.where("false"), spark.range(100)) == [True, False, True, False]
+    frames = (short, long, short.where("false"), spark.range(100))
+    assert list(map(fits_broadcast, frames)) == [True, False, True, False]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
