@@ -1,47 +1,66 @@
-"""Joins on keys that grow with the data and may be hot, such as record and admission numbers."""
+"""Joins on keys that grow with the data and may be hot, such as record and admission numbers.
 
-from pyspark.sql import Column, DataFrame
+A small side is broadcast. Otherwise the frequent keys are found from a sample, their rows are spread over
+many tasks and their partners are copied to each. Adaptive execution alone would not do: it judges
+partitions by their compressed size, and copies of a row compress to almost nothing. The sample only
+affects where rows are joined, never the result.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.counting import with_share
 from landfall.runtime import fits_broadcast
 
-HOT_KEY_SHARE = 0.002
-HOT_KEY_SAMPLE = 0.01
+SAMPLE_FRACTION = 0.01
+MIN_HOT_SHARE = 0.002
+MIN_HOT_SAMPLES = 20
 MAX_SALTS = 1024
 
 
 class KeyedLookup:
-    """A table with few rows per key, made ready to be joined to rows that may crowd on a few keys.
-
-    A small table is broadcast. Otherwise the keys that are frequent among ``probes`` are found from a
-    sample, their rows are spread over many tasks and their entries copied to each. Adaptive execution
-    alone would not do: it judges partitions by their compressed size, and copies of a row compress
-    to almost nothing. The sample only affects where rows are joined, never the result.
-    """
+    """A table with few rows per key, made ready to be joined to rows that crowd on the keys that ``probes`` do."""
 
     def __init__(self, table: DataFrame, key: str, probes: DataFrame):
         self._table, self._key = table, key
         self._is_small = fits_broadcast(table)
-        if not self._is_small:
-            sample = probes.select(key).sample(HOT_KEY_SAMPLE, seed=0).dropna()
-            (self._hot_keys,) = sample.freqItems([key], HOT_KEY_SHARE).first()
+        self._hot_keys = [] if self._is_small else hot_keys(probes, key)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The rows joined with the table on its key: an inner, left, left semi or left anti join."""
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._key, how)
-        is_hot = self._is_hot()
-        count = min(MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        # Copies differ in nothing but the task that reads them, and that is the same after a retry.
-        salt = F.when(is_hot | F.isnull(self._key), F.spark_partition_id() % count).otherwise(0)
-        salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, count - 1).otherwise(0)))
-        salted = rows.withColumn("salt", salt).join(self._table.withColumn("salt", salts), [self._key, "salt"], how)
-        return salted.drop("salt")
-
-    def _is_hot(self) -> Column:
-        kind = dict(self._table.dtypes)[self._key]
-        keys = ", ".join(f"CAST('{key}' AS {kind})" for key in self._hot_keys)
-        return F.expr(f"`{self._key}` IN ({keys})" if keys else "false")
+        rows, table = _salt(rows, self._table, self._key, self._hot_keys, "salt")
+        return rows.join(table, [self._key, "salt"], how).drop("salt")
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), key)
+    if fits_broadcast(left):
+        return F.broadcast(left).join(right, key)
+    hot_left, hot_right = hot_keys(left, key), hot_keys(right, key)
+    left, right = _salt(left, right, key, hot_left, "left_salt")
+    right, left = _salt(right, left, key, hot_right, "right_salt")
+    return left.join(right, [key, "left_salt", "right_salt"]).drop("left_salt", "right_salt")
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys with a large share of a sample of the rows. There cannot be more than ``1 / MIN_HOT_SHARE``."""
+    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).dropna().groupBy(key).count()
+    hot = with_share(counts, of="count").where(f"share >= {MIN_HOT_SHARE} AND count >= {MIN_HOT_SAMPLES}")
+    return [row[key] for row in hot.collect()]
+
+
+def _salt(spread: DataFrame, copied: DataFrame, key: str, hot: list, name: str) -> tuple[DataFrame, DataFrame]:
+    """Add a column to join on: a hot or null key gets one of many values in ``spread``, a hot one all in ``copied``."""
+    count = min(MAX_SALTS, 4 * int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    is_hot = F.col(key).isin(hot)
+    # Copies differ in nothing but the task that reads them, and that is the same after a retry.
+    one_salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % count).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, count - 1).otherwise(0)))
+    return spread.withColumn(name, one_salt), copied.withColumn(name, all_salts)
 
 
 def not_stored(news: DataFrame, stored: DataFrame, key: str) -> DataFrame:

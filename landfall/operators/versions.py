@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import from_day_number
 from landfall.functions.numbers import is_present
 from landfall.operators.cleaning import fact_columns, is_clean
+from landfall.operators.joins import spread_join
 
 # How long after its filing a revision may still close an open stay.
 CLOSING_PERIOD_MICROS = 90 * 24 * 3600 * 1_000_000
@@ -59,7 +60,7 @@ def closing_revisions(revisions: DataFrame) -> DataFrame:
 def closed_stays(opened: DataFrame, closing: DataFrame) -> DataFrame:
     """Open arrivals with the revisions of their number that give a possible departure within the period."""
     in_time = F.expr(f"unix_micros(revised_at) - unix_micros(filed_at) BETWEEN 0 AND {CLOSING_PERIOD_MICROS}")
-    matches = opened.join(closing, "id").where(in_time & F.expr("depdate >= arrdate"))
+    matches = spread_join(opened, closing, "id").where(in_time & F.expr("depdate >= arrdate"))
     return matches.select(
         "revision_id",
         "filed_at",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.jobs.merges import LATEST_REVISIONS
 from landfall.operators.documents import DEFAULT_HOME
 from landfall.operators.versions import live
-from landfall.plans.common import dimensions_of, home_of, warehouse_at
+from landfall.plans.common import warehouse_at
 from landfall.plans.common_sql import (
     FACT_FIELDS,
     LATEST_REVISIONS_SQL,
@@ -18,19 +18,14 @@ from landfall.plans.common_sql import (
     typed_records_sql,
 )
 from landfall.schemas import DOCUMENTS, MONTHLY_FACT
-from landfall.sources.inputs import stream_input
-from landfall.sources.tables import Warehouse
 from landfall.streaming import arrivals, extracts, revisions
-
-
-def _checkpoint(warehouse: Warehouse, job: str) -> str:
-    return f"{warehouse.path}/_streams/{job}"
+from landfall.streaming.feeds import Feeds
 
 
 def stream_clean_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean arrivals as they land and append them to the fact table exactly once."""
-    raw, warehouse = stream_input(spark, data_dir, "arrivals"), warehouse_at(spark, output_dir)
-    arrivals.append_clean(raw, warehouse, _checkpoint(warehouse, "clean")).awaitTermination()
+    warehouse = warehouse_at(spark, output_dir)
+    Feeds(data_dir, warehouse).clean().awaitTermination()
     return warehouse.read(MONTHLY_FACT)
 
 
@@ -38,18 +33,15 @@ def stream_publish_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, home: str = DEFAULT_HOME
 ) -> DataFrame:
     """Enrich and flag arrivals as they land and add them to the document store exactly once."""
-    raw, warehouse = stream_input(spark, data_dir, "arrivals"), warehouse_at(spark, output_dir)
-    dimensions, scores = dimensions_of(spark, data_dir), home_of(spark, data_dir, home)
-    store = warehouse.table(DOCUMENTS)
-    arrivals.append_documents(raw, dimensions, scores, store, _checkpoint(warehouse, "documents")).awaitTermination()
-    return store.read()
+    warehouse = warehouse_at(spark, output_dir)
+    Feeds(data_dir, warehouse, home=home).documents().awaitTermination()
+    return warehouse.read(DOCUMENTS)
 
 
 def stream_weekly_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep live weekly counts and average stay per region and purpose for the dashboard."""
-    raw, warehouse = stream_input(spark, data_dir, "arrivals"), warehouse_at(spark, output_dir)
-    dimensions = dimensions_of(spark, data_dir)
-    arrivals.track_weekly_traffic(raw, dimensions, warehouse, _checkpoint(warehouse, "weekly")).awaitTermination()
+    warehouse = warehouse_at(spark, output_dir)
+    Feeds(data_dir, warehouse).weekly().awaitTermination()
     return warehouse.read(arrivals.WEEKLY_TRAFFIC)
 
 
@@ -61,8 +53,8 @@ FROM docs GROUP BY ALL"""
 
 def stream_dedupe_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stop redelivered records from reaching the fact table twice, however late the copy comes."""
-    raw, warehouse = stream_input(spark, data_dir, "arrivals"), warehouse_at(spark, output_dir)
-    arrivals.append_distinct(raw, warehouse, _checkpoint(warehouse, "distinct")).awaitTermination()
+    warehouse = warehouse_at(spark, output_dir)
+    Feeds(data_dir, warehouse).distinct().awaitTermination()
     return warehouse.read(arrivals.DISTINCT_FACT)
 
 
@@ -73,8 +65,8 @@ UNION ALL SELECT {FACT_FIELDS} FROM fact WHERE id IS NULL"""
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the feed day by day for rejected and late records, and raise an alert when it breaks."""
-    raw, warehouse = stream_input(spark, data_dir, "arrivals"), warehouse_at(spark, output_dir)
-    arrivals.monitor_quality(raw, warehouse, _checkpoint(warehouse, "quality")).awaitTermination()
+    warehouse = warehouse_at(spark, output_dir)
+    Feeds(data_dir, warehouse).quality().awaitTermination()
     return warehouse.read(arrivals.FEED_QUALITY)
 
 
@@ -86,8 +78,8 @@ FROM (SELECT *, make_timestamp(epoch_us(filed_at))::DATE AS filing_date FROM rec
 
 def stream_apply_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of revised records current from revisions that come twice or out of order."""
-    feed, warehouse = stream_input(spark, data_dir, "arrival_revisions"), warehouse_at(spark, output_dir)
-    revisions.apply_revisions(feed, warehouse, _checkpoint(warehouse, "revisions")).awaitTermination()
+    warehouse = warehouse_at(spark, output_dir)
+    Feeds(data_dir, warehouse).revisions().awaitTermination()
     return live(warehouse.read(LATEST_REVISIONS))
 
 
@@ -97,9 +89,8 @@ SELECT {FACT_FIELDS}, revision_id FROM ({LATEST_REVISIONS_SQL}) WHERE is_clean A
 
 def stream_close_open_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match arrivals that lack a departure with the revisions that supply one, as both feeds come in."""
-    feeds = (stream_input(spark, data_dir, name) for name in ("arrivals", "arrival_revisions"))
     warehouse = warehouse_at(spark, output_dir)
-    revisions.close_open_stays(*feeds, warehouse, _checkpoint(warehouse, "open_stays")).awaitTermination()
+    Feeds(data_dir, warehouse).open_stays().awaitTermination()
     return revisions.read_closed_stays(warehouse)
 
 
@@ -113,8 +104,8 @@ WHERE a.depdate IS NULL AND withdrawn IS NOT TRUE AND r.depdate >= a.arrdate
 
 def stream_load_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean daily text extracts into the fact table as they land, and return the log of every file."""
-    lines, warehouse = stream_input(spark, data_dir, "arrival_lines"), warehouse_at(spark, output_dir)
-    extracts.load_extracts(lines, warehouse, _checkpoint(warehouse, "extracts")).awaitTermination()
+    warehouse = warehouse_at(spark, output_dir)
+    Feeds(data_dir, warehouse).extracts().awaitTermination()
     return extracts.file_log(warehouse)
 
 

@@ -1,7 +1,6 @@
 """Jobs on the stream of raw arrivals.
 
-Records come days or months late, so no watermark is set. Each job takes the folder for its
-``checkpoint`` and returns the running query; without an ``interval`` that ends once it has caught up.
+Records come days or months late, so no watermark is set. Each job returns its running query.
 """
 
 import logging
@@ -19,7 +18,7 @@ from landfall.operators.star import Dimensions
 from landfall.runtime import staged
 from landfall.schemas import FACT_COLUMNS, MONTHLY_FACT, Layout
 from landfall.sources.tables import Table, Warehouse
-from landfall.streaming.sinks import append_once, append_to, keep_current, start
+from landfall.streaming.sinks import StreamOptions, append_once, append_to, keep_current, start
 
 log = logging.getLogger(__name__)
 
@@ -36,21 +35,19 @@ FEED_QUALITY = Layout(
 )
 
 
-def append_clean(raw: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def append_clean(raw: DataFrame, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
     """Append every clean arrival to the fact table."""
-    return append_to(clean(raw), warehouse.table(MONTHLY_FACT), checkpoint, interval)
+    return append_to(clean(raw), warehouse.table(MONTHLY_FACT), options)
 
 
 def append_documents(
-    raw: DataFrame, dimensions: Dimensions, home: HomeScores, store: Table, checkpoint: str, interval: str | None = None
+    raw: DataFrame, dimensions: Dimensions, home: HomeScores, store: Table, options: StreamOptions
 ) -> StreamingQuery:
     """Append the document of every clean arrival to the document store."""
-    return append_to(make_documents(clean(raw), dimensions, home), store, checkpoint, interval)
+    return append_to(make_documents(clean(raw), dimensions, home), store, options)
 
 
-def append_distinct(
-    raw: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def append_distinct(raw: DataFrame, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
     """Append each clean record the first time it is seen. Records without a number are never taken for copies.
 
     A copy may come at any time, so a state store would have to hold every record for ever. The table is the
@@ -67,21 +64,19 @@ def append_distinct(
             news = not_stored(records, table.read(table.months_of(records)), "id")
             append_once(table, news.union(unnumbered), batch_id)
 
-    return start(clean(raw), write_batch, checkpoint, interval)
+    return start(clean(raw), write_batch, options)
 
 
 def track_weekly_traffic(
-    raw: DataFrame, dimensions: Dimensions, warehouse: Warehouse, checkpoint: str, interval: str | None = None
+    raw: DataFrame, dimensions: Dimensions, warehouse: Warehouse, options: StreamOptions
 ) -> StreamingQuery:
     """Keep arrivals and mean stay per week, region and purpose. Weeks start on Monday."""
     week_start = F.trunc("arrival_date", "week").alias("week_start")
     figures = stays_by(enrich(clean(raw), dimensions), week_start, "region", "visa")
-    return keep_current(figures, warehouse.table(WEEKLY_TRAFFIC), checkpoint, interval)
+    return keep_current(figures, warehouse.table(WEEKLY_TRAFFIC), options)
 
 
-def monitor_quality(
-    raw: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def monitor_quality(raw: DataFrame, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
     """Keep received, rejected and late records per UTC filing date.
 
     A day with more than a third rejected is marked with an alert, and logged when it first is.
@@ -105,4 +100,4 @@ def monitor_quality(
         if days_in_alert := sorted(str(day) for (day,) in alerts.collect()):
             log.warning("more than a third of the records filed on %s are rejected", ", ".join(days_in_alert))
 
-    return start(days, write_batch, checkpoint, interval, mode="complete")
+    return start(days, write_batch, options, mode="complete")

@@ -15,7 +15,7 @@ from landfall.schemas import MONTHLY_FACT, Layout
 from landfall.sources.delimited import DAILY_EXTRACTS, LineFormat, read_lines
 from landfall.sources.files import escape_glob
 from landfall.sources.tables import Warehouse
-from landfall.streaming.sinks import append_once, start
+from landfall.streaming.sinks import StreamOptions, append_once, start
 
 FILES_PER_BATCH = 1000
 
@@ -25,23 +25,15 @@ EXTRACT_LOG = Layout("extract_log", {"file_name": "string", "export_date": "date
 
 
 def load_extracts(
-    lines: DataFrame,
-    warehouse: Warehouse,
-    checkpoint: str,
-    interval: str | None = None,
-    line_format: LineFormat = DAILY_EXTRACTS,
+    lines: DataFrame, warehouse: Warehouse, options: StreamOptions, line_format: LineFormat = DAILY_EXTRACTS
 ) -> StreamingQuery:
     """Load a stream of ``file_name, export_date, line_no, line``. A file's lines may come in any batches."""
     warehouse.table(EXTRACT_LOG).create_if_missing()
-    return start(lines, partial(_load_batch, warehouse, line_format), checkpoint, interval)
+    return start(lines, partial(_load_batch, warehouse, line_format), options)
 
 
 def load_extract_files(
-    path: str,
-    warehouse: Warehouse,
-    checkpoint: str,
-    interval: str | None = None,
-    line_format: LineFormat = DAILY_EXTRACTS,
+    path: str, warehouse: Warehouse, options: StreamOptions, line_format: LineFormat = DAILY_EXTRACTS
 ) -> StreamingQuery:
     """Load the text files that land under a path, in folders named ``yyyy-MM-dd`` for their export date."""
     spark = warehouse.spark
@@ -56,7 +48,7 @@ def load_extract_files(
             lines = read_lines(spark, paths).withColumn("export_date", export_date)
             _load_batch(warehouse, line_format, lines, batch_id)
 
-    return start(files, write_batch, checkpoint, interval)
+    return start(files, write_batch, options)
 
 
 def file_log(warehouse: Warehouse) -> DataFrame:

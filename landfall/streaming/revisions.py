@@ -9,7 +9,7 @@ from landfall.operators.versions import CLOSING_PERIOD_MICROS, closed_stays, clo
 from landfall.runtime import staged
 from landfall.schemas import Layout
 from landfall.sources.tables import Warehouse
-from landfall.streaming.sinks import append_once, start
+from landfall.streaming.sinks import StreamOptions, append_once, start
 
 # Open arrivals (without a revision_id) and closing revisions, each with its day number and the time ``at`` which
 # it was put on file. That is kept in microseconds, because Parquet readers can skip files by a number.
@@ -28,16 +28,14 @@ CLOSED_STAYS = Layout(
 )
 
 
-def apply_revisions(
-    revisions: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def apply_revisions(revisions: DataFrame, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
     """Keep the table of each record's latest revision. Merging a batch again changes nothing."""
     table = warehouse.table(merges.LATEST_REVISIONS).create_if_missing()
-    return start(revisions, lambda batch, _: merges.apply_revisions(batch, table), checkpoint, interval)
+    return start(revisions, lambda batch, _: merges.apply_revisions(batch, table), options)
 
 
 def close_open_stays(
-    raw: DataFrame, revisions: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None
+    raw: DataFrame, revisions: DataFrame, warehouse: Warehouse, options: StreamOptions
 ) -> StreamingQuery:
     """Append each match of an arrival without a departure and a revision that supplies one, once.
 
@@ -62,7 +60,7 @@ def close_open_stays(
             append_once(closed, unknown, batch_id)
             append_once(seen, news, batch_id)
 
-    return start(events.withColumn("at", F.unix_micros("at")), write_batch, checkpoint, interval)
+    return start(events.withColumn("at", F.unix_micros("at")), write_batch, options)
 
 
 def read_closed_stays(warehouse: Warehouse) -> DataFrame:

@@ -1,25 +1,35 @@
 """Writing micro-batches to stored tables exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.sources.tables import Table
+from landfall.sources.tables import Table, Warehouse
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """Where a query keeps its progress and how often it polls. Without an interval it catches up and stops."""
+
+    checkpoint: str
+    interval: str | None = None
+
+    @classmethod
+    def of(cls, job: str, warehouse: Warehouse, interval: str | None = None) -> "StreamOptions":
+        """With the checkpoint in the warehouse, under the job's name."""
+        return cls(f"{warehouse.path}/_streams/{job}", interval)
 
 
 def start(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    interval: str | None,
-    mode: str = "append",
+    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], options: StreamOptions, mode: str = "append"
 ) -> StreamingQuery:
-    """Start a query that polls at an ``interval``, or without one works off what is there and stops."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    """Start a query that hands each micro-batch and its number to ``write_batch``."""
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
-    return writer.start(checkpointLocation=checkpoint)
+    return writer.start(checkpointLocation=options.checkpoint)
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -34,12 +44,12 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, {note: batch_id})
 
 
-def append_to(stream: DataFrame, table: Table, checkpoint: str, interval: str | None) -> StreamingQuery:
+def append_to(stream: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
     """Append every row of a stream without state to a table."""
-    return start(stream, partial(append_once, table.create_if_missing()), checkpoint, interval)
+    return start(stream, partial(append_once, table.create_if_missing()), options)
 
 
-def keep_current(figures: DataFrame, table: Table, checkpoint: str, interval: str | None) -> StreamingQuery:
+def keep_current(figures: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
     """Replace a table with a streaming aggregate after every batch. For figures bounded by the calendar."""
     table.create_if_missing()
-    return start(figures, lambda rows, _: table.replace(rows), checkpoint, interval, mode="complete")
+    return start(figures, lambda rows, _: table.replace(rows), options, mode="complete")

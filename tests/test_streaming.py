@@ -10,6 +10,7 @@ from landfall.schemas import MONTHLY_FACT
 from landfall.sources.inputs import stream_input
 from landfall.sources.tables import Table
 from landfall.streaming import arrivals, extracts, revisions
+from landfall.streaming.sinks import StreamOptions
 from tests import data
 from tests.compare import assert_matches_sql, rows_of
 from tests.data import arrival, deliver, revision, utc
@@ -51,7 +52,7 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, warehouse, tm
     for _ in range(3):
         deliver(tmp_path, arrivals=[arrival(), arrival(), arrival(cicid=None), arrival(airline="ab")])
     raw = stream_input(spark, str(tmp_path), "arrivals", batch_bytes=1)
-    arrivals.append_distinct(raw, warehouse, str(tmp_path / "checkpoint")).awaitTermination()
+    arrivals.append_distinct(raw, warehouse, StreamOptions.of("distinct", warehouse)).awaitTermination()
     table = warehouse.table(arrivals.DISTINCT_FACT)
     assert table.version().number == 3
     assert rows_of(table.read().select("id", "airline")) == [(None, "AB")] * 3 + [(1, "AB"), (1, "ab")]
@@ -59,7 +60,7 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, warehouse, tm
 
 def test_a_running_query_picks_up_new_files(spark, warehouse, tmp_path):
     raw = stream_input(spark, deliver(tmp_path, arrivals=[arrival()]), "arrivals")
-    query = arrivals.append_clean(raw, warehouse, str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    query = arrivals.append_clean(raw, warehouse, StreamOptions.of("clean", warehouse, interval="100 milliseconds"))
     try:
         query.processAllAvailable()
         deliver(tmp_path, arrivals=[arrival(cicid=2)])
@@ -96,7 +97,8 @@ def test_text_files_are_picked_up_once_even_if_a_batch_stops_between_its_writes(
     def land(day, lines):
         (tmp_path / "landing" / day).mkdir(parents=True)
         (tmp_path / "landing" / day / "a [1].txt").write_text("\n".join([*data.EXTRACT_HEADERS, *lines]), "utf-8")
-        extracts.load_extract_files(str(tmp_path / "landing"), warehouse, str(tmp_path / "state")).awaitTermination()
+        options = StreamOptions(str(tmp_path / "state"))
+        extracts.load_extract_files(str(tmp_path / "landing"), warehouse, options).awaitTermination()
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="Stop"):
         patch.setattr(Table, "save_files", data.stopping(Table.save_files, extracts.EXTRACT_LOG))
