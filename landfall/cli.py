@@ -24,7 +24,9 @@ from landfall.sources.delimited import DAILY_EXTRACTS, read_lines
 from landfall.sources.inputs import read_input, read_lookups, read_parquet
 from landfall.sources.sas import read_sas
 from landfall.sources.tables import Table, Warehouse
+from landfall.streaming import feeds
 from landfall.streaming.extracts import load_extract_files
+from landfall.streaming.sinks import StreamOptions
 
 OPTIONS = {
     "--arrivals": {"required": True, "help": "file, folder or glob of raw arrivals"},
@@ -58,6 +60,7 @@ OPTIONS = {
     "--delimiter": {"default": DAILY_EXTRACTS.delimiter, "help": "field separator (%(default)s)"},
     "--header-lines": {"type": int, "default": DAILY_EXTRACTS.header_lines, "help": "lines to skip (%(default)s)"},
     "--interval": {"help": "keep running and poll this often, such as '5 minutes'"},
+    "--job": {"required": True, "choices": list(feeds.JOBS), "help": "streaming job to run"},
     "--name": {"required": True, "help": "name of the query"},
     "--tables": {"help": "folder for the tables and stream checkpoints that the query keeps"},
     "--save": {"help": "new folder to write the result to as Parquet, instead of showing its first rows"},
@@ -190,8 +193,16 @@ def _read_extracts(spark: SparkSession, args: Namespace) -> None:
 @command("watch-extracts", "--files --interval --warehouse")
 def _watch_extracts(spark: SparkSession, args: Namespace) -> None:
     """Clean the text extracts that have landed since the last call into the fact table."""
-    checkpoint = f"{args.warehouse}/_streams/extract_files"
-    load_extract_files(args.files, Warehouse(spark, args.warehouse), checkpoint, args.interval).awaitTermination()
+    warehouse = Warehouse(spark, args.warehouse)
+    options = StreamOptions.of("extract_files", warehouse, args.interval)
+    load_extract_files(args.files, warehouse, options).awaitTermination()
+
+
+@command("stream", "--job --input --interval --home --warehouse")
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the files that have landed in an input folder since the last call."""
+    source = feeds.Feeds(args.input, Warehouse(spark, args.warehouse), args.interval, args.home)
+    feeds.JOBS[args.job](source).awaitTermination()
 
 
 @command("load-months", "--arrivals --sas --month --warehouse")
