@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas
-from landfall.jobs import incremental, loads, merges, publishing, staging
+from landfall.jobs import checks, incremental, loads, merges, publishing, staging
 from landfall.jobs.monthly import MonthlyRun, Outputs
 from landfall.operators.cleaning import clean
 from landfall.operators.documents import DEFAULT_HOME, home_scores
 from landfall.plans.catalog import all_queries
 from landfall.sources.connector import ConnectorStore
-from landfall.sources.database import SLICE, Database
+from landfall.sources.database import Database
 from landfall.sources.delimited import DAILY_EXTRACTS, read_lines
 from landfall.sources.inputs import read_input, read_lookups, read_parquet
 from landfall.sources.sas import read_sas
@@ -50,7 +50,7 @@ OPTIONS = {
     "--catalog-database": {"help": "also show the star schema to SQL users in this catalog database"},
     "--jdbc-url": {"help": "read the star schema from this database instead of the warehouse"},
     "--jdbc-properties": {"type": Path, "help": "JSON file with the connection's user, password and so on"},
-    "--split-by": {"default": SLICE, "help": "number or date column to read the fact in parallel by (%(default)s)"},
+    "--split-by": {"help": "if the fact is one table: the number or date column to read it in parallel by"},
     "--connector": {"help": "append the documents through this Spark data source instead"},
     "--connector-options": {"type": Path, "help": "JSON file with that data source's options"},
     "--delivery": {"required": True, "help": "name of the delivery, such as 2016-04"},
@@ -112,6 +112,14 @@ def _monthly_run(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(counts))
 
 
+@command("check", "--warehouse --export --documents")
+def _check(spark: SparkSession, args: Namespace) -> None:
+    """Fail unless every target of the monthly run has rows and the published outputs agree."""
+    outputs = Outputs.under(spark, args.warehouse, args.export, args.documents)
+    print(json.dumps(checks.count_rows(outputs.targets())))
+    checks.require_agreement(outputs.published())
+
+
 @command("clean", "--arrivals --sas --output --replace")
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Write the clean fact as comma-separated files."""

@@ -17,13 +17,14 @@ def nan_to_null(number: Column | str) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
-def truncate(number: str, to: str = "int") -> Column:
-    """A column or SQL expression without its fraction, toward zero.
+def truncate(number: str, to: str, ansi: bool) -> Column:
+    """A column or SQL expression without its fraction, toward zero. A number that does not fit fails the job.
 
-    A number that does not fit the type fails the job, whether or not the session is in ANSI mode.
+    In an ``ansi`` session a cast to int sees to that. Other casts can clamp the number, so they are guarded.
     """
+    cast = f"CAST(nanvl({number}, NULL) AS {to})"
+    if ansi and to == "int":
+        return F.expr(cast)
     low, high = _OPEN_RANGES[to]
-    return F.expr(
-        f"CASE WHEN {number} > {low}D AND {number} < {high}D THEN CAST({number} AS {to})"
-        f" WHEN nanvl({number}, NULL) IS NOT NULL THEN raise_error('{number} does not fit the type {to}') END"
-    )
+    is_outside = f"{number} <= {low}D OR nanvl({number}, NULL) >= {high}D"
+    return F.expr(f"if({is_outside}, raise_error('{number} does not fit the type {to}'), {cast})")

@@ -34,7 +34,7 @@ def raking_weights(raw: DataFrame, sweeps: int = 20, max_unshuffled_cells: int =
 
 def _cells_with_targets(raw: DataFrame) -> DataFrame:
     """The combinations of codes among clean arrivals, each with the totals of its three margins."""
-    cells = raw.groupBy(*(fact_columns()[margin] for margin in MARGINS)).agg(
+    cells = raw.groupBy(*(fact_columns(raw)[margin] for margin in MARGINS)).agg(
         F.count("*").alias("records"), F.count_if(is_clean()).alias("arrivals")
     )
     codes_occur = F.least(*map(group_total, MARGINS)) > 0

@@ -5,7 +5,7 @@ applies to batches and streams alike and needs no shuffle. Nearly every job star
 expressions, so the larger ones are built once.
 """
 
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -55,28 +55,33 @@ def is_clean() -> Column:
     return is_complete() & mode_fits_airline() & stay_is_ordered()
 
 
+def fact_columns(raw: DataFrame) -> dict[str, Column]:
+    """The ten columns of the fact, by name, as expressions over raw records."""
+    return _fact_columns(ansi=raw.sparkSession.conf.get("spark.sql.ansi.enabled").lower() == "true")
+
+
 @cache
-def fact_columns() -> dict[str, Column]:
-    """The ten columns of the fact, by name, as expressions over a raw record."""
+def _fact_columns(ansi: bool) -> dict[str, Column]:
+    whole = partial(truncate, to="int", ansi=ansi)
     columns = {
-        "id": truncate("cicid", "bigint"),
+        "id": whole("cicid", to="bigint"),
         "arrival_date": from_day_number("arrdate"),
         "departure_date": from_day_number("depdate"),
-        "arrival_country": truncate("i94res"),
-        "age": truncate("i94bir"),
+        "arrival_country": whole("i94res"),
+        "age": whole("i94bir"),
         "gender": F.col("gender"),
-        "visa_type": truncate("i94visa"),
-        "mode": truncate("i94mode"),
+        "visa_type": whole("i94visa"),
+        "mode": whole("i94mode"),
         "airline": F.col("airline"),
         # Whole days between two moments, which can be one less than the days between their dates.
-        "duration": truncate("depdate - arrdate"),
+        "duration": whole("depdate - arrdate"),
     }
     return {name: column.alias(name) for name, column in columns.items()}
 
 
 def clean(raw: DataFrame, *carried: Column | str) -> DataFrame:
     """One fact row per clean record, repeats included, followed by any ``carried`` raw columns."""
-    return raw.where(is_clean()).select(*fact_columns().values(), *carried)
+    return raw.where(is_clean()).select(*fact_columns(raw).values(), *carried)
 
 
 def by_air(fact: DataFrame) -> DataFrame:

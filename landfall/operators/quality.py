@@ -1,23 +1,26 @@
 """What is wrong with the data, and where records get lost on their way into the star schema."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import month_label, month_start
+from landfall.functions.dates import month_label, month_start, utc_date
 from landfall.functions.numbers import is_present
 from landfall.operators import cleaning
 from landfall.operators.counting import count_by, count_by_attribute, with_share
+from landfall.operators.joins import KeyedLookup
 from landfall.operators.star import country_dimension
-from landfall.runtime import report_frame
+from landfall.runtime import report_frame, stage
 from landfall.schemas import FACT, RAW_COLUMNS
 from landfall.sources.inputs import Lookups
 
 # The kinds of code in the fact, and the columns that hold them.
 CODE_COLUMNS = {"visa": "visa_type", "mode": "mode", "country": "arrival_country"}
 MIX_ATTRIBUTES = (*CODE_COLUMNS, "gender", "airline")
+WAITING_DAYS = (0, 1, 3, 7, 14, 30, 60, 90)
 
 
 def profile(raw: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def funnel(raw: DataFrame, lookups: Lookups) -> DataFrame:
 
     Records are counted per combination of codes first, and only those counts meet the lookups.
     """
-    columns = cleaning.fact_columns()
+    columns = cleaning.fact_columns(raw)
     broken_rule = (
         F.when(~cleaning.is_complete(), "incomplete")
         .when(~cleaning.mode_fits_airline(), "mode_airline")
@@ -120,22 +123,26 @@ def unmatched_codes(fact: DataFrame, lookups: Lookups) -> DataFrame:
 def repeated_ids(raw: DataFrame) -> DataFrame:
     """Record numbers that occur more than once, with how many different versions they have.
 
+    Few numbers repeat, so they are found from that one column, and only their rows are compared in full.
     Versions are formed first and counted second, so even the rows of a hot number are spread out.
     """
-    content = [cleaning.raw_value(name) for name in RAW_COLUMNS if name != "cicid"]
-    filed = F.unix_micros("filed_at")
+    content = [name for name in RAW_COLUMNS if name != "cicid"]
+    records = raw.where(is_present("cicid")).select(
+        cleaning.fact_columns(raw)["id"], *map(cleaning.raw_value, content), F.unix_micros("filed_at").alias("filed")
+    )
+    repeating = stage(count_by(records, "id").where("arrivals > 1").select("id"))
     versions = (
-        raw.where(is_present("cicid"))
-        .groupBy(cleaning.fact_columns()["id"], *content)
-        .agg(F.count("*").alias("copies"), F.min(filed).alias("first"), F.max(filed).alias("last"))
+        KeyedLookup(repeating, "id", records)
+        .join(records, "left_semi")
+        .groupBy("id", *content)
+        .agg(F.count("*").alias("copies"), F.min("filed").alias("first"), F.max("filed").alias("last"))
     )
-    ids = versions.groupBy("id").agg(
+    return versions.groupBy("id").agg(
         F.expr("sum(copies) AS records"),
         F.expr("count(*) AS versions"),
         F.expr("count(*) > 1 AS conflicting"),
         F.expr("(max(last) - min(first)) DIV 1000000 AS filing_span_seconds"),
     )
-    return ids.where("records > 1")
 
 
 def audit_deliveries(parsed: DataFrame) -> DataFrame:
@@ -173,3 +180,18 @@ def mix_drift(fact: DataFrame) -> DataFrame:
         F.expr("max(now) > 0 AND max(before) > 0 AS comparable"),
     )
     return months.where("comparable").drop("comparable")
+
+
+def month_completeness(fact_with_filing: DataFrame, waits: Sequence[int] = WAITING_DAYS) -> DataFrame:
+    """The arrivals of each month that are ``on_file`` that many UTC days after its end, and their ``share``.
+
+    An arrival without ``filed_at`` counts as on file from the start.
+    """
+    days_after = F.greatest(F.datediff(utc_date("filed_at"), F.last_day("arrival_date")), F.lit(0))
+    histogram = count_by(fact_with_filing, month_start("arrival_date").alias("month"), days_after.alias("days_after"))
+    on_file = F.expr("sum(if(days_after <= days_waited, arrivals, 0))")
+    return (
+        histogram.withColumn("days_waited", F.explode(F.lit(sorted(set(waits)))))
+        .groupBy(month_label("month").alias("arrival_month"), "days_waited")
+        .agg(on_file.alias("on_file"), (on_file / F.sum("arrivals")).alias("share"))
+    )

@@ -47,7 +47,7 @@ def survival_curve(raw: DataFrame, cutoff: date = DEPARTURES_KNOWN_UNTIL) -> Dat
     Takes raw records, because cleaning drops the stays that are still open and so makes visits look
     shorter than they are. A stay without a departure by the ``cutoff`` counts as at risk until then.
     """
-    columns = fact_columns()
+    columns = fact_columns(raw)
     usable = is_present("arrdate") & is_present("i94visa") & (~is_present("depdate") | stay_is_ordered())
     stays = raw.where(usable).select(columns["visa_type"], columns["arrival_date"], columns["departure_date"])
     last_day = F.lit(cutoff)

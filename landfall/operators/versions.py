@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import from_day_number
 from landfall.functions.numbers import is_present
 from landfall.operators.cleaning import fact_columns, is_clean
-from landfall.operators.joins import spread_join
+from landfall.operators.joins import KeyedLookup, spread_join
+from landfall.runtime import stage
+from landfall.schemas import FACT_COLUMNS
 
 # How long after its filing a revision may still close an open stay.
 CLOSING_PERIOD_MICROS = 90 * 24 * 3600 * 1_000_000
@@ -17,12 +19,12 @@ CLOSING_PERIOD_MICROS = 90 * 24 * 3600 * 1_000_000
 def newest_per_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The row of each ``id`` that is greatest by ``order``, then by its other columns; null is lowest.
 
-    The order is total, so the outcome is the same however rows are batched. As an aggregate it keeps
-    one row per id and task before the shuffle, however hot an id is.
+    The order is total, so the outcome is the same however rows are batched. Spark applies the limit of one
+    row per id in every task before the shuffle, so a hot id is never gathered.
     """
     others = [name for name in rows.columns if name != "id" and name not in order]
-    newest = rows.groupBy("id").agg(F.max(F.struct(*order, *others)).alias("newest"))
-    return newest.select("id", "newest.*").select(*rows.columns)
+    newest_first = Window.partitionBy("id").orderBy(*map(F.desc_nulls_last, [*order, *others]))
+    return rows.withColumn("position", F.row_number().over(newest_first)).where("position = 1").drop("position")
 
 
 def revision_rows(revisions: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def revision_rows(revisions: DataFrame) -> DataFrame:
     removed = F.expr("withdrawn IS TRUE") | ~is_clean()
     values = [
         column if name == "id" else F.when(~F.col("removed"), column).alias(name)
-        for name, column in fact_columns().items()
+        for name, column in fact_columns(revisions).items()
     ]
     identified = revisions.where(is_present("cicid")).withColumn("removed", removed)
     return identified.select(*values, "revision_id", "removed")
@@ -45,16 +47,48 @@ def live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("removed")).drop("removed")
 
 
+def revision_effects(fact: DataFrame, revisions: DataFrame) -> DataFrame:
+    """What merging the revisions would do to the fact: record numbers, rows and stays by ``effect``.
+
+    A number that the fact lacks is 'added', or 'ignored' if its revision takes it back. One that it has is
+    'removed', 'unchanged' if its only row equals the revision, or else 'changed'.
+    """
+    latest = stage(newest_per_id(revision_rows(revisions), ["revision_id"]))
+    content = F.struct(*FACT_COLUMNS)
+    stored = (
+        KeyedLookup(latest.select("id"), "id", fact)
+        .join(fact, "left_semi")
+        .groupBy("id")
+        .agg(F.count("*").alias("rows"), F.sum("duration").alias("stay"), F.max(content).alias("content"))
+    )
+    effect = (
+        F.when(F.isnull("rows"), F.expr("if(removed, 'ignored', 'added')"))
+        .when(F.col("removed"), "removed")
+        .when((F.col("rows") == 1) & content.eqNullSafe(F.col("content")), "unchanged")
+        .otherwise("changed")
+    )
+    return (
+        latest.join(stored, "id", "left")
+        .groupBy(effect.alias("effect"))
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("coalesce(sum(rows), 0) AS rows_before"),
+            F.expr("count_if(NOT removed) AS rows_after"),
+            F.expr("coalesce(sum(duration), 0) - coalesce(sum(stay), 0) AS stay_change"),
+        )
+    )
+
+
 def open_arrivals(raw: DataFrame) -> DataFrame:
     """Records that were filed without a departure: ``id, arrdate, filed_at``."""
     is_open = ~is_present("depdate") & is_present("cicid") & is_present("arrdate") & F.isnotnull("filed_at")
-    return raw.where(is_open).select(fact_columns()["id"], "arrdate", "filed_at")
+    return raw.where(is_open).select(fact_columns(raw)["id"], "arrdate", "filed_at")
 
 
 def closing_revisions(revisions: DataFrame) -> DataFrame:
     """Revisions that supply a departure: ``id, revision_id, depdate, revised_at``."""
     closes = is_present("cicid") & is_present("depdate") & F.expr("revised_at IS NOT NULL AND withdrawn IS NOT TRUE")
-    return revisions.where(closes).select(fact_columns()["id"], "revision_id", "depdate", "revised_at")
+    return revisions.where(closes).select(fact_columns(revisions)["id"], "revision_id", "depdate", "revised_at")
 
 
 def closed_stays(opened: DataFrame, closing: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Visits: the record numbers that refilings have tied together through shared admission numbers."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.numbers import is_present
 from landfall.operators.cleaning import fact_columns
 from landfall.operators.joins import KeyedLookup
-from landfall.runtime import stage
+from landfall.runtime import stage, staged
 
 
 def link_visits(raw: DataFrame) -> DataFrame:
     """Every record number with the smallest number of its visit and how many numbers the visit has."""
-    filings = raw.where(is_present("cicid")).select(fact_columns()["id"], "admnum")
+    filings = raw.where(is_present("cicid")).select(fact_columns(raw)["id"], "admnum")
     admitted = filings.where(is_present("admnum") & (F.col("admnum") != 0))
     # Linking each number to the smallest of its admission connects them with one edge each.
     admissions = admitted.groupBy("admnum").agg(F.min("id").alias("other"), F.max("id").alias("largest"))
@@ -34,27 +36,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor each time, so even a chain takes a logarithmic number of steps. A hub is handled
     by partial aggregation and salted joins; its neighbours are never gathered.
     """
-    merges = []
-    edges = stage(_proper(edges))
-    while not edges.isEmpty():
-        both_ways = edges.selectExpr("stack(2, id, other, other, id) AS (id, other)")
-        # Each hash serves twice: a hub first takes its lowest neighbour's id, then draws in all others.
-        seed = len(merges) // 2
-        lower = f"if(xxhash64({seed}, other) < xxhash64({seed}, id), other, id)"
-        merge = stage(both_ways.groupBy("id").agg(F.expr(f"min_by({lower}, xxhash64({seed}, {lower})) AS component")))
-        merges.append(merge)
-        lookup = KeyedLookup(merge, "id", both_ways)
-        # Each join relabels the first end of an edge and turns the edge around.
-        for _ in range(2):
-            edges = lookup.join(edges).selectExpr("other AS id", "component AS other")
-        edges = stage(_proper(edges))
-    if not merges:
-        return edges.withColumnRenamed("other", "component")
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = KeyedLookup(labels.selectExpr("id AS component", "component AS final"), "component", merge)
-        labels = stage(later.join(merge, "left").selectExpr("id", "coalesce(final, component) AS component"))
-    return labels
+    with ExitStack() as scratch:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged(rows))
+
+        merges = []
+        while not (edges := keep(_proper(edges))).isEmpty():
+            both_ways = edges.selectExpr("stack(2, id, other, other, id) AS (id, other)")
+            # Each hash serves twice: a hub first takes its lowest neighbour's id, then draws in all others.
+            merges.append(keep(_lowest_neighbours(both_ways, seed=len(merges) // 2)))
+            lookup = KeyedLookup(merges[-1], "id", both_ways)
+            # Each join relabels the first end of an edge and turns the edge around.
+            for _ in range(2):
+                edges = lookup.join(edges).selectExpr("other AS id", "component AS other")
+
+        # The labels of the last step are handed back through the earlier ones.
+        labels = merges.pop() if merges else edges.withColumnRenamed("other", "component")
+        while merges:
+            merge = merges.pop()
+            later = KeyedLookup(labels.selectExpr("id AS component", "component AS final"), "component", merge)
+            labels = later.join(merge, "left").selectExpr("id", "coalesce(final, component) AS component")
+            if merges:
+                labels = keep(labels)
+        return stage(labels)
+
+
+def _lowest_neighbours(both_ways: DataFrame, seed: int) -> DataFrame:
+    """As the ``component`` of each id: whichever of itself and its neighbours has the lowest hash."""
+    lower = f"if(xxhash64({seed}, other) < xxhash64({seed}, id), other, id)"
+    return both_ways.groupBy("id").agg(F.expr(f"min_by({lower}, xxhash64({seed}, {lower})) AS component"))
 
 
 def _proper(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_label, month_start
 from landfall.jobs import incremental, merges
-from landfall.operators.versions import live
+from landfall.operators.versions import live, revision_effects
 from landfall.plans.common import fact_of, raw_of, warehouse_at
 from landfall.plans.common_sql import FACT_FIELDS, LATEST_REVISIONS_SQL, WITH_FACT
 from landfall.schemas import FACT_COLUMNS
@@ -88,6 +88,21 @@ SELECT {FACT_FIELDS} FROM fact ANTI JOIN latest USING (id)
 UNION ALL SELECT {FACT_FIELDS} FROM latest WHERE is_clean AND withdrawn IS NOT TRUE"""
 
 
+def preview_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the revisions would add to, change in and remove from the fact, to be looked at before they are merged."""
+    return revision_effects(fact_of(spark, data_dir), read_input(spark, data_dir, "arrival_revisions"))
+
+
+REVISION_EFFECTS_SQL = f"""{WITH_FACT},
+latest AS (SELECT *, is_clean AND withdrawn IS NOT TRUE AS stays FROM ({LATEST_REVISIONS_SQL})),
+stored AS (SELECT id, list(({FACT_FIELDS})) AS old_rows, sum(duration) AS old_stay FROM fact GROUP BY id)
+SELECT CASE WHEN old_rows IS NULL THEN if(stays, 'added', 'ignored') WHEN NOT stays THEN 'removed'
+        WHEN old_rows IS DISTINCT FROM [({FACT_FIELDS})] THEN 'changed' ELSE 'unchanged' END AS effect,
+    count(*) AS records, sum(coalesce(len(old_rows), 0))::BIGINT AS rows_before, count(*) FILTER (stays) AS rows_after,
+    sum(if(stays, duration, 0) - coalesce(old_stay, 0))::BIGINT AS stay_change
+FROM latest LEFT JOIN stored USING (id) GROUP BY 1"""
+
+
 def maintain_trend_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the monthly summary of the fact, then correct only the groups that the revisions touch."""
     fact, warehouse = fact_of(spark, data_dir), warehouse_at(spark, output_dir)

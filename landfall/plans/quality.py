@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.jobs.staging import quarantine
 from landfall.operators import names, quality, visits
+from landfall.operators.cleaning import clean
 from landfall.plans.common import fact_of, raw_of, warehouse_at
 from landfall.plans.common_sql import PARSED_FACT_LINES, WITH_FACT
 from landfall.schemas import RAW_COLUMNS
@@ -161,3 +162,17 @@ SELECT strftime(month, '%Y-%m') AS arrival_month, attribute,
     sum(abs(coalesce(now, 0) - coalesce(before, 0))) / 2 AS distance,
     count(*) - count(before) AS new_values, count(*) - count(now) AS lost_values
 FROM paired WHERE month IN (SELECT month FROM shares INTERSECT SELECT month FROM earlier) GROUP BY ALL"""
+
+
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a month is on file some days after its end, to choose the day of the monthly run."""
+    return quality.month_completeness(clean(raw_of(spark, data_dir), "filed_at"))
+
+
+MONTH_COMPLETENESS_SQL = f"""{WITH_FACT}
+SELECT arrival_month, days_waited,
+    count(*) FILTER (filed IS NULL OR filed < last_day(arrival_date) + days_waited + 1) AS on_file,
+    on_file / count(*) AS share
+FROM (SELECT *, make_timestamp(epoch_us(filed_at)) AS filed, unnest([0, 1, 3, 7, 14, 30, 60, 90]) AS days_waited
+    FROM fact)
+GROUP BY 1, 2"""

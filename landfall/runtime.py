@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landfall.sources.files import Folder
+from landfall.sources.files import Folder, escape_glob
 
 BROADCAST_LIMIT_SETTING = "spark.landfall.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -47,6 +47,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new absolute path in the shared folder. What is written there is removed after the ``with`` block."""
+    scratch = Folder(spark, _scratch_folder(spark))
+    with scratch.new_entry(purpose, temporary=True) as name:
+        yield scratch.uri(name)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/landfall"
 
@@ -66,16 +74,18 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`stage`, for rows that are not needed after the ``with`` block."""
-    scratch = Folder(rows.sparkSession, _scratch_folder(rows.sparkSession))
-    with scratch.new_entry("stage", temporary=True) as name:
-        yield _through_parquet(rows, f"{scratch.path}/{name}")
+def staged(rows: DataFrame, divided_by: str | None = None) -> Iterator[DataFrame]:
+    """Like :func:`stage`, for rows that are not needed after the ``with`` block.
+
+    A filter on the number column ``divided_by`` then reads only the files of its own rows.
+    """
+    with temporary_path(rows.sparkSession, "stage") as path:
+        yield _through_parquet(rows, path, divided_by)
 
 
-def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _through_parquet(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=divided_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -108,9 +118,9 @@ def _measured_bytes(frame: DataFrame) -> int:
     return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Outcome]]) -> list[Outcome]:
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Outcome]]) -> list[Outcome]:
     """Run independent Spark actions at the same time. All are waited for before the first failure is raised."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

@@ -143,7 +143,8 @@ def read_csv(spark: SparkSession, paths: list[str], columns: Columns) -> DataFra
 
 def ends_inside_quotes(line: str) -> Column:
     """Whether a line of one of our CSV files has an odd number of quotes, so that its record goes on."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return F.col(line).contains('"') & (quotes % 2 == 1)
 
 
 def csv_records(rows: DataFrame) -> DataFrame:

@@ -134,20 +134,23 @@ class Table:
             return read_csv(self.spark, paths, columns)
         return self.spark.read.load(paths, file_format, ddl(columns), mode="FAILFAST")
 
-    def records(self, version: Version | None = None) -> DataFrame:
-        """Each row of a CSV or JSON table as the ``line`` that it is in the files."""
-        version = version or self.version()
-        paths = list(map(escape_glob, self.paths(version=version)))
-        lines = self.spark.read.schema("line string").text(paths, lineSep="\n")
-        if version.layout.file_format == "csv" and not lines.where(ends_inside_quotes("line")).isEmpty():
-            return csv_records(self.read(version=version))
-        return lines
+    def records(self) -> DataFrame:
+        """Each row of a CSV table as the ``line`` that it is in the files."""
+        version = self.version()
+        lines = self._lines(version)
+        has_line_breaks = not lines.where(ends_inside_quotes("line")).isEmpty()
+        return csv_records(self.read(version=version)) if has_line_breaks else lines
 
     def count(self, version: Version | None = None) -> int:
-        """The number of rows in the files. Their values are not parsed."""
+        """The number of rows in the files. Text is not parsed, unless a record spans several lines."""
         version = version or self.version()
-        is_text = version.layout.file_format in ("csv", "json")
-        return (self.records(version) if is_text else self.read(version=version)).count()
+        if version.layout.file_format == "json":
+            return self._lines(version).count()
+        if version.layout.file_format == "csv":
+            lines, unfinished = self._lines(version).agg(F.count("*"), F.count_if(ends_inside_quotes("line"))).first()
+            if not unfinished:
+                return lines
+        return self.read(version=version).count()
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The months under which the table files these rows."""
@@ -241,6 +244,10 @@ class Table:
     def _publish(self, version: Version) -> None:
         self.folder.create_json(f"_versions/{version.number:08d}.json", asdict(version))
 
+    def _lines(self, version: Version) -> DataFrame:
+        paths = list(map(escape_glob, self.paths(version=version)))
+        return self.spark.read.schema("line string").text(paths, lineSep="\n")
+
     def _folders_of(self, write: str) -> Folders:
         if not self.layout.month_of:
             return {NO_MONTH: [write]}

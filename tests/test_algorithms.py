@@ -7,16 +7,17 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import KeyedLookup
+from landfall.operators.joins import KeyedLookup, hot_keys, not_stored, spread_join
 from landfall.operators.matrices import column_products
 from landfall.operators.names import close_spellings
 from landfall.operators.sampling import stratified_sample
 from landfall.operators.sketches import busiest_routes, distinct_visitors, visitor_sketches
+from landfall.operators.versions import newest_per_id
 from landfall.operators.visits import connected_components, link_visits
 from landfall.plans import estimates, quality
 from landfall.plans.common_sql import WITH_DOCUMENTS, WITH_FACT
 from landfall.runtime import BROADCAST_LIMIT_SETTING, fits_broadcast, report_frame
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, physical_plan, rows_of, run_sql
 from tests.data import arrival, frame
 
 
@@ -108,6 +109,31 @@ def test_copies_of_a_hot_key_are_joined_in_many_tasks(spark, without_broadcasts,
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_a_key_may_be_hot_on_either_side_of_a_join_or_on_both(spark, without_broadcasts):
+    left = spark.range(12_000, numPartitions=5).selectExpr("elt(int(id % 3) + 1, 2, 5, id)::bigint AS key", "id AS a")
+    right = spark.range(12_000, numPartitions=3).selectExpr("elt(int(id % 3) + 1, 2, 8, id)::bigint AS key", "id AS b")
+    assert sorted(hot_keys(left, "key")) == [2, 5] and sorted(hot_keys(right, "key")) == [2, 8]
+    spread, plain = (
+        joined.groupBy("key").agg(F.count("*"), F.expr("sum(a * b)"))
+        for joined in (spread_join(left, right, "key"), left.join(right, "key"))
+    )
+    assert_same_rows(spread, plain)
+
+
+@pytest.mark.parametrize("limit", ["-1", "1000000"])
+def test_only_rows_that_differ_from_all_stored_ones_are_new(spark, settings, limit):
+    settings(BROADCAST_LIMIT_SETTING, limit)
+    stored = report_frame(spark, [(1, "a"), (2, None), (None, "a")], "id int, text string")
+    news = report_frame(spark, [(1, "a"), (1, None), (2, None), (3, "a")], "id int, text string")
+    assert rows_of(not_stored(news, stored, "id")) == [(1, None), (3, "a")]
+
+
+def test_the_versions_of_an_id_are_thinned_out_before_the_shuffle(spark):
+    newest = newest_per_id(spark.range(100, numPartitions=4).selectExpr("id % 2 AS id", "id AS number"), ["number"])
+    _, below_shuffle = physical_plan(newest).split("\n\n")[0].split("Exchange")
+    assert "WindowGroupLimit" in below_shuffle and rows_of(newest) == [(0, 98), (1, 99)]
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir", "empty_dir"])
 def test_sample_has_the_exact_size_and_weight_and_only_real_rows(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

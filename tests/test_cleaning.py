@@ -43,7 +43,8 @@ def test_mode_must_agree_with_the_airline(spark):
 def test_a_kept_number_that_does_not_fit_fails_and_a_dropped_one_does_not(spark, settings, ansi, huge):
     settings("spark.sql.ansi.enabled", ansi)
     assert cleaned(spark, [arrival(gender=None, **huge)], "*") == []
-    with pytest.raises(Exception, match="does not fit"):
+    spark_checks_it = ansi == "true" and "cicid" not in huge
+    with pytest.raises(Exception, match="CAST_OVERFLOW" if spark_checks_it else "does not fit"):
         cleaned(spark, [arrival(**huge)], "*")
 
 

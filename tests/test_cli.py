@@ -47,6 +47,8 @@ def test_monthly_run_from_csv_lookups_in_two_sittings(spark, run, lookup_files,
     assert json.loads(capsys.readouterr().out)["documents"] == 1
     assert json.loads(file_text(warehouse.table(schemas.DOCUMENTS)))["is_more_happy"] == "True"
     assert rows_of(spark.sql("SELECT country, visa FROM arrivals.result")) == [("Aland ", "Work")]
+    run(f"check --warehouse {warehouse.path} --export {tmp_path}/out")
+    assert json.loads(capsys.readouterr().out)["result_export"] == 1
     run(f"files --table {tmp_path}/out")
     assert len(json.loads(capsys.readouterr().out)["current"]) == 1
 
@@ -105,6 +107,13 @@ def test_jobs_on_text_extracts(spark, run, warehouse, tmp_path):
     assert warehouse.read(schemas.MONTHLY_FACT).count() == 3
 
 
+def test_a_stream_takes_only_the_files_that_landed_since_the_last_call(run, warehouse, tmp_path):
+    for number in (1, 2):
+        data.deliver(tmp_path, arrivals=[data.arrival(cicid=number)])
+        run(f"stream --job clean --input {tmp_path} --warehouse {warehouse.path}")
+    assert rows_of(warehouse.read(schemas.MONTHLY_FACT).select("id")) == [(1,), (2,)]
+
+
 def test_any_query_by_name(spark, run, odd_dir, tmp_path):
     run(f"query --name dashboard_panels --input {odd_dir} --tables {tmp_path}/tables --save {tmp_path}/result")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), dashboard.PANELS_SQL, odd_dir)

@@ -45,10 +45,12 @@ STATED_IN_SQL = {
     quality.link_refiled_records: quality.VISITS_SQL,
     quality.audit_fact_files: quality.DELIVERY_AUDIT_SQL,
     quality.monthly_mix_drift: quality.MIX_DRIFT_SQL,
+    quality.month_completeness: quality.MONTH_COMPLETENESS_SQL,
     maintenance.partition_fact_by_month: maintenance.STORED_MONTHS_SQL,
     maintenance.daily_morning_load: maintenance.MORNING_LOADS_SQL,
     maintenance.upsert_fact_by_id: maintenance.LATEST_FILINGS_SQL,
     maintenance.merge_arrival_revisions: maintenance.REVISED_FACT_SQL,
+    maintenance.preview_revisions: maintenance.REVISION_EFFECTS_SQL,
     maintenance.maintain_trend_summary: maintenance.REVISED_SUMMARY_SQL,
     maintenance.happiness_dim_history: maintenance.COUNTRY_HISTORY_SQL,
     traffic.daily_traffic_trend: traffic.DAILY_TREND_SQL,
@@ -110,11 +112,14 @@ def test_query_without_any_records(spark, empty_dir, query):
     [
         publishing.build_result_table,
         publishing.document_mart,
+        quality.repeated_record_ids,
         quality.link_refiled_records,
         maintenance.upsert_fact_by_id,
         maintenance.merge_arrival_revisions,
+        maintenance.preview_revisions,
         maintenance.maintain_trend_summary,
         traffic.long_stay_outliers,
+        streams.stream_close_open_stays,
         estimates.approx_busiest_routes,
     ],
 )
