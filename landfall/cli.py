@@ -3,7 +3,7 @@
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -39,6 +39,7 @@ OPTIONS = {
     "--report-file": {"default": "happiness.csv", "help": "name of the report's file (%(default)s)"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--output": {"required": True, "help": "folder to write the files to"},
+    "--staged": {"required": True, "help": "output folder of the clean command"},
     "--table": {"required": True, "help": "folder of one stored table"},
     "--replace": {"action": "store_true", "help": "accept an output folder that exists"},
     "--append": {"action": "store_true", "help": "add to the stored documents instead of replacing them"},
@@ -57,8 +58,8 @@ OPTIONS = {
     "--month": {"help": "yyyy-MM; replace this month only"},
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "yyyy-MM-dd"},
     "--template": {"required": True, "help": "path of a day's files, with {run_date} in it"},
-    "--delimiter": {"default": DAILY_EXTRACTS.delimiter, "help": "field separator (%(default)s)"},
-    "--header-lines": {"type": int, "default": DAILY_EXTRACTS.header_lines, "help": "lines to skip (%(default)s)"},
+    "--delimiter": {"default": SUPPRESS, "help": "field separator, if not the usual one of these files"},
+    "--header-lines": {"type": int, "default": SUPPRESS, "help": "lines to skip, if not as many as usual"},
     "--interval": {"help": "keep running and poll this often, such as '5 minutes'"},
     "--job": {"required": True, "choices": list(feeds.JOBS), "help": "streaming job to run"},
     "--name": {"required": True, "help": "name of the query"},
@@ -86,6 +87,10 @@ def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.arrivals, "arrivals")
 
 
+def _text_options(args: Namespace) -> dict[str, str | int]:
+    return {name: getattr(args, name) for name in ("delimiter", "header_lines") if name in args}
+
+
 def _secrets(file: Path | None) -> dict[str, str]:
     return json.loads(file.read_text()) if file else {}
 
@@ -132,10 +137,16 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     staging.quarantine(_arrivals(spark, args), Warehouse(spark, args.warehouse))
 
 
-@command("load-fact", "--files --warehouse")
+@command("load-staged", "--staged --warehouse")
+def _load_staged(spark: SparkSession, args: Namespace) -> None:
+    """Load the fact table from the files that the clean command wrote."""
+    staging.load_staged(Table.open(spark, args.staged), Warehouse(spark, args.warehouse))
+
+
+@command("load-fact", "--files --delimiter --header-lines --warehouse")
 def _load_fact(spark: SparkSession, args: Namespace) -> None:
     """Load the fact table from unquoted files, setting bad lines aside."""
-    loads.load_fact(read_lines(spark, args.files), Warehouse(spark, args.warehouse))
+    loads.load_fact(read_lines(spark, args.files), Warehouse(spark, args.warehouse), **_text_options(args))
 
 
 @command("reload-fact", "--files --delivery --warehouse")
@@ -193,7 +204,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _read_extracts(spark: SparkSession, args: Namespace) -> None:
     """Store the raw records and the bad lines of one day's text extracts, under that date."""
     warehouse = Warehouse(spark, f"{args.warehouse}/extracts/{args.run_date}")
-    line_format = replace(DAILY_EXTRACTS, delimiter=args.delimiter, header_lines=args.header_lines)
+    line_format = replace(DAILY_EXTRACTS, **_text_options(args))
     records = loads.read_extracts(loads.extract_lines(spark, args.template, args.run_date), warehouse, line_format)
     warehouse.table(loads.EXTRACTS).replace(records)
 

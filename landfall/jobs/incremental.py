@@ -2,13 +2,15 @@
 
 import logging
 from calendar import monthrange
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import DAY_ZERO, utc_date
 from landfall.operators.cleaning import clean
+from landfall.operators.joins import KeyedLookup
+from landfall.runtime import stage
 from landfall.schemas import FACT_COLUMNS, MONTHLY_FACT, Layout
 from landfall.sources.tables import Table, Warehouse
 
@@ -46,43 +48,55 @@ def load_morning(raw: DataFrame, warehouse: Warehouse, run_date: date) -> Table:
     """Add the clean arrivals that are due by ``run_date`` and not loaded yet, each to its arrival month.
 
     ``raw`` must be read from files. The table notes, together with the new rows, the last date that is
-    loaded and the newest file that was seen. So missed days are caught up, and a repeated or resumed run
-    adds nothing twice. Records in newer files may have been due before they were delivered; the due
-    dates that they reach back to are compared with the table, and what is missing is added.
+    loaded and the modification time of the newest file. So missed days are caught up, a repeated or resumed
+    run adds nothing twice, and records that newer files deliver after their due date are still picked up.
     """
     table = warehouse.table(MORNING_FACT).create_if_missing()
     notes = table.version().notes
-    newest_file, earliest_due = _new_deliveries(raw, notes.get("newest_file"))
+    modified = raw.metadataColumn("_metadata")["file_modification_time"]
+    seen_until = notes.get("newest_file")
+    unseen = raw if seen_until is None else raw.where(modified > F.timestamp_micros(F.lit(seen_until)))
+    newest_file, earliest_due = unseen.agg(F.unix_micros(F.max(modified)), F.min(due_date())).first()
+
     if "loaded_through" not in notes:
-        new_rows = _due_rows(raw, _filed_before(run_date) | F.isnull("filed_at"))
+        new_rows = _due_rows(raw.where(_filed_before(run_date) | F.isnull("filed_at")))
     else:
         loaded_through = date.fromisoformat(notes["loaded_through"])
         if run_date <= loaded_through and newest_file is None:
             log.info("everything due by %s is loaded already", run_date)
             return table
         run_date = max(run_date, loaded_through)
-        new_rows = _due_rows(raw, _filed_before(run_date) & ~_filed_before(loaded_through))
-        if newest_file is not None and earliest_due <= loaded_through:
-            overdue = F.coalesce("due_date", F.lit(DAY_ZERO)).between(earliest_due, loaded_through)
-            delivered = _due_rows(raw, F.lit(True)).where(overdue)
-            new_rows = new_rows.union(delivered.exceptAll(table.read().where(overdue)))
-    newest_file = notes.get("newest_file") if newest_file is None else newest_file
+        new_rows = _due_rows(raw.where(_due_between(loaded_through + timedelta(days=1), run_date)))
+        if newest_file is not None:
+            new_rows = new_rows.union(_overdue_rows(raw, unseen, table, earliest_due or loaded_through, loaded_through))
+    newest_file = seen_until if newest_file is None else newest_file
     table.append(new_rows, {"loaded_through": run_date.isoformat(), "newest_file": newest_file})
     return table
 
 
-def _due_rows(raw: DataFrame, condition: Column) -> DataFrame:
-    return clean(raw.where(condition), due_date().alias("due_date"))
+def _overdue_rows(raw: DataFrame, unseen: DataFrame, table: Table, first: date, last: date) -> DataFrame:
+    """What the table lacks of the ``unseen`` records that were due from ``first`` to ``last``, or on no date.
+
+    A new file may be an old one written again, so such a record's copies in all files are set against those in
+    the table. Both are sifted by the hashes of these records first, so that little is left to compare.
+    """
+    was_due = _due_between(first, last) | F.isnull("filed_at")
+    row_hash = F.xxhash64(*MORNING_FACT.columns).alias("hash")
+    delivered = _due_rows(raw.where(was_due)).select("*", row_hash)
+    stored = table.read().where(F.col("due_date").between(first, last) | F.isnull("due_date")).select("*", row_hash)
+    overdue = KeyedLookup(stage(_due_rows(unseen.where(was_due)).select(row_hash).distinct()), "hash", delivered)
+    return overdue.join(delivered, "left_semi").exceptAll(overdue.join(stored, "left_semi")).drop("hash")
+
+
+def _due_rows(raw: DataFrame) -> DataFrame:
+    return clean(raw, due_date().alias("due_date"))
+
+
+def _due_between(first: date, last: date) -> Column:
+    return _filed_before(last) & ~_filed_before(first - timedelta(days=1))
 
 
 def _filed_before(run_date: date) -> Column:
     """Due by that date, as a bound on ``filed_at`` that the scan can skip files with."""
     load_time = datetime.combine(run_date, time(LOAD_HOUR_UTC), UTC)
     return F.col("filed_at") < F.timestamp_seconds(F.lit(int(load_time.timestamp())))
-
-
-def _new_deliveries(raw: DataFrame, seen_until: int | None) -> tuple[int | None, date | None]:
-    """Of the files modified since: the latest modification time, and the earliest due date in them."""
-    modified = raw.metadataColumn("_metadata")["file_modification_time"]
-    delivered = raw if seen_until is None else raw.where(modified > F.timestamp_micros(F.lit(seen_until)))
-    return delivered.agg(F.unix_micros(F.max(modified)), F.min(F.coalesce(due_date(), F.lit(DAY_ZERO)))).first()

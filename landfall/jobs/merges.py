@@ -44,21 +44,25 @@ COUNTRY_HISTORY = Layout(
 def upsert(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
     """For each ``id`` of the rows, leave only the newest by ``order`` of them and of the stored rows.
 
-    Only the ids and dates of the whole table are scanned, and only the months that hold or receive one
-    of these ids are rewritten. The table changes all at once, or not at all if the merge stops.
+    Of the whole table only ids and dates are scanned. The months that hold one of the ids are rewritten, and
+    the others are at most added to. The table changes all at once, or not at all if the merge stops.
     """
     changes = rows.where(F.isnotnull("id"))
     if not table.create_if_missing().paths():
         table.replace(newest_per_id(changes, order))
         return
-    place = ["id", month_start("arrival_date").alias("arrival_date")]
-    stored_places = table.read().select(place)
-    with staged(changes.select(place).distinct()) as new_places:
-        ids = KeyedLookup(new_places.select("id"), "id", stored_places)
-        months = table.months_of(ids.join(stored_places, "left_semi").union(new_places))
+    with staged(changes.select("id").distinct()) as ids, staged(_places_of(ids, table)) as places:
+        months = table.months_of(places)
         stored = table.read(months)
-        winners = newest_per_id(ids.join(stored, "left_semi").unionByName(changes), order)
-        table.replace_months(ids.join(stored, "left_anti").unionByName(winners), months)
+        contested = KeyedLookup(places.select("id"), "id", stored)
+        winners = newest_per_id(contested.join(stored, "left_semi").unionByName(changes), order)
+        table.append(contested.join(stored, "left_anti").unionByName(winners), instead_of=months)
+
+
+def _places_of(ids: DataFrame, table: Table) -> DataFrame:
+    """Those of the ids that the table holds, with the first day of each month that they are stored under."""
+    places = table.read().select("id", month_start("arrival_date").alias("arrival_date"))
+    return KeyedLookup(ids, "id", places).join(places, "left_semi").distinct()
 
 
 def upsert_filings(raw: DataFrame, warehouse: Warehouse) -> Table:

@@ -1,9 +1,9 @@
-"""The first step of a run: raw records are cleaned into files, and the others go into quarantine."""
+"""The first steps of a run: clean records go through files into the fact table, the others into quarantine."""
 
 from pyspark.sql import DataFrame
 
 from landfall.operators import cleaning
-from landfall.schemas import RAW_COLUMNS, STAGED_FACT, Layout
+from landfall.schemas import FACT, RAW_COLUMNS, STAGED_FACT, Layout
 from landfall.sources.tables import Table, Warehouse
 
 QUARANTINE = Layout("quarantine", {**RAW_COLUMNS, "reasons": "string"})
@@ -18,6 +18,11 @@ def stage_fact(raw: DataFrame, output: str, replace: bool = False) -> Table:
     return files
 
 
+def load_staged(files: Table, warehouse: Warehouse) -> int:
+    """Reload the fact table with every row of our own staged files, and return their number. Fails if it is 0."""
+    return warehouse.table(FACT.widened()).reload(files.read())
+
+
 def quarantine(raw: DataFrame, warehouse: Warehouse) -> Table:
     """Store the records that cleaning drops, with their reasons, so that they can be repaired."""
     table = warehouse.table(QUARANTINE)

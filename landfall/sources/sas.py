@@ -10,6 +10,7 @@ import struct
 import sys
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
+from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -59,7 +60,10 @@ def read_sas(
                 with _open(split["path"]) as file:
                     yield from _read_split(file, range(split["start"], split["start"] + split_bytes), types)
 
-    return splits.repartition(max(splits.count(), 1)).mapInArrow(decode, ddl(columns))
+    # Small files share a task, as long as all cores get one.
+    count, total_bytes = files.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
+    tasks = max(ceil(total_bytes / split_bytes), min(count, spark.sparkContext.defaultParallelism), 1)
+    return splits.repartition(tasks).mapInArrow(decode, ddl(columns))
 
 
 def _open(uri: str) -> pa.NativeFile:

@@ -168,9 +168,9 @@ class Table:
 
         return self._write(rows, keep=lambda month: False, check=check)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows to the content."""
-        self._write(rows, keep=lambda month: True, notes=notes)
+    def append(self, rows: DataFrame, notes: Notes | None = None, instead_of: Collection[str] = ()) -> None:
+        """Add rows of any month to the content, and in the same step drop what the months ``instead_of`` held."""
+        self._write(rows, keep=lambda month: month not in instead_of, notes=notes)
 
     def replace_months(self, rows: DataFrame, months: Collection[str], notes: Notes | None = None) -> None:
         """Replace some months and leave the files of the others alone. A month without rows is emptied."""

@@ -70,6 +70,12 @@ def test_the_warehouse_steps_one_by_one(spark, run, lookup_files, warehouse, tmp
     assert rows_of(warehouse.read(schemas.DOCUMENTS).select("is_more_happy")) == [("False",), ("True",)]
 
 
+def test_fact_files_may_have_their_own_separator_and_headers(run, warehouse, tmp_path):
+    (tmp_path / "fact.txt").write_text("".join(f"{line.replace(',', ';')}\n" for line in data.GOOD_FACT_LINES[:3]))
+    run(f"load-fact --files {tmp_path}/fact.txt --delimiter ';' --header-lines 1 --warehouse {warehouse.path}")
+    assert rows_of(warehouse.read(schemas.FACT).select("id")) == [(None,), (1,)]
+
+
 def test_publishing_from_a_database_through_a_connector(spark, run, odd_dir, warehouse, tmp_path):
     options = tmp_path / "options.json"
     options.write_text(json.dumps({"path": f"{tmp_path}/index"}))
@@ -83,11 +89,12 @@ def test_publishing_from_a_database_through_a_connector(spark, run, odd_dir, war
 def test_jobs_on_raw_arrivals(spark, run, odd_dir, warehouse, tmp_path):
     source, at = f"--arrivals {odd_dir}/arrivals.parquet", f"--warehouse {warehouse.path}"
     run(f"clean {source} --output {warehouse.path}/staged_fact")
+    run(f"load-staged --staged {warehouse.path}/staged_fact {at}")
     loads = ("load-months", "load-months --month 2016-04", "load-morning --run-date 2017-01-01")
     for job in ("quarantine", "upsert", *loads):
         run(f"{job} {source} {at}")
     clean_rows = fact_of(spark, odd_dir).count()
-    for layout in (schemas.STAGED_FACT, schemas.MONTHLY_FACT, incremental.MORNING_FACT):
+    for layout in (schemas.STAGED_FACT, schemas.FACT, schemas.MONTHLY_FACT, incremental.MORNING_FACT):
         assert warehouse.read(layout).count() == clean_rows
     assert warehouse.read(staging.QUARANTINE).count() == len(data.odd_tables()["arrivals"]) - clean_rows
     assert_matches_sql(warehouse.read(merges.CURRENT_FACT).drop("filed_at"), maintenance.LATEST_FILINGS_SQL, odd_dir)

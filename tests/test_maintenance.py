@@ -51,6 +51,14 @@ def test_morning_loads_catch_up_and_pick_up_records_delivered_after_they_were_du
     assert load(9) == load(9) == [(0, None), (0, None), (1, 2), (2, 3), (2, 3), (3, 9), (3, 9), (7, 4)]
 
 
+def test_a_file_that_is_written_again_adds_only_what_is_new_in_it(spark, warehouse, tmp_path):
+    records = [arrival(), arrival(), arrival(cicid=None, filed_at=None)]
+    for folder, delivered in (("first", records), ("second", [*records, arrival(), arrival(cicid=2)])):
+        raw = raw_of(spark, deliver(tmp_path / folder, arrivals=delivered))
+        table = incremental.load_morning(raw, warehouse, date(2016, 4, 5))
+    assert rows_of(table.read().select("id")) == [(None,), (1,), (1,), (1,), (2,)]
+
+
 def test_a_stopped_morning_load_is_made_up_for(spark, warehouse, tmp_path, monkeypatch):
     deliver(tmp_path, arrivals=[arrival(cicid=day, filed_at=utc(2016, 4, day)) for day in (1, 2, 3)])
     raw = raw_of(spark, str(tmp_path))
@@ -93,6 +101,12 @@ def test_a_merge_rewrites_only_the_months_it_touches_and_nothing_if_it_stops(spa
     assert table.paths(["2016-06"]) == june
 
 
+def test_new_record_numbers_are_added_without_rewriting_their_month(spark, warehouse):
+    april = merges.upsert_filings(frame(spark, "arrivals", [arrival()]), warehouse).paths()
+    table = merges.upsert_filings(frame(spark, "arrivals", [arrival(cicid=2)] * 2), warehouse)
+    assert rows_of(table.read().select("id")) == [(1,), (2,)] and table.paths()[:1] == april
+
+
 def test_the_summary_catches_up_after_a_stop_and_drops_empty_groups(spark, warehouse, monkeypatch):
     fact = clean(frame(spark, "arrivals", [arrival(), arrival(), arrival(cicid=2, **JUNE)]))
     summary = merges.store_summary(fact, warehouse)
