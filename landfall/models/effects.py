@@ -1,18 +1,23 @@
 """Additive effects of categorical columns, by least squares."""
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Callable, Sequence
+from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.models.levels import level_of, with_summed_weights
 from landfall.operators.cleaning import by_air
-from landfall.operators.counting import group_total
-from landfall.runtime import checkpoint, report_frame
+from landfall.runtime import broadcast_if_small, checkpoint, report_frame
 
-MAX_DIRECT_LEVELS = 3000
+MAX_LOCAL_ENTRIES = 2_000_000
+
+# The fit ends when the mean residual of no level is larger than this.
+TOLERANCE = 1e-12
+
+Vector = np.ndarray
+LinearMap = Callable[[Vector], Vector]
 
 
 def log_stay_cells(fact: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -30,64 +35,61 @@ def stay_effects(fact: DataFrame) -> DataFrame:
 
 
 def fit_effects(
-    cells: DataFrame, factors: Sequence[str], penalty: float = 0.0, max_direct_levels: int = MAX_DIRECT_LEVELS
+    cells: DataFrame, factors: Sequence[str], penalty: float = 0.0, max_local_entries: int = MAX_LOCAL_ENTRIES
 ) -> DataFrame:
     """The ``effect`` per ``level`` whose sums best explain the ``target`` of cells weighted by ``arrivals``.
 
-    A ``penalty`` pulls each effect toward 0 as that many arrivals would. Up to ``max_direct_levels``
-    levels, Spark sums the normal equations and they are solved exactly. With more, that matrix would be
-    too large, and the fit iterates on the cells instead.
+    A ``penalty`` pulls each effect toward 0 as that many arrivals would. Spark sums the normal equations, which
+    have an entry for each two levels that share a cell. As in MLlib, the solver holds one number per level. It
+    fetches the entries too if there are at most ``max_local_entries``; otherwise each of its steps is a Spark job.
     """
-    levels = cells.select(F.explode(F.array(*map(level_of, factors)))).distinct().count()
-    solve = _solve_normal_equations if levels <= max_direct_levels else _backfit
-    return solve(cells, factors, penalty)
-
-
-def _solve_normal_equations(cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
-    entries = [
-        F.struct(level_of(first).alias("first"), level_of(second).alias("second"))
-        for first, second in combinations_with_replacement(factors, 2)
-    ]
-    sums = (
-        cells.select(F.inline(F.array(*entries)), "arrivals", "target")
-        .groupBy("first", "second")
-        .agg(F.sum("arrivals"), F.expr("sum(arrivals * target)"))
+    pairs = [F.struct(level_of(a).alias("level"), level_of(b).alias("other")) for a, b in product(factors, repeat=2)]
+    equations = checkpoint(
+        cells.select(F.inline(F.array(*pairs)), "arrivals", "target")
+        .groupBy("level", "other")
+        .agg(F.expr("sum(arrivals) AS arrivals"), F.expr("sum(arrivals * target) AS total"))
     )
-    first, second, counts, totals = (column.to_numpy() for column in sums.toArrow().columns)
-    on_diagonal = first == second
-    order = np.argsort(first[on_diagonal])
-    levels, right_side = first[on_diagonal][order], totals[on_diagonal][order]
-    i, j = np.searchsorted(levels, first), np.searchsorted(levels, second)
-    matrix = np.zeros((len(levels), len(levels)))
-    matrix[i, j] = matrix[j, i] = counts
-    matrix[np.diag_indices_from(matrix)] += penalty
-    # Without a penalty the matrix is singular. A unit diagonal keeps rare levels apart from its null space.
-    scale = 1 / np.sqrt(matrix.diagonal())
-    inverse = np.linalg.pinv(matrix * np.outer(scale, scale), rcond=1e-12, hermitian=True)
-    effects = scale * (inverse @ (scale * right_side))
-    return report_frame(cells.sparkSession, zip(levels, effects, strict=True), "level bigint, effect double")
-
-
-def _backfit(
-    cells: DataFrame, factors: Sequence[str], penalty: float, tolerance: float = 1e-9, max_sweeps: int = 2000
-) -> DataFrame:
-    """Move each factor's effects to their optimum in turn, until a whole sweep hardly moves any."""
-    state = cells.withColumnRenamed("target", "residual").withColumns({f"{f}_effect": F.lit(0.0) for f in factors})
-    for _ in range(max_sweeps):
-        state = state.withColumn("moved", F.lit(0.0))
-        for factor in factors:
-            effect, step = F.col(f"{factor}_effect"), F.col("step")
-            pull = group_total(factor, of=F.expr("arrivals * residual")) - penalty * effect
-            state = state.withColumn("step", pull / (group_total(factor) + penalty)).withColumns(
-                {
-                    f"{factor}_effect": effect + step,
-                    "residual": F.col("residual") - step,
-                    "moved": F.greatest("moved", F.abs(step)),
-                }
-            )
-        state = checkpoint(state)
-        if state.where(F.col("moved") > tolerance).isEmpty():
-            effects = [F.struct(level_of(f).alias("level"), F.col(f"{f}_effect").alias("effect")) for f in factors]
-            per_level = state.select(F.inline(F.array(*effects))).groupBy("level")
-            return checkpoint(per_level.agg(F.max("effect").alias("effect")))
-    raise ArithmeticError(f"the effects did not settle within {max_sweeps} sweeps")
+    levels, counts, totals = _by_level(equations.where("level = other").drop("other"))
+    entries = equations.select("level", "other", "arrivals")
+    multiply = (_local_product if entries.count() <= max_local_entries else _spark_product)(entries, levels)
+    effects = _conjugate_gradient(lambda vector: multiply(vector) + penalty * vector, totals, counts + penalty)
+    return _effect_frame(cells.sparkSession, levels, effects)
+
+
+def _local_product(entries: DataFrame, levels: Vector) -> LinearMap:
+    level, other, arrivals = _by_level(entries)
+    rows, columns = np.searchsorted(levels, level), np.searchsorted(levels, other)
+    return lambda vector: np.bincount(rows, arrivals * vector[columns])
+
+
+def _spark_product(entries: DataFrame, levels: Vector) -> LinearMap:
+    def multiply(vector: Vector) -> Vector:
+        effects = _effect_frame(entries.sparkSession, levels, vector).withColumnRenamed("level", "other")
+        terms = entries.join(broadcast_if_small(effects), "other")
+        _, sums = _by_level(terms.groupBy("level").agg(F.expr("sum(arrivals * effect)")))
+        return sums
+
+    return multiply
+
+
+def _conjugate_gradient(multiply: LinearMap, right_side: Vector, diagonal: Vector) -> Vector:
+    """A solution of normal equations, also of singular ones. Dividing by the diagonal lets rare levels keep up."""
+    solution, residual = np.zeros_like(right_side), right_side
+    direction = scaled = residual / diagonal
+    for _ in range(100 + 10 * len(solution)):
+        if np.all(np.abs(scaled) <= TOLERANCE):
+            return solution
+        change, size = multiply(direction), residual @ scaled
+        step = size / (direction @ change)
+        solution, residual = solution + step * direction, residual - step * change
+        scaled = residual / diagonal
+        direction = scaled + (residual @ scaled) / size * direction
+    raise ArithmeticError("the effects did not settle")
+
+
+def _by_level(figures: DataFrame) -> list[Vector]:
+    return [column.to_numpy() for column in figures.toArrow().sort_by("level").columns]
+
+
+def _effect_frame(spark: SparkSession, levels: Vector, effects: Vector) -> DataFrame:
+    return report_frame(spark, zip(levels, effects, strict=True), "level bigint, effect double")

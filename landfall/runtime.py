@@ -1,5 +1,6 @@
 """Where intermediate results are kept, when a join side may be broadcast, and concurrent actions."""
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -36,12 +37,19 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="landfall-")
+        folder = _local_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def _local_folder() -> str:
+    """A new folder on this machine that lasts until the program ends."""
+    folder = tempfile.TemporaryDirectory(prefix="landfall-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{_scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

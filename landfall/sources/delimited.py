@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from landfall.runtime import broadcast_if_small, checkpoint, stage
 from landfall.schemas import FACT, LINE_COLUMNS, RAW_COLUMNS, Columns, ddl, text_width, value_type
 
-# Null is an empty field and empty text is "". Quotes are doubled and nothing is trimmed. A quoted
-# line break makes a file unsplittable for its reader, hence the limit on the records of one file.
+# Null is an empty field and empty text is "". Quotes are doubled and nothing is trimmed.
 CSV_WRITE_OPTIONS = {
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": "2000000",
 }
 # With a null marker that no text equals, an empty field reads as null while "" stays empty text.
 CSV_READ_OPTIONS = {"escape": '"', "lineSep": "\n", "multiLine": "true", "nullValue": "\0null\0", "mode": "FAILFAST"}

@@ -67,10 +67,7 @@ class Folder:
 
     @contextmanager
     def new_entry(self, prefix: str, temporary: bool = False) -> Iterator[str]:
-        """A new random name to write to. What is there is removed if the block fails, or if it is ``temporary``.
-
-        This is the only way in which the library ever removes anything.
-        """
+        """A new random name to write to. What is there is removed if the block fails, or if it is ``temporary``."""
         name = f"{prefix}-{uuid.uuid4().hex[-12:]}"
         is_wanted = False
         try:

@@ -33,6 +33,10 @@ from landfall.sources.files import Folder, escape_glob
 log = logging.getLogger(__name__)
 
 NO_MONTH = "none"
+TEXT_CODEC_SETTING = "spark.landfall.textCodec"
+
+# A text file that is compressed or has a quoted line break is read by one task, so its size is limited.
+RECORDS_PER_TEXT_FILE = 2_000_000
 
 Folders = dict[str, list[str]]
 Notes = Mapping[str, Any]
@@ -216,8 +220,12 @@ class Table:
             writer = rows.withColumn("month", self._month()).write.partitionBy("month")
         else:
             writer = rows.write
-        options = CSV_WRITE_OPTIONS if self.layout.file_format == "csv" else {}
-        writer.save(path, self.layout.file_format, **options)
+        if self.layout.file_format in ("csv", "json"):
+            codec = self.spark.conf.get(TEXT_CODEC_SETTING, "none")
+            writer = writer.options(compression=codec, maxRecordsPerFile=RECORDS_PER_TEXT_FILE)
+        if self.layout.file_format == "csv":
+            writer = writer.options(**CSV_WRITE_OPTIONS)
+        writer.save(path, self.layout.file_format)
 
     def _write(
         self,

@@ -67,13 +67,16 @@ def test_stay_effects(spark, data_dir):
 
 
 @pytest.mark.parametrize("penalty", [0.0, 500.0])
-def test_effects_with_too_many_levels_to_solve_directly(spark, odd_dir, penalty):
+@pytest.mark.parametrize("max_local_entries", [effects.MAX_LOCAL_ENTRIES, 0])
+def test_effects_are_the_ridge_fit_wherever_the_equations_are_kept(spark, odd_dir, penalty, max_local_entries):
     factors = ["arrival_country", "airline"]
     cells = effects.log_stay_cells(fact_of(spark, odd_dir), factors)
-    direct, iterated = (
-        with_summed_weights(cells, effects.fit_effects(cells, factors, penalty, limit), factors) for limit in (100, 0)
-    )
-    assert_same_rows(iterated, direct, tolerance=1e-6)
+    fit = with_summed_weights(cells, effects.fit_effects(cells, factors, penalty, max_local_entries), factors)
+    rows = fit.toArrow().to_pandas()
+    design = pd.get_dummies(rows[factors].map(repr)).to_numpy(float)
+    weighted = design.T * rows.arrivals.to_numpy()
+    ridge = np.linalg.lstsq(weighted @ design + penalty * np.eye(len(weighted)), weighted @ rows.target, rcond=None)[0]
+    assert rows.effect.to_numpy() == pytest.approx(design @ ridge, rel=1e-8)
 
 
 def test_regression(spark, given_dir):

@@ -6,7 +6,7 @@ import pytest
 
 from landfall.runtime import report_frame
 from landfall.schemas import Layout
-from landfall.sources.tables import EmptyTableError, Table
+from landfall.sources.tables import TEXT_CODEC_SETTING, EmptyTableError, Table
 from tests.compare import rows_of
 
 CODES = Layout("codes", {"id": "int", "label": "varchar(3)"})
@@ -95,6 +95,14 @@ def test_compaction_keeps_rows_and_notes(spark, warehouse):
     assert len(table.paths()) == 2 and table.paths(["2016-04"]) == april
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_text_tables_can_be_compressed(spark, warehouse, settings, file_format):
+    settings(TEXT_CODEC_SETTING, "gzip")
+    table = warehouse.table(replace(CODES, file_format=file_format))
+    assert table.reload(codes(spark, "a\nb", None)) == 2 and rows_of(table.read()) == [(0, "a\nb"), (1, None)]
+    assert all(file.endswith(".gz") for file in table.read().inputFiles())
+
+
 def test_rows_of_another_layout_cannot_be_appended(spark, warehouse):
     warehouse.table(CODES).replace(codes(spark, "a"))
     with pytest.raises(ValueError, match="declared differently"):
