@@ -248,7 +248,7 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 @command("revise", "--arrivals --sas --revisions --warehouse")
 def _revise(spark: SparkSession, args: Namespace) -> None:
-    """Apply a batch of revisions to the fact and its monthly summary; the first call stores both."""
+    """Apply a batch of revisions to the fact and its monthly summary. Every call must name the same arrivals."""
     raw, warehouse = _arrivals(spark, args), Warehouse(spark, args.warehouse)
     revisions = read_parquet(spark, args.revisions, "arrival_revisions")
     if not warehouse.table(merges.REVISED_FACT).is_loaded():

@@ -6,7 +6,7 @@ expressions, so the larger ones are built once.
 """
 
 from functools import cache, partial, reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +34,9 @@ def raw_value(name: str) -> Column:
 
 
 def is_complete() -> Column:
-    """All required fields are filled in."""
-    return reduce(and_, map(has_value, REQUIRED))
+    """All required fields are filled in. A sum is NaN if any term is, and one test runs faster than six."""
+    numbers = [F.col(name) for name in REQUIRED if RAW_COLUMNS[name] == "double"]
+    return reduce(and_, map(F.isnotnull, REQUIRED)) & ~F.isnan(reduce(add, numbers))
 
 
 def mode_fits_airline(mode: str = "i94mode") -> Column:

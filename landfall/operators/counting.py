@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The attributes with hundreds of values. All others have about a dozen at most.
+MANY_VALUED = ("airline", "country")
+
 
 def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of ``arrivals`` per group."""
@@ -38,15 +41,22 @@ def with_share(counts: DataFrame, *within: str, of: str = "arrivals") -> DataFra
     return counts.withColumn("share", F.col(of) / total)
 
 
-def count_by_attribute(
-    rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], *measures: Column
-) -> DataFrame:
-    """``arrivals`` and other measures per keys, ``attribute`` and its ``value`` as text, all in one pass."""
-    attribute = F.coalesce(*(F.expr(f"if(grouping({name}) = 0, '{name}', NULL)") for name in attributes))
-    value = F.coalesce(*(F.expr(f"string({name})") for name in attributes))
-    groups = rows.groupingSets([[*keys, name] for name in attributes], *keys, *attributes)
-    counts = groups.agg(attribute.alias("attribute"), F.count("*").alias("arrivals"), *measures)
-    return counts.withColumn("value", value).drop(*attributes)
+def count_by_attribute(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], **sums: str) -> DataFrame:
+    """``arrivals`` and the named ``sums`` of columns per keys, ``attribute`` and its ``value`` as text, in one pass.
+
+    Attributes with few values are counted jointly and told apart afterwards, which spares most copies of a row.
+    """
+    jointly = [name for name in attributes if name not in MANY_VALUED]
+    groupings = [[*keys, *jointly], *([*keys, name] for name in attributes if name in MANY_VALUED)]
+    cells = rows.groupingSets(groupings, *keys, *attributes).agg(
+        F.count("*").alias("arrivals"),
+        *(F.sum(column).alias(name) for name, column in sums.items()),
+        *(F.expr(f"grouping({name}) = 0 AS by_{name}") for name in attributes),
+    )
+    totals = ["arrivals", *sums]
+    labels = ", ".join(f"by_{name}, '{name}', string({name})" for name in attributes)
+    labelled = cells.selectExpr(*keys, *totals, f"stack({len(attributes)}, {labels}) AS (applies, attribute, value)")
+    return labelled.where("applies").groupBy(*keys, "attribute", "value").agg(*(F.sum(n).alias(n) for n in totals))
 
 
 def with_running_counts(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -36,10 +36,11 @@ class KeyedLookup:
 
 def spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both."""
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), key)
-    if fits_broadcast(left):
-        return F.broadcast(left).join(right, key)
+    for large, small in ((left, right), (right, left)):
+        if fits_broadcast(small):
+            # A few rows can have very many partners, so those that have any are first dealt out to all tasks.
+            dealt = large.join(F.broadcast(small), key, "left_semi").repartition(_tasks(large), *large.columns)
+            return dealt.join(F.broadcast(small), key)
     hot_left, hot_right = hot_keys(left, key), hot_keys(right, key)
     left, right = _salt(left, right, key, hot_left, "left_salt")
     right, left = _salt(right, left, key, hot_right, "right_salt")
@@ -55,14 +56,19 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 def _salt(spread: DataFrame, copied: DataFrame, key: str, hot: list, name: str) -> tuple[DataFrame, DataFrame]:
     """Add a column to join on: a hot or null key gets one of many values in ``spread``, a hot one all in ``copied``."""
-    count = min(MAX_SALTS, 4 * int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    count = min(MAX_SALTS, 4 * _tasks(spread))
     is_hot = F.col(key).isin(hot)
     # Copies differ in nothing but the task that reads them, and that is the same after a retry.
-    one_salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % count).otherwise(0)
+    own_salt = F.pmod(F.hash(*spread.columns).cast("bigint") + F.spark_partition_id(), F.lit(count)).cast("int")
+    one_salt = F.when(is_hot | F.isnull(key), own_salt).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, count - 1).otherwise(0)))
     return spread.withColumn(name, one_salt), copied.withColumn(name, all_salts)
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def not_stored(news: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of ``news`` that are not among the ``stored`` ones. Neither side repeats a row, and ``key`` is filled.
 

@@ -26,14 +26,10 @@ WAITING_DAYS = (0, 1, 3, 7, 14, 30, 60, 90)
 def profile(raw: DataFrame) -> DataFrame:
     """One row per raw column: missing values, exact distinct values, range and text lengths.
 
-    All columns are reduced to their distinct values in one pass, and the figures come from those.
+    The columns are reduced to their distinct values, and the figures come from those. Record numbers are counted
+    apart, so that they do not crowd the few values of the other columns out of each task's hash table.
     """
-    cells = [
-        f"{position}, {name}, string(NULL)" if kind == "double" else f"{position}, double(NULL), {name}"
-        for position, (name, kind) in enumerate(RAW_COLUMNS.items())
-    ]
-    stacked = raw.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (position, number, text)")
-    values = stacked.groupBy("position", "number", "text").agg(F.count("*").alias("n"))
+    values = _value_counts(raw, ["cicid"]).union(_value_counts(raw, [name for name in RAW_COLUMNS if name != "cicid"]))
     figures = (
         values.withColumn("known", F.expr("nanvl(number, NULL)"))
         .groupBy("position")
@@ -64,6 +60,17 @@ def profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def _value_counts(raw: DataFrame, names: Sequence[str]) -> DataFrame:
+    """How often each ``number`` or ``text`` occurs in the named columns, which are told apart by ``position``."""
+    cells = [
+        f"{position}, {name}, string(NULL)" if kind == "double" else f"{position}, double(NULL), {name}"
+        for position, (name, kind) in enumerate(RAW_COLUMNS.items())
+        if name in names
+    ]
+    stacked = raw.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (position, number, text)")
+    return stacked.groupBy("position", "number", "text").agg(F.count("*").alias("n"))
+
+
 def _listed_codes(lookups: Lookups) -> DataFrame:
     """Every listed ``kind`` and ``code`` once, and whether it survives the star join."""
     countries = country_dimension(lookups.countries, lookups.happiness, "left")

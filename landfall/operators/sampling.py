@@ -28,9 +28,11 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     hits = broadcast_if_small(checkpoint(_locate(_draw(counts, strata, size, seed), counts, strata)))
 
     place = [*strata, "bucket"]
+    place_hash = F.xxhash64(*place).alias("place_hash")
+    sifted = bucketed.select("*", place_hash).join(hits.select(place_hash), "place_hash", "left_semi")
+    copies = count_by(sifted, *place, *values)
     hits = hits.withColumnsRenamed({name: f"hit_{name}" for name in place})
     in_hit_bucket = [F.col(name).eqNullSafe(F.col(f"hit_{name}")) for name in place]
-    copies = count_by(bucketed.join(hits, in_hit_bucket, "left_semi"), *place, *values)
     lined_up = copies.withColumn("through", F.sum("arrivals").over(Window.partitionBy(*place).orderBy(*values)))
     return (
         lined_up.join(hits, in_hit_bucket)

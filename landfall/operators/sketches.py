@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import month_label, month_start
 from landfall.operators.cleaning import by_air
 from landfall.operators.counting import count_by, percentile, with_running_counts, with_share
-from landfall.runtime import broadcast_if_small, checkpoint
+from landfall.runtime import broadcast_if_small, checkpoint, report_frame
 
 # A HyperLogLog sketch of 2**14 registers takes 16 KiB at most and has a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -50,12 +50,13 @@ def stay_quantiles(fact: DataFrame) -> DataFrame:
 def busiest_routes(fact_with_port: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The combinations of country, airline and port that carry at least ``min_share`` of the air arrivals.
 
-    A first pass with ``2 / min_share`` Misra-Gries counters finds candidates and cannot miss such a
-    route. A second pass counts the candidates alone, which removes the false ones.
+    A first pass with ``2 / min_share`` Misra-Gries counters finds the hashes of candidates and cannot miss
+    such a route. A second pass counts the routes with those hashes alone, which removes the false ones.
     """
-    routes = by_air(fact_with_port).select(F.struct(*ROUTE).alias("route"))
-    frequent = routes.freqItems(["route"], min_share / 2).select(F.explode("route_freqItems").alias("candidate"))
-    candidates = broadcast_if_small(checkpoint(frequent))
-    counts = count_by(routes.join(candidates, F.expr("route = candidate"), "left"), "candidate")
-    busiest = with_share(checkpoint(counts)).where(F.isnotnull("candidate") & (F.col("share") >= min_share))
+    routes = by_air(fact_with_port).select(F.struct(*ROUTE).alias("route"), F.xxhash64(*ROUTE).alias("hash"))
+    (frequent,) = routes.freqItems(["hash"], min_share / 2).first()
+    candidates = broadcast_if_small(report_frame(routes.sparkSession, zip(frequent), "frequent bigint"))
+    marked = routes.join(candidates, F.expr("hash = frequent"), "left")
+    counts = checkpoint(count_by(marked, F.when(F.isnotnull("frequent"), F.col("route")).alias("candidate")))
+    busiest = with_share(counts).where(F.isnotnull("candidate") & (F.col("share") >= min_share))
     return busiest.select("candidate.*", "arrivals")

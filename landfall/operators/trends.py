@@ -25,7 +25,7 @@ def average_stay(documents: DataFrame, column: str) -> DataFrame:
 def monthly_panels(flagged: DataFrame) -> DataFrame:
     """The buckets of all panels for every month, from one pass over documents with home flags."""
     by_month = flagged.withColumn("month", month_start("arrival_date"))
-    buckets = count_by_attribute(by_month, ["month"], PANELS, F.sum("duration").alias("total_stay"))
+    buckets = count_by_attribute(by_month, ["month"], PANELS, total_stay="duration")
     return with_share(with_average_stay(buckets), "month", "attribute").select(
         month_label("month").alias("arrival_month"),
         F.col("attribute").alias("panel"),

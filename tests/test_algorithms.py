@@ -120,6 +120,12 @@ def test_a_key_may_be_hot_on_either_side_of_a_join_or_on_both(spark, without_bro
     assert_same_rows(spread, plain)
 
 
+def test_the_pairs_of_two_small_sides_are_formed_in_many_tasks(spark):
+    left, right = (spark.range(300, numPartitions=1).selectExpr("id % 1 AS key", f"id AS {name}") for name in "ab")
+    sizes = [count for _, count in spread_join(left, right, "key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 * 300 and max(sizes) < sum(sizes) / 3
+
+
 @pytest.mark.parametrize("limit", ["-1", "1000000"])
 def test_only_rows_that_differ_from_all_stored_ones_are_new(spark, settings, limit):
     settings(BROADCAST_LIMIT_SETTING, limit)
