@@ -1,23 +1,15 @@
 """Additive effects of categorical columns, by least squares."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import product
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.models.equations import MAX_LOCAL_ENTRIES, solve
 from landfall.models.levels import level_of, with_summed_weights
 from landfall.operators.cleaning import by_air
-from landfall.runtime import broadcast_if_small, checkpoint, report_frame
-
-MAX_LOCAL_ENTRIES = 2_000_000
-
-# The fit ends when the mean residual of no level is larger than this.
-TOLERANCE = 1e-12
-
-Vector = np.ndarray
-LinearMap = Callable[[Vector], Vector]
+from landfall.runtime import checkpoint
 
 
 def log_stay_cells(fact: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -39,57 +31,14 @@ def fit_effects(
 ) -> DataFrame:
     """The ``effect`` per ``level`` whose sums best explain the ``target`` of cells weighted by ``arrivals``.
 
-    A ``penalty`` pulls each effect toward 0 as that many arrivals would. Spark sums the normal equations, which
-    have an entry for each two levels that share a cell. As in MLlib, the solver holds one number per level. It
-    fetches the entries too if there are at most ``max_local_entries``; otherwise each of its steps is a Spark job.
+    A ``penalty`` pulls each effect toward 0 as that many arrivals would. The normal equations are sums over
+    the cells, with one entry for each two levels that meet in a cell.
     """
     pairs = [F.struct(level_of(a).alias("level"), level_of(b).alias("other")) for a, b in product(factors, repeat=2)]
-    equations = checkpoint(
+    coefficient = F.sum("arrivals") + F.when(F.col("level") == F.col("other"), penalty).otherwise(0.0)
+    equations = (
         cells.select(F.inline(F.array(*pairs)), "arrivals", "target")
         .groupBy("level", "other")
-        .agg(F.expr("sum(arrivals) AS arrivals"), F.expr("sum(arrivals * target) AS total"))
+        .agg(coefficient.alias("coefficient"), F.expr("sum(arrivals * target) AS total"))
     )
-    levels, counts, totals = _by_level(equations.where("level = other").drop("other"))
-    entries = equations.select("level", "other", "arrivals")
-    multiply = (_local_product if entries.count() <= max_local_entries else _spark_product)(entries, levels)
-    effects = _conjugate_gradient(lambda vector: multiply(vector) + penalty * vector, totals, counts + penalty)
-    return _effect_frame(cells.sparkSession, levels, effects)
-
-
-def _local_product(entries: DataFrame, levels: Vector) -> LinearMap:
-    level, other, arrivals = _by_level(entries)
-    rows, columns = np.searchsorted(levels, level), np.searchsorted(levels, other)
-    return lambda vector: np.bincount(rows, arrivals * vector[columns])
-
-
-def _spark_product(entries: DataFrame, levels: Vector) -> LinearMap:
-    def multiply(vector: Vector) -> Vector:
-        effects = _effect_frame(entries.sparkSession, levels, vector).withColumnRenamed("level", "other")
-        terms = entries.join(broadcast_if_small(effects), "other")
-        _, sums = _by_level(terms.groupBy("level").agg(F.expr("sum(arrivals * effect)")))
-        return sums
-
-    return multiply
-
-
-def _conjugate_gradient(multiply: LinearMap, right_side: Vector, diagonal: Vector) -> Vector:
-    """A solution of normal equations, also of singular ones. Dividing by the diagonal lets rare levels keep up."""
-    solution, residual = np.zeros_like(right_side), right_side
-    direction = scaled = residual / diagonal
-    for _ in range(100 + 10 * len(solution)):
-        if np.all(np.abs(scaled) <= TOLERANCE):
-            return solution
-        change, size = multiply(direction), residual @ scaled
-        step = size / (direction @ change)
-        solution, residual = solution + step * direction, residual - step * change
-        scaled = residual / diagonal
-        direction = scaled + (residual @ scaled) / size * direction
-    raise ArithmeticError("the effects did not settle")
-
-
-def _by_level(figures: DataFrame) -> list[Vector]:
-    return [column.to_numpy() for column in figures.toArrow().sort_by("level").columns]
-
-
-def _effect_frame(spark: SparkSession, levels: Vector, effects: Vector) -> DataFrame:
-    return report_frame(spark, zip(levels, effects, strict=True), "level bigint, effect double")
+    return solve(equations, max_local_entries)

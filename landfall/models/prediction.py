@@ -1,6 +1,7 @@
-"""Predictions per arrival. Both models train on the earlier arrivals and score the latest ones."""
+"""Predictions per arrival: two models, and trials that train them on earlier arrivals and score the latest."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from landfall.runtime import checkpoint
 
 HELD_OUT_DAYS = 60
 
+# Each level is fitted as if it had this many more arrivals of the average kind.
+SHRINKAGE = 10.0
+
 # The purposes with a meaning: work, leisure and study.
 KNOWN_PURPOSES = (1, 2, 3)
 
@@ -19,56 +23,93 @@ STAY_FACTORS = ("visa_type", "arrival_country", "mode", "airline", "age_band")
 PURPOSE_FACTORS = ("stay_band", "age_band", "arrival_country", "weekday")
 
 
+@dataclass(frozen=True)
+class StayModel:
+    """ln(1 + stay) as the overall mean plus one ridge-regression effect for each thing known on arrival.
+
+    On that scale stays are about symmetric, so the mean converts back to the median, which has the least
+    absolute error. A country or airline with few arrivals, or none, gets an effect near 0.
+    """
+
+    mean: float
+    effects: DataFrame
+
+    @classmethod
+    def fit(cls, fact: DataFrame, shrinkage: float = SHRINKAGE) -> "StayModel":
+        """The model of these arrivals."""
+        cells = log_stay_cells(_with_age_band(fact), STAY_FACTORS)
+        (mean,) = cells.selectExpr("coalesce(sum(arrivals * target) / sum(arrivals), 0)").first()
+        return cls(mean, fit_effects(cells.withColumn("target", F.col("target") - mean), STAY_FACTORS, shrinkage))
+
+    def predict(self, arrivals: DataFrame) -> DataFrame:
+        """Add the ``predicted_stay`` to fact rows. They need no departure."""
+        predicted = F.greatest(F.expm1(F.col("effect") + self.mean), F.lit(0.0))
+        scored = with_summed_weights(_with_age_band(arrivals), self.effects, STAY_FACTORS)
+        return scored.select(*arrivals.columns, predicted.alias("predicted_stay"))
+
+
+@dataclass(frozen=True)
+class PurposeModel:
+    """A log-linear model: the odds of a purpose are its overall share times one weight per factor."""
+
+    shares: Mapping[int, float]
+    log_weights: DataFrame
+
+    @classmethod
+    def fit(cls, fact: DataFrame, shrinkage: float = SHRINKAGE) -> "PurposeModel":
+        """The model of those of the arrivals that have a known purpose."""
+        known = _with_purpose_factors(fact.where(_has_known_purpose()))
+        tallies = [F.expr(f"count_if(visa_type = {purpose}) AS n{purpose}") for purpose in KNOWN_PURPOSES]
+        cells = checkpoint(known.groupBy(*PURPOSE_FACTORS).agg(F.count("*").alias("arrivals"), *tallies))
+        totals = cells.selectExpr(*(f"coalesce(sum(n{purpose}), 0) + 1" for purpose in KNOWN_PURPOSES)).first()
+        shares = {purpose: total / sum(totals) for purpose, total in zip(KNOWN_PURPOSES, totals, strict=True)}
+        return cls(shares, _fit_log_weights(cells, shares, shrinkage))
+
+    def predict(self, arrivals: DataFrame) -> DataFrame:
+        """Add the likeliest purpose to fact rows as ``predicted_type``, and its probability as ``confidence``."""
+        scored = with_summed_weights(_with_purpose_factors(arrivals), self.log_weights, PURPOSE_FACTORS)
+        odds = {f"odds{purpose}": share * F.exp(f"weight{purpose}") for purpose, share in self.shares.items()}
+        best = F.greatest(*odds)
+        likeliest = F.coalesce(*(F.when(F.col(f"odds{purpose}") == best, purpose) for purpose in self.shares))
+        confidence = best / F.expr(" + ".join(odds))
+        return scored.withColumns(odds).select(
+            *arrivals.columns, likeliest.alias("predicted_type"), confidence.alias("confidence")
+        )
+
+
+def predict_stays(fact: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
+    """The arrivals of the last days with their true stay and the one that the earlier arrivals predict."""
+    held_out = _is_held_out(fact, held_out_days)
+    scored = StayModel.fit(fact.where(~held_out)).predict(fact.where(held_out))
+    return scored.select("id", "arrival_date", "visa_type", "duration", "predicted_stay")
+
+
+def predict_purposes(fact: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
+    """The arrivals of the last days and all of unknown purpose, with the purpose that the earlier ones predict."""
+    held_out = _is_held_out(fact, held_out_days)
+    scored = PurposeModel.fit(fact.where(~held_out)).predict(fact.where(held_out | ~_has_known_purpose()))
+    return scored.select("id", "arrival_date", "visa_type", "predicted_type", "confidence")
+
+
 def _is_held_out(fact: DataFrame, days: int) -> Column:
     """Whether an arrival falls in the ``days`` that end with the latest arrival date."""
     (latest,) = fact.agg(F.max(F.unix_date("arrival_date"))).first()
     return F.unix_date("arrival_date") > (latest or 0) - days
 
 
+def _has_known_purpose() -> Column:
+    return F.col("visa_type").isin(*KNOWN_PURPOSES)
+
+
 def _with_age_band(fact: DataFrame) -> DataFrame:
     """Five-year bands. Implausible ages share the null band."""
     return fact.withColumn("age_band", F.expr("if(age BETWEEN 0 AND 110, least(age, 80) DIV 5, NULL)"))
 
 
-def predict_stays(fact: DataFrame, held_out_days: int = HELD_OUT_DAYS, shrinkage: float = 10.0) -> DataFrame:
-    """The held-out arrivals with a ``predicted_stay``, from what is known on arrival.
-
-    ln(1 + stay) is the overall mean plus one ridge-regression effect per factor. On that scale stays
-    are about symmetric, so the mean converts back to the median, which has the least absolute error.
-    A country or airline with few arrivals, or none, gets an effect near 0.
-    """
-    held_out = _is_held_out(fact, held_out_days)
-    rows = _with_age_band(fact)
-    cells = log_stay_cells(rows.where(~held_out), STAY_FACTORS)
-    (mean,) = cells.selectExpr("coalesce(sum(arrivals * target) / sum(arrivals), 0)").first()
-    effects = fit_effects(cells.withColumn("target", F.col("target") - mean), STAY_FACTORS, shrinkage)
-    predicted = F.greatest(F.expm1(F.col("effect") + mean), F.lit(0.0))
-    scored = with_summed_weights(rows.where(held_out), effects, STAY_FACTORS)
-    return scored.select("id", "arrival_date", "visa_type", "duration", predicted.alias("predicted_stay"))
-
-
-def predict_purposes(fact: DataFrame, held_out_days: int = HELD_OUT_DAYS, shrinkage: float = 10.0) -> DataFrame:
-    """Held-out arrivals and those of unknown purpose, with the likeliest purpose and its probability.
-
-    The model is log-linear: the odds of a purpose are its overall share times one weight per factor.
-    """
-    trains = ~_is_held_out(fact, held_out_days) & F.col("visa_type").isin(*KNOWN_PURPOSES)
-    rows = _with_age_band(fact).withColumns(
+def _with_purpose_factors(fact: DataFrame) -> DataFrame:
+    return _with_age_band(fact).withColumns(
         {"stay_band": F.floor(4 * F.log1p("duration")), "weekday": F.dayofweek("arrival_date")}
     )
-    tallies = [F.expr(f"count_if(visa_type = {purpose}) AS n{purpose}") for purpose in KNOWN_PURPOSES]
-    cells = checkpoint(rows.where(trains).groupBy(*PURPOSE_FACTORS).agg(F.count("*").alias("arrivals"), *tallies))
-    totals = cells.selectExpr(*(f"coalesce(sum(n{purpose}), 0) + 1" for purpose in KNOWN_PURPOSES)).first()
-    shares = {purpose: total / sum(totals) for purpose, total in zip(KNOWN_PURPOSES, totals, strict=True)}
-
-    scored = with_summed_weights(rows.where(~trains), _fit_log_weights(cells, shares, shrinkage), PURPOSE_FACTORS)
-    odds = {f"odds{purpose}": share * F.exp(f"weight{purpose}") for purpose, share in shares.items()}
-    best = F.greatest(*odds)
-    likeliest = F.coalesce(*(F.when(F.col(f"odds{purpose}") == best, purpose) for purpose in shares))
-    confidence = best / F.expr(" + ".join(odds))
-    return scored.withColumns(odds).select(
-        "id", "arrival_date", "visa_type", likeliest.alias("predicted_type"), confidence.alias("confidence")
-    )
 
 
 def _fit_log_weights(cells: DataFrame, shares: Mapping[int, float], shrinkage: float) -> DataFrame:

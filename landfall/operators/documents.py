@@ -14,6 +14,7 @@ from landfall.functions.dates import midnight_text
 from landfall.operators.star import Dimensions, join_dimensions
 from landfall.schemas import DOCUMENTS, SCORE
 
+# The country that others are compared with, and what a document has in place of missing text.
 DEFAULT_HOME = "United States"
 MISSING_TEXT = "NA"
 

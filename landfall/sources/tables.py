@@ -90,7 +90,10 @@ def _month_in(text: str) -> str:
 
 
 class Table:
-    """The table at a path. It is written with the given layout and read with the one it was stored with."""
+    """The table at a path. It is written with the given layout and read with the one it was stored with.
+
+    Every write first creates the table if it is missing.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark

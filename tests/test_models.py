@@ -161,6 +161,12 @@ def test_unseen_levels_and_no_training_at_all_still_give_predictions(spark):
         assert prediction.predict_purposes(fact).first().predicted_type == 1
 
 
+def test_stays_are_predicted_for_arrivals_without_a_departure(spark):
+    fact = clean(frame(spark, "arrivals", [arrival(), arrival(i94visa=3, depdate=APRIL_1 + 90)] * 500))
+    scored = prediction.StayModel.fit(fact).predict(fact.drop("departure_date", "duration").distinct())
+    assert dict(rows_of(scored.select("visa_type", "predicted_stay"))) == pytest.approx({1: 5, 3: 90}, rel=0.05)
+
+
 def cluster_quality(points, weights, labels):
     """The weight nearest to its own cluster's mean, and the spread that the clusters leave, as fractions."""
     means = np.array([np.average(points[labels == label], 0, weights[labels == label]) for label in np.unique(labels)])
