@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas
-from landfall.jobs import checks, incremental, loads, merges, publishing, staging
+from landfall.jobs import checks, incremental, loads, merges, publishing, republishing, staging
 from landfall.jobs.monthly import MonthlyRun, Outputs
 from landfall.operators.cleaning import clean
-from landfall.operators.documents import DEFAULT_HOME, home_scores
+from landfall.operators.documents import DEFAULT_HOME, enrich, home_scores, with_home_flags
+from landfall.operators.star import Dimensions
 from landfall.plans.catalog import all_queries
 from landfall.sources.connector import ConnectorStore
 from landfall.sources.database import Database
 from landfall.sources.delimited import DAILY_EXTRACTS, read_lines
-from landfall.sources.inputs import read_input, read_lookups, read_parquet
+from landfall.sources.inputs import Lookups, read_input, read_lookups, read_parquet
 from landfall.sources.sas import read_sas
 from landfall.sources.tables import Table, Warehouse
 from landfall.streaming import feeds
@@ -87,6 +88,13 @@ def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.arrivals, "arrivals")
 
 
+def _lookups(spark: SparkSession, args: Namespace) -> Lookups:
+    if not args.csv_lookups:
+        return read_lookups(spark, args.lookups)
+    delivered = Warehouse(spark, f"{args.warehouse}/delivered_lookups")
+    return loads.load_lookups(read_lines(spark, args.lookups), delivered, args.report_file)
+
+
 def _text_options(args: Namespace) -> dict[str, str | int]:
     return {name: getattr(args, name) for name in ("delimiter", "header_lines") if name in args}
 
@@ -103,12 +111,7 @@ def _secrets(file: Path | None) -> dict[str, str]:
 def _monthly_run(spark: SparkSession, args: Namespace) -> None:
     """Clean, load, join, export and publish, checking every stage for rows."""
     outputs = Outputs.under(spark, args.warehouse, args.export, args.documents)
-    if args.csv_lookups:
-        delivered = Warehouse(spark, f"{args.warehouse}/delivered_lookups")
-        lookups = loads.load_lookups(read_lines(spark, args.lookups), delivered, args.report_file)
-    else:
-        lookups = read_lookups(spark, args.lookups)
-    job = MonthlyRun(_arrivals(spark, args), lookups, outputs, args.home)
+    job = MonthlyRun(_arrivals(spark, args), _lookups(spark, args), outputs, args.home)
     counts = replace(job, run_id=args.run_id or job.run_id).run(args.stop_after)
     if args.catalog_database:
         for layout in schemas.STAR_TABLES:
@@ -200,6 +203,23 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publishing.publish_documents(fact, dimensions, home_scores(report, args.home), store, append)
 
 
+@command("republish", "--table --lookups --csv-lookups --report-file --home --warehouse")
+def _republish(spark: SparkSession, args: Namespace) -> None:
+    """Make the documents anew for those months of a fact table that have changed since the last call."""
+    lookups = _lookups(spark, args)
+    fact, home = Table.open(spark, args.table), home_scores(lookups.happiness, args.home)
+    republishing.republish(fact, Dimensions.from_lookups(lookups), home, Warehouse(spark, args.warehouse))
+
+
+@command("panels", "--home --warehouse")
+def _panels(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the monthly figures of the dashboard from the stored star schema."""
+    warehouse = Warehouse(spark, args.warehouse)
+    fact, dimensions = publishing.read_star(warehouse)
+    home = home_scores(warehouse.read(schemas.HAPPINESS), args.home)
+    publishing.refresh_panels(enrich(fact, with_home_flags(dimensions, home)), warehouse)
+
+
 @command("read-extracts", "--template --run-date --delimiter --header-lines --warehouse")
 def _read_extracts(spark: SparkSession, args: Namespace) -> None:
     """Store the raw records and the bad lines of one day's text extracts, under that date."""

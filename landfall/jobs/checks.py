@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_label, month_start
+from landfall.operators.counting import fingerprint
 from landfall.operators.documents import MISSING_TEXT
 from landfall.runtime import side_by_side
 from landfall.schemas import DOCUMENTS, RESULT
@@ -40,7 +41,7 @@ def monthly_totals(outputs: Sequence[Table]) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.sum("duration").alias("total_stay"),
-            F.sum(F.xxhash64(*SHARED_FIELDS).cast("decimal(28,0)")).alias("fingerprint"),
+            fingerprint(*SHARED_FIELDS).alias("fingerprint"),
         )
         .withColumn("arrival_month", month_label("arrival_month"))
     )

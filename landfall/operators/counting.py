@@ -73,3 +73,9 @@ def percentile(value: str, percent: int) -> Column:
 def commonest(value: str, count: str = "arrivals") -> Column:
     """Aggregate: the value with the highest count; of equals, the smallest by code point."""
     return F.min_by(value, F.struct(-F.col(count), value))
+
+
+def fingerprint(*columns: str) -> Column:
+    """Aggregate: a number that depends on which rows a group holds and how often, but not on their order."""
+    # The hash skips nulls, so it is also told where they are.
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)"))

@@ -4,8 +4,8 @@ import shlex
 import pytest
 
 from landfall import cli, schemas
-from landfall.jobs import incremental, merges, staging
-from landfall.jobs.publishing import send_star
+from landfall.jobs import incremental, merges, republishing, staging
+from landfall.jobs.publishing import PANELS, send_star
 from landfall.plans import dashboard, maintenance, publishing
 from landfall.plans.common import dimensions_of, fact_of
 from landfall.sources.database import embedded_database
@@ -68,6 +68,8 @@ def test_the_warehouse_steps_one_by_one(spark, run, lookup_files, warehouse, tmp
     run(f"publish --home Homeland --append {at}")
     run(f"compact --table {warehouse.path}/documents")
     assert rows_of(warehouse.read(schemas.DOCUMENTS).select("is_more_happy")) == [("False",), ("True",)]
+    run(f"panels --home Aland {at}")
+    assert rows_of(warehouse.read(PANELS).where("panel = 'visa'")) == [("2015-01", "visa", "Work", 1, 1.0, 10.0)]
 
 
 def test_fact_files_may_have_their_own_separator_and_headers(run, warehouse, tmp_path):
@@ -100,6 +102,8 @@ def test_jobs_on_raw_arrivals(spark, run, odd_dir, warehouse, tmp_path):
     assert_matches_sql(warehouse.read(merges.CURRENT_FACT).drop("filed_at"), maintenance.LATEST_FILINGS_SQL, odd_dir)
     run(f"revise {source} --revisions {odd_dir}/arrival_revisions.parquet {at}")
     assert_matches_sql(warehouse.read(merges.TREND_SUMMARY), maintenance.REVISED_SUMMARY_SQL, odd_dir)
+    run(f"republish --table {warehouse.path}/fact_by_morning --lookups {odd_dir} {at}")
+    assert_matches_sql(warehouse.read(republishing.MONTHLY_DOCUMENTS), publishing.DOCUMENTS_SQL, odd_dir)
     run(f"merge-editions --input {odd_dir} {at}")
     assert_matches_sql(warehouse.read(merges.COUNTRY_HISTORY), maintenance.COUNTRY_HISTORY_SQL, odd_dir)
 

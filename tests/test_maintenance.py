@@ -4,13 +4,16 @@ from datetime import date
 import pytest
 
 from landfall.jobs import incremental, merges
+from landfall.jobs.republishing import MONTHLY_DOCUMENTS, republish
 from landfall.operators.cleaning import clean
+from landfall.operators.documents import home_scores, make_documents
+from landfall.operators.star import Dimensions
 from landfall.operators.versions import live
 from landfall.plans import maintenance
 from landfall.plans.common import fact_of, raw_of
 from landfall.schemas import FACT_COLUMNS
-from landfall.sources.tables import Table
-from tests.compare import assert_matches_sql, rows_of
+from landfall.sources.tables import NO_MONTH, Table
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.data import APRIL_1, Stop, arrival, day_number, deliver, frame, lookups, odd_tables, revision, stopping, utc
 
 MAY = {"arrdate": APRIL_1 + 30, "depdate": APRIL_1 + 32}
@@ -107,6 +110,25 @@ def test_new_record_numbers_are_added_without_rewriting_their_month(spark, wareh
     assert rows_of(table.read().select("id")) == [(1,), (2,)] and table.paths()[:1] == april
 
 
+def test_documents_follow_changed_months_and_changed_lookups(spark, warehouse):
+    records = [arrival(), arrival(cicid=2, **MAY), arrival(cicid=None, **JUNE)]
+    fact = merges.store_revisable_fact(frame(spark, "arrivals", records), warehouse)
+
+    def publish(given, home_name="United States"):
+        dimensions, home = Dimensions.from_lookups(given), home_scores(given.happiness, home_name)
+        months = republish(fact, dimensions, home, warehouse)
+        assert_same_rows(warehouse.read(MONTHLY_DOCUMENTS), make_documents(live(fact.read()), dimensions, home))
+        return [month for month in months if month != NO_MONTH]
+
+    assert publish(lookups(spark)) == ["2016-04", "2016-05", "2016-06"]
+    assert publish(lookups(spark)) == []
+    revisions = [revision(1, withdrawn=True), revision(2, cicid=2, i94bir=70, **MAY)]
+    merges.apply_revisions(frame(spark, "arrival_revisions", revisions), fact)
+    assert publish(lookups(spark)) == ["2016-04", "2016-05"]
+    relabelled = lookups(spark, visa_codes=[{"id": 1, "visa": "Business"}])
+    assert publish(relabelled) == publish(relabelled, "Aland") == ["2016-05", "2016-06"]
+
+
 def test_the_summary_catches_up_after_a_stop_and_drops_empty_groups(spark, warehouse, monkeypatch):
     fact = clean(frame(spark, "arrivals", [arrival(), arrival(), arrival(cicid=2, **JUNE)]))
     summary = merges.store_summary(fact, warehouse)
