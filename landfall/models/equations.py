@@ -17,13 +17,18 @@ from landfall.runtime import checkpoint, report_frame, stage
 MAX_LOCAL_ENTRIES = 1_000_000
 MAX_STEPS = 20_000
 
-# A solution is good enough when no level's residual, divided by its diagonal, is larger than this.
-TOLERANCE = 1e-12
+# The share of the first residual's squared size that may be left.
+TOLERANCE = 1e-26
+
+# Floating-point error leaves a singular system without any solution, and the steps would then run wild. Adding
+# this share to the diagonal gives it one, and moves fitted values by about as little.
+DAMPING = 1e-12
 
 
 def solve(equations: DataFrame, max_local_entries: int = MAX_LOCAL_ENTRIES) -> DataFrame:
     """The ``effect`` of each ``level``. Few entries are fetched and solved at once; more take Spark jobs per step."""
-    equations = checkpoint(equations.select("level", "other", "coefficient", "total"))
+    damped = f"coefficient * if(level = other, 1 + {DAMPING}D, 1) AS coefficient"
+    equations = checkpoint(equations.selectExpr("level", "other", damped, "total"))
     return (_solve_in_memory if equations.count() <= max_local_entries else _solve_on_spark)(equations)
 
 
@@ -32,10 +37,11 @@ def _solve_in_memory(equations: DataFrame) -> DataFrame:
     levels, diagonal, residual = (values[level == other] for values in (level, coefficients, totals))
     rows, columns = np.searchsorted(levels, level), np.searchsorted(levels, other)
     effects, direction, earlier_size = np.zeros(len(levels)), 0, inf
+    goal = TOLERANCE * residual @ (residual / diagonal)
     for _ in range(MAX_STEPS):
-        if np.all(np.abs(residual / diagonal) <= TOLERANCE):
-            return report_frame(equations.sparkSession, zip(levels, effects, strict=True), "level long, effect double")
         size = residual @ (residual / diagonal)
+        if size <= goal:
+            return report_frame(equations.sparkSession, zip(levels, effects, strict=True), "level long, effect double")
         direction = residual / diagonal + size / earlier_size * direction
         change = np.bincount(rows, coefficients * direction[columns])
         step, earlier_size = size / (direction @ change), size
@@ -47,16 +53,21 @@ def _solve_on_spark(equations: DataFrame) -> DataFrame:
     state = equations.where("level = other").selectExpr(
         "level", "coefficient AS diagonal", "total AS residual", "0D AS effect", "0D AS direction"
     )
-    earlier_size = inf
+    squared_size = "residual * residual / diagonal"
+    goal, earlier_size = TOLERANCE * _total(state, squared_size), inf
     for _ in range(MAX_STEPS):
-        size, worst = state.selectExpr("sum(residual * residual / diagonal)", "max(abs(residual / diagonal))").first()
-        if worst <= TOLERANCE:
+        size = _total(state, squared_size)
+        if size <= goal:
             return state.select("level", "effect")
         state = state.withColumn("direction", F.expr("residual / diagonal") + size / earlier_size * F.col("direction"))
         terms = KeyedLookup(state.selectExpr("level AS other", "direction"), "other", equations).join(equations)
         changes = terms.groupBy("level").agg(F.expr("sum(coefficient * direction) AS change"))
         state = stage(state.drop("change").join(changes, "level"))
-        step, earlier_size = size / state.selectExpr("sum(direction * change)").first()[0], size
+        step, earlier_size = size / _total(state, "direction * change"), size
         state = state.withColumn("effect", F.col("effect") + step * F.col("direction"))
         state = state.withColumn("residual", F.col("residual") - step * F.col("change"))
     raise ArithmeticError(f"the effects did not settle within {MAX_STEPS} steps")
+
+
+def _total(rows: DataFrame, term: str) -> float:
+    return rows.selectExpr(f"sum({term})").first()[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.models import clustering, effects, forecast, prediction, raking, regression
 from landfall.models.levels import with_summed_weights
-from landfall.operators.cleaning import clean
+from landfall.operators.cleaning import by_air, clean
 from landfall.plans import estimates
 from landfall.plans.common import documents_of, fact_of, raw_of
 from landfall.plans.common_sql import WITH_DOCUMENTS, WITH_FACT
@@ -79,6 +79,17 @@ def test_effects_are_the_ridge_fit_wherever_the_equations_are_kept(spark, odd_di
     assert rows.effect.to_numpy() == pytest.approx(design @ ridge, rel=1e-8)
 
 
+@pytest.mark.parametrize("count", ["arrivals", "if(arrivals > 1, arrivals * 10000000, 1)", "pow(arrivals, 3)"])
+def test_effects_leave_no_level_a_residual_however_large_and_uneven_the_counts(spark, large_dir, count):
+    factors = ["arrival_country", "airline", "visa_type"]
+    cells = effects.log_stay_cells(by_air(fact_of(spark, large_dir)), factors).withColumn("arrivals", F.expr(count))
+    fit = with_summed_weights(cells, effects.fit_effects(cells, factors), factors).toArrow().to_pandas()
+    fit["missed"] = fit.arrivals * (fit.target - fit.effect)
+    for factor in factors:
+        levels = fit.groupby(factor)[["missed", "arrivals"]].sum()
+        assert (levels.missed / levels.arrivals).abs().max() < 1e-8
+
+
 def test_regression(spark, given_dir):
     sql = f"""{WITH_DOCUMENTS}
     SELECT ln(1 + duration), 1, age, i94mode = 1, visa_type = 2, visa_type = 3, happiness_score, economy
