@@ -1,4 +1,4 @@
-"""Cumulative-link (proportional odds) regression on sparse indicator features.
+"""Cumulative-link (proportional odds) regression on sparse features.
 
 ``P(grade <= k) = sigmoid(threshold[k] - x . weights)``: all grades share the weights and differ only in their
 ordered thresholds.
@@ -13,20 +13,21 @@ TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
-class Indicators:
-    """A matrix of zeros and ones, given by the row and the column of each one."""
+class SparseMatrix:
+    """A matrix given by the row, the column and the value of each entry that is not zero."""
 
     rows: np.ndarray
     columns: np.ndarray
+    values: np.ndarray
     shape: tuple[int, int]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        """The sum of the weights of each row's columns."""
-        return np.bincount(self.rows, weights[self.columns], self.shape[0])
+        """The product with one weight per column."""
+        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 
-    def column_sums(self, amounts: np.ndarray) -> np.ndarray:
-        """The sum of the amounts of each column's rows."""
-        return np.bincount(self.columns, amounts[self.rows], self.shape[1])
+    def transposed_times(self, amounts: np.ndarray) -> np.ndarray:
+        """The product of the transpose with one amount per row."""
+        return np.bincount(self.columns, self.values * amounts[self.rows], self.shape[1])
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -34,18 +35,18 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def fit_cumulative_link(features: Indicators, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit_cumulative_link(features: SparseMatrix, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that minimise the negative log-likelihood plus ``penalty`` times the absolute weights.
 
     ``ranks`` holds every number from 0 to the highest grade's. The method is accelerated proximal descent, scaled
-    by how often each column occurs. A step that would disorder the thresholds has no likelihood and is shortened.
+    by the size of each column. A step that would disorder the thresholds has no likelihood and is shortened.
     """
     columns, counts = features.shape[1], np.bincount(ranks)
     below = np.cumsum(counts)[:-1]
     best = np.concatenate([np.zeros(columns), np.log(below / (len(ranks) - below))])
     if len(counts) < 2:
         return best[:columns], best[columns:]
-    scales = np.concatenate([features.column_sums(np.ones(len(ranks))) + 1, counts[:-1] + counts[1:]])
+    scales = np.concatenate([np.bincount(features.columns, features.values**2, columns) + 1, counts[:-1] + counts[1:]])
     penalties = np.where(np.arange(len(best)) < columns, penalty, 0)
     ahead, lowest, momentum, stiffness = best, np.inf, 0, 1.0
     for _ in range(MAX_STEPS):
@@ -69,7 +70,7 @@ def fit_cumulative_link(features: Indicators, ranks: np.ndarray, penalty: float)
     return best[:columns], best[columns:]
 
 
-def _loss_and_gradient(parameters: np.ndarray, features: Indicators, ranks: np.ndarray) -> tuple[float, np.ndarray]:
+def _loss_and_gradient(parameters: np.ndarray, features: SparseMatrix, ranks: np.ndarray) -> tuple[float, np.ndarray]:
     weights, thresholds = np.split(parameters, [features.shape[1]])
     edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
     gaps = np.diff(edges)
@@ -82,4 +83,4 @@ def _loss_and_gradient(parameters: np.ndarray, features: Indicators, ranks: np.n
     down, up, apart = -np.expm1(-too_high), -np.expm1(-too_low), counts * (1 - widths) / widths
     by_threshold = (np.bincount(ranks, up) + apart)[1:] - (np.bincount(ranks, down) + apart)[:-1]
     loss = too_high.sum() + too_low.sum() - counts @ np.log(widths)
-    return loss, np.concatenate([features.column_sums(down - up), by_threshold])
+    return loss, np.concatenate([features.transposed_times(down - up), by_threshold])

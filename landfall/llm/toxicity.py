@@ -1,5 +1,11 @@
-"""Toxicity as a grade of severity, by ordinal regression on the words that a document contains."""
+"""Toxicity as a grade of severity, by ordinal regression on the terms of a document.
 
+Terms are words and their stems, so that an insult is also known in forms that no labelled document had. Each term
+gives two features: how often it occurs, and how densely.
+"""
+
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,14 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import bounds_of, flat_bytes, from_flat_bytes, run_starts, slabs, split_words
+from landfall.llm.arrays import flat_bytes, from_flat_bytes, in_slabs, run_starts, slabs, split_words
 from landfall.llm.corpus import training_texts, whole_text
-from landfall.llm.ordinal import Indicators, fit_cumulative_link, sigmoid
+from landfall.llm.ordinal import SparseMatrix, fit_cumulative_link, sigmoid
 from landfall.llm.scratch import Scratch
 
-MAX_TRAINING_ROWS = 50_000
-MAX_TERMS = 1_000
+MAX_TRAINING_ROWS = 30_000
+MAX_TERMS = 500
 LEAST_DOCUMENTS = 2
+STEM_LENGTHS = (4, 5, 6, 7)
+DENSITY_WORDS = 100
+SHINGLE_WORDS = 5
 
 ASCII_SIGNS_TO_SPACES = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 OTHER_SIGNS = r"[^\x00-\x7F\pL\pM\pN]"
@@ -23,7 +32,7 @@ OTHER_SIGNS = r"[^\x00-\x7F\pL\pM\pN]"
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """A weight for each term, the ascending grades, and a threshold between each two neighbouring grades."""
+    """Two weights for each term, the ascending grades, and a threshold between each two neighbouring grades."""
 
     terms: list[str]
     weights: np.ndarray
@@ -32,47 +41,53 @@ class SeverityModel:
 
     def exceedance(self, texts: pa.Array) -> np.ndarray:
         """For each text and threshold, the probability that the text's grade lies above it."""
-        return sigmoid(_indicators(texts, self.terms).times(self.weights)[:, None] - self.thresholds)
+        scores = np.zeros(len(texts))
+        for rows in slabs(texts):
+            scores[rows] = term_features(texts[rows], self.terms).times(self.weights.ravel())
+        return sigmoid(scores[:, None] - self.thresholds)
 
 
 def fit_severity(
     documents: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    penalty: float = 1.0,
+    penalty: float = 0.3,
     max_terms: int = MAX_TERMS,
     max_rows: int = MAX_TRAINING_ROWS,
 ) -> SeverityModel:
     """Learn from at most ``max_rows`` labelled documents. Labels are whole numbers: 0 is harmless, more is worse.
 
-    Spark picks the ``max_terms`` terms whose presence goes most clearly with the grade. The regression then sees at
-    most ``max_rows`` times ``max_terms`` indicators, and its lasso ``penalty`` leaves a weight only on the terms that
-    earn one. The model knows the grades that occur: with one it always gives that, and without labels 0.
+    Spark picks the ``max_terms`` terms whose presence goes most clearly with the grade, and only their features are
+    fetched for the regression. Its lasso ``penalty`` leaves a weight only on the terms that earn one. The model
+    knows the grades that occur: with one it always gives that, and without labels 0.
     """
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in in_slabs(batches, "text"):
+            found = term_features(slab["text"], terms)
+            yield pa.record_batch([slab["doc_id"].take(found.rows), found.columns, found.values], ["id", "at", "value"])
+
     with Scratch() as scratch:
-        training = training_texts(documents, labels, label, max_rows).withColumn("text", F.make_valid_utf8("text"))
-        training = scratch.table(training)
-        terms = _telling_terms(training, max_terms)
-
-        @F.arrow_udf("array<int>")
-        def term_numbers(texts: pa.Array) -> pa.Array:
-            found = _indicators(texts, terms)
-            return _as_lists(found.rows, pa.array(found.columns, pa.int32()), len(texts))
-
-        rows = training.select("doc_id", "label", term_numbers("text").alias("terms")).toArrow().sort_by("doc_id")
-    lists = rows["terms"].combine_chunks()
-    features = Indicators(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), (len(rows), len(terms)))
-    grades, ranks = np.unique(rows["label"].to_numpy(), return_inverse=True)
+        training = scratch.table(_without_copies(training_texts(documents, labels, label, max_rows)))
+        ids, marks = map(np.asarray, training.select("doc_id", "label").toArrow().sort_by("doc_id").columns)
+        if len(ids) == 0:
+            return SeverityModel([], np.zeros((0, 2)), np.zeros(1), np.zeros(0))
+        terms = _telling_terms(training, Counter(marks.tolist()), max_terms)
+        found = training.mapInArrow(entries, "id bigint, at bigint, value double").toArrow().sort_by("id")
+    owners, columns, values = map(np.asarray, found.columns)
+    features = SparseMatrix(np.searchsorted(ids, owners), columns, values, (len(ids), 2 * len(terms)))
+    grades, ranks = np.unique(marks, return_inverse=True)
     weights, thresholds = fit_cumulative_link(features, ranks, penalty)
-    used = np.flatnonzero(weights)
-    return SeverityModel([terms[place] for place in used], weights[used], grades if len(rows) else np.zeros(1), thresholds)
+    weights = weights.reshape(-1, 2)
+    used = np.flatnonzero(weights.any(axis=1))
+    return SeverityModel([terms[place] for place in used], weights[used], grades, thresholds)
 
 
 def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     """``doc_id``, ``expected_severity``, the median ``grade`` and whether that is ``toxic``. Nothing is shuffled.
 
-    Every row is scored on its whole text, also a repeated one or one without an id. A term counts once, so harmless
-    text does not dilute it. A missing text has no terms. Other columns are ignored, and no documents give no rows.
+    Every row is scored on its whole text, also a repeated one or one without an id. A missing or empty text has no
+    terms. Other columns are ignored, and no documents give no rows.
     """
 
     @F.arrow_udf("expected_severity double, grade int")
@@ -86,50 +101,69 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     return scored.select("doc_id", "severity.*").withColumn("toxic", F.col("grade") > 0)
 
 
-def _telling_terms(training: DataFrame, max_terms: int) -> list[str]:
-    """The terms with the largest squared correlation between presence and grade."""
+def term_features(texts: pa.Array, terms: list[str]) -> SparseMatrix:
+    """Two columns per term, both as ``ln(1 + x)``: its count in each text, and its count per hundred words."""
+    rows, codes, forms = _word_forms(texts)
+    known = pa.array(terms, pa.string())
+    owners, places, counts = _count(rows, codes, [pc.index_in(form, known) for form in forms])
+    # A hundred words are added, so that one word does not make a short text look dense.
+    densities = DENSITY_WORDS * counts / (np.bincount(rows)[owners] + DENSITY_WORDS)
+    columns, values = np.concatenate([2 * places, 2 * places + 1]), np.log1p(np.concatenate([counts, densities]))
+    return SparseMatrix(np.tile(owners, 2), columns, values, (len(texts), 2 * len(terms)))
+
+
+def _without_copies(training: DataFrame) -> DataFrame:
+    """One document per label and smallest shingle hash. Else every word of a much copied text would look telling."""
+    words = F.col("words")
+    shingles = F.arrays_zip(*(F.slice(words, first + 1, F.size(words)) for first in range(SHINGLE_WORDS)))
+    return (
+        training.withColumn("words", F.split("text", " "))
+        .groupBy("label", F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle))))
+        .agg(F.min("doc_id").alias("doc_id"), F.make_valid_utf8(F.min_by("text", "doc_id")).alias("text"))
+    )
 
-    @F.arrow_udf("array<string>")
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        lists = []
-        for part in slabs(texts):
-            terms, rows = _terms(texts[part])
-            encoded = terms.dictionary_encode()
-            rows, codes = _distinct_pairs(rows, encoded.indices.to_numpy())
-            lists.append(_as_lists(rows, encoded.dictionary.take(codes), part.stop - part.start))
-        return pa.concat_arrays(lists)
 
-    size, mean = training.agg(F.count("*"), F.avg("label")).first()
-    tallies = (
-        training.select("label", F.explode_outer(distinct_terms("text")).alias("term"))
+def _telling_terms(training: DataFrame, grade_sizes: Counter, max_terms: int) -> list[str]:
+    """The terms with the largest chi-square between presence and grade. A correlation would miss the middle grades."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in in_slabs(batches, "text"):
+            rows, codes, forms = _word_forms(slab["text"])
+            terms = pc.unique(pa.concat_arrays(forms)).drop_null()
+            owners, places, _ = _count(rows, codes, [pc.index_in(form, terms) for form in forms])
+            grades = slab["label"].to_numpy()[owners]
+            tallies = [np.bincount(places[grades == grade], minlength=len(terms)) for grade in grade_sizes]
+            yield pa.record_batch([terms, *tallies], ["term", *sizes])
+
+    sizes = {f"grade_{place}": size for place, size in enumerate(grade_sizes.values())}
+    documents = sum(map(F.sum, sizes))
+    share = documents / grade_sizes.total()
+    spread = sum((F.sum(name) - share * size) ** 2 / size for name, size in sizes.items())
+    rated = (
+        training.mapInArrow(tally, ", ".join(["term string", *(f"{name} bigint" for name in sizes)]))
         .groupBy("term")
-        .agg(F.count("term").alias("documents"), F.sum("label").alias("total"))
-        .where(F.col("documents").between(LEAST_DOCUMENTS, size - 1))
+        .agg(F.when(documents >= LEAST_DOCUMENTS, F.try_divide(spread, share * (1 - share))).alias("chi_square"))
+        .where("chi_square > 0")
     )
-    documents = F.col("documents")
-    strength = (F.col("total") - documents * mean) ** 2 / (documents * (size - documents))
-    return [row.term for row in tallies.orderBy(strength.desc(), "term").limit(max_terms).collect()]
+    return [row.term for row in rated.orderBy(F.desc("chi_square"), "term").limit(max_terms).collect()]
 
 
-def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The runs of letters and digits of all texts in lower case, and the row that each comes from."""
+def _word_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+    """For each run of letters and digits its row and its number among the distinct ones; then those and their stems."""
     data, bounds = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_SIGNS, " "))
-    return split_words(from_flat_bytes(ASCII_SIGNS_TO_SPACES[data], bounds, pa.string()))
-
-
-def _indicators(texts: pa.Array, vocabulary: list[str]) -> Indicators:
-    known, cells = pa.array(vocabulary, pa.string()), [np.empty((2, 0), np.int64)]
-    for part in slabs(texts):
-        terms, rows = _terms(texts[part])
-        columns = pc.index_in(terms, known).fill_null(-1).to_numpy()
-        cells.append(_distinct_pairs(rows[columns >= 0] + part.start, columns[columns >= 0]))
-    return Indicators(*np.hstack(cells), (len(texts), len(vocabulary)))
-
-
-def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    keys = np.sort(rows << 32 | columns)
-    return np.array(np.divmod(keys[run_starts(keys)], 1 << 32))
-
-
-def _as_lists(rows: np.ndarray, values: pa.Array, size: int) -> pa.Array:
-    return pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=size)), values)
+    words, rows = split_words(from_flat_bytes(ASCII_SIGNS_TO_SPACES[data], bounds, pa.string()))
+    encoded = words.dictionary_encode()
+    distinct, lengths = encoded.dictionary, pc.utf8_length(encoded.dictionary)
+    forms = [distinct]
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_replace_slice(distinct, length, len(data), "-")
+        forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+    return rows, encoded.indices.to_numpy(), forms
+
+
+def _count(rows: np.ndarray, codes: np.ndarray, places_of_forms: list[pa.Array]) -> tuple[np.ndarray, ...]:
+    """Each row and place of a term that occur together, and how often."""
+    places = [form.fill_null(-1).to_numpy()[codes] for form in places_of_forms]
+    keys = np.sort(np.concatenate([rows[found >= 0] << 32 | found[found >= 0] for found in places]))
+    firsts = run_starts(keys)
+    return *np.divmod(keys[firsts], 1 << 32), np.diff(firsts, append=len(keys))

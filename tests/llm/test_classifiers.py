@@ -1,5 +1,6 @@
 import random
 import zlib
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -7,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from landfall.llm import queries
-from landfall.llm.ordinal import Indicators, fit_cumulative_link
+from landfall.llm.ordinal import SparseMatrix, fit_cumulative_link
 from landfall.llm.quality import STATISTICS, QualityModel, fit_quality, keep_good, score_quality, text_statistics
-from landfall.llm.toxicity import fit_severity, score_severity
+from landfall.llm.toxicity import fit_severity, score_severity, term_features
 from tests.llm.corpora import documents_of, odd_rows, prose, stored_rows, tuples
 
 
@@ -84,10 +85,16 @@ def test_ordinal_regression_recovers_its_weights_and_thresholds():
     weights, thresholds = np.array([2.0, -1.0, 0.0, 3.0, 0.5]), np.array([0.5, 1.5, 4.0])
     matrix = draw.random((40_000, 5)) < [0.3, 0.5, 0.9, 0.1, 0.4]
     ranks = np.searchsorted(thresholds, matrix @ weights + draw.logistic(size=len(matrix)))
-    found = fit_cumulative_link(Indicators(*np.nonzero(matrix), matrix.shape), ranks, penalty=1.0)
+    found = fit_cumulative_link(SparseMatrix(*np.nonzero(matrix), np.ones(matrix.sum()), matrix.shape), ranks, 1.0)
     assert np.concatenate(found) == pytest.approx(np.concatenate([weights, thresholds]), abs=0.12)
 
 
+def test_terms_are_words_and_stems_whatever_their_case_and_punctuation():
+    found = term_features(pa.array(["", "“Blörp”, BLÖRPING blörps—blo"]), ["blörp", "blör-", "blörpin-", "blo-"])
+    counts = {(row, column // 2): np.expm1(value) for row, column, value in zip(*astuple(found)[:3]) if column % 2 == 0}
+    assert counts == pytest.approx({(1, 0): 1, (1, 1): 3, (1, 2): 1})
+
+
 def test_four_grades_are_predicted_for_unseen_documents(spark):
     # Made-up insults, of which each is worse than the one before.
     insults, draw = {0: "", 1: "Blorp,", 2: "“snarg”", 5: "ZÖRGLE!"}, random.Random(0)
@@ -113,4 +120,7 @@ def test_severity_without_labels_or_with_one_grade(spark, labels, grade):
 
 def test_toxicity_is_recognised_in_held_out_documents(spark, large_dir):
     predicted = {row.doc_id: row.grade for row in queries.toxicity_grades(spark, large_dir).collect()}
-    assert min(recalls(predicted, stored_rows(large_dir, "labels", "doc_id", "toxic"))) > 0.98
+    labels = stored_rows(large_dir, "labels", "doc_id", "toxic", "quality")
+    assert min(recalls(predicted, [(doc_id, toxic) for doc_id, toxic, quality in labels if quality])) > 0.98
+    # One in twenty toxic labels is on a mangled text that holds no insult any more.
+    assert min(recalls(predicted, [label[:2] for label in labels])) > 0.9
