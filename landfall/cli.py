@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas
-from landfall.jobs import checks, incremental, loads, merges, publishing, republishing, staging
+from landfall.jobs import checks, history, incremental, loads, merges, publishing, republishing, staging
 from landfall.jobs.monthly import MonthlyRun, Outputs
 from landfall.operators.cleaning import clean
 from landfall.operators.documents import DEFAULT_HOME, enrich, home_scores, with_home_flags
@@ -23,6 +23,7 @@ from landfall.sources.connector import ConnectorStore
 from landfall.sources.database import Database
 from landfall.sources.delimited import DAILY_EXTRACTS, read_lines
 from landfall.sources.inputs import Lookups, read_input, read_lookups, read_parquet
+from landfall.sources.plain import PlainFolder
 from landfall.sources.sas import read_sas
 from landfall.sources.tables import Table, Warehouse
 from landfall.streaming import feeds
@@ -33,7 +34,7 @@ OPTIONS = {
     "--arrivals": {"required": True, "help": "file, folder or glob of raw arrivals"},
     "--sas": {"action": "store_true", "help": "the arrivals are SAS data sets, not Parquet"},
     "--revisions": {"required": True, "help": "Parquet file, folder or glob of revisions"},
-    "--files": {"required": True, "help": "file, folder or glob of delimited text"},
+    "--files": {"required": True, "help": "file, folder or glob of the delivered files"},
     "--input": {"required": True, "help": "folder with one <table>.parquet per input table"},
     "--lookups": {"required": True, "help": "folder with the three code lists and the well-being report"},
     "--csv-lookups": {"action": "store_true", "help": "the lookups are comma-separated files, not Parquet"},
@@ -42,7 +43,7 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder to write the files to"},
     "--staged": {"required": True, "help": "output folder of the clean command"},
     "--table": {"required": True, "help": "folder of one stored table"},
-    "--replace": {"action": "store_true", "help": "accept an output folder that exists"},
+    "--replace": {"action": "store_true", "help": "replace an output that exists"},
     "--append": {"action": "store_true", "help": "add to the stored documents instead of replacing them"},
     "--home": {"default": DEFAULT_HOME, "help": "country that the others are compared with (%(default)s)"},
     "--export": {"help": "folder of the exported result, if not in the warehouse"},
@@ -50,9 +51,13 @@ OPTIONS = {
     "--run-id": {"help": "name of the run; give it again to resume"},
     "--stop-after": {"help": "last stage to do"},
     "--catalog-database": {"help": "also show the star schema to SQL users in this catalog database"},
-    "--jdbc-url": {"help": "read the star schema from this database instead of the warehouse"},
+    "--jdbc-url": {"help": "address of the database that holds the star schema"},
     "--jdbc-properties": {"type": Path, "help": "JSON file with the connection's user, password and so on"},
-    "--split-by": {"help": "if the fact is one table: the number or date column to read it in parallel by"},
+    "--connections": {"type": int, "default": Database.connections, "help": "most connections per table (%(default)s)"},
+    "--range-rows": {"type": int, "default": Database.range_rows, "help": "rows to fetch per query (%(default)s)"},
+    "--target": {"action": "append", "nargs": 2, "required": True, "metavar": ("NAME", "LOCATION"), "help": "repeatable"},
+    "--outputs": {"nargs": 3, "required": True, "metavar": ("RESULT", "EXPORT", "DOCUMENTS"), "help": "their locations"},
+    "--feed": {"required": True, "choices": list(history.FEEDS), "help": "which feed the files are"},
     "--connector": {"help": "append the documents through this Spark data source instead"},
     "--connector-options": {"type": Path, "help": "JSON file with that data source's options"},
     "--delivery": {"required": True, "help": "name of the delivery, such as 2016-04"},
@@ -95,10 +100,23 @@ def _lookups(spark: SparkSession, args: Namespace) -> Lookups:
     return loads.load_lookups(read_lines(spark, args.lookups), delivered, args.report_file)
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    if not args.jdbc_url:
+        raise SystemExit("name the database with --jdbc-url")
+    return Database(spark, args.jdbc_url, _secrets(args.jdbc_properties), args.connections, args.range_rows)
+
+
 def _text_options(args: Namespace) -> dict[str, str | int]:
     return {name: getattr(args, name) for name in ("delimiter", "header_lines") if name in args}
 
 
+def _show_or_save(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=False)
+
+
 def _secrets(file: Path | None) -> dict[str, str]:
     return json.loads(file.read_text()) if file else {}
 
@@ -111,7 +129,9 @@ def _secrets(file: Path | None) -> dict[str, str]:
 def _monthly_run(spark: SparkSession, args: Namespace) -> None:
     """Clean, load, join, export and publish, checking every stage for rows."""
     outputs = Outputs.under(spark, args.warehouse, args.export, args.documents)
-    job = MonthlyRun(_arrivals(spark, args), _lookups(spark, args), outputs, args.home)
+    files = [f"{args.lookups}/{name}" for name in (*(f"{name}.csv" for name in loads.CODE_LISTS), args.report_file)]
+    lookups = loads.LookupFiles.at(spark, *files) if args.csv_lookups else read_lookups(spark, args.lookups)
+    job = MonthlyRun(_arrivals(spark, args), lookups, outputs, args.home)
     counts = replace(job, run_id=args.run_id or job.run_id).run(args.stop_after)
     if args.catalog_database:
         for layout in schemas.STAR_TABLES:
@@ -124,8 +144,20 @@ def _monthly_run(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Fail unless every target of the monthly run has rows and the published outputs agree."""
     outputs = Outputs.under(spark, args.warehouse, args.export, args.documents)
-    print(json.dumps(checks.count_rows(outputs.targets())))
-    checks.require_agreement(outputs.published())
+    print(json.dumps({row.target: row.row_count for row in checks.check_targets(spark, outputs.targets(), True).collect()}))
+    checks.require_agreement(spark, *(output.folder.path for output in outputs.published()))
+
+
+@command("check-targets", "--target")
+def _check_targets(spark: SparkSession, args: Namespace) -> None:
+    """Count the rows at any locations, and fail with the names of all that are empty or missing."""
+    checks.check_targets(spark, dict(args.target), gate=True).show(len(args.target), truncate=False)
+
+
+@command("reconcile", "--outputs --save")
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Show per month which records the export and the documents lack, or have beyond the result table."""
+    _show_or_save(checks.reconcile_outputs(spark, *args.outputs).orderBy("agree", "arrival_month"), args)
 
 
 @command("clean", "--arrivals --sas --output --replace")
@@ -143,7 +175,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 @command("load-staged", "--staged --warehouse")
 def _load_staged(spark: SparkSession, args: Namespace) -> None:
     """Load the fact table from the files that the clean command wrote."""
-    staging.load_staged(Table.open(spark, args.staged), Warehouse(spark, args.warehouse))
+    staging.load_staged(PlainFolder(spark, args.staged, schemas.STAGED_FACT), Warehouse(spark, args.warehouse))
 
 
 @command("load-fact", "--files --delimiter --header-lines --warehouse")
@@ -182,25 +214,29 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     publishing.export_result(Warehouse(spark, args.warehouse).read(schemas.RESULT), args.output)
 
 
+@command("load-database", "--warehouse --jdbc-url --jdbc-properties --connections --range-rows --replace")
+def _load_database(spark: SparkSession, args: Namespace) -> None:
+    """Copy the stored fact and its three dimensions into a database."""
+    publishing.send_star(*publishing.read_star(Warehouse(spark, args.warehouse)), _database(spark, args), args.replace)
+
+
 @command(
     "publish",
-    "--warehouse --documents --home --append --jdbc-url --jdbc-properties --split-by --connector --connector-options",
+    "--warehouse --documents --home --append --jdbc-url --jdbc-properties --connections --range-rows "
+    "--connector --connector-options",
 )
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish one document per arrival of the stored star schema."""
+    """Publish one document per arrival of the star schema in the warehouse or in a database."""
     outputs = Outputs.under(spark, args.warehouse, documents=args.documents)
-    if args.jdbc_url:
-        database = Database(spark, args.jdbc_url, _secrets(args.jdbc_properties))
-        fact, dimensions = publishing.fetch_star(database, args.split_by)
-        report = dimensions.countries
-    else:
-        fact, dimensions = publishing.read_star(outputs.warehouse)
-        report = outputs.warehouse.read(schemas.HAPPINESS)
     store = outputs.documents
     if args.connector:
         store = ConnectorStore(spark, args.connector, _secrets(args.connector_options))
     append = args.append or bool(args.connector)
-    publishing.publish_documents(fact, dimensions, home_scores(report, args.home), store, append)
+    if args.jdbc_url:
+        publishing.publish_from_database(_database(spark, args), store, args.home, append)
+    else:
+        home = home_scores(outputs.warehouse.read(schemas.HAPPINESS), args.home)
+        publishing.publish_documents(*publishing.read_star(outputs.warehouse), home, store, append)
 
 
 @command("republish", "--table --lookups --csv-lookups --report-file --home --warehouse")
@@ -254,6 +290,13 @@ def _load_months(spark: SparkSession, args: Namespace) -> None:
         incremental.store_by_month(raw, warehouse)
 
 
+@command("backfill", "--feed --files --warehouse")
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load or reload one feed of the fact history: staged files, raw Parquet records or daily extracts."""
+    rows = read_lines(spark, args.files) if history.FEEDS[args.feed] else read_parquet(spark, args.files, "arrivals")
+    history.backfill(Warehouse(spark, args.warehouse), **{args.feed: rows})
+
+
 @command("load-morning", "--arrivals --run-date --warehouse")
 def _load_morning(spark: SparkSession, args: Namespace) -> None:
     """Add the arrivals filed before 07:00 UTC of the run date that are not loaded yet."""
@@ -295,11 +338,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     query = queries[args.name]
     offered = {"output_dir": args.tables, "home": args.home}
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
-    result = query(spark, args.input, **taken)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=False)
+    _show_or_save(query(spark, args.input, **taken), args)
 
 
 @command("files", "--table")

@@ -1,55 +1,104 @@
-"""Checks on what a monthly run has stored. They can be made at any later time, and change nothing."""
+"""Checks on what is stored. They can be made at any time, apart from the job that wrote it, and change nothing."""
 
-from collections.abc import Sequence
+import logging
+import re
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_label, month_start
-from landfall.operators.counting import fingerprint
 from landfall.operators.documents import MISSING_TEXT
-from landfall.runtime import side_by_side
-from landfall.schemas import DOCUMENTS, RESULT
-from landfall.sources.tables import Table, checked_count
+from landfall.operators.reconciling import reconcile
+from landfall.runtime import report_frame, side_by_side
+from landfall.schemas import DOCUMENTS, RESULT, Columns, ddl
+from landfall.sources.delimited import csv_records
+from landfall.sources.files import Folder, escape_glob
+from landfall.sources.formats import EmptyTableError
+from landfall.sources.plain import PlainFolder
+from landfall.sources.tables import Table, is_table
 
-# The fields that the result, its export and the documents have in common, with the result's types.
-SHARED_FIELDS = {name: kind for name, kind in RESULT.columns.items() if name in DOCUMENTS.columns}
+log = logging.getLogger(__name__)
+
+_TEXT_FILE = re.compile(r"\.(csv|json|txt)(\.\w+)?$")
 
 
 class DisagreementError(ValueError):
     """Outputs that should hold the same records do not."""
 
 
-def count_rows(tables: Sequence[Table]) -> dict[str, int]:
-    """The rows in the files of each table. Fails if one has none."""
+def check_targets(spark: SparkSession, targets: Mapping[str, str], gate: bool = False) -> DataFrame:
+    """For each named location: its ``row_count`` and a ``status`` of 'ok', 'empty' or 'missing'.
+
+    A location is a stored table, or a file or folder of Parquet, CSV or JSON. Every row counts, however broken.
+    As a ``gate`` the check fails after all targets are counted, and names each that is not 'ok'.
+    """
+
+    def check(name: str, location: str) -> tuple[str, int | None, str]:
+        count = _read_stored(spark, location, {"line": "string"}).count() if Folder(spark, location).exists() else None
+        status = {None: "missing", 0: "empty"}.get(count, "ok")
+        log.log(logging.INFO if count else logging.WARNING, "%s is %s: %d rows", name, status, count or 0)
+        return name, count, status
+
+    report = side_by_side(spark, [partial(check, *target) for target in targets.items()])
+    if gate and (faults := [f"{name} is {status}" for name, _, status in report if status != "ok"]):
+        raise EmptyTableError(", ".join(faults))
+    return report_frame(spark, report, "target string, row_count bigint, status string")
 
-    def count(table: Table) -> tuple[str, int]:
-        return table.layout.name, checked_count(table.count(), table.layout.name)
 
-    return dict(side_by_side(tables[0].spark, [partial(count, table) for table in tables]))
+def reconcile_outputs(spark: SparkSession, result: str, export: str, documents: str) -> DataFrame:
+    """Compare the three outputs at these locations month by month, as they are stored."""
+    stored = zip((result, export, documents), (RESULT.columns, {"line": "string"}, DOCUMENTS.columns), strict=True)
+    return reconcile(*(_read_stored(spark, location, columns) for location, columns in stored))
 
 
-def monthly_totals(outputs: Sequence[Table]) -> DataFrame:
-    """Per published ``output`` and month: its rows, their stays, and a ``fingerprint`` that ignores their order."""
-    fields = [F.col(name).cast(kind) for name, kind in SHARED_FIELDS.items()]
-    parts = [output.read().select(F.lit(output.layout.name).alias("output"), *fields) for output in outputs]
+def require_agreement(spark: SparkSession, result: str, export: str, documents: str) -> None:
+    """Fail, naming the months, unless the outputs at these locations hold the same records equally often."""
+    differing = reconcile_outputs(spark, result, export, documents).where("NOT agree").select("arrival_month")
+    if months := sorted(str(month) for (month,) in differing.collect()):
+        raise DisagreementError(f"the outputs differ in {', '.join(months)}")
+
+
+def monthly_totals(outputs: Sequence[Table | PlainFolder]) -> DataFrame:
+    """Per published ``output`` and month: its rows and their stays."""
+    month = month_start("arrival_date").alias("arrival_month")
+    parts = [output.read().select(F.lit(output.layout.name).alias("output"), month, "duration") for output in outputs]
     return (
         reduce(DataFrame.union, parts)
-        .fillna(MISSING_TEXT)
-        .groupBy("output", month_start("arrival_date").alias("arrival_month"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("duration").alias("total_stay"),
-            fingerprint(*SHARED_FIELDS).alias("fingerprint"),
-        )
+        .groupBy("output", "arrival_month")
+        .agg(F.count("*").alias("row_count"), F.sum("duration").alias("total_stay"))
         .withColumn("arrival_month", month_label("arrival_month"))
     )
 
 
-def require_agreement(outputs: Sequence[Table]) -> None:
-    """Fail, naming the months, unless the outputs hold the same records equally often. No record is shuffled."""
-    alike = monthly_totals(outputs).groupBy("arrival_month", "row_count", "fingerprint").count()
-    differing = alike.where(F.col("count") < len(outputs)).select("arrival_month").distinct()
-    if months := sorted(str(month) for (month,) in differing.collect()):
-        raise DisagreementError(f"the outputs differ in {', '.join(months)}")
+def label_totals(result: DataFrame, export: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per country, purpose and mode: the records of each output, and the documents' stays and flags."""
+    labels = ["country", "visa", "mode"]
+    of_documents = [
+        "1 AS documents",
+        "duration AS total_stay",
+        "int(is_more_happy = 'True') AS from_happier",
+        "int(is_better_economy = 'True') AS from_richer",
+    ]
+    rows = (
+        result.selectExpr(*labels, "1 AS result_rows")
+        .unionByName(export.selectExpr(*labels, "1 AS export_rows"), allowMissingColumns=True)
+        .unionByName(documents.selectExpr(*labels, *of_documents), allowMissingColumns=True)
+    )
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in labels]
+    return rows.fillna(MISSING_TEXT).fillna(0).groupBy(*labels).agg(*sums)
+
+
+def _read_stored(spark: SparkSession, location: str, columns: Columns) -> DataFrame:
+    """What is at a location, in the format that its file names show. A CSV record is read as one ``line``."""
+    if is_table(spark, location):
+        return Table.open(spark, location).read()
+    reader, path = spark.read.schema(ddl(columns)).option("recursiveFileLookup", True), escape_glob(location)
+    parquet = reader.parquet(path)
+    endings = {match[1] for name in parquet.inputFiles() if (match := _TEXT_FILE.search(name))}
+    if "csv" in endings:
+        return csv_records(spark, path)
+    if endings:
+        return reader.text(path) if "line" in columns else reader.json(path)
+    return parquet

@@ -2,7 +2,10 @@
 
 import logging
 from calendar import monthrange
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, date, datetime, time, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +13,16 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import DAY_ZERO, utc_date
 from landfall.operators.cleaning import clean
 from landfall.operators.joins import KeyedLookup
-from landfall.runtime import stage
+from landfall.runtime import staged
 from landfall.schemas import FACT_COLUMNS, MONTHLY_FACT, Layout
+from landfall.sources.files import escape_glob
 from landfall.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 LOAD_HOUR_UTC = 7
 MORNING_FACT = Layout("fact_by_morning", {**FACT_COLUMNS, "due_date": "date"}, month_of="arrival_date")
+SEEN_FILES = Layout("fact_by_morning_files", {"path": "string", "length": "bigint", "modificationTime": "timestamp"})
 
 
 def store_by_month(raw: DataFrame, warehouse: Warehouse) -> Table:
@@ -47,45 +52,54 @@ def due_date() -> Column:
 def load_morning(raw: DataFrame, warehouse: Warehouse, run_date: date) -> Table:
     """Add the clean arrivals that are due by ``run_date`` and not loaded yet, each to its arrival month.
 
-    ``raw`` must be read from files. The table notes, together with the new rows, the last date that is
-    loaded and the modification time of the newest file. So missed days are caught up, a repeated or resumed
-    run adds nothing twice, and records that newer files deliver after their due date are still picked up.
+    ``raw`` must be all rows of some Parquet files. The table notes, together with the new rows, the last date that
+    is loaded and which version of the ledger of files that covers. So missed days are caught up, a repeated or
+    resumed run adds nothing twice, and overdue records are picked up from any file that the ledger does not hold
+    with this size and time.
     """
-    table = warehouse.table(MORNING_FACT).create_if_missing()
-    notes = table.version().notes
-    modified = raw.metadataColumn("_metadata")["file_modification_time"]
-    seen_until = notes.get("newest_file")
-    unseen = raw if seen_until is None else raw.where(modified > F.timestamp_micros(F.lit(seen_until)))
-    newest_file, earliest_due = unseen.agg(F.unix_micros(F.max(modified)), F.min(due_date())).first()
-
-    if "loaded_through" not in notes:
-        new_rows = _due_rows(raw.where(_filed_before(run_date) | F.isnull("filed_at")))
-    else:
-        loaded_through = date.fromisoformat(notes["loaded_through"])
-        if run_date <= loaded_through and newest_file is None:
-            log.info("everything due by %s is loaded already", run_date)
-            return table
-        run_date = max(run_date, loaded_through)
-        new_rows = _due_rows(raw.where(_due_between(loaded_through + timedelta(days=1), run_date)))
-        if newest_file is not None:
-            new_rows = new_rows.union(_overdue_rows(raw, unseen, table, earliest_due or loaded_through, loaded_through))
-    newest_file = seen_until if newest_file is None else newest_file
-    table.append(new_rows, {"loaded_through": run_date.isoformat(), "newest_file": newest_file})
+    table, ledger = (warehouse.table(layout).create_if_missing() for layout in (MORNING_FACT, SEEN_FILES))
+    notes, files = table.version().notes, _files_of(raw)
+    with ExitStack() as scratch:
+        if "loaded_through" not in notes:
+            new_rows = _due_rows(raw.where(_filed_before(run_date) | F.isnull("filed_at")))
+        else:
+            loaded_through = date.fromisoformat(notes["loaded_through"])
+            seen = ledger.read(version=ledger.version(notes.get("ledger", 0)))
+            new_files = [escape_glob(file.path) for file in files.subtract(seen).collect()]
+            if run_date <= loaded_through and not new_files:
+                log.info("everything due by %s is loaded already", run_date)
+                return table
+            run_date = max(run_date, loaded_through)
+            new_rows = _due_rows(raw.where(_due_between(loaded_through + timedelta(days=1), run_date)))
+            if new_files:
+                unseen = warehouse.spark.read.schema(raw.schema).parquet(*new_files)
+                new_rows = new_rows.union(scratch.enter_context(_overdue_rows(raw, unseen, table, loaded_through)))
+        ledger.replace(files.hint("rebalance"))
+        table.append(new_rows, {"loaded_through": run_date.isoformat(), "ledger": ledger.version().number})
     return table
 
 
-def _overdue_rows(raw: DataFrame, unseen: DataFrame, table: Table, first: date, last: date) -> DataFrame:
-    """What the table lacks of the ``unseen`` records that were due from ``first`` to ``last``, or on no date.
+def _files_of(raw: DataFrame) -> DataFrame:
+    """The files behind the rows, as the ledger holds them. None is opened."""
+    paths = [escape_glob(unquote(address)) for address in raw.inputFiles()]
+    return raw.sparkSession.read.load(paths, "binaryFile").select(*SEEN_FILES.columns)
+
+
+@contextmanager
+def _overdue_rows(raw: DataFrame, unseen: DataFrame, table: Table, last: date) -> Iterator[DataFrame]:
+    """What the table lacks of the ``unseen`` records that were due by ``last``, or on no date.
 
     A new file may be an old one written again, so such a record's copies in all files are set against those in
     the table. Both are sifted by the hashes of these records first, so that little is left to compare.
     """
+    first = unseen.agg(F.min(due_date())).first()[0] or last
     was_due = _due_between(first, last) | F.isnull("filed_at")
     row_hash = F.xxhash64(*MORNING_FACT.columns).alias("hash")
     delivered = _due_rows(raw.where(was_due)).select("*", row_hash)
     stored = table.read().where(F.col("due_date").between(first, last) | F.isnull("due_date")).select("*", row_hash)
-    overdue = KeyedLookup(stage(_due_rows(unseen.where(was_due)).select(row_hash).distinct()), "hash", delivered)
-    return overdue.join(delivered, "left_semi").exceptAll(overdue.join(stored, "left_semi")).drop("hash")
+    with staged(_due_rows(unseen.where(was_due)).select(row_hash).distinct()) as hashes:
+        overdue = KeyedLookup(hashes, "hash", delivered)
+        yield overdue.join(delivered, "left_semi").exceptAll(overdue.join(stored, "left_semi")).drop("hash")
 
 
 def _due_rows(raw: DataFrame) -> DataFrame:

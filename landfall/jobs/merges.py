@@ -44,25 +44,21 @@ COUNTRY_HISTORY = Layout(
 def upsert(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
     """For each ``id`` of the rows, leave only the newest by ``order`` of them and of the stored rows.
 
-    Of the whole table only ids and dates are scanned. The months that hold one of the ids are rewritten, and
-    the others are at most added to. The table changes all at once, or not at all if the merge stops.
+    Of the table only the ids within the rows' range are scanned, and only the files that hold one of the rows' ids
+    are rewritten. The table changes all at once, or not at all if the merge stops.
     """
-    changes = rows.where(F.isnotnull("id"))
+    changes = newest_per_id(rows.where(F.isnotnull("id")), order)
     if not table.create_if_missing().paths():
-        table.replace(newest_per_id(changes, order))
+        table.replace(changes)
         return
-    with staged(changes.select("id").distinct()) as ids, staged(_places_of(ids, table)) as places:
-        months = table.months_of(places)
-        stored = table.read(months)
-        contested = KeyedLookup(places.select("id"), "id", stored)
+    with staged(changes) as changes:
+        ids = changes.select("id")
+        in_range = F.col("id").between(*ids.agg(F.min("id"), F.max("id")).first())
+        contested = KeyedLookup(ids, "id", table.read().where(in_range))
+        files = table.files_of(lambda stored: contested.join(stored.where(in_range), "left_semi"))
+        stored = table.read_files(files)
         winners = newest_per_id(contested.join(stored, "left_semi").unionByName(changes), order)
-        table.append(contested.join(stored, "left_anti").unionByName(winners), instead_of=months)
-
-
-def _places_of(ids: DataFrame, table: Table) -> DataFrame:
-    """Those of the ids that the table holds, with the first day of each month that they are stored under."""
-    places = table.read().select("id", month_start("arrival_date").alias("arrival_date"))
-    return KeyedLookup(ids, "id", places).join(places, "left_semi").distinct()
+        table.append(contested.join(stored, "left_anti").unionByName(winners), instead_of=files)
 
 
 def upsert_filings(raw: DataFrame, warehouse: Warehouse) -> Table:
@@ -75,10 +71,21 @@ def upsert_filings(raw: DataFrame, warehouse: Warehouse) -> Table:
 def store_revisable_fact(raw: DataFrame, warehouse: Warehouse) -> Table:
     """Store all clean arrivals, as not yet revised, in a table that :func:`apply_revisions` can change."""
     table = warehouse.table(REVISED_FACT)
-    table.replace(clean(raw).selectExpr("*", "bigint(NULL) AS revision_id", "false AS removed"))
+    table.replace(_unrevised(raw))
     return table
 
 
+def add_revisable_fact(raw: DataFrame, warehouse: Warehouse) -> Table:
+    """Add clean arrivals to that table. Revisions that are applied afterwards replace them like the others."""
+    table = warehouse.table(REVISED_FACT)
+    table.append(_unrevised(raw))
+    return table
+
+
+def _unrevised(raw: DataFrame) -> DataFrame:
+    return clean(raw).selectExpr("*", "bigint(NULL) AS revision_id", "false AS removed")
+
+
 def apply_revisions(revisions: DataFrame, table: Table) -> None:
     """Let the highest revision of each record number replace all its rows, whenever and however often it comes."""
     upsert(table, revision_rows(revisions), ["revision_id"])
@@ -95,18 +102,16 @@ def revise_summary(fact: DataFrame, revisions: DataFrame, warehouse: Warehouse)
     """Correct the summary of the unrevised ``fact`` by what the revisions take out and put in.
 
     The latest revision of each record is kept in a table of its own, and the summary notes which version
-    of that table it includes. Only the difference to that version is applied, so revisions that come
+    of that table it includes. Only the files that came and went since are read, so revisions that come
     twice, or a stop between the two writes, do no harm. Groups that become empty are deleted.
     """
     summary, latest = warehouse.table(TREND_SUMMARY), warehouse.table(LATEST_REVISIONS)
     included_version = summary.version().notes["revisions_version"]
     apply_revisions(revisions, latest)
-    included = latest.read(version=latest.version(included_version))
-    news = latest.read().join(included, "revision_id", "left_anti")
-    first_revised = KeyedLookup(latest.read().join(included, "id", "left_anti").select("id"), "id", fact)
-    superseded = first_revised.join(fact, "left_semi").unionByName(
-        live(included).join(news, "id", "left_semi").drop("revision_id")
-    )
+    included, current = latest.files(latest.version(included_version)), latest.files()
+    gone, news = latest.read_files(included - current), latest.read_files(current - included)
+    first_revised = KeyedLookup(news.join(gone, "id", "left_anti").select("id"), "id", fact)
+    superseded = first_revised.join(fact, "left_semi").unionByName(live(gone).drop("revision_id"))
     corrections = _add_up(_summarise(live(news)), _summarise(superseded, sign=-1))
     with staged(corrections.where("arrivals != 0 OR total_stay != 0")) as corrections:
         months = summary.months_of(corrections)

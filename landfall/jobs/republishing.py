@@ -1,46 +1,75 @@
 """Keeping the documents in step with a fact table that morning loads, merges or streams keep changing."""
 
+import hashlib
 import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from landfall.functions.dates import month_start
 from landfall.operators.counting import fingerprint
 from landfall.operators.documents import HomeScores, make_documents
 from landfall.operators.star import Dimensions
 from landfall.operators.versions import live
-from landfall.schemas import DOCUMENTS
-from landfall.sources.tables import Table, Warehouse
+from landfall.schemas import DOCUMENTS, FACT_COLUMNS
+from landfall.sources.files import Folder
+from landfall.sources.formats import checked_count
+from landfall.sources.plain import PlainFolder
+from landfall.sources.tables import Table, Version, Warehouse, month_in
 
 log = logging.getLogger(__name__)
 
 MONTHLY_DOCUMENTS = replace(DOCUMENTS, name="documents_by_month", month_of="arrival_date")
 
 
+def monthly_store(warehouse: Warehouse) -> PlainFolder:
+    """The documents that :func:`republish` keeps: JSON files in one subfolder per month of arrival."""
+    return PlainFolder(warehouse.spark, f"{warehouse.path}/{MONTHLY_DOCUMENTS.name}", MONTHLY_DOCUMENTS)
+
+
 def republish(fact: Table, dimensions: Dimensions, home: HomeScores, warehouse: Warehouse) -> list[str]:
-    """Make the documents anew for the months whose fact rows may have changed, and return those months.
+    """Make the documents anew for the months whose fact rows have changed, and return those months.
 
-    The store notes which of the fact's folders each month was made from, so changes are found without reading
-    a row. If the dimensions or the home scores are others than last time, all months are made anew.
+    Each publication records, per month, which files the fact had and a fingerprint of their rows. Only months with
+    other files are read, and only those whose rows then differ are replaced. If the dimensions or the home scores
+    are others than last time, all months are. Fails if the store ends up without documents.
     """
     source = fact.version()
     if source.layout.month_of != MONTHLY_DOCUMENTS.month_of:
         raise ValueError(f"{source.layout.name} is not stored by month of arrival")
-    store = warehouse.table(MONTHLY_DOCUMENTS).create_if_missing()
-    notes = store.version().notes
-    published = notes.get("fact_folders", {})
-    lookups = [*map(str, home), *map(_fingerprint, dimensions)]
-
-    months = sorted({*source.folders, *published})
-    if notes.get("lookups") == lookups:
-        months = [month for month in months if source.folders.get(month) != published.get(month)]
+    store, records = monthly_store(warehouse), Folder(fact.spark, f"{warehouse.path}/_publications")
+    last = records.last_name("*.json")
+    before = records.read_json(last) if last else {"number": 0, "lookups": None, "files": {}, "rows": {}}
+
+    files = {month: hashlib.sha256(repr([fact.folder.path, *names]).encode()).hexdigest() for month, names in source.folders.items()}
+    untouched = {month for month in files if files[month] == before["files"].get(month)}
+    rows = {month: content for month, content in before["rows"].items() if month in untouched}
+    rows |= _monthly_fingerprints(_current_rows(fact, source, files.keys() - untouched))
+    lookups = [*map(str, home), *(str(table.agg(fingerprint(*table.columns)).first()[0]) for table in dimensions)]
+    months = sorted({*rows, *before["rows"]})
+    if lookups == before["lookups"]:
+        months = [month for month in months if rows.get(month) != before["rows"].get(month)]
     log.info("%d months of %s need new documents", len(months), source.layout.name)
+
+    def record(number: int, **state) -> None:
+        records.create_json(f"{number:08d}.json", {"number": number, "lookups": lookups, **state})
+
     if months:
-        rows = fact.read(months, source)
-        documents = make_documents(live(rows) if "removed" in rows.columns else rows, dimensions, home)
-        store.replace_months(documents, months, {"fact_folders": source.folders, "lookups": lookups})
+        # Until they are replaced these months hold unknown documents, so a stop makes the next call do them again.
+        settled = {month: digest for month, digest in files.items() if month not in months}
+        record(before["number"] + 1, files=settled, rows=rows | dict.fromkeys(months, "unknown"))
+        store.replace_months(make_documents(_current_rows(fact, source, months), dimensions, home), months)
+    record(before["number"] + 2, files=files, rows=rows)
+    checked_count(store.count() if store.exists() else 0, "the document store")
     return months
 
 
-def _fingerprint(dimension: DataFrame) -> str:
-    return str(dimension.agg(fingerprint(*dimension.columns)).first()[0])
+def _current_rows(fact: Table, version: Version, months: set[str] | list[str]) -> DataFrame:
+    rows = fact.read(months, version)
+    return live(rows) if "removed" in rows.columns else rows
+
+
+def _monthly_fingerprints(rows: DataFrame) -> dict[str, str]:
+    months = rows.groupBy(month_start("arrival_date")).agg(F.count("*"), fingerprint(*FACT_COLUMNS))
+    return {month_in(str(first_day)): f"{count} rows, {total}" for first_day, count, total in months.collect()}

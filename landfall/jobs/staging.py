@@ -4,21 +4,22 @@ from pyspark.sql import DataFrame
 
 from landfall.operators import cleaning
 from landfall.schemas import FACT, RAW_COLUMNS, STAGED_FACT, Layout
+from landfall.sources.plain import PlainFolder
 from landfall.sources.tables import Table, Warehouse
 
 QUARANTINE = Layout("quarantine", {**RAW_COLUMNS, "reasons": "string"})
 
 
-def stage_fact(raw: DataFrame, output: str, replace: bool = False) -> Table:
+def stage_fact(raw: DataFrame, output: str, replace: bool = False) -> PlainFolder:
     """Write the clean fact as comma-separated files without a header. An existing folder needs ``replace``."""
-    files = Table(raw.sparkSession, output, STAGED_FACT)
-    if files.folder.exists() and not replace:
+    files = PlainFolder(raw.sparkSession, output, STAGED_FACT)
+    if files.exists() and not replace:
         raise FileExistsError(f"{output} exists already")
     files.replace(cleaning.clean(raw))
     return files
 
 
-def load_staged(files: Table, warehouse: Warehouse) -> int:
+def load_staged(files: PlainFolder, warehouse: Warehouse) -> int:
     """Reload the fact table with every row of our own staged files, and return their number. Fails if it is 0."""
     return warehouse.table(FACT.widened()).reload(files.read())
 

@@ -75,7 +75,11 @@ def commonest(value: str, count: str = "arrivals") -> Column:
     return F.min_by(value, F.struct(-F.col(count), value))
 
 
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of a row. The hash function skips nulls, so it is also told where they are."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def fingerprint(*columns: str) -> Column:
     """Aggregate: a number that depends on which rows a group holds and how often, but not on their order."""
-    # The hash skips nulls, so it is also told where they are.
-    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)"))
+    return F.sum(row_hash(*columns).cast("decimal(28,0)"))

@@ -4,6 +4,7 @@ What depends on the country alone, such as the comparison with the home country,
 dimension before the join, so once per country and not once per arrival.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -33,9 +34,13 @@ class HomeScores(NamedTuple):
     economy: Decimal | None
 
 
-def home_scores(report: DataFrame, home: str = DEFAULT_HOME) -> HomeScores:
-    """The scores of the report's row named exactly ``home``. Fails without one, or if two disagree."""
-    scores = report.where(F.col("country") == home).select(*HomeScores._fields)
+def home_scores(report: DataFrame, home: str = DEFAULT_HOME, first_by: Sequence[str] = ()) -> HomeScores:
+    """The scores of the report's row named exactly ``home``. Fails without one.
+
+    Of several such rows the first in the order of the columns ``first_by`` counts. Without those they must agree.
+    """
+    named = report.where(F.col("country") == home)
+    scores = (named.orderBy(*first_by).limit(1) if first_by else named).select(*HomeScores._fields)
     found = scores.take(2)
     if len(found) > 1:
         found = scores.distinct().take(2)

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.counting import with_share
-from landfall.runtime import fits_broadcast
+from landfall.runtime import fits_broadcast, report_frame
 
 SAMPLE_FRACTION = 0.01
-MIN_HOT_SHARE = 0.002
 MIN_HOT_SAMPLES = 20
-MAX_SALTS = 1024
+SALTS_PER_TASK = 8
 
 
 class KeyedLookup:
@@ -24,7 +23,7 @@ class KeyedLookup:
     def __init__(self, table: DataFrame, key: str, probes: DataFrame):
         self._table, self._key = table, key
         self._is_small = fits_broadcast(table)
-        self._hot_keys = [] if self._is_small else hot_keys(probes, key)
+        self._hot_keys = {} if self._is_small else hot_keys(probes, key)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The rows joined with the table on its key: an inner, left, left semi or left anti join."""
@@ -47,22 +46,29 @@ def spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, [key, "left_salt", "right_salt"]).drop("left_salt", "right_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with a large share of a sample of the rows. There cannot be more than ``1 / MIN_HOT_SHARE``."""
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The keys that alone would fill half a shuffle partition, and over how many salts each is to be spread.
+
+    They are judged by a sample, and there cannot be more than two for each partition.
+    """
     counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).dropna().groupBy(key).count()
-    hot = with_share(counts, of="count").where(f"share >= {MIN_HOT_SHARE} AND count >= {MIN_HOT_SAMPLES}")
-    return [row[key] for row in hot.collect()]
+    partitions = F.col("share") * _tasks(rows)
+    hot = with_share(counts, of="count").where((partitions >= 0.5) & (F.col("count") >= MIN_HOT_SAMPLES))
+    return dict(hot.select(key, F.ceil(partitions * SALTS_PER_TASK)).collect())
 
 
-def _salt(spread: DataFrame, copied: DataFrame, key: str, hot: list, name: str) -> tuple[DataFrame, DataFrame]:
+def _salt(spread: DataFrame, copied: DataFrame, key: str, hot: dict, name: str) -> tuple[DataFrame, DataFrame]:
     """Add a column to join on: a hot or null key gets one of many values in ``spread``, a hot one all in ``copied``."""
-    count = min(MAX_SALTS, 4 * _tasks(spread))
-    is_hot = F.col(key).isin(hot)
+    counts = F.broadcast(report_frame(spread.sparkSession, hot.items(), f"{key} {dict(spread.dtypes)[key]}, {name} int"))
+    salts = F.coalesce(name, F.lit(1))
     # Copies differ in nothing but the task that reads them, and that is the same after a retry.
-    own_salt = F.pmod(F.hash(*spread.columns).cast("bigint") + F.spark_partition_id(), F.lit(count)).cast("int")
-    one_salt = F.when(is_hot | F.isnull(key), own_salt).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, count - 1).otherwise(0)))
-    return spread.withColumn(name, one_salt), copied.withColumn(name, all_salts)
+    spin = F.hash(*spread.columns).cast("bigint") + F.spark_partition_id()
+    one_salt = F.pmod(spin, F.when(F.isnull(key), SALTS_PER_TASK * _tasks(spread)).otherwise(salts)).cast("int")
+    all_salts = F.explode(F.sequence(F.lit(0), salts - 1))
+    return (
+        spread.join(counts, key, "left").withColumn(name, one_salt),
+        copied.join(counts, key, "left").withColumn(name, all_salts),
+    )
 
 
 def _tasks(rows: DataFrame) -> int:

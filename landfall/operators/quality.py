@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_label, month_start, utc_date
@@ -152,15 +152,24 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     )
 
 
-def audit_deliveries(parsed: DataFrame) -> DataFrame:
-    """Per delivery of parsed fact lines: those that cannot be loaded, and those that break a rule."""
+def _broken_rules() -> dict[str, Column]:
     required = [name for name in FACT.columns if name not in ("id", "airline")]
-    findings = {
+    return {
         "incomplete": reduce(or_, map(F.isnull, required)),
         "mode_airline": F.isnotnull("mode") & ~cleaning.mode_fits_airline("mode"),
         "negative_stay": F.expr("duration < 0 OR departure_date < arrival_date"),
-        "wrong_duration": F.expr("datediff(departure_date, arrival_date) - bigint(duration) NOT IN (0, 1)"),
     }
+
+
+def keeps_the_rules() -> Column:
+    """Whether a row that is typed already is one that cleaning could have let through."""
+    return ~reduce(or_, _broken_rules().values())
+
+
+def audit_deliveries(parsed: DataFrame) -> DataFrame:
+    """Per delivery of parsed fact lines: those that cannot be loaded, and those that break a rule."""
+    findings = _broken_rules()
+    findings["wrong_duration"] = F.expr("datediff(departure_date, arrival_date) - bigint(duration) NOT IN (0, 1)")
     return parsed.groupBy("delivery").agg(
         F.count("*").alias("lines"),
         F.count_if(~F.col("is_good")).alias("bad_lines"),

@@ -3,7 +3,8 @@
 A random number per row would change with the order and partitioning of the input, and a hash of the
 row would draw all copies of a row or none. So the rows of a stratum are lined up by hash bucket and
 value, positions in that line are drawn, and the rows at these positions are looked up. The counts per
-bucket tell where a position falls, so only the few buckets that are hit are ever shuffled or sorted.
+bucket tell where a position falls, and the buckets that are hit are divided again until they are small. Only
+those are ever shuffled or sorted.
 """
 
 from collections.abc import Sequence
@@ -14,8 +15,12 @@ from pyspark.sql import functions as F
 from landfall.operators.counting import count_by
 from landfall.runtime import broadcast_if_small, checkpoint
 
+BUCKET_ROWS = 100_000
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int, buckets: int = 4096) -> DataFrame:
+
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int, buckets: int = 4096, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
     """Draw ``size`` rows from each stratum, or all that it has, without replacement and equally likely.
 
     Each drawn row gets as its ``weight`` the number of rows that it stands for.
@@ -23,20 +28,30 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     if size < 1:
         raise ValueError("a sample needs at least one row per stratum")
     values = [name for name in rows.columns if name not in strata]
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*values), F.lit(buckets)))
-    counts = checkpoint(count_by(bucketed, *strata, "bucket"))
-    hits = broadcast_if_small(checkpoint(_locate(_draw(counts, strata, size, seed), counts, strata)))
+    place, sifted, hits = list(strata), rows, None
+    while True:
+        bucketed = sifted.withColumn("bucket", F.pmod(F.xxhash64(F.lit(len(place)), *values), F.lit(buckets)))
+        counts = checkpoint(count_by(bucketed, *place, "bucket"))
+        if hits is None:
+            hits = _draw(counts, strata, size, seed)
+            (largest,) = hits.agg(F.coalesce(F.max("weight") * size, F.lit(0))).first()
+        named = f"bucket_{len(place)}"
+        hits = broadcast_if_small(checkpoint(_locate(hits, counts, place).withColumnRenamed("bucket", named)))
+        place.append(named)
+        place_hash = F.xxhash64(*place).alias("place_hash")
+        bucketed = bucketed.withColumnRenamed("bucket", named).select("*", place_hash)
+        sifted = bucketed.join(hits.select(place_hash), "place_hash", "left_semi").drop("place_hash")
+        largest /= buckets
+        if largest <= bucket_rows:
+            break
 
-    place = [*strata, "bucket"]
-    place_hash = F.xxhash64(*place).alias("place_hash")
-    sifted = bucketed.select("*", place_hash).join(hits.select(place_hash), "place_hash", "left_semi")
     copies = count_by(sifted, *place, *values)
     hits = hits.withColumnsRenamed({name: f"hit_{name}" for name in place})
     in_hit_bucket = [F.col(name).eqNullSafe(F.col(f"hit_{name}")) for name in place]
     lined_up = copies.withColumn("through", F.sum("arrivals").over(Window.partitionBy(*place).orderBy(*values)))
     return (
         lined_up.join(hits, in_hit_bucket)
-        .where("through - arrivals <= offset AND offset < through")
+        .where("through - arrivals <= position AND position < through")
         .select(*rows.columns, "weight")
     )
 
@@ -56,7 +71,7 @@ def _draw(counts: DataFrame, strata: Sequence[str], size: int, seed: int) -> Dat
 
 
 def _locate(draws: DataFrame, counts: DataFrame, strata: Sequence[str]) -> DataFrame:
-    """The ``bucket`` of each drawn position and its ``offset`` there: the last bucket that starts by then."""
+    """The ``bucket`` of each drawn position and its ``position`` there: the last bucket that starts by then."""
     stratum = Window.partitionBy(*strata)
     start = F.sum("arrivals").over(stratum.orderBy("bucket")) - F.col("arrivals")
     starts = counts.select(*strata, "bucket", start.alias("start")).withColumn("position", F.col("start"))
@@ -67,4 +82,4 @@ def _locate(draws: DataFrame, counts: DataFrame, strata: Sequence[str]) -> DataF
         (F.col("position") - F.max("start").over(so_far)).alias("offset"),
         "weight",
     )
-    return located.where(F.isnotnull("weight"))
+    return located.where(F.isnotnull("weight")).withColumnRenamed("offset", "position")

@@ -4,6 +4,8 @@ Each starts from one pass that counts arrivals per day or month. The calendar bo
 so all later steps take the same time for any number of arrivals.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,3 +114,16 @@ def anomalies(fact: DataFrame, weeks: int = 4, threshold: float = 4.0) -> DataFr
     surge = (F.col("score") > threshold) & F.expr("arrivals > 2 * expected")
     collapse = (F.col("score") < -threshold) & F.expr("arrivals < expected / 2")
     return days.where(surge | collapse)
+
+
+def year_on_year(history: DataFrame, feeds: Iterable[str]) -> DataFrame:
+    """Per month and purpose: the arrivals from each ``feed``, all of them, and their growth on a year before."""
+    months = history.groupBy(month_start("arrival_date").alias("month"), "visa_type").agg(
+        *(F.count_if(F.col("feed") == feed).alias(f"from_{feed}") for feed in feeds),
+        F.count("*").alias("arrivals"),
+        F.sum("duration").alias("total_stay"),
+    )
+    a_year_before = Window.partitionBy("visa_type", F.month("month")).orderBy(F.year("month")).rangeBetween(-1, -1)
+    compared = months.withColumn("year_before", F.coalesce(F.sum("arrivals").over(a_year_before), F.lit(0)))
+    growth = F.expr("try_divide(arrivals - year_before, year_before) AS growth")
+    return compared.select(month_label("month").alias("arrival_month"), "*", growth).drop("month")

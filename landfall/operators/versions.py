@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import from_day_number
@@ -91,10 +91,28 @@ def closing_revisions(revisions: DataFrame) -> DataFrame:
     return revisions.where(closes).select(fact_columns(revisions)["id"], "revision_id", "depdate", "revised_at")
 
 
+def period_of(micros: str) -> Column:
+    """Which of the consecutive closing periods since 1970 a time in microseconds falls in."""
+    return F.expr(f"({micros} - pmod({micros}, {CLOSING_PERIOD_MICROS})) DIV {CLOSING_PERIOD_MICROS}")
+
+
+def possible_closings(opened: DataFrame, closing: DataFrame) -> DataFrame:
+    """Open arrivals with the revisions of their number from the same closing period or the next.
+
+    The period is part of the join key, so even a hot number forms no pairs across its whole history. Arrivals that
+    would give the same match are first reduced to the earliest, which every closing of the others fits as well.
+    """
+    earliest = opened.groupBy("id", "filed_at", F.floor("arrdate")).agg(F.min("arrdate").alias("arrdate"))
+    filed = earliest.select(*opened.columns, F.xxhash64("id", period_of("unix_micros(filed_at)")).alias("key"))
+    period = period_of("unix_micros(revised_at)")
+    revised = closing.withColumn("key", F.explode(F.array(F.xxhash64("id", period - 1), F.xxhash64("id", period))))
+    return spread_join(filed, revised.withColumnRenamed("id", "revised_id"), "key").where("id = revised_id")
+
+
 def closed_stays(opened: DataFrame, closing: DataFrame) -> DataFrame:
     """Open arrivals with the revisions of their number that give a possible departure within the period."""
     in_time = F.expr(f"unix_micros(revised_at) - unix_micros(filed_at) BETWEEN 0 AND {CLOSING_PERIOD_MICROS}")
-    matches = spread_join(opened, closing, "id").where(in_time & F.expr("depdate >= arrdate"))
+    matches = possible_closings(opened, closing).where(in_time & F.expr("depdate >= arrdate"))
     return matches.select(
         "revision_id",
         "filed_at",

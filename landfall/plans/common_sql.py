@@ -1,6 +1,6 @@
 """The SQL that the statements of several queries start with: the clean fact, the documents and parsed lines."""
 
-from landfall.schemas import FACT, RAW_COLUMNS, Columns, text_width
+from landfall.schemas import FACT, RAW_COLUMNS, RESULT, Columns, text_width
 
 FACT_FIELDS = ", ".join(FACT.columns)
 
@@ -45,6 +45,12 @@ docs AS (
         (dayofweek(arrival_date) + 1)::INT AS day
     FROM result)"""
 
+EXPORTED_LINE = f"""array_to_string([
+    CASE WHEN field IS NULL THEN ''
+        WHEN field = '' OR regexp_matches(field, '[,"\\r\\n]') THEN '"' || replace(field, '"', '""') || '"'
+        ELSE field END
+    FOR field IN [{", ".join(f"{name}::VARCHAR" for name in RESULT.columns)}]], ',')"""
+
 LATEST_REVISIONS_SQL = f"""
     SELECT * FROM ({typed_records_sql("arrival_revisions")})
     WHERE id IS NOT NULL

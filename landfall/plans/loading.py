@@ -74,9 +74,10 @@ def load_happiness_table(spark: SparkSession, data_dir: str, output_dir: str | N
     return loads.load_happiness(read_input(spark, data_dir, "lookup_lines"), warehouse_at(spark, output_dir)).read()
 
 
-LOADED_REPORT_SQL = f"""
-SELECT {", ".join(HAPPINESS.columns)} FROM {parsed_lines_sql("lookup_lines", HAPPINESS.columns)}
+GOOD_REPORT_LINES_SQL = f"""
+SELECT * FROM {parsed_lines_sql("lookup_lines", HAPPINESS.columns)}
 WHERE file_name = 'happiness.csv' AND line_no > 1 AND good"""
+LOADED_REPORT_SQL = f"SELECT {', '.join(HAPPINESS.columns)} FROM ({GOOD_REPORT_LINES_SQL})"
 
 
 def read_arrival_exports(

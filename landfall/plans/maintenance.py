@@ -1,15 +1,20 @@
 """Incremental loads and merges, each played through from an empty warehouse to the end of the input."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_label, month_start
-from landfall.jobs import incremental, merges
+from landfall.jobs import history, incremental, merges, republishing
+from landfall.operators.documents import DEFAULT_HOME
+from landfall.operators.series import year_on_year
 from landfall.operators.versions import live, revision_effects
-from landfall.plans.common import fact_of, raw_of, warehouse_at
-from landfall.plans.common_sql import FACT_FIELDS, LATEST_REVISIONS_SQL, WITH_FACT
+from landfall.plans.common import dimensions_of, fact_of, home_of, raw_of, warehouse_at
+from landfall.plans.common_sql import FACT_FIELDS, LATEST_REVISIONS_SQL, WITH_FACT, typed_records_sql
+from landfall.plans.loading import EXTRACT_RECORDS_SQL, LOADED_FACT_SQL
+from landfall.plans.publishing import COUNTRY_DIMENSION_SQL
+from landfall.runtime import report_frame
 from landfall.schemas import FACT_COLUMNS
 from landfall.sources.inputs import read_input
 
@@ -132,3 +137,85 @@ runs AS (
 SELECT id, report_name, min(edition) AS valid_from, max(edition) AS valid_to,
     max(edition) = (SELECT max(edition) FROM happiness_editions) AS is_current, region, happiness_score, economy
 FROM runs GROUP BY id, report_name, region, happiness_score, economy, run"""
+
+
+def backfill_fact_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill one history from staged files, raw records and extracts, reload the extracts, and compare year on year."""
+    warehouse, extracts = warehouse_at(spark, output_dir), read_input(spark, data_dir, "arrival_lines")
+    staged, raw = read_input(spark, data_dir, "fact_lines"), raw_of(spark, data_dir)
+    history.backfill(warehouse, staged=staged, raw=raw, extracts=extracts)
+    return year_on_year(history.backfill(warehouse, extracts=extracts).read(), history.FEEDS)
+
+
+YEAR_ON_YEAR_SQL = f"""{WITH_FACT},
+history AS (
+    SELECT 'raw' AS feed, {FACT_FIELDS} FROM fact
+    UNION ALL SELECT 'extracts', {FACT_FIELDS} FROM ({typed_records_sql(f"({EXTRACT_RECORDS_SQL})")}) WHERE is_clean
+    UNION ALL SELECT 'staged', * FROM ({LOADED_FACT_SQL})
+    WHERE duration >= 0 AND departure_date >= arrival_date AND if(airline IS NULL, mode IN (2, 3, 9), mode = 1)
+        AND COLUMNS('arrival_country|age|gender|visa_type') IS NOT NULL),
+months AS (
+    SELECT date_trunc('month', arrival_date) AS first_day, visa_type, count(*) FILTER (feed = 'staged') AS from_staged,
+        count(*) FILTER (feed = 'raw') AS from_raw, count(*) FILTER (feed = 'extracts') AS from_extracts,
+        count(*) AS arrivals, sum(duration)::BIGINT AS total_stay
+    FROM history GROUP BY ALL)
+SELECT strftime(now.first_day, '%Y-%m') AS arrival_month, now.* EXCLUDE (first_day),
+    coalesce(earlier.arrivals, 0) AS year_before, (now.arrivals - earlier.arrivals) / earlier.arrivals AS growth
+FROM months now
+LEFT JOIN months earlier ON earlier.visa_type = now.visa_type AND earlier.first_day = now.first_day - INTERVAL 1 YEAR"""
+
+
+def republish_changed_months(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    home: str = DEFAULT_HOME,
+    late_from: datetime = datetime(2017, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Publish after a first load, after adding the late filings, after merging the revisions, and after no change.
+
+    Returns, for each of these runs and each month, whether it was made anew and what the store then held of it.
+    """
+    raw, warehouse = raw_of(spark, data_dir), warehouse_at(spark, output_dir)
+    dimensions, scores = dimensions_of(spark, data_dir), home_of(spark, data_dir, home)
+    fact, store = warehouse.table(merges.REVISED_FACT), republishing.monthly_store(warehouse)
+    is_late = (F.col("filed_at") >= late_from).eqNullSafe(True)
+    changes = (
+        lambda: merges.store_revisable_fact(raw.where(~is_late), warehouse),
+        lambda: merges.add_revisable_fact(raw.where(is_late), warehouse),
+        lambda: merges.apply_revisions(read_input(spark, data_dir, "arrival_revisions"), fact),
+        lambda: None,
+    )
+    report, months = [], set()
+    for run, change in enumerate(changes, 1):
+        change()
+        republished = republishing.republish(fact, dimensions, scores, warehouse)
+        totals = store.read().groupBy(month_label("arrival_date"))
+        totals = totals.agg(F.count("*"), F.sum("duration"), F.count_if(F.col("is_more_happy") == "True"))
+        stored = {month: figures for month, *figures in totals.collect()}
+        months |= {*republished, *stored}
+        report += [(run, month, month in republished, *stored.get(month, (0, 0, 0))) for month in sorted(months)]
+    figures = "documents bigint, total_stay bigint, from_happier bigint"
+    return report_frame(spark, report, f"run int, arrival_month string, republished boolean, {figures}")
+
+
+PUBLICATIONS_SQL = f"""{WITH_FACT},
+states AS (
+    SELECT *, strftime(arrival_date, '%Y-%m') AS arrival_month FROM (
+        SELECT 1 AS run, {FACT_FIELDS} FROM fact WHERE (epoch_us(filed_at) >= epoch_us(DATE '2017-01-01')) IS NOT TRUE
+        UNION ALL SELECT 2, {FACT_FIELDS} FROM fact
+        UNION ALL SELECT unnest([3, 4]), * FROM ({REVISED_FACT_SQL}))),
+earlier AS (SELECT * REPLACE (run + 1 AS run) FROM states),
+changed AS (
+    SELECT DISTINCT run, arrival_month, true AS republished
+    FROM ((FROM states EXCEPT ALL FROM earlier) UNION ALL (FROM earlier EXCEPT ALL FROM states))),
+stored AS (
+    SELECT run, arrival_month, count(*) AS documents, sum(duration)::BIGINT AS total_stay, count(*) FILTER (
+        (happiness_score <= (SELECT happiness_score FROM happiness WHERE country = 'United States')) IS NOT TRUE
+    ) AS from_happier
+    FROM states f JOIN visa_codes v ON v.id = f.visa_type JOIN mode_codes m ON m.id = f.mode
+    JOIN ({COUNTRY_DIMENSION_SQL}) c ON c.id = f.arrival_country GROUP BY 1, 2)
+SELECT run::INT AS run, arrival_month, republished IS TRUE AS republished,
+    coalesce(COLUMNS('(documents|total_stay|from_happier)'), 0) AS '\\1'
+FROM (SELECT arrival_month, unnest(range(min(run), 5)) AS run FROM states GROUP BY 1)
+LEFT JOIN changed USING (run, arrival_month) LEFT JOIN stored USING (run, arrival_month)"""

@@ -1,15 +1,17 @@
-"""Reports on the quality of the raw records, the deliveries and the lookups."""
+"""Reports on the quality of the raw records, the deliveries, the lookups and the stored outputs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.jobs import checks
 from landfall.jobs.staging import quarantine
 from landfall.operators import names, quality, visits
 from landfall.operators.cleaning import clean
+from landfall.operators.reconciling import SHARED_FIELDS
 from landfall.plans.common import fact_of, raw_of, warehouse_at
-from landfall.plans.common_sql import PARSED_FACT_LINES, WITH_FACT
-from landfall.schemas import RAW_COLUMNS
+from landfall.plans.common_sql import EXPORTED_LINE, PARSED_FACT_LINES, WITH_FACT
+from landfall.schemas import RAW_COLUMNS, RESULT
 from landfall.sources.delimited import FACT_FILES
-from landfall.sources.inputs import read_input, read_lookups
+from landfall.sources.inputs import input_path, read_input, read_lookups
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +178,58 @@ SELECT arrival_month, days_waited,
 FROM (SELECT *, make_timestamp(epoch_us(filed_at)) AS filed, unnest([0, 1, 3, 7, 14, 30, 60, 90]) AS days_waited
     FROM fact)
 GROUP BY 1, 2"""
+
+
+# The targets of earlier runs that an input folder holds, and their tables there.
+STORED_TARGETS = {
+    "staged_fact": "fact_lines",
+    "country": "country_codes",
+    "happiness": "happiness",
+    "mode_dim": "mode_codes",
+    "visa_dim": "visa_codes",
+    "result": "stored_result",
+    "result_export": "result_lines",
+    "documents": "stored_documents",
+}
+
+
+def check_stored_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each stored target. An emptied and an absent one show that the check would notice them."""
+    canaries = warehouse_at(spark, None)
+    targets = {name: input_path(data_dir, table) for name, table in STORED_TARGETS.items()}
+    targets |= {"emptied": canaries.table(RESULT).create_if_missing().folder.path, "absent": f"{canaries.path}/absent"}
+    return checks.check_targets(spark, targets)
+
+
+_STORED_COUNTS = ", ".join(f"('{name}', (SELECT count(*) FROM {table}))" for name, table in STORED_TARGETS.items())
+TARGET_STATES_SQL = f"""
+SELECT *, CASE WHEN row_count > 0 THEN 'ok' WHEN row_count = 0 THEN 'empty' ELSE 'missing' END AS status
+FROM (VALUES {_STORED_COUNTS}, ('emptied', 0), ('absent', NULL)) counts(target, row_count)"""
+
+
+def reconcile_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, whether the stored result table, its export and the documents hold the same records."""
+    tables = (STORED_TARGETS[name] for name in ("result", "result_export", "documents"))
+    return checks.reconcile_outputs(spark, *(input_path(data_dir, table) for table in tables))
+
+
+_IN_A_DOCUMENT = {"string": "coalesce({}, 'NA')", "date": "{} || 'T00:00:00'"}
+_AS_DOCUMENT = ", ".join(_IN_A_DOCUMENT.get(kind, "{}").format(name) for name, kind in SHARED_FIELDS.items())
+OUTPUT_DIFFERENCES_SQL = f"""
+WITH records(output, day, content, expected, found) AS (
+    SELECT 'export', arrival_date::VARCHAR, {EXPORTED_LINE}, 1, 0 FROM stored_result
+    UNION ALL SELECT 'export', string_split(line, ',')[2], line, 0, 1 FROM result_lines
+    UNION ALL SELECT 'store', arrival_date::VARCHAR, json_array({_AS_DOCUMENT})::VARCHAR, 1, 0 FROM stored_result
+    UNION ALL SELECT 'store', arrival_date, json_array({", ".join(SHARED_FIELDS)})::VARCHAR, 0, 1 FROM stored_documents),
+counts AS (
+    SELECT nullif(regexp_extract(day, '^[0-9]{{4}}-[0-9]{{2}}'), '') AS arrival_month, content,
+        output = 'export' AS is_line, sum(expected) AS expected, sum(found) AS found
+    FROM records GROUP BY ALL)
+SELECT arrival_month, sum(if(is_line, expected, 0))::BIGINT AS result_rows,
+    sum(if(is_line, found, 0))::BIGINT AS export_rows, sum(if(is_line, 0, found))::BIGINT AS documents,
+    sum(if(is_line, greatest(expected - found, 0), 0))::BIGINT AS export_missing,
+    sum(if(is_line, greatest(found - expected, 0), 0))::BIGINT AS export_surplus,
+    sum(if(is_line, 0, greatest(expected - found, 0)))::BIGINT AS documents_missing,
+    sum(if(is_line, 0, greatest(found - expected, 0)))::BIGINT AS documents_surplus,
+    bool_and(expected = found) AS agree
+FROM counts GROUP BY 1"""

@@ -17,7 +17,7 @@ from landfall.plans.common_sql import (
     WITH_FACT,
     typed_records_sql,
 )
-from landfall.schemas import DOCUMENTS, MONTHLY_FACT
+from landfall.schemas import MONTHLY_FACT
 from landfall.streaming import arrivals, extracts, revisions
 from landfall.streaming.feeds import Feeds
 
@@ -35,7 +35,7 @@ def stream_publish_documents(
     """Enrich and flag arrivals as they land and add them to the document store exactly once."""
     warehouse = warehouse_at(spark, output_dir)
     Feeds(data_dir, warehouse, home=home).documents().awaitTermination()
-    return warehouse.read(DOCUMENTS)
+    return warehouse.read(arrivals.STREAMED_DOCUMENTS)
 
 
 def stream_weekly_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -76,9 +76,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute bulky rows once, as Parquet in the shared folder.
 
-    Unlike a checkpoint this lets later steps prune columns and shows the planner the true size.
+    Unlike a checkpoint this lets later steps prune columns and shows the planner the true size. The files go when
+    the application ends.
     """
-    return _through_parquet(rows, scratch_path(rows.sparkSession, "stage"))
+    scratch = Folder(rows.sparkSession, _scratch_folder(rows.sparkSession))
+    with scratch.entry_until_exit("stage") as name:
+        return _through_parquet(rows, scratch.uri(name))
 
 
 @contextmanager

@@ -171,4 +171,7 @@ INPUT_TABLES = {
     "visa_codes": VISA_DIM.widened().columns,
     "happiness": HAPPINESS.widened().columns,
     "happiness_editions": {"edition": "int", **HAPPINESS.widened().columns},
+    "stored_result": RESULT.columns,
+    "result_lines": LINE_COLUMNS,
+    "stored_documents": DOCUMENTS.columns,
 }

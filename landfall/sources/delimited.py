@@ -6,13 +6,15 @@ is lenient about numbers, so lines are split and typed with column expressions i
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.runtime import broadcast_if_small, checkpoint, stage
+from landfall.runtime import broadcast_if_small, stage, staged
 from landfall.schemas import FACT, LINE_COLUMNS, RAW_COLUMNS, Columns, ddl, text_width, value_type
 
 # Null is an empty field and empty text is "". Quotes are doubled and nothing is trimmed.
@@ -115,20 +117,36 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     A large file is read by many tasks. Each numbers its own block, and the line counts of the
     blocks before it are added afterwards, so no line is shuffled.
     """
-    positioned = stage(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
+    positioned = stage(_positioned_lines(spark, path))
+    return _numbered(positioned, stage(_shifts(positioned)))
+
+
+@contextmanager
+def staged_lines(spark: SparkSession, path: str | list[str]) -> Iterator[DataFrame]:
+    """Like :func:`read_lines`, for a job that goes on: the copy of the lines is removed after the ``with`` block."""
+    with staged(_positioned_lines(spark, path)) as positioned, staged(_shifts(positioned)) as shifts:
+        yield _numbered(positioned, shifts)
+
+
+def _positioned_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
     )
+
+
+def _shifts(positioned: DataFrame) -> DataFrame:
     blocks = positioned.groupBy("file_name", "block").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_position")).alias("shift"))
-    shifted = positioned.join(broadcast_if_small(checkpoint(shifts)), ["file_name", "block"])
+    return blocks.select("file_name", "block", (last_line_no - F.col("last_position")).alias("shift"))
+
+
+def _numbered(positioned: DataFrame, shifts: DataFrame) -> DataFrame:
+    shifted = positioned.join(broadcast_if_small(shifts), ["file_name", "block"])
     return shifted.selectExpr("file_name", "position + shift AS line_no", "line")
 
 
@@ -145,6 +163,17 @@ def ends_inside_quotes(line: str) -> Column:
     return F.col(line).contains('"') & (quotes % 2 == 1)
 
 
-def csv_records(rows: DataFrame) -> DataFrame:
-    """Each row as the ``line`` that it is in our CSV files, where a record may span several lines."""
-    return rows.select(F.to_csv(F.struct("*"), CSV_WRITE_OPTIONS).alias("line"))
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record of CSV files as the ``line`` that it is there.
+
+    A record goes on over a quoted line break. Where the files are damaged, so that such records do not add up to
+    their bytes, a quote may as well be a stray one, and every line is a record.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    lines = reader.text(path, lineSep="\n").toDF("line")
+    if lines.where(ends_inside_quotes("line")).isEmpty():
+        return lines
+    fields = reader.load(path, "csv", **CSV_READ_OPTIONS | {"mode": "PERMISSIVE"})
+    records = fields.select(F.to_csv(F.struct("*"), CSV_WRITE_OPTIONS).alias("line"))
+    in_lines, in_records = (rows.agg(F.sum(F.octet_length("line") + 1)).first() for rows in (lines, records))
+    return records if in_records == in_lines else lines

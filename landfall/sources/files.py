@@ -1,5 +1,6 @@
 """Folders and small control files on whatever file system Spark is configured for."""
 
+import hashlib
 import json
 import re
 import uuid
@@ -15,18 +16,36 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def random_token() -> str:
+    """A short name that nothing else has."""
+    return uuid.uuid4().hex[-12:]
+
+
+def run_token(run_id: str) -> str:
+    """A short name that only this run uses, in each of its sittings."""
+    return hashlib.sha256(run_id.encode()).hexdigest()[:12]
+
+
 class Folder:
     """A folder reached through Hadoop's file system API, so local, HDFS and object store paths all work."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self, name: str) -> str:
         """The absolute address of an entry."""
         return self._system.makeQualified(self._at(name)).toString()
 
+    def parent_and_name(self) -> tuple["Folder", str]:
+        """The folder that holds this one, and this one's name there."""
+        absolute = self._system.makeQualified(self._to_path(self.path))
+        if absolute.isRoot():
+            raise ValueError(f"{self.path} has no folder above it")
+        return Folder(self._spark, absolute.getParent().toString()), absolute.getName()
+
     def exists(self, name: str = "") -> bool:
         """Whether the entry exists; without a name, whether the folder itself does."""
         return self._system.exists(self._at(name))
@@ -54,21 +73,30 @@ class Folder:
 
     def create_json(self, name: str, content: Any) -> None:
         """Add a JSON file that appears whole or not at all. Fails if the name is taken."""
-        target = self._at(name)
-        self._system.mkdirs(target.getParent())
         with self.new_entry(".draft") as draft:
             stream = self._system.create(self._at(draft), False)
             try:
                 stream.write(json.dumps(content, indent=1).encode())
             finally:
                 stream.close()
-            if self._system.exists(target) or not self._system.rename(self._at(draft), target):
-                raise FileExistsError(f"{self.path}/{name} was written by another job")
+            self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is free. Only HDFS and its like check and rename in one step."""
+        target = self._at(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._at(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
 
     @contextmanager
-    def new_entry(self, prefix: str, temporary: bool = False) -> Iterator[str]:
-        """A new random name to write to. What is there is removed if the block fails, or if it is ``temporary``."""
-        name = f"{prefix}-{uuid.uuid4().hex[-12:]}"
+    def new_entry(self, prefix: str, temporary: bool = False, run_id: str | None = None) -> Iterator[str]:
+        """A new name to write to. What is there is removed if the block fails, or if it is ``temporary``.
+
+        The name is random, or that of a run. A run that was killed could not clean up, and does so when resumed.
+        """
+        name = f"{prefix}-{run_token(run_id) if run_id else random_token()}"
+        if run_id:
+            self._system.delete(self._at(name), True)
         is_wanted = False
         try:
             yield name
@@ -77,6 +105,13 @@ class Folder:
             if not is_wanted:
                 self._system.delete(self._at(name), True)
 
+    @contextmanager
+    def entry_until_exit(self, prefix: str) -> Iterator[str]:
+        """Like :meth:`new_entry`, for something that is needed until the application ends."""
+        with self.new_entry(prefix) as name:
+            yield name
+        self._system.deleteOnExit(self._at(name))
+
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 

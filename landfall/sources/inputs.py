@@ -20,9 +20,14 @@ class Lookups:
     happiness: DataFrame
 
 
+def input_path(data_dir: str, table: str) -> str:
+    """Where one table of an input folder lies."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of an input folder, with its declared schema."""
-    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
+    return read_parquet(spark, input_path(data_dir, table), table)
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:

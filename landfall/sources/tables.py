@@ -13,59 +13,36 @@ Files of earlier versions are never removed; :meth:`Table.unused_folders` lists
 is in charge of retention. A table takes one writer at a time.
 """
 
-import logging
 import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from landfall.functions.dates import month_start
-from landfall.functions.text import require_width
-from landfall.runtime import side_by_side
-from landfall.schemas import Layout, ddl, text_width, value_type
-from landfall.sources.delimited import CSV_WRITE_OPTIONS, csv_records, ends_inside_quotes, read_csv
-from landfall.sources.files import Folder, escape_glob
-
-log = logging.getLogger(__name__)
+from landfall.schemas import Layout
+from landfall.sources.files import Folder, run_token
+from landfall.sources.formats import checked_count, count_files, read_files, write_files
 
 NO_MONTH = "none"
-TEXT_CODEC_SETTING = "spark.landfall.textCodec"
 
-# A text file that is compressed or has a quoted line break is read by one task, so its size is limited.
-RECORDS_PER_TEXT_FILE = 2_000_000
+# Files that are staged belong to no version yet.
+_STAGED = "v00000000"
+
+# The end of a data file's address: its name within its table.
+_FILE_NAME = r"(v[0-9]{8}-[0-9a-f]+/(?:month=[^/]*/)?[^/]+)$"
 
 Folders = dict[str, list[str]]
 Notes = Mapping[str, Any]
 
 
-class EmptyTableError(ValueError):
-    """A table that must hold rows has none."""
-
-
-def require_rows(inputs: Mapping[str, DataFrame]) -> None:
-    """Fail if one of the named inputs has no rows. Reading stops at the first row of each."""
-    spark = next(iter(inputs.values())).sparkSession
-    for name, is_empty in zip(inputs, side_by_side(spark, [rows.isEmpty for rows in inputs.values()]), strict=True):
-        if is_empty:
-            raise EmptyTableError(f"{name} has no rows")
-
-
-def checked_count(count: int, name: str) -> int:
-    """Log and return the number of rows that something holds, and fail if it is 0."""
-    if count == 0:
-        raise EmptyTableError(f"{name} has no rows")
-    log.info("%s holds %d rows", name, count)
-    return count
-
-
 @dataclass(frozen=True)
 class Version:
     """One state of a table: its subfolders per month, and notes on how far loading has come.
 
+    A subfolder of which a merge has replaced some files is listed as its other files.
     Notes are published together with the rows, which is what lets a job resume exactly once.
     """
 
@@ -83,7 +60,12 @@ def _read_version(folder: Folder, number: int | None = None) -> Version:
     return Version(**stored | {"layout": Layout(**stored["layout"])})
 
 
-def _month_in(text: str) -> str:
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been created at this path."""
+    return Folder(spark, path).last_name("_versions/*.json") is not None
+
+
+def month_in(text: str) -> str:
     """The ``yyyy-MM`` in a date or in the name of a month's folder."""
     match = re.search(r"\d{4,}-\d\d", text)
     return match[0] if match else NO_MONTH
@@ -92,12 +74,14 @@ def _month_in(text: str) -> str:
 class Table:
     """The table at a path. It is written with the given layout and read with the one it was stored with.
 
-    Every write first creates the table if it is missing.
+    Every write first creates the table if it is missing. With a ``run_id``, a write that is repeated after a kill
+    takes the place of the half-written one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, run_id: str | None = None):
         self.spark = spark
         self.layout = layout
+        self.run_id = run_id
         self.folder = Folder(spark, path)
 
     @classmethod
@@ -107,7 +91,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self.folder.last_name("_versions/*.json") is not None
+        return is_table(self.spark, self.folder.path)
 
     def is_loaded(self) -> bool:
         """Whether a write has ever been completed."""
@@ -132,52 +116,67 @@ class Table:
     def read(self, months: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """All rows, or those of some ``yyyy-MM`` months; the files of other months are not even listed."""
         version = version or self.version()
-        columns, file_format = version.layout.columns, version.layout.file_format
-        paths = list(map(escape_glob, self.paths(months, version)))
-        if not paths:
-            nulls = [f"CAST(NULL AS {value_type(kind)}) AS `{name}`" for name, kind in columns.items()]
-            return self.spark.range(1).selectExpr(*nulls).where("false")
-        if file_format == "csv":
-            return read_csv(self.spark, paths, columns)
-        return self.spark.read.load(paths, file_format, ddl(columns), mode="FAILFAST")
-
-    def records(self) -> DataFrame:
-        """Each row of a CSV table as the ``line`` that it is in the files."""
-        version = self.version()
-        lines = self._lines(version)
-        has_line_breaks = not lines.where(ends_inside_quotes("line")).isEmpty()
-        return csv_records(self.read(version=version)) if has_line_breaks else lines
+        return read_files(self.spark, version.layout, self.paths(months, version))
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the table's files."""
+        return read_files(self.spark, self.layout, [f"{self.folder.path}/{name}" for name in sorted(files)])
+
+    def files(self, version: Version | None = None) -> set[str]:
+        """The names, within the table, of the files that hold its rows."""
+        return {re.search(_FILE_NAME, address)[1] for address in self.read(version=version).inputFiles()}
+
+    def files_of(self, choose: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Those of the :meth:`files` with a row that ``choose`` keeps."""
+        if not self.paths():
+            return set()
+        chosen = choose(self.read().select("*", "_metadata.file_path")).select("file_path").distinct()
+        return {name for (name,) in chosen.select(F.regexp_extract("file_path", _FILE_NAME, 1)).collect()}
 
     def count(self, version: Version | None = None) -> int:
-        """The number of rows in the files. Text is not parsed, unless a record spans several lines."""
+        """The number of rows in the files."""
         version = version or self.version()
-        if version.layout.file_format == "json":
-            return self._lines(version).count()
-        if version.layout.file_format == "csv":
-            lines, unfinished = self._lines(version).agg(F.count("*"), F.count_if(ends_inside_quotes("line"))).first()
-            if not unfinished:
-                return lines
-        return self.read(version=version).count()
+        return count_files(self.spark, version.layout, self.paths(version=version))
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The months under which the table files these rows."""
-        return {_month_in(str(first_day)) for (first_day,) in rows.select(self._month()).distinct().collect()}
+        first_days = rows.select(month_start(self.layout.month_of)).distinct()
+        return {month_in(str(first_day)) for (first_day,) in first_days.collect()}
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the content, even with no rows."""
-        self._write(rows, keep=lambda month: False, notes=notes)
+        self._write(rows, keep=lambda month, names: [], notes=notes)
 
     def reload(self, rows: DataFrame) -> int:
         """Replace the content and return the rows counted in the new files. An empty load is refused."""
+        return self._write(rows, keep=lambda month, names: [], check=self._checked_count)
 
-        def check(written: Version) -> int:
-            return checked_count(self.count(written), self.layout.name)
+    def stage(self, rows: DataFrame) -> None:
+        """Write the files that :meth:`adopt_staged` loads in the same run. Readers do not see them yet."""
+        with self.folder.new_entry(_STAGED, run_id=self.run_id) as staged:
+            self.save_files(rows, f"{self.folder.path}/{staged}")
 
-        return self._write(rows, keep=lambda month: False, check=check)
+    def adopt_staged(self) -> int:
+        """Like :meth:`reload`, with the files that this run has staged. No row is written again."""
+        before = self.create_if_missing().version()
+        folders = self._folders_of(f"{_STAGED}-{run_token(self.run_id)}")
+        adopted = Version(before.number + 1, self.layout, folders, before.notes)
+        count = self._checked_count(adopted)
+        self._publish(adopted)
+        return count
 
     def append(self, rows: DataFrame, notes: Notes | None = None, instead_of: Collection[str] = ()) -> None:
-        """Add rows of any month to the content, and in the same step drop what the months ``instead_of`` held."""
-        self._write(rows, keep=lambda month: month not in instead_of, notes=notes)
+        """Add rows of any month to the content, and in the same step drop the files ``instead_of``."""
+        dropped = set(instead_of)
+        thinned = {name.rpartition("/")[0] for name in dropped}
+
+        def files_or_whole(name: str) -> list[str]:
+            return [f"{name}/{file}" for file in self.folder.names(f"{name}/part-*")] if name in thinned else [name]
+
+        def keep(month: str, names: list[str]) -> list[str]:
+            return [part for name in names for part in files_or_whole(name) if part not in dropped]
+
+        self._write(rows, keep, notes)
 
     def replace_months(self, rows: DataFrame, months: Collection[str], notes: Notes | None = None) -> None:
         """Replace some months and leave the files of the others alone. A month without rows is emptied."""
@@ -186,64 +185,51 @@ class Table:
             if strays := sorted(set(written.folders) - set(months)):
                 raise ValueError(f"rows of {strays} do not belong to the months being replaced")
 
-        self._write(rows, keep=lambda month: month not in months, notes=notes, check=check)
+        self._write(rows, keep=lambda month, names: [] if month in months else names, notes=notes, check=check)
 
     def compact(self, months: Collection[str] | None = None) -> None:
-        """Rewrite months into files of even size; by default those that appends have spread over several folders.
+        """Rewrite months into files of even size; by default those that appends and merges have spread out.
 
-        Loads do not shuffle, so a task leaves a small file for each month of which it saw a few late records.
         Rows and notes stay the same.
         """
         if months is None:
             months = [month for month, names in self.version().folders.items() if len(names) > 1]
-        if not months:
-            return
-        rows = self.read(months)
-        if self.layout.month_of:
-            self.replace_months(rows.withColumn("month", self._month()).hint("rebalance", "month"), months)
-        else:
-            self.replace_months(rows.hint("rebalance"), months)
+        if months:
+            rows = self.read(months)
+            self.replace_months(rows if self.layout.month_of else rows.hint("rebalance"), months)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of killed jobs that hold no part of the current content."""
+        """Folders and files of earlier versions and of killed jobs that hold no part of the current content."""
         in_use = {name for names in self.version().folders.values() for name in names}
-        unused = []
-        for write in self.folder.names("v[0-9]*-*"):
-            parts = {f"{write}/{name}" for name in self.folder.names(f"{write}/month=*")} or {write}
-            unused += sorted(parts - in_use) if parts & in_use else [write]
-        return [f"{self.folder.path}/{name}" for name in unused]
+        partly_in_use = {name.rsplit("/", depth)[0] for name in in_use for depth in (1, 2)}
+
+        def unused(name: str) -> list[str]:
+            if name in in_use:
+                return []
+            if name not in partly_in_use:
+                return [f"{self.folder.path}/{name}"]
+            return [path for part in self.folder.names(f"{name}/{{month=,part-}}*") for path in unused(f"{name}/{part}")]
+
+        return [path for write in self.folder.names("v[0-9]*-*") for path in unused(write)]
 
     def save_files(self, rows: DataFrame, path: str) -> None:
         """Write rows as this table's files, with its types and widths, without publishing them."""
-        columns = self.layout.columns
-        widths = {name: width for name, kind in columns.items() if (width := text_width(kind))}
-        rows = rows.to(StructType.fromDDL(ddl(columns)))
-        rows = rows.withColumns({name: require_width(name, width) for name, width in widths.items()})
-        if self.layout.month_of:
-            writer = rows.withColumn("month", self._month()).write.partitionBy("month")
-        else:
-            writer = rows.write
-        if self.layout.file_format in ("csv", "json"):
-            codec = self.spark.conf.get(TEXT_CODEC_SETTING, "none")
-            writer = writer.options(compression=codec, maxRecordsPerFile=RECORDS_PER_TEXT_FILE)
-        if self.layout.file_format == "csv":
-            writer = writer.options(**CSV_WRITE_OPTIONS)
-        writer.save(path, self.layout.file_format)
+        write_files(rows, self.layout, path)
 
     def _write(
         self,
         rows: DataFrame,
-        keep: Callable[[str], bool],
+        keep: Callable[[str, list[str]], list[str]],
         notes: Notes | None = None,
         check: Callable[[Version], Any] = lambda written: None,
     ) -> Any:
-        """Write new files and publish them beside the months that ``keep`` selects. Returns what ``check`` does."""
+        """Write new files and publish them beside what ``keep`` leaves of each month. Returns what ``check`` does."""
         before = self.create_if_missing().version()
         number = before.number + 1
-        folders = {month: names for month, names in before.folders.items() if keep(month)}
+        folders = {month: kept for month, names in before.folders.items() if (kept := keep(month, names))}
         if folders and before.layout != self.layout:
             raise ValueError(f"{self.folder.path} was declared differently: {before.layout}")
-        with self.folder.new_entry(f"v{number:08d}") as new_folder:
+        with self.folder.new_entry(f"v{number:08d}", run_id=self.run_id) as new_folder:
             self.save_files(rows, f"{self.folder.path}/{new_folder}")
             written = Version(number, self.layout, self._folders_of(new_folder))
             verdict = check(written)
@@ -252,32 +238,29 @@ class Table:
         self._publish(Version(number, self.layout, folders, {**before.notes, **(notes or {})}))
         return verdict
 
+    def _checked_count(self, version: Version) -> int:
+        return checked_count(self.count(version), self.layout.name)
+
     def _publish(self, version: Version) -> None:
         self.folder.create_json(f"_versions/{version.number:08d}.json", asdict(version))
 
-    def _lines(self, version: Version) -> DataFrame:
-        paths = list(map(escape_glob, self.paths(version=version)))
-        return self.spark.read.schema("line string").text(paths, lineSep="\n")
-
     def _folders_of(self, write: str) -> Folders:
         if not self.layout.month_of:
             return {NO_MONTH: [write]}
-        return {_month_in(name): [f"{write}/{name}"] for name in self.folder.names(f"{write}/month=*")}
-
-    def _month(self) -> Column:
-        return month_start(self.layout.month_of)
+        return {month_in(name): [f"{write}/{name}"] for name in self.folder.names(f"{write}/month=*")}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables, each in a subfolder of its name."""
+    """A folder of tables, each in a subfolder of its name. ``run_id`` names the run that writes them, if any."""
 
     spark: SparkSession
     path: str
+    run_id: str | None = None
 
     def table(self, layout: Layout) -> Table:
         """The table of that layout, whether or not it exists yet."""
-        return Table(self.spark, f"{self.path}/{layout.name}", layout)
+        return Table(self.spark, f"{self.path}/{layout.name}", layout, self.run_id)
 
     def read(self, layout: Layout) -> DataFrame:
         """The current rows of a table."""

@@ -4,6 +4,7 @@ Records come days or months late, so no watermark is set. Each job returns its r
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from landfall.operators.documents import HomeScores, enrich, make_documents
 from landfall.operators.joins import not_stored
 from landfall.operators.star import Dimensions
 from landfall.runtime import staged
-from landfall.schemas import FACT_COLUMNS, MONTHLY_FACT, Layout
+from landfall.schemas import DOCUMENTS, FACT_COLUMNS, MONTHLY_FACT, Layout
 from landfall.sources.tables import Table, Warehouse
 from landfall.streaming.sinks import StreamOptions, append_once, append_to, keep_current, start
 
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 LATE_AFTER_DAYS = 7
 
+# A table and not a plain folder, because a batch and the note that it is stored must appear together.
+STREAMED_DOCUMENTS = replace(DOCUMENTS, name="streamed_documents")
 DISTINCT_FACT = Layout("distinct_fact", FACT_COLUMNS, month_of="arrival_date")
 WEEKLY_TRAFFIC = Layout(
     "weekly_traffic",

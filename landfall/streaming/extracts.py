@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.operators.cleaning import clean, is_clean
 from landfall.runtime import side_by_side, staged
 from landfall.schemas import MONTHLY_FACT, Layout
-from landfall.sources.delimited import DAILY_EXTRACTS, LineFormat, read_lines
+from landfall.sources.delimited import DAILY_EXTRACTS, LineFormat, staged_lines
 from landfall.sources.files import escape_glob
 from landfall.sources.tables import Warehouse
 from landfall.streaming.sinks import StreamOptions, append_once, start
@@ -45,8 +45,8 @@ def load_extract_files(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if paths := [escape_glob(name) for (name,) in batch.collect()]:
-            lines = read_lines(spark, paths).withColumn("export_date", export_date)
-            _load_batch(warehouse, line_format, lines, batch_id)
+            with staged_lines(spark, paths) as lines:
+                _load_batch(warehouse, line_format, lines.withColumn("export_date", export_date), batch_id)
 
     return start(files, write_batch, options)
 

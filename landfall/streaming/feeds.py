@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.documents import DEFAULT_HOME, home_scores
 from landfall.operators.star import Dimensions
-from landfall.schemas import DOCUMENTS
 from landfall.sources.inputs import read_lookups, stream_input
 from landfall.sources.tables import Warehouse
 from landfall.streaming import arrivals, extracts, revisions
@@ -42,7 +41,7 @@ class Feeds:
             self._stream("arrivals"),
             Dimensions.from_lookups(lookups),
             home_scores(lookups.happiness, self.home),
-            self.warehouse.table(DOCUMENTS),
+            self.warehouse.table(arrivals.STREAMED_DOCUMENTS),
             self._options("documents"),
         )
 

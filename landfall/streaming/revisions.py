@@ -1,11 +1,13 @@
 """Jobs on the stream of revisions, which may come twice and in any order."""
 
-from pyspark.sql import DataFrame
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.jobs import merges
-from landfall.operators.versions import CLOSING_PERIOD_MICROS, closed_stays, closing_revisions, open_arrivals
+from landfall.operators.versions import CLOSING_PERIOD_MICROS, closed_stays, closing_revisions, open_arrivals, period_of
 from landfall.runtime import staged
 from landfall.schemas import Layout
 from landfall.sources.tables import Warehouse
@@ -41,7 +43,7 @@ def close_open_stays(
 
     Either side may be delivered at any time, so a stream-stream join could never drop state, nor could it
     split a hot record number. Both sides are kept in a table instead, and each batch is joined with the
-    part of it that lies within the closing period of the batch's own times.
+    closing periods that it touches and their neighbours, so a late row does not pull in the history since.
     """
     arrival_events = open_arrivals(raw).selectExpr("id", "bigint(NULL)", "arrdate", "filed_at")
     events = arrival_events.union(closing_revisions(revisions)).toDF(*STAY_EVENTS.columns)
@@ -50,10 +52,10 @@ def close_open_stays(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with staged(batch.distinct()) as news:
-            earliest, latest = news.selectExpr("min(at)", "max(at)").first()
-            if earliest is None:
+            periods = [period for (period,) in news.select(period_of("at")).distinct().collect()]
+            if not periods:
                 return
-            in_reach = F.col("at").between(earliest - CLOSING_PERIOD_MICROS, latest + CLOSING_PERIOD_MICROS)
+            in_reach = _in_or_beside(periods)
             earlier = seen.read().where(in_reach)
             matches = _matches(news, earlier.union(news)).union(_matches(earlier, news)).distinct()
             unknown = matches.join(closed.read().where(in_reach), ["revision_id", "at", "arrival_date"], "left_anti")
@@ -68,6 +70,14 @@ def read_closed_stays(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(CLOSED_STAYS).drop("at")
 
 
+def _in_or_beside(periods: list[int]) -> Column:
+    """Whether ``at`` is in one of these closing periods or next to one, as ranges that the scan can skip files by."""
+    reached = sorted({period + step for period in periods for step in (-1, 0, 1)})
+    runs = [[period for _, period in run] for _, run in groupby(enumerate(reached), lambda pair: pair[1] - pair[0])]
+    ranges = [(run[0] * CLOSING_PERIOD_MICROS, (run[-1] + 1) * CLOSING_PERIOD_MICROS) for run in runs]
+    return F.expr(" OR ".join(f"at >= {first} AND at < {end}" for first, end in ranges))
+
+
 def _matches(with_arrivals: DataFrame, with_revisions: DataFrame) -> DataFrame:
     opened = with_arrivals.where("revision_id IS NULL")
     closing = with_revisions.where("revision_id IS NOT NULL")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from landfall.schemas import INPUT_TABLES
-from landfall.sources.tables import Table
+from landfall.sources.plain import PlainFolder
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -58,9 +58,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
-def file_text(table: Table) -> str:
-    """All that the current files of a text table hold."""
-    return "".join(file.read_bytes().decode() for folder in table.paths() for file in Path(folder).glob("part-*"))
+def file_text(output: PlainFolder) -> str:
+    """All that the part files anywhere beneath an output folder hold."""
+    return "".join(file.read_bytes().decode() for file in Path(output.path).rglob("part-*"))
 
 
 def physical_plan(result: DataFrame) -> str:

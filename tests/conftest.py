@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from landfall.runtime import BROADCAST_LIMIT_SETTING
 from landfall.sources.tables import Warehouse
-from tests.data import deliver, odd_tables
+from tests.data import deliver, odd_outputs, odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,7 +50,7 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Lookups, but nothing in the tables that grow."""
-    growing = dict.fromkeys(("arrivals", "arrival_revisions", "arrival_lines", "fact_lines"), ())
+    growing = dict.fromkeys(("arrivals", "arrival_revisions", "arrival_lines", "fact_lines", *odd_outputs()), ())
     return deliver(tmp_path_factory.mktemp("empty"), **odd_tables() | growing)
 
 

@@ -246,10 +246,34 @@ def odd_lookup_lines() -> list[dict]:
     ]
 
 
+def odd_outputs() -> dict[str, list[dict]]:
+    """A result table, export and documents that agree in January and have planted faults in the other months."""
+
+    def record(month: int, age: int = 30, duration: int = 5) -> tuple[dict, str, dict]:
+        row = {"id": 1, "age": age, "gender": "", "visa": 'A "B"', "mode": " Air", "duration": duration, "country": "C,D"}
+        day = date(2014, month, 3)
+        return (
+            row | {"arrival_date": day, "arrival_country": 10},
+            f'1,{day},,10,{age},"","A ""B""", Air,,{duration},"C,D",',
+            row | {"arrival_date": f"{day}T00:00:00", "airline": "NA", "region": "NA"},
+        )
+
+    undated = {}, "," * 11, dict.fromkeys(("gender", "visa", "mode", "airline", "country", "region"), "NA")
+    right = [record(1), record(1), undated, *[record(2)] * 3, record(3, 30, 5), record(3, 40, 9)]
+    swapped = [record(3, 30, 9), record(3, 40, 5)]
+    lines = [line for _, line, _ in right[:4] + right[6:]] + ["", "no comma", '1,2014-04-03,"cut']
+    return {
+        "stored_result": [row for row, _, _ in right],
+        "result_lines": numbered("part-0.csv", lines),
+        "stored_documents": [document for _, _, document in right[:6] + swapped + [record(5)]],
+    }
+
+
 def odd_tables() -> dict[str, list[dict]]:
-    """All ten input tables."""
+    """All input tables."""
     first_day, second_day = date(2017, 1, 2), date(2017, 1, 3)
     return LOOKUP_ROWS | {
+        **odd_outputs(),
         "arrivals": odd_arrivals(1200),
         "arrival_revisions": odd_revisions(600),
         "happiness_editions": odd_editions(),

@@ -12,7 +12,7 @@ from landfall.operators.matrices import column_products
 from landfall.operators.names import close_spellings
 from landfall.operators.sampling import stratified_sample
 from landfall.operators.sketches import busiest_routes, distinct_visitors, visitor_sketches
-from landfall.operators.versions import newest_per_id
+from landfall.operators.versions import closed_stays, newest_per_id, possible_closings
 from landfall.operators.visits import connected_components, link_visits
 from landfall.plans import estimates, quality
 from landfall.plans.common_sql import WITH_DOCUMENTS, WITH_FACT
@@ -120,6 +120,23 @@ def test_a_key_may_be_hot_on_either_side_of_a_join_or_on_both(spark, without_bro
     assert_same_rows(spread, plain)
 
 
+def test_a_key_is_hot_by_what_it_would_do_to_a_partition(spark, settings):
+    rows = spark.range(4_000_000).selectExpr("if(id % 2000 < 3, -1, id) AS key")
+    assert hot_keys(rows, "key") == {}
+    settings("spark.sql.shuffle.partitions", "1000")
+    assert list(hot_keys(rows, "key")) == [-1]
+
+
+def test_a_hot_record_number_forms_no_pairs_beyond_neighbouring_periods(spark):
+    def at(days):
+        return f"timestamp_seconds({days} * 86400 + id)"
+
+    opened = spark.range(50_000).selectExpr("7L", "20545D", at(0)).toDF("id", "arrdate", "filed_at")
+    closing = spark.range(50_000).selectExpr("7L", "id", "20550D", at("if(id = 0, 90, if(id % 2 = 0, 181, -2))"))
+    closing = closing.toDF("id", "revision_id", "depdate", "revised_at")
+    assert possible_closings(opened, closing).count() == closed_stays(opened, closing).count() == 50_000
+
+
 def test_the_pairs_of_two_small_sides_are_formed_in_many_tasks(spark):
     left, right = (spark.range(300, numPartitions=1).selectExpr("id % 1 AS key", f"id AS {name}") for name in "ab")
     sizes = [count for _, count in spread_join(left, right, "key").groupBy(F.spark_partition_id()).count().collect()]
@@ -161,9 +178,10 @@ def test_sample_depends_on_the_seed_but_not_on_order_or_partitioning(spark):
     assert draw(rows, 1) == draw(rows.repartition(5).sortWithinPartitions(F.desc("value")), 1) != draw(rows, 2)
 
 
-def test_every_row_is_drawn_equally_often_and_copies_count_separately(spark):
+@pytest.mark.parametrize("bucket_rows", [10, 1])
+def test_every_row_is_drawn_equally_often_and_copies_count_separately(spark, bucket_rows):
     rows = spark.range(4000).selectExpr("id AS stratum", "explode(array(0, 0, 0, 0, 1, 2, 3, 4, 5, 6)) AS value")
-    sample = rows_of(stratified_sample(rows, ["stratum"], 3, seed=0, buckets=4))
+    sample = rows_of(stratified_sample(rows, ["stratum"], 3, seed=0, buckets=4, bucket_rows=bucket_rows))
     drawn = Counter(value for _, value, _ in sample)
     assert [drawn[value] for value in range(7)] == pytest.approx([4800] + [1200] * 6, abs=130)
     without_any_copy = 4000 - len({stratum for stratum, value, _ in sample if value == 0})

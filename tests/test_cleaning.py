@@ -79,3 +79,5 @@ def test_staged_files_have_no_header_and_need_consent_to_be_replaced(spark, tmp_
     with pytest.raises(FileExistsError):
         stage_fact(raw, output)
     assert_same_rows(stage_fact(raw, output, replace=True).read(), clean(raw))
+    replaced = stage_fact(frame(spark, "arrivals", [arrival()] * 2), output, replace=True)
+    assert spark.read.csv(output).count() == len(file_text(replaced).splitlines()) == 2

@@ -4,11 +4,13 @@ import shlex
 import pytest
 
 from landfall import cli, schemas
-from landfall.jobs import incremental, merges, republishing, staging
-from landfall.jobs.publishing import PANELS, send_star
+from landfall.jobs import history, incremental, merges, republishing, staging
+from landfall.jobs.publishing import PANELS
 from landfall.plans import dashboard, maintenance, publishing
-from landfall.plans.common import dimensions_of, fact_of
+from landfall.plans.common import fact_of
 from landfall.sources.database import embedded_database
+from landfall.sources.formats import EmptyTableError
+from landfall.sources.plain import PlainFolder
 from landfall.sources.tables import Table
 from tests import data
 from tests.compare import assert_matches_sql, file_text, rows_of
@@ -45,12 +47,16 @@ def test_monthly_run_from_csv_lookups_in_two_sittings(spark, run, lookup_files,
     assert json.loads(capsys.readouterr().out) == {"immigration_fact": 2}
     run(line)
     assert json.loads(capsys.readouterr().out)["documents"] == 1
-    assert json.loads(file_text(warehouse.table(schemas.DOCUMENTS)))["is_more_happy"] == "True"
+    assert rows_of(spark.read.json(f"{warehouse.path}/documents").select("is_more_happy")) == [("True",)]
     assert rows_of(spark.sql("SELECT country, visa FROM arrivals.result")) == [("Aland ", "Work")]
     run(f"check --warehouse {warehouse.path} --export {tmp_path}/out")
     assert json.loads(capsys.readouterr().out)["result_export"] == 1
-    run(f"files --table {tmp_path}/out")
+    run(f"files --table {warehouse.path}/result")
     assert len(json.loads(capsys.readouterr().out)["current"]) == 1
+    run(f"reconcile --outputs {warehouse.path}/result {tmp_path}/out {warehouse.path}/documents --save {tmp_path}/diff")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/diff")) == [("2016-04", 1, 1, 1, 0, 0, 0, 0, True)]
+    with pytest.raises(EmptyTableError, match="^lost is missing$"):
+        run(f"check-targets --target export {tmp_path}/out --target lost {tmp_path}/lost")
 
 
 def test_the_warehouse_steps_one_by_one(spark, run, lookup_files, warehouse, tmp_path):
@@ -62,12 +68,12 @@ def test_the_warehouse_steps_one_by_one(spark, run, lookup_files, warehouse, tmp
     run(f"load-lookups --files {lookup_files} --report-file report.csv {at}")
     run(f"build-result {at}")
     run(f"export --output {tmp_path}/out {at}")
-    exported = file_text(Table.open(spark, f"{tmp_path}/out"))
+    exported = file_text(PlainFolder(spark, f"{tmp_path}/out", schemas.RESULT_EXPORT))
     assert exported == "1,2015-01-05,2015-01-15,10,42,M,Work,Air,AB,10,Aland ,North\n"
     run(f"publish --home Aland {at}")
     run(f"publish --home Homeland --append {at}")
-    run(f"compact --table {warehouse.path}/documents")
-    assert rows_of(warehouse.read(schemas.DOCUMENTS).select("is_more_happy")) == [("False",), ("True",)]
+    run(f"compact --table {warehouse.path}/result")
+    assert rows_of(spark.read.json(f"{warehouse.path}/documents").select("is_more_happy")) == [("False",), ("True",)]
     run(f"panels --home Aland {at}")
     assert rows_of(warehouse.read(PANELS).where("panel = 'visa'")) == [("2015-01", "visa", "Work", 1, 1.0, 10.0)]
 
@@ -81,10 +87,11 @@ def test_fact_files_may_have_their_own_separator_and_headers(run, warehouse, tmp
 def test_publishing_from_a_database_through_a_connector(spark, run, odd_dir, warehouse, tmp_path):
     options = tmp_path / "options.json"
     options.write_text(json.dumps({"path": f"{tmp_path}/index"}))
+    run(f"monthly-run --arrivals {odd_dir}/arrivals.parquet --lookups {odd_dir} --warehouse {warehouse.path}")
     with embedded_database(spark) as database:
-        send_star(fact_of(spark, odd_dir), dimensions_of(spark, odd_dir), database)
         source = f"--warehouse {warehouse.path} --jdbc-url {database.url}"
-        run(f"publish {source} --connector orc --connector-options {options}")
+        run(f"load-database {source} --connections 2")
+        run(f"publish {source} --range-rows 100 --connector orc --connector-options {options}")
     assert_matches_sql(spark.read.orc(f"{tmp_path}/index"), publishing.DOCUMENTS_SQL, odd_dir)
 
 
@@ -95,15 +102,17 @@ def test_jobs_on_raw_arrivals(spark, run, odd_dir, warehouse, tmp_path):
     loads = ("load-months", "load-months --month 2016-04", "load-morning --run-date 2017-01-01")
     for job in ("quarantine", "upsert", *loads):
         run(f"{job} {source} {at}")
+    run(f"backfill --feed raw --files {odd_dir}/arrivals.parquet {at}")
     clean_rows = fact_of(spark, odd_dir).count()
-    for layout in (schemas.STAGED_FACT, schemas.FACT, schemas.MONTHLY_FACT, incremental.MORNING_FACT):
+    assert PlainFolder(spark, f"{warehouse.path}/staged_fact", schemas.STAGED_FACT).count() == clean_rows
+    for layout in (schemas.FACT, schemas.MONTHLY_FACT, incremental.MORNING_FACT, history.FACT_HISTORY):
         assert warehouse.read(layout).count() == clean_rows
     assert warehouse.read(staging.QUARANTINE).count() == len(data.odd_tables()["arrivals"]) - clean_rows
     assert_matches_sql(warehouse.read(merges.CURRENT_FACT).drop("filed_at"), maintenance.LATEST_FILINGS_SQL, odd_dir)
     run(f"revise {source} --revisions {odd_dir}/arrival_revisions.parquet {at}")
     assert_matches_sql(warehouse.read(merges.TREND_SUMMARY), maintenance.REVISED_SUMMARY_SQL, odd_dir)
     run(f"republish --table {warehouse.path}/fact_by_morning --lookups {odd_dir} {at}")
-    assert_matches_sql(warehouse.read(republishing.MONTHLY_DOCUMENTS), publishing.DOCUMENTS_SQL, odd_dir)
+    assert_matches_sql(republishing.monthly_store(warehouse).read(), publishing.DOCUMENTS_SQL, odd_dir)
     run(f"merge-editions --input {odd_dir} {at}")
     assert_matches_sql(warehouse.read(merges.COUNTRY_HISTORY), maintenance.COUNTRY_HISTORY_SQL, odd_dir)
 

@@ -1,10 +1,12 @@
+import os
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from landfall.jobs import incremental, merges
-from landfall.jobs.republishing import MONTHLY_DOCUMENTS, republish
+from landfall.jobs import history, incremental, merges
+from landfall.jobs.republishing import monthly_store, republish
 from landfall.operators.cleaning import clean
 from landfall.operators.documents import home_scores, make_documents
 from landfall.operators.star import Dimensions
@@ -12,7 +14,9 @@ from landfall.operators.versions import live
 from landfall.plans import maintenance
 from landfall.plans.common import fact_of, raw_of
 from landfall.schemas import FACT_COLUMNS
-from landfall.sources.tables import NO_MONTH, Table
+from landfall.sources.plain import PlainFolder
+from landfall.sources.tables import Table
+from tests import data
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.data import APRIL_1, Stop, arrival, day_number, deliver, frame, lookups, odd_tables, revision, stopping, utc
 
@@ -54,6 +58,17 @@ def test_morning_loads_catch_up_and_pick_up_records_delivered_after_they_were_du
     assert load(9) == load(9) == [(0, None), (0, None), (1, 2), (2, 3), (2, 3), (3, 9), (3, 9), (7, 4)]
 
 
+@pytest.mark.parametrize("age", [0, 3600])
+def test_a_late_file_is_loaded_once_although_it_looks_no_newer(spark, warehouse, tmp_path, age):
+    landing = tmp_path / "landing zone"
+    for number, modified in enumerate([10**9, 10**9 - age]):
+        deliver(landing, arrivals=[arrival(cicid=number), arrival(cicid=9)])
+        os.utime(landing / "arrivals.parquet" / f"part-{number}.parquet", (modified, modified))
+        for _ in range(2):
+            table = incremental.load_morning(raw_of(spark, str(landing)), warehouse, date(2016, 4, 5))
+    assert rows_of(table.read().select("id")) == [(0,), (1,), (9,), (9,)] and table.version().number == 2
+
+
 def test_a_file_that_is_written_again_adds_only_what_is_new_in_it(spark, warehouse, tmp_path):
     records = [arrival(), arrival(), arrival(cicid=None, filed_at=None)]
     for folder, delivered in (("first", records), ("second", [*records, arrival(), arrival(cicid=2)])):
@@ -104,6 +119,18 @@ def test_a_merge_rewrites_only_the_months_it_touches_and_nothing_if_it_stops(spa
     assert table.paths(["2016-06"]) == june
 
 
+def test_one_revision_rewrites_one_file_of_its_month(spark, warehouse, settings):
+    settings("spark.sql.files.maxRecordsPerFile", "10")
+    table = merges.store_revisable_fact(frame(spark, "arrivals", [arrival(cicid=n) for n in range(60)]), warehouse)
+    for number in (25, 45):
+        before = table.files()
+        merges.apply_revisions(frame(spark, "arrival_revisions", [revision(number, cicid=number, i94bir=70)]), table)
+        assert (len(before), len(before - table.files()), len(table.files() - before)) == (6, 1, 1)
+    assert rows_of(table.read().select("id", "age")) == [(n, 70 if n in (25, 45) else 30) for n in range(60)]
+    on_disk = {str(file) for file in Path(table.folder.path).rglob("part-*")}
+    assert on_disk - set(table.unused_folders()) == {f"{table.folder.path}/{name}" for name in table.files()}
+
+
 def test_new_record_numbers_are_added_without_rewriting_their_month(spark, warehouse):
     april = merges.upsert_filings(frame(spark, "arrivals", [arrival()]), warehouse).paths()
     table = merges.upsert_filings(frame(spark, "arrivals", [arrival(cicid=2)] * 2), warehouse)
@@ -117,8 +144,8 @@ def test_documents_follow_changed_months_and_changed_lookups(spark, warehouse):
     def publish(given, home_name="United States"):
         dimensions, home = Dimensions.from_lookups(given), home_scores(given.happiness, home_name)
         months = republish(fact, dimensions, home, warehouse)
-        assert_same_rows(warehouse.read(MONTHLY_DOCUMENTS), make_documents(live(fact.read()), dimensions, home))
-        return [month for month in months if month != NO_MONTH]
+        assert_same_rows(monthly_store(warehouse).read(), make_documents(live(fact.read()), dimensions, home))
+        return months
 
     assert publish(lookups(spark)) == ["2016-04", "2016-05", "2016-06"]
     assert publish(lookups(spark)) == []
@@ -129,6 +156,36 @@ def test_documents_follow_changed_months_and_changed_lookups(spark, warehouse):
     assert publish(relabelled) == publish(relabelled, "Aland") == ["2016-05", "2016-06"]
 
 
+def test_a_month_that_is_rewritten_with_the_same_rows_keeps_its_documents(spark, warehouse, monkeypatch):
+    def publish(*records):
+        fact = incremental.store_by_month(frame(spark, "arrivals", records), warehouse)
+        return republish(fact, Dimensions.from_lookups(lookups(spark)), home_scores(lookups(spark).happiness), warehouse)
+
+    publish(arrival(), arrival(cicid=2), arrival(**MAY))
+    store = Path(monthly_store(warehouse).path)
+    april = set(store.glob("*2016-04*/part-*"))
+    assert publish(arrival(cicid=2), arrival(), arrival(**MAY), arrival(**MAY)) == ["2016-05"]
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(PlainFolder, "replace_months", stopping(PlainFolder.replace_months))
+        publish(arrival(), arrival(cicid=2), arrival(**JUNE))
+    assert publish(arrival(), arrival(cicid=2), arrival(**MAY), arrival(**MAY)) == ["2016-05", "2016-06"]
+    assert april and set(store.glob("*2016-04*/part-*")) == april and spark.read.json(str(store)).count() == 4
+
+
+def test_reloading_one_feed_of_the_history_leaves_the_others_even_after_compaction(spark, warehouse):
+    def extracts(*lines):
+        return frame(spark, "arrival_lines", data.numbered("a.txt", [*data.EXTRACT_HEADERS, *lines]))
+
+    staged = frame(spark, "fact_lines", data.numbered("a.csv", [*data.GOOD_FACT_LINES, "cut"]))
+    raw = frame(spark, "arrivals", [arrival(arrdate=20820, depdate=20821)])
+    table = history.backfill(warehouse, staged=staged, raw=raw, extracts=extracts(*data.GOOD_EXTRACT_LINES))
+    assert rows_of(table.read().groupBy("feed").count()) == [("extracts", 3), ("raw", 1), ("staged", 2)]
+    table.compact()
+    history.backfill(warehouse, extracts=extracts(data.GOOD_EXTRACT_LINES[0]))
+    assert rows_of(table.read().groupBy("feed").count()) == [("extracts", 1), ("raw", 1), ("staged", 2)]
+    assert rows_of(warehouse.read(history.bad_lines_of("staged")).select("file_name", "line_no")) == [("a.csv", 8)]
+
+
 def test_the_summary_catches_up_after_a_stop_and_drops_empty_groups(spark, warehouse, monkeypatch):
     fact = clean(frame(spark, "arrivals", [arrival(), arrival(), arrival(cicid=2, **JUNE)]))
     summary = merges.store_summary(fact, warehouse)

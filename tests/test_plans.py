@@ -5,7 +5,7 @@ import re
 import pytest
 
 from landfall.plans import dashboard, estimates, loading, maintenance, publishing, quality, streams, traffic, wellbeing
-from landfall.sources.tables import EmptyTableError
+from landfall.sources.formats import EmptyTableError
 from tests.compare import assert_matches_sql, physical_plan
 
 STATED_IN_SQL = {
@@ -25,6 +25,7 @@ STATED_IN_SQL = {
     publishing.read_star_from_database: publishing.STAR_TOTALS_SQL,
     publishing.monthly_run: publishing.TARGET_COUNTS_SQL,
     publishing.monthly_run_restart: publishing.OUTPUT_TOTALS_SQL,
+    publishing.publish_from_database: publishing.LOADED_DOCUMENTS_SQL,
     dashboard.gender_share: dashboard.GENDER_SHARE_SQL,
     dashboard.purpose_share: dashboard.PURPOSE_SHARE_SQL,
     dashboard.traffic_by_weekday: dashboard.WEEKDAY_TRAFFIC_SQL,
@@ -46,6 +47,8 @@ STATED_IN_SQL = {
     quality.audit_fact_files: quality.DELIVERY_AUDIT_SQL,
     quality.monthly_mix_drift: quality.MIX_DRIFT_SQL,
     quality.month_completeness: quality.MONTH_COMPLETENESS_SQL,
+    quality.check_stored_targets: quality.TARGET_STATES_SQL,
+    quality.reconcile_outputs: quality.OUTPUT_DIFFERENCES_SQL,
     maintenance.partition_fact_by_month: maintenance.STORED_MONTHS_SQL,
     maintenance.daily_morning_load: maintenance.MORNING_LOADS_SQL,
     maintenance.upsert_fact_by_id: maintenance.LATEST_FILINGS_SQL,
@@ -53,6 +56,8 @@ STATED_IN_SQL = {
     maintenance.preview_revisions: maintenance.REVISION_EFFECTS_SQL,
     maintenance.maintain_trend_summary: maintenance.REVISED_SUMMARY_SQL,
     maintenance.happiness_dim_history: maintenance.COUNTRY_HISTORY_SQL,
+    maintenance.backfill_fact_history: maintenance.YEAR_ON_YEAR_SQL,
+    maintenance.republish_changed_months: maintenance.PUBLICATIONS_SQL,
     traffic.daily_traffic_trend: traffic.DAILY_TREND_SQL,
     traffic.visitors_present_daily: traffic.VISITORS_PRESENT_SQL,
     traffic.visitor_nights_by_month: traffic.VISITOR_NIGHTS_SQL,
@@ -86,6 +91,9 @@ NEED_ROWS = (
     publishing.publish_documents,
     publishing.monthly_run,
     publishing.monthly_run_restart,
+    publishing.publish_from_database,
+    maintenance.backfill_fact_history,
+    maintenance.republish_changed_months,
 )
 
 
@@ -125,7 +133,8 @@ def test_query_without_any_records(spark, empty_dir, query):
 )
 def test_query_with_sides_too_large_to_broadcast(spark, odd_dir, without_broadcasts, query):
     result = query(spark, odd_dir)
-    assert "Broadcast" not in physical_plan(result)
+    # Only the list of hot keys, which the number of partitions bounds, may still be broadcast.
+    assert not re.search(r"BroadcastExchange \(\d+\)\n(?![^\n]*LocalTableScan)", physical_plan(result))
     assert_matches_sql(result, STATED_IN_SQL[query], odd_dir)
 
 

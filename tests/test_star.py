@@ -10,7 +10,8 @@ from landfall.operators.documents import HomeCountryError, HomeScores, home_scor
 from landfall.operators.star import Dimensions, result_rows
 from landfall.schemas import DOCUMENTS, HAPPINESS_DIM, RESULT
 from landfall.sources.connector import ConnectorStore
-from landfall.sources.tables import EmptyTableError
+from landfall.sources.formats import EmptyTableError
+from landfall.sources.plain import PlainFolder
 from tests.compare import file_text, rows_of
 from tests.data import arrival, day_number, frame, lookups, report_row
 
@@ -91,21 +92,31 @@ def test_result_needs_every_dimension(spark, warehouse):
 
 
 def test_export_quotes_only_where_needed_and_replaces_the_earlier_one(spark, dimensions, tmp_path):
-    publishing.export_result(result_rows(fact(spark, arrival()), dimensions), str(tmp_path))
+    publishing.export_result(result_rows(fact(spark, arrival()), dimensions), f"{tmp_path}/export")
     record = arrival(cicid=None, i94res=15, gender="", airline=" A\\ ", i94visa=2)
-    export = publishing.export_result(result_rows(fact(spark, record), dimensions), str(tmp_path))
+    export = publishing.export_result(result_rows(fact(spark, record), dimensions), f"{tmp_path}/export")
     assert file_text(export) == (
         ',2016-04-01,2016-04-06,15,30,"","Rest, mostly",Air, A\\ ,5,"Dun, ""Isle"" of","South\nEast"\n'
     )
+    assert spark.read.csv(export.path, multiLine=True, escape='"').count() == export.count() == 1
+    assert [f"{line}\n" for (line,) in export.records().collect()] == [file_text(export)]
 
 
-def test_documents_are_replaced_unless_appended(spark, warehouse, dimensions):
-    store, arrivals = warehouse.table(DOCUMENTS), fact(spark, arrival(), arrival())
+def test_replacing_sets_aside_whatever_was_in_the_folder(spark, dimensions, tmp_path):
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "notes.txt").write_text("not ours")
+    publishing.export_result(result_rows(fact(spark, arrival()), dimensions), f"{tmp_path}/export")
+    assert [file.read_text() for file in tmp_path.glob("_replaced/export-*/notes.txt")] == ["not ours"]
+    assert spark.read.csv(f"{tmp_path}/export").count() == 1 and not list(tmp_path.glob("_drafts/*"))
+
+
+def test_documents_are_replaced_unless_appended(spark, tmp_path, dimensions):
+    store, arrivals = PlainFolder(spark, f"{tmp_path}/store", DOCUMENTS), fact(spark, arrival(), arrival())
     counts = [publishing.publish_documents(arrivals, dimensions, HOME, store, add) for add in (False, True, False)]
     assert counts == [2, 4, 2]
     with pytest.raises(EmptyTableError):
         publishing.publish_documents(fact(spark, arrival(i94visa=4)), dimensions, HOME, store)
-    assert store.read().count() == 2
+    assert spark.read.json(store.path).count() == len(file_text(store).splitlines()) == 2
 
 
 def test_documents_go_through_any_data_source(spark, dimensions, tmp_path):

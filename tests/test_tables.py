@@ -6,7 +6,8 @@ import pytest
 
 from landfall.runtime import report_frame
 from landfall.schemas import Layout
-from landfall.sources.tables import TEXT_CODEC_SETTING, EmptyTableError, Table
+from landfall.sources.formats import TEXT_CODEC_SETTING, EmptyTableError
+from landfall.sources.tables import Table
 from tests.compare import rows_of
 
 CODES = Layout("codes", {"id": "int", "label": "varchar(3)"})
@@ -85,6 +86,12 @@ def test_months_are_replaced_and_emptied_one_by_one(spark, warehouse):
         table.replace_months(days(spark, APRIL), ["2016-05"])
 
 
+def test_many_tasks_leave_one_file_for_a_small_month(spark, warehouse):
+    table = warehouse.table(DAYS)
+    table.replace(spark.range(400, numPartitions=40).selectExpr("date_add(DATE '2016-04-26', int(id % 10)) AS day"))
+    assert len(table.files()) == 2
+
+
 def test_compaction_keeps_rows_and_notes(spark, warehouse):
     table = warehouse.table(DAYS)
     for batch, dates in enumerate([(APRIL, MAY), (MAY,), ()]):
