@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.models.equations import MAX_LOCAL_ENTRIES, solve
+from landfall.models.equations import solve
 from landfall.models.levels import level_of, with_summed_weights
 from landfall.operators.cleaning import by_air
 from landfall.runtime import checkpoint
@@ -26,9 +26,7 @@ def stay_effects(fact: DataFrame) -> DataFrame:
     return fitted.selectExpr(*factors, "arrivals", "exp(target) AS observed", "exp(effect) AS fitted")
 
 
-def fit_effects(
-    cells: DataFrame, factors: Sequence[str], penalty: float = 0.0, max_local_entries: int = MAX_LOCAL_ENTRIES
-) -> DataFrame:
+def fit_effects(cells: DataFrame, factors: Sequence[str], penalty: float = 0.0) -> DataFrame:
     """The ``effect`` per ``level`` whose sums best explain the ``target`` of cells weighted by ``arrivals``.
 
     A ``penalty`` pulls each effect toward 0 as that many arrivals would. The normal equations are sums over
@@ -41,4 +39,4 @@ def fit_effects(
         .groupBy("level", "other")
         .agg(coefficient.alias("coefficient"), F.expr("sum(arrivals * target) AS total"))
     )
-    return solve(equations, max_local_entries)
+    return solve(equations)

@@ -11,10 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import KeyedLookup
-from landfall.runtime import checkpoint, report_frame, stage
+from landfall.models.levels import level_sums, numbered_levels, value_at
+from landfall.runtime import report_frame
 
-MAX_LOCAL_ENTRIES = 1_000_000
 MAX_STEPS = 20_000
 
 # The share of the first residual's squared size that may be left.
@@ -25,17 +24,12 @@ TOLERANCE = 1e-26
 DAMPING = 1e-12
 
 
-def solve(equations: DataFrame, max_local_entries: int = MAX_LOCAL_ENTRIES) -> DataFrame:
-    """The ``effect`` of each ``level``. Few entries are fetched and solved at once; more take Spark jobs per step."""
-    damped = f"coefficient * if(level = other, 1 + {DAMPING}D, 1) AS coefficient"
-    equations = checkpoint(equations.selectExpr("level", "other", damped, "total"))
-    return (_solve_in_memory if equations.count() <= max_local_entries else _solve_on_spark)(equations)
-
-
-def _solve_in_memory(equations: DataFrame) -> DataFrame:
-    level, other, coefficients, totals = (column.to_numpy() for column in equations.toArrow().sort_by("level").columns)
-    levels, diagonal, residual = (values[level == other] for values in (level, coefficients, totals))
-    rows, columns = np.searchsorted(levels, level), np.searchsorted(levels, other)
+def solve(equations: DataFrame) -> DataFrame:
+    """The ``effect`` of each ``level``. The equations stay on the executors, and a step is one aggregate over them."""
+    damped = F.expr(f"coefficient * if(level = other, 1 + {DAMPING}D, 1)")
+    equations, levels = numbered_levels(equations.withColumn("coefficient", damped), ["level", "other"])
+    own = equations.where("level = other")
+    diagonal, residual = (level_sums(own, "level", F.col(name), len(levels)) for name in ("coefficient", "total"))
     effects, direction, earlier_size = np.zeros(len(levels)), 0, inf
     goal = TOLERANCE * residual @ (residual / diagonal)
     for _ in range(MAX_STEPS):
@@ -43,31 +37,7 @@ def _solve_in_memory(equations: DataFrame) -> DataFrame:
         if size <= goal:
             return report_frame(equations.sparkSession, zip(levels, effects, strict=True), "level long, effect double")
         direction = residual / diagonal + size / earlier_size * direction
-        change = np.bincount(rows, coefficients * direction[columns])
+        change = level_sums(equations, "level", F.col("coefficient") * value_at(direction, "other"), len(levels))
         step, earlier_size = size / (direction @ change), size
         effects, residual = effects + step * direction, residual - step * change
     raise ArithmeticError(f"the effects did not settle within {MAX_STEPS} steps")
-
-
-def _solve_on_spark(equations: DataFrame) -> DataFrame:
-    state = equations.where("level = other").selectExpr(
-        "level", "coefficient AS diagonal", "total AS residual", "0D AS effect", "0D AS direction"
-    )
-    squared_size = "residual * residual / diagonal"
-    goal, earlier_size = TOLERANCE * _total(state, squared_size), inf
-    for _ in range(MAX_STEPS):
-        size = _total(state, squared_size)
-        if size <= goal:
-            return state.select("level", "effect")
-        state = state.withColumn("direction", F.expr("residual / diagonal") + size / earlier_size * F.col("direction"))
-        terms = KeyedLookup(state.selectExpr("level AS other", "direction"), "other", equations).join(equations)
-        changes = terms.groupBy("level").agg(F.expr("sum(coefficient * direction) AS change"))
-        state = stage(state.drop("change").join(changes, "level"))
-        step, earlier_size = size / _total(state, "direction * change"), size
-        state = state.withColumn("effect", F.col("effect") + step * F.col("direction"))
-        state = state.withColumn("residual", F.col("residual") - step * F.col("change"))
-    raise ArithmeticError(f"the effects did not settle within {MAX_STEPS} steps")
-
-
-def _total(rows: DataFrame, term: str) -> float:
-    return rows.selectExpr(f"sum({term})").first()[0]

@@ -1,11 +1,16 @@
 """Models that keep a few weights per level, a level being one value of one categorical column."""
 
+import json
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.runtime import broadcast_if_small
+from landfall.runtime import broadcast_if_small, checkpoint, report_frame
+
+# A fit holds a few numbers per level and sends them to every task. Levels are entries of code lists.
+MAX_LEVELS = 1_000_000
 
 
 def level_of(factor: str) -> Column:
@@ -23,3 +28,28 @@ def with_summed_weights(rows: DataFrame, weights: DataFrame, factors: Sequence[s
         joined = joined.join(own, level_of(factor) == F.col(f"{factor}_level"), "left")
     sums = [" + ".join(f"coalesce({factor}_{name}, 0)" for factor in factors) + f" AS {name}" for name in names]
     return joined.selectExpr(*rows.columns, *sums)
+
+
+def numbered_levels(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[int]]:
+    """The rows, computed once, with the levels in these columns replaced by their places in the list of levels."""
+    rows = checkpoint(rows)
+    levels = sorted(level for (level,) in rows.select(F.explode(F.array(*columns))).distinct().take(MAX_LEVELS + 1))
+    if len(levels) > MAX_LEVELS:
+        raise ValueError(f"a model can have at most {MAX_LEVELS} levels")
+    places = F.broadcast(report_frame(rows.sparkSession, enumerate(levels), "place int, key bigint"))
+    for name in columns:
+        rows = rows.join(places.withColumnRenamed("key", name), name).withColumn(name, F.col("place")).drop("place")
+    return checkpoint(rows), levels
+
+
+def value_at(vector: np.ndarray, place: str) -> Column:
+    """The entry for a row's numbered level in a vector with one entry per level."""
+    return F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")[F.col(place)]
+
+
+def level_sums(rows: DataFrame, place: str, amount: Column, levels: int) -> np.ndarray:
+    """The sum of an amount for each numbered level."""
+    sums = np.zeros(levels)
+    for level, total in rows.groupBy(place).agg(F.sum(amount)).collect():
+        sums[level] = total
+    return sums

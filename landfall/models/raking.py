@@ -1,43 +1,44 @@
 """Weights that make the clean arrivals stand in for the records that cleaning dropped."""
 
-from pyspark.sql import DataFrame
+from math import prod
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.models.levels import level_of, level_sums, numbered_levels, value_at
 from landfall.operators.cleaning import fact_columns, is_clean
 from landfall.operators.counting import group_total
-from landfall.runtime import checkpoint
 
 MARGINS = ("arrival_country", "visa_type", "mode")
-SWEEPS_PER_CHECKPOINT = 5
-MAX_UNSHUFFLED_CELLS = 20_000
 
 
-def raking_weights(raw: DataFrame, sweeps: int = 20, max_unshuffled_cells: int = MAX_UNSHUFFLED_CELLS) -> DataFrame:
+def raking_weights(raw: DataFrame, sweeps: int = 20) -> DataFrame:
     """The weight of a clean arrival per country, purpose and mode, by iterative proportional fitting.
 
     The totals to meet are those of all records, clean or not, whose three codes each occur among the
     clean ones. A sweep rescales the weights to the totals of each margin in turn. Arrivals with the
     same codes share their weight, so the records are read once and the sweeps work on their counts.
+    A weight is the product of one factor per code, and rescaling a margin's factors takes one aggregate.
     """
-    cells = checkpoint(_cells_with_targets(raw)).withColumn("weight", F.lit(1.0))
-    is_tiny = cells.count() <= max_unshuffled_cells
-    for done in range(sweeps):
-        if done % SWEEPS_PER_CHECKPOINT == 0:
-            cells = checkpoint(cells) if done else cells
-            # Shuffling a few thousand counts three times a sweep would take far longer than the sums.
-            cells = cells.coalesce(1) if is_tiny else cells
-        for margin in MARGINS:
-            reached = f"sum(arrivals * weight) OVER (PARTITION BY {margin})"
-            cells = cells.withColumn("weight", F.expr(f"weight * {margin}_target / {reached}"))
-    return cells.select(*MARGINS, "arrivals", "weight")
-
-
-def _cells_with_targets(raw: DataFrame) -> DataFrame:
-    """The combinations of codes among clean arrivals, each with the totals of its three margins."""
+    places = {f"{margin}_level": level_of(margin) for margin in MARGINS}
+    cells, levels = numbered_levels(_population(raw).withColumns(places), list(places))
+    targets = {place: level_sums(cells, place, F.col("records"), len(levels)) for place in places}
+    factors = np.ones(len(levels))
+
+    def weight() -> Column:
+        return prod(value_at(factors, place) for place in places)
+
+    for place, target in [*targets.items()] * sweeps:
+        reached = level_sums(cells, place, F.col("arrivals") * weight(), len(levels))
+        factors[target > 0] *= target[target > 0] / reached[target > 0]
+    return cells.where("arrivals > 0").select(*MARGINS, "arrivals", weight().alias("weight"))
+
+
+def _population(raw: DataFrame) -> DataFrame:
+    """``records`` and clean ``arrivals`` per combination of codes that each occur among clean arrivals."""
     cells = raw.groupBy(*(fact_columns(raw)[margin] for margin in MARGINS)).agg(
         F.count("*").alias("records"), F.count_if(is_clean()).alias("arrivals")
     )
     codes_occur = F.least(*map(group_total, MARGINS)) > 0
-    population = cells.withColumn("counted", codes_occur).where("counted")
-    targets = {f"{margin}_target": group_total(margin, of="records") for margin in MARGINS}
-    return population.withColumns(targets).where("arrivals > 0").drop("records", "counted")
+    return cells.withColumn("counted", codes_occur).where("counted").drop("counted")

@@ -50,8 +50,8 @@ def test_raking(spark, data_dir):
     assert_same_rows(estimates.rake_cleaning_weights(spark, data_dir), raked_row_by_row(data_dir, 20))
 
 
-def test_raking_with_too_many_cells_for_one_task(spark, odd_dir):
-    weights = raking.raking_weights(raw_of(spark, odd_dir), sweeps=7, max_unshuffled_cells=0)
+def test_raking_with_fewer_sweeps(spark, odd_dir):
+    weights = raking.raking_weights(raw_of(spark, odd_dir), sweeps=7)
     assert_same_rows(weights, raked_row_by_row(odd_dir, 7))
 
 
@@ -67,11 +67,10 @@ def test_stay_effects(spark, data_dir):
 
 
 @pytest.mark.parametrize("penalty", [0.0, 500.0])
-@pytest.mark.parametrize("max_local_entries", [effects.MAX_LOCAL_ENTRIES, 0])
-def test_effects_are_the_ridge_fit_wherever_the_equations_are_kept(spark, odd_dir, penalty, max_local_entries):
+def test_effects_are_the_ridge_fit(spark, odd_dir, penalty):
     factors = ["arrival_country", "airline"]
     cells = effects.log_stay_cells(fact_of(spark, odd_dir), factors)
-    fit = with_summed_weights(cells, effects.fit_effects(cells, factors, penalty, max_local_entries), factors)
+    fit = with_summed_weights(cells, effects.fit_effects(cells, factors, penalty), factors)
     rows = fit.toArrow().to_pandas()
     design = pd.get_dummies(rows[factors].map(repr)).to_numpy(float)
     weighted = design.T * rows.arrivals.to_numpy()
