@@ -1,28 +1,32 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
 from array import array
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from landfall.llm.arrays import flat_bytes, split_words
+from landfall.llm.arrays import flat_bytes, from_flat_bytes, split_words
 
 TOKEN_SLAB_BYTES = 2 << 20
 TEXTS_PER_CALL = 512
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 40
 
+LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
+IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer file that every executor can open at ``path``. No special tokens are added.
 
-    ``by_word`` promises that the tokenizer drops white space and never looks across it. Each distinct word is
-    then encoded once and remembered, which gives the same ids several times faster.
+    ``by_word`` promises that the tokenizer drops white space and encodes each run of letters on its own. Each distinct
+    word is then encoded once and remembered, which gives the same ids several times faster.
     """
 
     path: str
@@ -31,7 +35,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and where each text begins, followed by the end of the last."""
         if self.by_word:
-            words, rows = split_words(texts)
+            words, rows = split_words(_detach_stops(texts))
             distinct = words.dictionary_encode()
             packed = _loaded(self.path).encode_words(distinct.dictionary).take(distinct.indices)
             firsts = np.searchsorted(rows, np.arange(len(texts) + 1))
@@ -42,6 +46,14 @@ class Encoder:
         return data.view(np.uint32), bounds[firsts] // 4
 
 
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a full stop or comma, so that a word is not met anew with each of them."""
+    data, bounds = flat_bytes(texts)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[IS_ASCII_LETTER[data[stops - 1]]]
+    return from_flat_bytes(np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds), pa.large_string())
+
+
 class _LoadedTokenizer:
     """A tokenizer and the words it has met. Ids are held as bytes, four for each."""
 
@@ -53,6 +65,12 @@ class _LoadedTokenizer:
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
 
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the normaliser and the pre-tokenizer make of each Latin letter that stays a letter."""
+        normalise, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): split(normalise(letter))[0][0] for letter in LATIN_LETTERS if normalise(letter).isalpha()}
+
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         encode = self._tokenizer.encode_batch_fast
         return [
@@ -65,7 +83,7 @@ class _LoadedTokenizer:
         words = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, words))
         new = [place for place, found in enumerate(ids) if found is None]
-        for place, encoded in zip(new, self.encode_texts([words[place].decode() for place in new]), strict=True):
+        for place, encoded in zip(new, self._encode_new([words[place].decode() for place in new]), strict=True):
             ids[place] = encoded
             if len(words[place]) <= LONGEST_REMEMBERED_WORD:
                 self._known[words[place]] = encoded
@@ -75,6 +93,16 @@ class _LoadedTokenizer:
                 self._known.popitem()
         return pa.array(ids, pa.large_binary())
 
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        """A word of Latin letters goes straight to the model, which spares most of the cost of a call."""
+        spellings, tokenize = self._spellings, self._tokenizer.model.tokenize
+        is_plain = list(map(re.compile(f"[{''.join(map(chr, spellings))}]+").fullmatch, words))
+        others = iter(self.encode_texts([word for word, plain in zip(words, is_plain, strict=True) if not plain]))
+        return [
+            array("I", [token.id for token in tokenize(word.translate(spellings))]).tobytes() if plain else next(others)
+            for word, plain in zip(words, is_plain, strict=True)
+        ]
+
 
 @lru_cache(maxsize=1)
 def _loaded(path: str) -> _LoadedTokenizer:

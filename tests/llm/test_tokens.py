@@ -16,7 +16,7 @@ from landfall.llm.token_counts import length_histogram, length_profile, quantile
 from tests.llm.corpora import documents_of, odd_rows, prose, stored_rows, tuples
 
 load_tokenizer = cache(Tokenizer.from_file)
-FRAGMENTS = [" ", "\n", "\x0b", "\x1c", " ", "́", "'s", "Σ", "<|endoftext|>", "word"]
+FRAGMENTS = [" ", "\n", "\x0b", "\x1c", " ", "́", "'s", "Σ", "<|endoftext|>", "word", ".", ",", "İ", "Éß"]
 
 
 def plain_ids(text, encoder=None):
@@ -62,6 +62,11 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(parts):
     assert encoded(queries.word_encoder(), texts) == [plain_ids(text) for text in texts]
 
 
+def test_every_pair_of_latin_letters_is_spelled_as_the_tokenizer_does():
+    texts = [" ".join(first + second for second in tokens.LATIN_LETTERS) for first in tokens.LATIN_LETTERS]
+    assert encoded(queries.word_encoder(), texts) == [plain_ids(text) for text in texts]
+
+
 def test_forgetting_words_changes_no_ids(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)
     for text in [prose(seed, 100) for seed in range(4)]:
@@ -69,7 +74,8 @@ def test_forgetting_words_changes_no_ids(monkeypatch):
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
-    encoder, texts = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), ["", " a  b\n", "é"]
+    encoder = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["", " a  b\n", "é"]
     assert encoded(encoder, texts) == [plain_ids(text, encoder) for text in texts]
 
 
@@ -79,9 +85,9 @@ def test_the_plan_fills_sequences_as_best_fit_decreasing_does(seed):
     lengths = draw.choices(draw.sample(range(1, 41), draw.randint(1, 30)), k=400)
     plan = plan_best_fit(Counter(lengths), 40)
     slots = [
-        (run.first_sequence + rank // run.per_sequence, run.first_offset + rank % run.per_sequence * run.length, run.length)
-        for run in plan
-        for rank in range(run.count)
+        (first_sequence + rank // per_sequence, first_offset + rank % per_sequence * length, length)
+        for length, _, count, first_sequence, per_sequence, first_offset in plan
+        for rank in range(count)
     ]
     assert Counter(length for *_, length in slots) == Counter(lengths)
     assert gapless_loads(slots) == best_fit_loads(lengths, 40)
