@@ -55,8 +55,8 @@ OPTIONS = {
     "--jdbc-properties": {"type": Path, "help": "JSON file with the connection's user, password and so on"},
     "--connections": {"type": int, "default": Database.connections, "help": "most connections per table (%(default)s)"},
     "--range-rows": {"type": int, "default": Database.range_rows, "help": "rows to fetch per query (%(default)s)"},
-    "--target": {"action": "append", "nargs": 2, "required": True, "metavar": ("NAME", "LOCATION"), "help": "repeatable"},
-    "--outputs": {"nargs": 3, "required": True, "metavar": ("RESULT", "EXPORT", "DOCUMENTS"), "help": "their locations"},
+    "--target": {"action": "append", "nargs": 2, "required": True, "help": "a name and a location; may be repeated"},
+    "--outputs": {"nargs": 3, "required": True, "help": "locations of the result table, the export and the documents"},
     "--feed": {"required": True, "choices": list(history.FEEDS), "help": "which feed the files are"},
     "--connector": {"help": "append the documents through this Spark data source instead"},
     "--connector-options": {"type": Path, "help": "JSON file with that data source's options"},
@@ -144,7 +144,8 @@ def _monthly_run(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Fail unless every target of the monthly run has rows and the published outputs agree."""
     outputs = Outputs.under(spark, args.warehouse, args.export, args.documents)
-    print(json.dumps({row.target: row.row_count for row in checks.check_targets(spark, outputs.targets(), True).collect()}))
+    counts = checks.check_targets(spark, outputs.targets(), gate=True).drop("status")
+    print(json.dumps(dict(counts.collect())))
     checks.require_agreement(spark, *(output.folder.path for output in outputs.published()))
 
 

@@ -1,8 +1,9 @@
 """Keeping the documents in step with a fact table that morning loads, merges or streams keep changing."""
 
-import hashlib
 import logging
+from collections.abc import Collection
 from dataclasses import replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def republish(fact: Table, dimensions: Dimensions, home: HomeScores, warehouse:
     last = records.last_name("*.json")
     before = records.read_json(last) if last else {"number": 0, "lookups": None, "files": {}, "rows": {}}
 
-    files = {month: hashlib.sha256(repr([fact.folder.path, *names]).encode()).hexdigest() for month, names in source.folders.items()}
+    files = {month: sha256(repr(fact.paths([month], source)).encode()).hexdigest() for month in source.folders}
     untouched = {month for month in files if files[month] == before["files"].get(month)}
     rows = {month: content for month, content in before["rows"].items() if month in untouched}
     rows |= _monthly_fingerprints(_current_rows(fact, source, files.keys() - untouched))
@@ -65,7 +66,7 @@ def republish(fact: Table, dimensions: Dimensions, home: HomeScores, warehouse:
     return months
 
 
-def _current_rows(fact: Table, version: Version, months: set[str] | list[str]) -> DataFrame:
+def _current_rows(fact: Table, version: Version, months: Collection[str]) -> DataFrame:
     rows = fact.read(months, version)
     return live(rows) if "removed" in rows.columns else rows
 

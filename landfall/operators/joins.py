@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.counting import with_share
-from landfall.runtime import fits_broadcast, report_frame
+from landfall.runtime import fits_broadcast
 
 SAMPLE_FRACTION = 0.01
 MIN_HOT_SAMPLES = 20
@@ -59,16 +59,13 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
 
 def _salt(spread: DataFrame, copied: DataFrame, key: str, hot: dict, name: str) -> tuple[DataFrame, DataFrame]:
     """Add a column to join on: a hot or null key gets one of many values in ``spread``, a hot one all in ``copied``."""
-    counts = F.broadcast(report_frame(spread.sparkSession, hot.items(), f"{key} {dict(spread.dtypes)[key]}, {name} int"))
-    salts = F.coalesce(name, F.lit(1))
+    counts = F.map_from_arrays(F.lit(list(hot)).cast(f"array<{dict(spread.dtypes)[key]}>"), F.lit(list(hot.values())))
+    salts = F.when(F.col(key).isin(list(hot)), counts[F.col(key)]).otherwise(1)
     # Copies differ in nothing but the task that reads them, and that is the same after a retry.
     spin = F.hash(*spread.columns).cast("bigint") + F.spark_partition_id()
     one_salt = F.pmod(spin, F.when(F.isnull(key), SALTS_PER_TASK * _tasks(spread)).otherwise(salts)).cast("int")
     all_salts = F.explode(F.sequence(F.lit(0), salts - 1))
-    return (
-        spread.join(counts, key, "left").withColumn(name, one_salt),
-        copied.join(counts, key, "left").withColumn(name, all_salts),
-    )
+    return spread.withColumn(name, one_salt), copied.withColumn(name, all_salts)
 
 
 def _tasks(rows: DataFrame) -> int:

@@ -33,7 +33,8 @@ def reconcile(result: DataFrame, lines: DataFrame, documents: DataFrame) -> Data
     both = export.toDF("arrival_month", "result_rows", "export_rows", *faults[:2]).unionByName(
         store.drop("expected").toDF("arrival_month", "documents", *faults[2:]), allowMissingColumns=True
     )
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("result_rows", "export_rows", "documents", *faults)]
+    counts = ("result_rows", "export_rows", "documents")
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*counts, *faults)]
     return both.groupBy("arrival_month").agg(*sums).withColumn("agree", F.greatest(*faults) == 0)
 
 

@@ -220,7 +220,8 @@ WITH records(output, day, content, expected, found) AS (
     SELECT 'export', arrival_date::VARCHAR, {EXPORTED_LINE}, 1, 0 FROM stored_result
     UNION ALL SELECT 'export', string_split(line, ',')[2], line, 0, 1 FROM result_lines
     UNION ALL SELECT 'store', arrival_date::VARCHAR, json_array({_AS_DOCUMENT})::VARCHAR, 1, 0 FROM stored_result
-    UNION ALL SELECT 'store', arrival_date, json_array({", ".join(SHARED_FIELDS)})::VARCHAR, 0, 1 FROM stored_documents),
+    UNION ALL SELECT 'store', arrival_date, json_array({", ".join(SHARED_FIELDS)})::VARCHAR, 0, 1
+    FROM stored_documents),
 counts AS (
     SELECT nullif(regexp_extract(day, '^[0-9]{{4}}-[0-9]{{2}}'), '') AS arrival_month, content,
         output = 'export' AS is_line, sum(expected) AS expected, sum(found) AS found

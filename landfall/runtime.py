@@ -1,12 +1,16 @@
 """Where intermediate results are kept, when a join side may be broadcast, and concurrent actions."""
 
 import atexit
+import io
 import re
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from importlib import resources
 from typing import TypeVar
 
 import pyarrow as pa
@@ -67,6 +71,23 @@ def _scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/landfall"
 
 
+@cache
+def send_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed on their machines."""
+    package, content = __package__, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        entries = [(package, resources.files(package))]
+        for name, entry in entries:
+            if entry.is_dir():
+                entries += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    scratch = Folder(spark, _scratch_folder(spark))
+    with scratch.entry_until_exit(package) as name:
+        scratch.create(f"{name}/{name}.zip", content.getvalue())
+    spark.sparkContext.addPyFile(scratch.uri(f"{name}/{name}.zip"))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute an aggregate once, so that its several uses do not each scan the input again."""
     shared_folder(rows.sparkSession)

@@ -72,11 +72,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
-        """Add a JSON file that appears whole or not at all. Fails if the name is taken."""
+        """Like :meth:`create`, for a JSON file."""
+        self.create(name, json.dumps(content, indent=1).encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Add a small file that appears whole or not at all. Fails if the name is taken."""
         with self.new_entry(".draft") as draft:
             stream = self._system.create(self._at(draft), False)
             try:
-                stream.write(json.dumps(content, indent=1).encode())
+                stream.write(content)
             finally:
                 stream.close()
             self.rename(draft, name)

@@ -208,7 +208,8 @@ class Table:
                 return []
             if name not in partly_in_use:
                 return [f"{self.folder.path}/{name}"]
-            return [path for part in self.folder.names(f"{name}/{{month=,part-}}*") for path in unused(f"{name}/{part}")]
+            parts = self.folder.names(f"{name}/{{month=,part-}}*")
+            return [path for part in parts for path in unused(f"{name}/{part}")]
 
         return [path for write in self.folder.names("v[0-9]*-*") for path in unused(write)]
 

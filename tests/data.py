@@ -250,12 +250,12 @@ def odd_outputs() -> dict[str, list[dict]]:
     """A result table, export and documents that agree in January and have planted faults in the other months."""
 
     def record(month: int, age: int = 30, duration: int = 5) -> tuple[dict, str, dict]:
-        row = {"id": 1, "age": age, "gender": "", "visa": 'A "B"', "mode": " Air", "duration": duration, "country": "C,D"}
+        row = {"id": 1, "age": age, "gender": "", "visa": 'A "B"', "mode": " Air", "duration": duration}
         day = date(2014, month, 3)
         return (
-            row | {"arrival_date": day, "arrival_country": 10},
+            row | {"arrival_date": day, "arrival_country": 10, "country": "C,D"},
             f'1,{day},,10,{age},"","A ""B""", Air,,{duration},"C,D",',
-            row | {"arrival_date": f"{day}T00:00:00", "airline": "NA", "region": "NA"},
+            row | {"arrival_date": f"{day}T00:00:00", "airline": "NA", "country": "C,D", "region": "NA"},
         )
 
     undated = {}, "," * 11, dict.fromkeys(("gender", "visa", "mode", "airline", "country", "region"), "NA")

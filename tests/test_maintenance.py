@@ -159,7 +159,8 @@ def test_documents_follow_changed_months_and_changed_lookups(spark, warehouse):
 def test_a_month_that_is_rewritten_with_the_same_rows_keeps_its_documents(spark, warehouse, monkeypatch):
     def publish(*records):
         fact = incremental.store_by_month(frame(spark, "arrivals", records), warehouse)
-        return republish(fact, Dimensions.from_lookups(lookups(spark)), home_scores(lookups(spark).happiness), warehouse)
+        given = lookups(spark)
+        return republish(fact, Dimensions.from_lookups(given), home_scores(given.happiness), warehouse)
 
     publish(arrival(), arrival(cicid=2), arrival(**MAY))
     store = Path(monthly_store(warehouse).path)
