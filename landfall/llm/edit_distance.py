@@ -1,7 +1,6 @@
 """Banded bit-parallel edit distance, as an expression of built-in functions."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,8 +81,9 @@ def _walk_band(longer: Column, shorter: Column, limit: int) -> Column:
             distance = before["distance"] + 1 - F.getbit(level, limit + surplus)
             return state(column + 1, next_rises, shifted.bitwiseAND(grows), distance)
 
-        bits = [F.when(F.get(longer, column + (bit - limit)) == character, 1 << bit).otherwise(0) for bit in range(width)]
-        level = _let(reduce(lambda some, more: some + more, bits).cast("bigint"), level_with_diagonal)
+        in_band = [F.get(longer, column + (bit - limit)) for bit in range(width)]
+        matches = sum(F.when(other == character, 1 << bit).otherwise(0) for bit, other in enumerate(in_band))
+        level = _let(matches.cast("bigint"), level_with_diagonal)
         return F.when(before["distance"] > limit, before).otherwise(_let(level, after))
 
     first = state(F.lit(0), F.lit(band - above_matrix).cast("bigint"), F.lit(above_matrix).cast("bigint"), surplus)

@@ -20,6 +20,7 @@ from landfall.llm.components import Forest, connected_components
 from landfall.llm.corpus import one_per_id
 from landfall.llm.scratch import Scratch, lasting_table
 from landfall.llm.tiles import deal_into_blocks, gather_tiles
+from landfall.runtime import send_package
 
 BUCKET_ROWS = 128
 BLOCK_ROWS = 512
@@ -66,6 +67,7 @@ def embedding_groups(
     vectors of different lengths. Rows without an id are left out, and rows that share one count once, with the
     greatest vector. Other columns are ignored, and no vectors give no rows. Equal vectors are searched once.
     """
+    send_package(embeddings.sparkSession)
     rows = one_per_id(embeddings.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id", "embedding")
     is_finite = F.forall("embedding", lambda part: F.coalesce(F.abs(part) < float("inf"), F.lit(False)))
     is_usable = is_finite & F.exists("embedding", lambda part: part != 0)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import counting_up, flat_bytes, from_flat_bytes, in_slabs
 from landfall.llm.corpus import identified_texts
 from landfall.llm.scratch import Scratch, lasting_table
+from landfall.runtime import send_package
 
 CHUNK_BYTES = 1 << 16
 COPIES_PER_LANE = 128
@@ -61,6 +62,7 @@ def fingerprints(
 
     A document's first chunk is hashed where it is read. Only the further chunks of long ones are dealt out.
     """
+    send_package(texts.sparkSession)
     schema = "doc_id bigint, offset bigint, n_bytes bigint, shares array<bigint>, bytes binary"
 
     def hash_first_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -158,11 +158,11 @@ def _links(distinct: DataFrame, texts: DataFrame, max_edits: int, block_rows: in
 
 def _parities(line: Column) -> Column:
     """For 64 classes of characters, whether the line has an odd number of them. An edit changes at most two."""
-    return F.aggregate(
-        characters(line),
-        F.lit(0).cast("bigint"),
-        lambda bits, character: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(character))),
-    )
+
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(character)))
+
+    return F.aggregate(characters(line), F.lit(0).cast("bigint"), flip)
 
 
 def _are_similar(one: Column, other: Column, max_edits: int) -> Column:

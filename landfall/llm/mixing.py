@@ -55,9 +55,9 @@ def mix(
         )
         ordered = with_totals_before(ranked, ["source"], ["pareto_rank", "doc_id", "size"], scratch, words_before=size)
         is_drawn = (inclusion > 0) & (F.col("words_before") + size / 2 < sample_words)
-        copies = whole_copies + is_drawn.cast("int")
-        taken = (copies * size).alias("taken")
-        return lasting_table(ordered.select("doc_id", size, source_size, target, taken, "source", copies.alias("copies")))
+        mixed = ordered.withColumn("copies", whole_copies + is_drawn.cast("int"))
+        taken = (F.col("copies") * size).alias("taken")
+        return lasting_table(mixed.select("doc_id", size, source_size, target, taken, "source", "copies"))
 
 
 def repeat_documents(documents: DataFrame, mixed: DataFrame) -> DataFrame:

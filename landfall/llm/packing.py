@@ -18,7 +18,7 @@ from landfall.llm.corpus import whole_text
 from landfall.llm.ranking import with_totals_before
 from landfall.llm.scratch import Scratch, lasting_table
 from landfall.llm.tokens import TOKEN_SLAB_BYTES, Encoder
-from landfall.runtime import broadcast_if_small, report_frame
+from landfall.runtime import broadcast_if_small, report_frame, send_package
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -60,6 +60,7 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int, end_i
                 }
             )
 
+    send_package(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, PIECES)
 

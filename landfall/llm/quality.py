@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import flat_bytes, run_starts, slabs, split_words
 from landfall.llm.corpus import training_texts, whole_text
+from landfall.runtime import send_package
 
 MAX_TRAINING_ROWS = 100_000
 SHORT_WORD_BYTES = 3
@@ -79,7 +80,8 @@ class QualityModel:
         classes = [points[~is_good], points[is_good]]
         priors = [(len(members) + 1) / (len(points) + 2) for members in classes]
         if min(map(len, classes)) == 0:
-            return cls(*(ClassDensity.of(np.zeros(points.shape[1]), np.eye(points.shape[1]), prior) for prior in priors))
+            mean, covariance = np.zeros(points.shape[1]), np.eye(points.shape[1])
+            return cls(*(ClassDensity.of(mean, covariance, prior) for prior in priors))
         own = [np.cov(members, rowvar=False, bias=True) for members in classes]
         pooled = np.average(own, axis=0, weights=priors)
         diagonal = np.diag(np.maximum(points.var(axis=0), LEAST_VARIANCE))
@@ -91,15 +93,6 @@ class QualityModel:
         log_odds = self.good.log_density(points) - self.poor.log_density(points)
         return np.exp(-np.logaddexp(0, -log_odds))
 
-    def score(self) -> Column:
-        """The probability that the column ``text`` is a good document."""
-
-        @F.arrow_udf("double")
-        def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(self.probabilities(text_statistics(texts)))
-
-        return quality_score(whole_text())
-
 
 def fit_quality(
     documents: DataFrame,
@@ -118,6 +111,7 @@ def fit_quality(
     def statistics(texts: pa.Array) -> pa.Array:
         return pa.array(list(text_statistics(texts)), pa.list_(pa.float64()))
 
+    send_package(documents.sparkSession)
     training = training_texts(documents, labels, label, max_rows)
     rows = training.select("doc_id", "label", statistics("text").alias("point")).toArrow().sort_by("doc_id")
     points = pc.list_flatten(rows["point"]).to_numpy().reshape(-1, len(STATISTICS))
@@ -130,13 +124,22 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     Every row is scored on its whole text, also a repeated one or one without an id. A missing text is empty and
     has all statistics zero. Other columns are ignored, and no documents give no rows.
     """
-    scored = documents.select("doc_id", model.score().alias("score"))
+    scored = documents.select("doc_id", _score(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that :func:`score_quality` predicts to be good, with all their columns."""
-    return documents.where(model.score() >= 0.5)
+    return documents.where(_score(documents, model) >= 0.5)
+
+
+def _score(documents: DataFrame, model: QualityModel) -> Column:
+    @F.arrow_udf("double")
+    def quality_score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probabilities(text_statistics(texts)))
+
+    send_package(documents.sparkSession)
+    return quality_score(whole_text())
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:

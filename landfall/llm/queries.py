@@ -11,7 +11,7 @@ from landfall.llm.exact_dedup import exact_duplicates
 from landfall.llm.line_dedup import remove_repeated_lines
 from landfall.llm.mixing import mix
 from landfall.llm.packing import cut_into_pieces, pack
-from landfall.llm.quality import fit_quality, score_quality
+from landfall.llm.quality import QualityModel, fit_quality, score_quality
 from landfall.llm.simhash import simhash_groups
 from landfall.llm.substring_dedup import remove_repeats
 from landfall.llm.token_counts import length_histogram, length_profile
@@ -35,6 +35,11 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier that the labelled documents of an input folder give."""
+    return fit_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+
+
 def word_encoder(tokenizer_dir: str | None = None) -> Encoder:
     """The production tokenizer, from the given folder or from the one that ``TOKENIZER_DIR`` names."""
     return Encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), by_word=True)
@@ -48,8 +53,7 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, and whether its label was kept from the model."""
-    documents = read_table(spark, data_dir, "documents")
-    scored = score_quality(documents, fit_quality(documents, training_labels(spark, data_dir)))
+    scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 

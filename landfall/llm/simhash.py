@@ -23,6 +23,7 @@ from landfall.llm.components import Forest, connected_components
 from landfall.llm.corpus import identified_texts
 from landfall.llm.scratch import Scratch, lasting_table
 from landfall.llm.tiles import deal_into_blocks, gather_tiles
+from landfall.runtime import send_package
 
 SEGMENTS = 2
 SEGMENT_BITS = 32
@@ -45,6 +46,7 @@ def simhash_groups(
         for slab in in_slabs(batches, "text"):
             yield slab.select(["doc_id"]).append_column("fingerprint", fingerprints(slab["text"], shingle_words, seed))
 
+    send_package(documents.sparkSession)
     with Scratch() as scratch:
         prints = scratch.table(identified_texts(documents).mapInArrow(hash_texts, "doc_id bigint, fingerprint bigint"))
         distinct = scratch.table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
@@ -85,6 +87,7 @@ def fingerprints(texts: pa.Array, shingle_words: int, seed: int) -> np.ndarray:
 
 def spanning_links(prints: DataFrame, max_distance: int, scratch: Scratch, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Pairs of ``id`` and ``other`` that connect exactly what all pairs within ``max_distance`` bits would connect."""
+    send_package(prints.sparkSession)
     shards = max(2 * prints.count() / shard_rows, 4 * prints.sparkSession.sparkContext.defaultParallelism)
     shard_bits = min(math.ceil(math.log2(shards)), SEGMENT_BITS)
     routes = [

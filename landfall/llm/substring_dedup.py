@@ -31,6 +31,7 @@ from landfall.llm.arrays import (
 from landfall.llm.corpus import identified_texts
 from landfall.llm.scratch import Scratch, lasting_table
 from landfall.llm.suffix_array import permuted_common_prefixes, suffix_array
+from landfall.runtime import send_package
 
 ANCHOR_SHARE = 0.4
 WINDOWS_PER_RUN = 256
@@ -57,6 +58,7 @@ def remove_repeats(documents: DataFrame, window: int = 100, runs_per_group: int
     """
     if window < 1 or runs_per_group < 4:
         raise ValueError("a window needs at least one byte, and a group room for four runs")
+    send_package(documents.sparkSession)
     texts = identified_texts(documents).select("doc_id", F.col("text").cast("binary").alias("bytes"))
     with Scratch() as scratch:
         undecided, anchor_bytes = texts.withColumn("base", F.lit(0).cast("bigint")), max(int(window * ANCHOR_SHARE), 1)

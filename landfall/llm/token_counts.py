@@ -12,6 +12,7 @@ from landfall.llm.corpus import whole_text
 from landfall.llm.ranking import with_totals_before
 from landfall.llm.scratch import Scratch, lasting_table
 from landfall.llm.tokens import TOKEN_SLAB_BYTES, Encoder
+from landfall.runtime import send_package
 
 
 def length_histogram(documents: DataFrame, encoder: Encoder) -> DataFrame:
@@ -22,6 +23,7 @@ def length_histogram(documents: DataFrame, encoder: Encoder) -> DataFrame:
             _, bounds = encoder.encode(slab["text"])
             yield pa.record_batch({"length": np.diff(bounds)})
 
+    send_package(documents.sparkSession)
     texts = documents.select(F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(lengths, "length bigint").groupBy("length").agg(F.count("*").alias("n_documents"))
 
@@ -35,7 +37,8 @@ def length_profile(histogram: DataFrame) -> DataFrame:
     length, count, longer = F.col("length"), F.col("n_documents"), F.col("documents_longer")
     with Scratch() as scratch:
         histogram = scratch.table(histogram.select(length, count))
-        documents, tokens = (F.lit(total).cast("bigint") for total in histogram.agg(F.sum(count), F.sum(length * count)).first())
+        totals = histogram.agg(F.sum(count), F.sum(length * count)).first()
+        documents, tokens = (F.lit(total).cast("bigint") for total in totals)
         summed = with_totals_before(
             histogram, [], [length.desc()], scratch, documents_longer=count, tokens_longer=length * count
         )

@@ -18,6 +18,7 @@ from landfall.llm.arrays import flat_bytes, from_flat_bytes, in_slabs, run_start
 from landfall.llm.corpus import training_texts, whole_text
 from landfall.llm.ordinal import SparseMatrix, fit_cumulative_link, sigmoid
 from landfall.llm.scratch import Scratch
+from landfall.runtime import send_package
 
 MAX_TRAINING_ROWS = 30_000
 MAX_TERMS = 500
@@ -67,6 +68,7 @@ def fit_severity(
             found = term_features(slab["text"], terms)
             yield pa.record_batch([slab["doc_id"].take(found.rows), found.columns, found.values], ["id", "at", "value"])
 
+    send_package(documents.sparkSession)
     with Scratch() as scratch:
         training = scratch.table(_without_copies(training_texts(documents, labels, label, max_rows)))
         ids, marks = map(np.asarray, training.select("doc_id", "label").toArrow().sort_by("doc_id").columns)
@@ -97,6 +99,7 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
         median = model.grades[(above > 0.5).sum(axis=1)].astype(np.int32)
         return pa.StructArray.from_arrays([expected, median], ["expected_severity", "grade"])
 
+    send_package(documents.sparkSession)
     scored = documents.select("doc_id", severity(F.make_valid_utf8(whole_text())).alias("severity"))
     return scored.select("doc_id", "severity.*").withColumn("toxic", F.col("grade") > 0)
 

@@ -1,6 +1,5 @@
 import random
 import zlib
-from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +54,8 @@ def test_quality_of_odd_documents_with_few_labels_one_class_or_none(spark):
     labels = labels_of(spark, [(1, 1), (2, 1), (3, 0), (3, 0), (9001, None), (None, 0), (77, 0)], "quality")
     model = fit_quality(documents, labels)
     scored = score_quality(documents, model).collect()
-    assert len(scored) == len(rows) and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
+    assert len(scored) == len(rows)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     assert sorted((row.doc_id, row.predicted) for row in scored if row.doc_id in (1, 2, 3)) == [(1, 1), (2, 1), (3, 0)]
     kept = keep_good(documents, model)
     assert kept.columns == documents.columns and kept.count() == sum(row.predicted for row in scored)
@@ -91,7 +91,8 @@ def test_ordinal_regression_recovers_its_weights_and_thresholds():
 
 def test_terms_are_words_and_stems_whatever_their_case_and_punctuation():
     found = term_features(pa.array(["", "“Blörp”, BLÖRPING blörps—blo"]), ["blörp", "blör-", "blörpin-", "blo-"])
-    counts = {(row, column // 2): np.expm1(value) for row, column, value in zip(*astuple(found)[:3]) if column % 2 == 0}
+    entries = zip(found.rows, found.columns, found.values, strict=True)
+    counts = {(row, column // 2): np.expm1(value) for row, column, value in entries if column % 2 == 0}
     assert counts == pytest.approx({(1, 0): 1, (1, 1): 3, (1, 2): 1})
 
 

@@ -9,7 +9,8 @@ from tests.llm.corpora import stored_rows, with_clashing_columns
 
 def embeddings_of(spark, rows):
     ids, vectors = zip(*rows, strict=True)
-    return with_clashing_columns(spark, pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float64()))}))
+    table = pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float64()))})
+    return with_clashing_columns(spark, table)
 
 
 def brute_force(rows):

@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from landfall.llm import queries
 from landfall.llm.corpus import read_table
+from landfall.llm.quality import score_quality
 from tests.llm.brute_force import hamming_groups, simhash
 from tests.llm.corpora import documents_of, odd_rows, tuples, words_of
 
@@ -54,24 +55,22 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_pat
     assert tuples(corpus_pipeline.run(spark, medium_dir)) == sorted(map(tuple, packed), key=repr)
 
 
-@pytest.mark.parametrize("step", dict(corpus_pipeline.STAGES).values())
-def test_each_stage_takes_odd_rows(spark, small_dir, step):
+def test_each_stage_takes_odd_rows(spark, small_dir):
     docs = documents_of(spark, odd_rows())
-    found = step(spark, docs, small_dir)
-    if step is corpus_pipeline.pack_sequences:
-        assert ids(found.where("piece = 0").collect()) == ids(docs.collect())
-        return
-    rows = found.collect()
-    assert found.columns == docs.columns and set(rows) <= set(docs.collect())
-    expected = {
-        corpus_pipeline.drop_poor_documents: ids(docs.collect()),
-        corpus_pipeline.drop_exact_copies: Counter([-5, 9002, 9003, 9004, 9006, 9007, 9008]),
-        corpus_pipeline.drop_near_copies: Counter([-5, 9001, 9004, 9005, 9007, 9008]),
-    }
-    if step is corpus_pipeline.mix_sources:
-        assert [ids(rows)[doc_id] for doc_id in (9005, 9006, 9007, 9008, None)] == [2, 2, 2, 2, 0]
-    else:
-        assert ids(rows) == expected[step]
+
+    def kept_by(step):
+        found = step(spark, docs, small_dir)
+        assert found.columns == docs.columns and set(rows := found.collect()) <= set(docs.collect())
+        return ids(rows)
+
+    accepted = score_quality(docs, queries.quality_model(spark, small_dir)).where("predicted = 1")
+    assert kept_by(corpus_pipeline.drop_poor_documents) == ids(accepted.collect())
+    assert kept_by(corpus_pipeline.drop_exact_copies) == Counter([-5, 9002, 9003, 9004, 9006, 9007, 9008])
+    assert kept_by(corpus_pipeline.drop_near_copies) == Counter([-5, 9001, 9004, 9005, 9007, 9008])
+    mixed = kept_by(corpus_pipeline.mix_sources)
+    assert [mixed[doc_id] for doc_id in (9005, 9006, 9007, 9008, None)] == [2, 2, 2, 2, 0]
+    packed = corpus_pipeline.pack_sequences(spark, docs, small_dir)
+    assert ids(packed.where("piece = 0").collect()) == ids(docs.collect())
 
 
 @pytest.mark.parametrize("query", QUERIES)

@@ -36,5 +36,6 @@ def test_short_empty_and_odd_texts(spark):
 
 def test_query_matches_brute_force(spark, medium_dir):
     prints = {doc_id: simhash(text) for doc_id, text in stored_rows(medium_dir, "documents", "doc_id", "text")}
-    expected = [(doc_id, f"{prints[doc_id]:016x}", root, doc_id == root) for doc_id, root in hamming_groups(prints).items()]
+    roots = hamming_groups(prints)
+    expected = [(doc_id, f"{prints[doc_id]:016x}", root, doc_id == root) for doc_id, root in roots.items()]
     assert sorted(queries.simhash_dedup(spark, medium_dir).collect()) == sorted(expected)
