@@ -12,14 +12,14 @@ from landfall.llm import queries
 from landfall.llm.corpus import one_per_id, read_table
 from landfall.llm.exact_dedup import exact_duplicates
 from landfall.llm.mixing import mix, repeat_documents
-from landfall.llm.quality import fit_quality, keep_good
+from landfall.llm.quality import keep_good
 from landfall.llm.scratch import Scratch, lasting_table
 from landfall.llm.simhash import simhash_groups
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts."""
-    return keep_good(docs, fit_quality(docs, queries.training_labels(spark, sf_dir)))
+    """The documents that the quality classifier accepts. It learns from the labelled documents of the input folder."""
+    return keep_good(docs, queries.quality_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
