@@ -58,9 +58,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected severity and grade, on the scale of ``labels.toxic``."""
+    """Each document's expected severity and grade: 0 is harmless, and 1 to 3 are thirds of the toxic documents."""
     documents = read_table(spark, data_dir, "documents")
-    return score_severity(documents, fit_severity(documents, training_labels(spark, data_dir)))
+    return score_severity(documents, fit_severity(documents, training_labels(spark, data_dir), levels=3))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,7 @@ def fit_severity(
     documents: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
+    levels: int = 1,
     penalty: float = 0.3,
     max_terms: int = MAX_TERMS,
     max_rows: int = MAX_TRAINING_ROWS,
@@ -61,6 +62,9 @@ def fit_severity(
     Spark picks the ``max_terms`` terms whose presence goes most clearly with the grade, and only their features are
     fetched for the regression. Its lasso ``penalty`` leaves a weight only on the terms that earn one. The model
     knows the grades that occur: with one it always gives that, and without labels 0.
+
+    Labels that only say yes or no can still give a scale. With several ``levels``, the toxic documents are ranked by
+    the evidence that a first fit finds in them and divided into that many grades of equal size, which are then learnt.
     """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,6 +84,9 @@ def fit_severity(
     features = SparseMatrix(np.searchsorted(ids, owners), columns, values, (len(ids), 2 * len(terms)))
     grades, ranks = np.unique(marks, return_inverse=True)
     weights, thresholds = fit_cumulative_link(features, ranks, penalty)
+    if levels > 1 and len(grades) == 2:
+        grades, ranks = np.unique(_graded(features.times(weights), ranks > 0, levels), return_inverse=True)
+        weights, thresholds = fit_cumulative_link(features, ranks, penalty)
     weights = weights.reshape(-1, 2)
     used = np.flatnonzero(weights.any(axis=1))
     return SeverityModel([terms[place] for place in used], weights[used], grades, thresholds)
@@ -115,6 +122,11 @@ def term_features(texts: pa.Array, terms: list[str]) -> SparseMatrix:
     return SparseMatrix(np.tile(owners, 2), columns, values, (len(texts), 2 * len(terms)))
 
 
+def _graded(evidence: np.ndarray, is_toxic: np.ndarray, levels: int) -> np.ndarray:
+    borders = np.quantile(evidence[is_toxic], np.arange(1, levels) / levels)
+    return np.where(is_toxic, 1 + np.searchsorted(borders, evidence), 0)
+
+
 def _without_copies(training: DataFrame) -> DataFrame:
     """One document per label and smallest shingle hash. Else every word of a much copied text would look telling."""
     words = F.col("words")

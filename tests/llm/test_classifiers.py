@@ -112,6 +112,15 @@ def test_four_grades_are_predicted_for_unseen_documents(spark):
     assert not any(row.toxic for row in scored if row.doc_id not in grades)
 
 
+def test_yes_or_no_labels_give_grades_that_rise_with_the_abuse(spark):
+    # The insult is made up.
+    counts = [(0, 0, 0, 2, 8, 30)[number % 6] for number in range(600)]
+    documents = documents_of(spark, [(n, prose(n, 60) + " blorp" * count) for n, count in enumerate(counts)])
+    labels = labels_of(spark, [(number, int(count > 0)) for number, count in enumerate(counts[:420])], "toxic")
+    scored = score_severity(documents, fit_severity(documents, labels, levels=3)).where("doc_id >= 420").collect()
+    assert {(counts[row.doc_id], row.grade) for row in scored} == {(0, 0), (2, 1), (8, 2), (30, 3)}
+
+
 @pytest.mark.parametrize(("labels", "grade"), [([], 0), ([(9001, 2), (9005, 2), (9006, None)], 2)])
 def test_severity_without_labels_or_with_one_grade(spark, labels, grade):
     documents = documents_of(spark, odd_rows())
@@ -120,7 +129,9 @@ def test_severity_without_labels_or_with_one_grade(spark, labels, grade):
 
 
 def test_toxicity_is_recognised_in_held_out_documents(spark, large_dir):
-    predicted = {row.doc_id: row.grade for row in queries.toxicity_grades(spark, large_dir).collect()}
+    scored = queries.toxicity_grades(spark, large_dir).collect()
+    assert {row.grade for row in scored} == {0, 1, 2, 3}
+    predicted = {row.doc_id: row.toxic for row in scored}
     labels = stored_rows(large_dir, "labels", "doc_id", "toxic", "quality")
     assert min(recalls(predicted, [(doc_id, toxic) for doc_id, toxic, quality in labels if quality])) > 0.98
     # One in twenty toxic labels is on a mangled text that holds no insult any more.
