@@ -1,9 +1,11 @@
+import sys
+import zipfile
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from landfall.runtime import scratch_path, shared_folder, side_by_side, staged
+from landfall.runtime import scratch_path, send_package, shared_folder, side_by_side, staged
 from tests.compare import physical_plan, rows_of
 from tests.data import Stop
 
@@ -31,6 +33,13 @@ def test_staged_rows_are_read_by_their_part_and_removed_afterwards(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_workers_import_the_package_from_the_copy_that_was_sent(spark):
+    send_package(spark)
+    search_path = spark.sparkContext.parallelize([0], 1).flatMap(lambda _: sys.path).collect()
+    (archive,) = {entry for entry in search_path if Path(entry).match("landfall-*.zip")}
+    assert "landfall/sources/files.py" in zipfile.ZipFile(archive).namelist()
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     counts = []
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from landfall.plans import loading, publishing, streams
+from landfall.runtime import shared_folder
 from landfall.schemas import MONTHLY_FACT
 from landfall.sources.inputs import stream_input
 from landfall.sources.tables import Table
@@ -103,7 +104,10 @@ def test_text_files_are_picked_up_once_even_if_a_batch_stops_between_its_writes(
     with monkeypatch.context() as patch, pytest.raises(Exception, match="Stop"):
         patch.setattr(Table, "save_files", data.stopping(Table.save_files, extracts.EXTRACT_LOG))
         land("2017-01-02", data.GOOD_EXTRACT_LINES + data.BAD_EXTRACT_LINES)
+    scratch = Path(shared_folder(warehouse.spark).removeprefix("file:"))
+    before = set(scratch.rglob("part-*"))
     land("2017-01-03", [])
+    assert set(scratch.rglob("part-*")) <= before
     log = extracts.file_log(warehouse).drop("file_name")
     assert rows_of(log) == [(date(2017, 1, 2), 14, 8, 3), (date(2017, 1, 3), 0, 0, 0)]
     assert warehouse.read(MONTHLY_FACT).count() == 3
