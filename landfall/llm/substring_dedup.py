@@ -41,7 +41,7 @@ SHARD_BYTES = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 RUNS = "doc_id bigint, base bigint, offset int, windows int, anchor bigint, occurrences int"
-PIECES = "group bigint, is_split boolean, doc_id bigint, start bigint, bytes binary"
+PIECES = "group bigint, is_split boolean, occurrences int, doc_id bigint, start bigint, bytes binary"
 VERDICTS = "doc_id bigint, start bigint, end bigint, bytes binary"
 
 
@@ -75,7 +75,7 @@ def remove_repeats(documents: DataFrame, window: int = 100, runs_per_group: int
 
 
 def kept_text(deduplicated: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the result of :func:`remove_repeats`; what is left of a cut character becomes U+FFFD."""
+    """``doc_id`` and ``text`` after :func:`remove_repeats`. What is left of a cut character becomes U+FFFD."""
     return deduplicated.select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
@@ -89,7 +89,7 @@ def _search(texts: DataFrame, window: int, anchor_bytes: int, runs_per_group: in
         recurring = anchoring.table(runs.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where("total > 1"))
         groups = F.ceil(F.col("total") / runs_per_group)
         group = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "base", "offset", "total"), groups))
-        run = F.struct("offset", "windows", group.alias("group"), (groups > 1).alias("is_split"))
+        run = F.struct("offset", "windows", "occurrences", group.alias("group"), (groups > 1).alias("is_split"))
         wanted = scratch.table(
             runs.join(recurring, "anchor").groupBy("doc_id", "base").agg(F.collect_list(run).alias("runs"))
         )
@@ -172,6 +172,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             {
                 "group": runs.field("group"),
                 "is_split": runs.field("is_split"),
+                "occurrences": runs.field("occurrences"),
                 "doc_id": slab["doc_id"].take(rows),
                 "start": slab["base"].to_numpy()[rows] + offsets,
                 "bytes": _slices(data, bounds[rows] + offsets, windows + window - 1),
@@ -198,30 +199,37 @@ def _judge_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _judge_shard(pieces: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """The verdicts on a shard's windows.
+    """The verdicts on a shard's windows. Only what could add to them enters the suffix array.
 
-    Its text is its pieces in the order of the corpus, so the earlier occurrence is the one at the smaller
-    position. A piece with the same bytes as an earlier one repeats as a whole and would add nothing to the text.
+    A piece with the same bytes as an earlier one repeats as a whole. If that leaves one piece in its group, which
+    holds its anchor once, there is nothing left to compare it with.
     """
     pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    ids, starts = pieces["doc_id"].to_numpy(), pieces["start"].to_numpy()
-    encoded = pieces["bytes"].dictionary_encode()
-    text, bounds = flat_bytes(encoded.dictionary)
-    codes, lengths = encoded.indices.to_numpy(), np.diff(bounds)
-    originals = run_starts(np.maximum.accumulate(codes))
-    copies = np.delete(np.arange(len(pieces)), originals)
-    yield _verdicts(ids[copies], starts[copies], lengths[codes[copies]])
-
-    is_window = np.arange(len(text)) <= np.repeat(bounds[1:] - window, lengths)
+    codes = pieces["bytes"].dictionary_encode().indices.to_numpy()
+    is_original = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    originals, copies = pieces.filter(is_original), pieces.filter(~is_original)
+    yield _verdicts(*fields(copies.to_struct_array(), "doc_id", "start"), pc.binary_length(copies["bytes"]).to_numpy())
+
+    groups, is_split, occurrences = fields(originals.to_struct_array(), "group", "is_split", "occurrences")
+    _, places, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    contested = originals.filter((sizes[places] > 1) | is_split | (occurrences > 1))
+    if len(contested):
+        yield from _search_shard(contested, window)
+
+
+def _search_shard(pieces: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    """The pieces are in the order of the corpus, so the earlier occurrence is the one at the smaller position."""
+    ids, starts, is_split = fields(pieces.to_struct_array(), "doc_id", "start", "is_split")
+    text, bounds = flat_bytes(pieces["bytes"])
+    is_window = np.arange(len(text)) <= np.repeat(bounds[1:] - window, np.diff(bounds))
+    is_split = np.repeat(is_split, np.diff(bounds))
     repeats = _repeating_windows(text, is_window, window)
-    is_split = np.repeat(pieces["is_split"].to_numpy(zero_copy_only=False)[originals], lengths)
     for marked, is_undecided in ((repeats, False), (is_window & is_split & ~repeats, True)):
         firsts = np.union1d(run_starts(marked), bounds[:-1])
         firsts, sizes = firsts[marked[firsts]], np.diff(firsts, append=len(text))[marked[firsts]] + window - 1
-        places = np.searchsorted(bounds, firsts, "right") - 1
-        rows = originals[places]
+        rows = np.searchsorted(bounds, firsts, "right") - 1
         content = _slices(text, firsts, sizes) if is_undecided else None
-        yield _verdicts(ids[rows], starts[rows] + firsts - bounds[places], sizes, content)
+        yield _verdicts(ids[rows], starts[rows] + firsts - bounds[rows], sizes, content)
 
 
 def _repeating_windows(text: np.ndarray, is_window: np.ndarray, window: int) -> np.ndarray:
@@ -234,7 +242,9 @@ def _repeating_windows(text: np.ndarray, is_window: np.ndarray, window: int) ->
     return repeats
 
 
-def _verdicts(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, content: pa.Array | None = None) -> pa.RecordBatch:
+def _verdicts(
+    ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, content: pa.Array | None = None
+) -> pa.RecordBatch:
     content = pa.nulls(len(ids), pa.binary()) if content is None else content
     return pa.record_batch({"doc_id": ids, "start": starts, "end": starts + sizes, "bytes": content})
 
