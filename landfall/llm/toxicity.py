@@ -23,6 +23,7 @@ from landfall.runtime import send_package
 MAX_TRAINING_ROWS = 30_000
 MAX_TERMS = 500
 LEAST_DOCUMENTS = 2
+LEAST_EFFECT = 0.1
 STEM_LENGTHS = (4, 5, 6, 7)
 DENSITY_WORDS = 100
 SHINGLE_WORDS = 5
@@ -135,11 +136,16 @@ def _without_copies(training: DataFrame) -> DataFrame:
         training.withColumn("words", F.split("text", " "))
         .groupBy("label", F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle))))
         .agg(F.min("doc_id").alias("doc_id"), F.make_valid_utf8(F.min_by("text", "doc_id")).alias("text"))
+        .select("doc_id", "text", "label")
     )
 
 
 def _telling_terms(training: DataFrame, grade_sizes: Counter, max_terms: int) -> list[str]:
-    """The terms with the largest chi-square between presence and grade. A correlation would miss the middle grades."""
+    """The terms with the largest chi-square between presence and grade. A correlation would miss the middle grades.
+
+    Among many documents even the faintest lean of a common word is significant. Such words would make the features
+    dense and tell nothing, so a term also has to reach ``LEAST_EFFECT`` for each document that it occurs in.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in in_slabs(batches, "text"):
@@ -154,10 +160,12 @@ def _telling_terms(training: DataFrame, grade_sizes: Counter, max_terms: int) ->
     documents = sum(map(F.sum, sizes))
     share = documents / grade_sizes.total()
     spread = sum((F.sum(name) - share * size) ** 2 / size for name, size in sizes.items())
+    chi_square = F.try_divide(spread, share * (1 - share))
+    is_telling = (documents >= LEAST_DOCUMENTS) & (chi_square >= LEAST_EFFECT * documents)
     rated = (
         training.mapInArrow(tally, ", ".join(["term string", *(f"{name} bigint" for name in sizes)]))
         .groupBy("term")
-        .agg(F.when(documents >= LEAST_DOCUMENTS, F.try_divide(spread, share * (1 - share))).alias("chi_square"))
+        .agg(F.when(is_telling, chi_square).alias("chi_square"))
         .where("chi_square > 0")
     )
     return [row.term for row in rated.orderBy(F.desc("chi_square"), "term").limit(max_terms).collect()]
