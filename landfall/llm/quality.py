@@ -158,7 +158,7 @@ def _slab_statistics(texts: pa.Array) -> np.ndarray:
 
     def count_repeats(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         owner_bits = len(texts).bit_length()
-        keys = np.sort(owners.astype(np.uint64) << 64 - owner_bits | hashes * MULTIPLIER >> owner_bits)
+        keys = np.sort((owners.astype(np.uint64) << (64 - owner_bits)) | ((hashes * MULTIPLIER) >> owner_bits))
         return count(owners) - count(owners[run_starts(keys)])
 
     n_words = count(rows)

@@ -25,11 +25,8 @@ def with_totals_before(
     )
     earlier_blocks = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy("_group", "_block").orderBy("_serial").rowsBetween(Window.unboundedPreceding, -1)
-    carried = numbered.groupBy("_group", "_block").agg(
-        F.struct(*(F.sum(F.sum(amount)).over(earlier_blocks).alias(name) for name, amount in amounts.items())).alias(
-            "_carried"
-        )
-    )
+    carry = [F.sum(F.sum(amount)).over(earlier_blocks).alias(name) for name, amount in amounts.items()]
+    carried = numbered.groupBy("_group", "_block").agg(F.struct(*carry).alias("_carried"))
     totals = {
         name: F.coalesce(F.col("_carried")[name], F.lit(0)) + F.coalesce(F.sum(amount).over(earlier_rows), F.lit(0))
         for name, amount in amounts.items()

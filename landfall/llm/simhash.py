@@ -29,7 +29,7 @@ SEGMENTS = 2
 SEGMENT_BITS = 32
 SHARD_ROWS = 1 << 16
 SHINGLES_AT_ONCE = 1 << 15
-SIEVE_BITS = 20
+SIEVE_MASK = (1 << 20) - 1
 
 
 def simhash_groups(
@@ -134,7 +134,7 @@ def _search_tile(prints: np.ndarray, bucket: int, shard_bits: int, max_distance:
     """For each member of a tile, the first member that it is connected with."""
     shard, segment = divmod(bucket, SEGMENTS)
     key_bits, radius = SEGMENT_BITS - shard_bits, _radius(segment, max_distance)
-    segments = (prints << segment * SEGMENT_BITS >> 64 - SEGMENT_BITS).astype(np.int64)
+    segments = ((prints << (segment * SEGMENT_BITS)) >> (64 - SEGMENT_BITS)).astype(np.int64)
     homes, keys = np.divmod(segments, 1 << key_bits)
     flips_spent = np.bitwise_count(homes ^ shard)
     table, forest = _Table(keys, np.flatnonzero(flips_spent == 0)), Forest(len(prints))
@@ -154,12 +154,12 @@ class _Table:
     def __init__(self, keys: np.ndarray, stored: np.ndarray):
         self._members = stored[np.argsort(keys[stored])]
         self._keys = keys[self._members]
-        self._sieve = np.zeros(1 << SIEVE_BITS, bool)
-        self._sieve[self._keys & len(self._sieve) - 1] = True
+        self._sieve = np.zeros(SIEVE_MASK + 1, bool)
+        self._sieve[self._keys & SIEVE_MASK] = True
 
     def fetch(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places in ``keys`` and a member with that key: the first match of each, then the second, and so on."""
-        asked = np.flatnonzero(self._sieve[keys & len(self._sieve) - 1])
+        asked = np.flatnonzero(self._sieve[keys & SIEVE_MASK])
         places, ends = (np.searchsorted(self._keys, keys[asked], side) for side in ("left", "right"))
         while (has_more := places < ends).any():
             asked, places, ends = asked[has_more], places[has_more], ends[has_more]

@@ -54,7 +54,8 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     own, other = pending, neighbours[pending]
     while len(pending):
         difference = words[own] ^ words[other]
-        equal_bytes = np.minimum(np.bitwise_count(~difference & difference - 1) // 8, size - np.maximum(own, other))
+        trailing_zeros = np.bitwise_count(~difference & (difference - 1))
+        equal_bytes = np.minimum(trailing_zeros // 8, size - np.maximum(own, other))
         ends[pending] = own + equal_bytes
         goes_on = equal_bytes == 8
         pending, own, other = pending[goes_on], own[goes_on] + 8, other[goes_on] + 8
