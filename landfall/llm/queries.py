@@ -122,3 +122,17 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.95 or more and its group, of which the first is kept."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+QUERIES = (
+    quality_scores,
+    toxicity_grades,
+    exact_dedup,
+    simhash_dedup,
+    embedding_dedup,
+    line_dedup,
+    suffix_array_dedup,
+    source_mix,
+    token_counts,
+    best_fit_packing,
+)

@@ -3,6 +3,7 @@ from collections import defaultdict
 import duckdb
 
 from landfall.llm import queries
+from landfall.llm.__main__ import main
 from landfall.llm.exact_dedup import POLYNOMIALS, exact_duplicates, fingerprints
 from landfall.llm.scratch import Scratch
 from tests.llm.corpora import by_id, documents_of, odd_rows, prose
@@ -44,3 +45,9 @@ def test_query_matches_its_sql(spark, medium_dir):
     database.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
     expected = database.sql(queries.IDENTICAL_TEXTS_SQL).fetchall()
     assert sorted(queries.exact_dedup(spark, medium_dir).collect()) == sorted(expected)
+
+
+def test_the_command_line_saves_what_the_query_returns(spark, small_dir, tmp_path):
+    main(["exact_dedup", "--input", small_dir, "--save", f"{tmp_path}/groups"])
+    saved = spark.read.parquet(f"{tmp_path}/groups")
+    assert sorted(saved.collect()) == sorted(queries.exact_dedup(spark, small_dir).collect())
