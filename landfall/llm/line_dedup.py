@@ -78,15 +78,18 @@ def _lines() -> Column:
 def _described_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Every line that is not blank: its place as ``id``, ``digest``, ``n_chars`` and ``buckets``, but not its text."""
     line, n_chars = F.col("line"), F.col("n_chars")
+    # As columns the sizes are worked out once, which keeps the generated code small enough to be compiled.
+    sizes = {f"size_{fewer}": _segment_chars(n_chars - fewer, max_edits) for fewer in range(max_edits + 1)}
     return (
         texts.select("doc_id", F.posexplode(_lines()).alias("line_no", "line"))
         .where(F.ltrim(line, F.lit(BLANKS)) != "")
         .withColumn("n_chars", F.length(line))
+        .withColumns(sizes)
         .select(
             F.struct("doc_id", "line_no").alias("id"),
             F.unhex(F.left(F.sha2(line, 256), F.lit(2 * DIGEST_BYTES))).alias("digest"),
             n_chars,
-            F.when(n_chars >= min_chars, _buckets(line, n_chars, max_edits)).alias("buckets"),
+            F.when(n_chars >= min_chars, _buckets(line, n_chars, list(map(F.col, sizes)))).alias("buckets"),
         )
     )
 
@@ -97,13 +100,14 @@ def _segment_chars(n_chars: Column, max_edits: int) -> Column:
     return F.when(exact < 2 * SEGMENT_GRAIN, exact).otherwise(exact - exact % SEGMENT_GRAIN)
 
 
-def _buckets(line: Column, n_chars: Column, max_edits: int) -> Column:
-    """The buckets of the line's own ``max_edits + 1`` segments, then those that it probes.
+def _buckets(line: Column, n_chars: Column, sizes: list[Column]) -> Column:
+    """The buckets of the line's own segments, then those that it probes.
 
-    A line looks for partners that are no longer than itself. The last segment stands at the end of a line and the
-    others at its beginning. Some segment ``i`` is intact with at most ``i`` edits before it and ``max_edits - i``
-    after it, which bounds how far it can have moved.
+    A line looks for partners that are 0 to ``max_edits`` characters shorter, whose segments have these ``sizes``.
+    The last segment stands at the end of a line and the others at its beginning. Some segment ``i`` is intact with
+    at most ``i`` edits before it and ``max_edits - i`` after it, which bounds how far it can have moved.
     """
+    max_edits = len(sizes) - 1
     in_place = [(segment, 0) for segment in range(max_edits + 1)]
     moved = [
         (segment, shift)
@@ -119,7 +123,6 @@ def _buckets(line: Column, n_chars: Column, max_edits: int) -> Column:
 
         return F.array(*(bucket(segment, shift) for segment, shift in in_place + moved))
 
-    sizes = [_segment_chars(n_chars - fewer, max_edits) for fewer in range(max_edits + 1)]
     of_shorter_lines = [F.when(size < larger, in_index(size)).otherwise(F.array()) for larger, size in pairwise(sizes)]
     return F.concat(in_index(sizes[0]), *of_shorter_lines)
 
