@@ -62,8 +62,9 @@ def mix(
 
 def repeat_documents(documents: DataFrame, mixed: DataFrame) -> DataFrame:
     """The mix itself: the documents, whose ids must be unique, with all their columns and ``copies`` times each."""
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(mixed.select("doc_id", "copies"), "doc_id")
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+    changed = broadcast_if_small(mixed.where("copies != 1").select("doc_id", F.col("copies").cast("int")))
+    rows = documents.select("doc_id", F.struct("*").alias("row")).join(changed, "doc_id", "left")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))).select("row.*")
 
 
 def _pareto_rank(random: Column, inclusion: Column) -> Column:

@@ -40,7 +40,7 @@ def ids(rows):
     return Counter(row.doc_id for row in rows)
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_path):
+def test_every_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_path, request):
     good, unique, apart, mixed, packed = through_stages(
         spark, read_table(spark, medium_dir, "documents"), medium_dir, tmp_path
     )
@@ -52,6 +52,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_pat
     words_before, words_after = (sum(len(words_of(row.text)) for row in rows) for rows in (apart, mixed))
     assert words_after == pytest.approx(1.5 * words_before, rel=0.02)
     assert ids(row for row in packed if row.piece == 0) == ids(mixed)
+    request.getfixturevalue("without_broadcasts")
     assert tuples(corpus_pipeline.run(spark, medium_dir)) == sorted(map(tuple, packed), key=repr)
 
 
