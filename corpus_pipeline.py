@@ -15,6 +15,7 @@ from landfall.llm.mixing import mix, repeat_documents
 from landfall.llm.quality import keep_good
 from landfall.llm.scratch import Scratch, lasting_table
 from landfall.llm.simhash import simhash_groups
+from landfall.runtime import broadcast_if_small
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    docs = one_per_id(docs)
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """The other documents. Their texts are shuffled only if the dropped ids are too many to broadcast."""
+    docs, ids = one_per_id(docs), broadcast_if_small(dropped.select("doc_id"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
