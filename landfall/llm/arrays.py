@@ -12,7 +12,7 @@ SLAB_BYTES = 1 << 20
 
 def slabs(texts: pa.Array, size: int = SLAB_BYTES) -> list[slice]:
     """Consecutive rows that hold about ``size`` bytes together. A longer text is never cut."""
-    lengths = pc.binary_length(texts).to_numpy()
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     firsts = run_starts((np.cumsum(lengths) - lengths) // size)
     return [slice(first, last) for first, last in pairwise([*firsts.tolist(), len(texts)])]
 

@@ -37,11 +37,12 @@ ANCHOR_SHARE = 0.4
 WINDOWS_PER_RUN = 256
 RUNS_PER_GROUP = 4096
 HASH_SLAB_BYTES = 1 << 16
+CUTTING_SLAB_BYTES = 8 << 20
 SHARD_BYTES = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 RUNS = "doc_id bigint, base bigint, offset int, windows int, anchor bigint, occurrences int"
-PIECES = "group bigint, is_split boolean, occurrences int, doc_id bigint, start bigint, bytes binary"
+PIECES = "group bigint, is_split boolean, occurrences int, doc_id bigint, start bigint, size int, bytes binary"
 VERDICTS = "doc_id bigint, start bigint, end bigint, bytes binary"
 
 
@@ -164,20 +165,28 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for slab in in_slabs(batches, "bytes"):
+    """The bytes of each run. A text with very many copies meets itself in every slab, and is shuffled once for all."""
+    for slab in in_slabs(batches, "bytes", CUTTING_SLAB_BYTES):
         data, bounds = flat_bytes(slab["bytes"])
         runs, rows = slab["runs"].flatten(), pc.list_parent_indices(slab["runs"]).to_numpy()
         offsets, windows = fields(runs, "offset", "windows")
-        yield pa.record_batch(
-            {
-                "group": runs.field("group"),
-                "is_split": runs.field("is_split"),
-                "occurrences": runs.field("occurrences"),
-                "doc_id": slab["doc_id"].take(rows),
-                "start": slab["base"].to_numpy()[rows] + offsets,
-                "bytes": _slices(data, bounds[rows] + offsets, windows + window - 1),
-            }
-        )
+        sizes = windows + window - 1
+        pieces = {
+            **{name: runs.field(name) for name in ("group", "is_split", "occurrences")},
+            "doc_id": slab["doc_id"].take(rows),
+            "start": slab["base"].to_numpy()[rows] + offsets,
+            "size": sizes,
+            "bytes": _slices(data, bounds[rows] + offsets, sizes),
+        }
+        yield _emptying_copies(pa.record_batch(pieces))
+
+
+def _emptying_copies(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """The pieces in the order of the corpus. One that equals an earlier one repeats as a whole and loses its bytes."""
+    pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    codes = pieces["bytes"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    is_copy = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+    return pieces.drop_columns("bytes").append_column("bytes", pc.if_else(is_copy, None, pieces["bytes"]))
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -201,14 +210,11 @@ def _judge_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 def _judge_shard(pieces: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     """The verdicts on a shard's windows. Only what could add to them enters the suffix array.
 
-    A piece with the same bytes as an earlier one repeats as a whole. If that leaves one piece in its group, which
-    holds its anchor once, there is nothing left to compare it with.
+    Copies need no search. Nor does the only other piece of a group, if it holds its anchor once.
     """
-    pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    codes = pieces["bytes"].dictionary_encode().indices.to_numpy()
-    is_original = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-    originals, copies = pieces.filter(is_original), pieces.filter(~is_original)
-    yield _verdicts(*fields(copies.to_struct_array(), "doc_id", "start"), pc.binary_length(copies["bytes"]).to_numpy())
+    pieces = _emptying_copies(pieces)
+    originals, copies = pieces.drop_null(), pieces.filter(pieces["bytes"].is_null())
+    yield _verdicts(*fields(copies.to_struct_array(), "doc_id", "start", "size"))
 
     groups, is_split, occurrences = fields(originals.to_struct_array(), "group", "is_split", "occurrences")
     _, places, sizes = np.unique(groups, return_inverse=True, return_counts=True)
