@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.scratch import Scratch
+from landfall.runtime import broadcast_if_small
 
 
 def deal_into_blocks(entries: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
@@ -31,7 +32,8 @@ def deal_into_blocks(entries: DataFrame, block_rows: int, scratch: Scratch) -> D
     choices = F.when(F.col("is_stored"), F.col("stored_blocks")).otherwise(F.col("blocks"))
     block = F.pmod(F.xxhash64("id", "bucket"), choices)
     partners = F.when(block < F.col("stored_blocks"), F.col("blocks")).otherwise(F.col("stored_blocks"))
-    return entries.join(sizes, "bucket").select(*entries.columns, block.alias("block"), partners.alias("partners"))
+    shared = entries.join(broadcast_if_small(sizes), "bucket")
+    return shared.select(*entries.columns, block.alias("block"), partners.alias("partners"))
 
 
 def gather_tiles(dealt: DataFrame, *carried: str) -> DataFrame:
