@@ -14,7 +14,7 @@ from landfall.llm.arrays import flat_bytes, from_flat_bytes, split_words
 
 TOKEN_SLAB_BYTES = 2 << 20
 TEXTS_PER_CALL = 512
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED_WORD = 40
 
 LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
