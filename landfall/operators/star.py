@@ -2,7 +2,8 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import functions as F
 
 from landfall.functions.text import name_key
 from landfall.runtime import broadcast_if_small
@@ -51,6 +52,14 @@ def result_rows(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     return join_dimensions(fact, dimensions).select(*RESULT.columns)
 
 
-def matched_rows(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The fact rows that find a match in every dimension, each once even if it finds several."""
-    return join_dimensions(fact, dimensions, "left_semi").withColumnRenamed("mode_id", "mode")
+def observed_result_rows(fact: DataFrame, dimensions: Dimensions, losses: Observation) -> DataFrame:
+    """The :func:`result_rows`. The same join tells ``losses`` how many fact rows stay ``unmatched``.
+
+    The rows of each code are numbered, so that an arrival counts once even if another of its codes is listed twice.
+    """
+    places = [f"place_in_{name}" for name in Dimensions._fields]
+    place = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    numbered = Dimensions(*(rows.withColumn(name, place) for rows, name in zip(dimensions, places, strict=True)))
+    is_matched, is_first = sum(map(F.col, places)).isNotNull(), F.greatest(F.lit(1), *places) == 1
+    unmatched = F.count_if(is_first & ~is_matched).alias("unmatched")
+    return join_dimensions(fact, numbered, "left").observe(losses, unmatched).where(is_matched).select(*RESULT.columns)
