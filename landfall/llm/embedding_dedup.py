@@ -1,57 +1,31 @@
 """Near duplicates among embeddings: random-hyperplane hashing proposes, exact cosines decide.
 
-Two vectors at an angle ``a`` fall on the same side of a random hyperplane with probability ``1 - a / pi``. The
-signs under several hyperplanes name a bucket, and several tables of buckets make up for the pairs that one splits.
+Whatever enters the hash tables is shuffled once for each of them. So at first only a sketch of each vector's signs
+does, and shows which vectors have a likely partner at all. Those suspects are then hashed again and compared whole.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache, partial, reduce
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import fields, list_rows
+from landfall.llm.arrays import fields, flat_bytes, from_flat_bytes
 from landfall.llm.components import Forest, connected_components
 from landfall.llm.corpus import one_per_id
 from landfall.llm.scratch import Scratch, lasting_table
-from landfall.llm.tiles import deal_into_blocks, gather_tiles
-from landfall.runtime import send_package
+from landfall.llm.sign_tables import Bucket, Hyperplanes, SignTables, flip_rate, scaled_matrix
+from landfall.runtime import broadcast_if_small, send_package
 
-BUCKET_ROWS = 128
 BLOCK_ROWS = 512
-MIN_BITS = 8
-TABLES_PER_PASS = 6
-VECTORS_AT_ONCE = 1024
-GRID = 1 << 16
-
-
-@dataclass(frozen=True)
-class Hyperplanes:
-    """``tables`` sets of ``bits`` random hyperplanes each, in any number of dimensions."""
-
-    bits: int
-    tables: int
-    seed: int
-
-    @classmethod
-    def sized_for(cls, vectors: int, threshold: float, miss_rate: float, seed: int) -> "Hyperplanes":
-        """Enough bits to keep buckets small, and enough tables to miss a pair at the threshold only at that rate."""
-        bits = max(MIN_BITS, (vectors // BUCKET_ROWS).bit_length())
-        split_rate = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(miss_rate) / math.log(max(split_rate, miss_rate))), seed)
-
-    def signatures(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's signs in each table, as a number. Components must lie between -1 and 1.
-
-        Both sides are rounded to whole numbers, so that the products are exact and every task gets the same signs.
-        """
-        is_above = np.rint(vectors * GRID) @ _normals(vectors.shape[1], self.tables * self.bits, self.seed) > 0
-        return is_above.reshape(len(vectors), self.tables, self.bits) @ (1 << np.arange(self.bits))
+SKETCH_BITS = 256
+SKETCH_BLOCK_ROWS = 1 << 14
+SKETCH_TABLES_PER_PASS = 10
+# A pass over the suspects shuffles about as many vectors as there are in all, and no fewer than are worth a job.
+LEAST_PASS_ROWS = 1 << 17
 
 
 def embedding_groups(
@@ -60,26 +34,27 @@ def embedding_groups(
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each vector of the column ``embedding``.
 
     Vectors are linked if their cosine, in double precision, is at least ``threshold``. A pair exactly at it is missed
-    with probability ``miss_rate``, a nearer one more rarely. ``component_id`` is the smallest id reachable by links,
-    and that vector is kept.
+    with a probability of at most ``miss_rate``, a nearer one more rarely. ``component_id`` is the smallest id
+    reachable by links, and that vector is kept.
 
     A vector that is missing, empty or zero, or has a missing or non-finite component, links with nothing, nor do
     vectors of different lengths. Rows without an id are left out, and rows that share one count once, with the
-    greatest vector. Other columns are ignored, and no vectors give no rows. Equal vectors are searched once.
+    greatest vector. Other columns are ignored, and no vectors give no rows. Equal vectors are recognised by two
+    64-bit hashes and are searched once.
     """
     send_package(embeddings.sparkSession)
     rows = one_per_id(embeddings.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id", "embedding")
     is_finite = F.forall("embedding", lambda part: F.coalesce(F.abs(part) < float("inf"), F.lit(False)))
     is_usable = is_finite & F.exists("embedding", lambda part: part != 0)
-    rows = rows.withColumn("digest", F.when(is_usable, F.unhex(F.sha2(F.col("embedding").cast("string"), 256))))
+    digest = F.struct(*(F.xxhash64(F.lit(half), "embedding") for half in range(2)))
+    rows = rows.withColumn("digest", F.when(is_usable, digest))
     with Scratch() as scratch:
         distinct = scratch.table(
             rows.groupBy("digest")
             .agg(F.min("vec_id").alias("id"), F.count("digest").alias("copies"), F.first("embedding").alias("vector"))
             .where("copies > 0")
         )
-        planes = Hyperplanes.sized_for(distinct.count(), threshold, miss_rate, seed)
-        found = _search(distinct, planes, threshold, block_rows, scratch)
+        found = _search(distinct, threshold, miss_rate, seed, block_rows, scratch)
         outcomes = (
             distinct.select("digest", "id", "copies")
             .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -96,82 +71,71 @@ def embedding_groups(
         )
 
 
-def _search(distinct: DataFrame, planes: Hyperplanes, threshold: float, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Per tile and linked vector: its ``id``, its new ``links``, and the ``other`` vector that heads its tree there.
+def suspects(vectors: DataFrame, threshold: float, miss_rate: float, seed: int, scratch: Scratch) -> DataFrame:
+    """The ``id`` of each ``vector`` that meets a similar sketch in a bucket, or a crowd too large to tell.
 
-    A vector is shuffled once per table, so a few tables are searched at a time to bound the disk in use.
+    Half of ``miss_rate`` is allowed for a pair that all tables split, and half for one whose sketches differ too much.
     """
-    vectors = distinct.select("id", "copies", "vector")
-    signed = scratch.table(
-        vectors.mapInArrow(partial(_sign, planes=planes), "id bigint, dimensions bigint, table bigint, signs bigint")
-    )
-    entries = signed.selectExpr("id", "struct(table, dimensions, signs) AS bucket", "true AS is_stored")
-    dealt = deal_into_blocks(entries, block_rows, scratch)
-    compare = partial(_compare_tiles, planes=planes, threshold=threshold)
-    passes = []
-    for first in range(0, planes.tables, TABLES_PER_PASS):
-        due = dealt.where(F.col("bucket.table").between(first, first + TABLES_PER_PASS - 1))
-        tiles = gather_tiles(due.join(vectors, "id"), "id", "copies", "block", "vector")
-        passes.append(scratch.table(tiles.mapInArrow(compare, "id bigint, other bigint, links bigint")))
-    return reduce(DataFrame.unionByName, passes)
-
-
-@lru_cache(maxsize=4)
-def _normals(dimensions: int, count: int, seed: int) -> np.ndarray:
-    return np.rint(np.random.default_rng([seed, dimensions]).standard_normal((dimensions, count)) * GRID)
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows of doubles, each scaled below 1 by a power of two, which changes no cosine."""
-    matrix = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    return np.ldexp(matrix, -exponents)
-
-
-def _sign(batches: Iterator[pa.RecordBatch], planes: Hyperplanes) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = pc.list_value_length(batch["vector"]).to_numpy()
-        for dimensions in np.unique(lengths).tolist():
-            alike = batch.filter(lengths == dimensions)
-            for first in range(0, len(alike), VECTORS_AT_ONCE):
-                part = alike.slice(first, VECTORS_AT_ONCE)
-                signs = planes.signatures(_matrix(part["vector"]))
-                yield pa.record_batch(
-                    {
-                        "id": np.repeat(part["id"].to_numpy(), planes.tables),
-                        "dimensions": np.full(signs.size, dimensions),
-                        "table": np.tile(np.arange(planes.tables), len(part)),
-                        "signs": signs.ravel(),
-                    }
-                )
-
-
-def _compare_tiles(
-    batches: Iterator[pa.RecordBatch], planes: Hyperplanes, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members, tables = batch["members"].flatten(), batch["bucket"].field("table").to_pylist()
-        tiles = zip(tables, batch["has_two_blocks"].to_pylist(), list_rows(batch["members"]), strict=True)
-        outcomes = [_compare_tile(members[rows], table, two, planes, threshold) for table, two, rows in tiles]
-        yield pa.record_batch(list(np.hstack(outcomes)), ["id", "other", "links"])
-
-
-def _compare_tile(
-    members: pa.Array, table: int, has_two_blocks: bool, planes: Hyperplanes, threshold: float
-) -> np.ndarray:
+    sketch_planes = Hyperplanes(8, SKETCH_BITS // 8, seed + 1)
+
+    @F.arrow_udf("binary")
+    def sketch(batch: pa.Array) -> pa.Array:
+        data = sketch_planes.sign(batch).astype(np.uint8).ravel()
+        return from_flat_bytes(data, np.arange(len(batch) + 1) * sketch_planes.tables, pa.binary())
+
+    count = vectors.count()
+    planes = Hyperplanes.sized_for(count, threshold, miss_rate / 2, seed)
+    tables = SignTables(planes, 2 * count // SKETCH_BLOCK_ROWS + 1, SKETCH_BLOCK_ROWS, SKETCH_TABLES_PER_PASS)
+    screen = partial(_screen, max_flips=allowed_flips(threshold, miss_rate / 2))
+    return scratch.table(tables.search(vectors, [sketch("vector").alias("sketch")], screen, ["id"], scratch).distinct())
+
+
+def allowed_flips(threshold: float, miss_rate: float) -> int:
+    """The number of differing bits that the sketches of a pair at the threshold exceed at no more than this rate."""
+    rate, bits = flip_rate(threshold), SKETCH_BITS
+    chances = (math.comb(bits, flips) * rate**flips * (1 - rate) ** (bits - flips) for flips in range(bits, 0, -1))
+    return sum(tail > miss_rate for tail in accumulate(chances))
+
+
+def _search(
+    distinct: DataFrame, threshold: float, miss_rate: float, seed: int, block_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Per tile and linked vector: its ``id``, its new ``links``, and the ``other`` vector that heads its tree there."""
+    ids = suspects(distinct, threshold, miss_rate / 2, seed, scratch)
+    count = ids.count()
+    planes = Hyperplanes.sized_for(count, threshold, miss_rate / 2, seed)
+    tables = SignTables(planes, 1 << planes.bits, block_rows, max(distinct.count(), LEAST_PASS_ROWS) // max(count, 1))
+    vectors = distinct.join(broadcast_if_small(ids), "id", "left_semi")
+    compare = partial(_compare, planes=planes, threshold=threshold)
+    return tables.search(vectors, [F.col("copies"), F.col("vector")], compare, ["id", "other", "links"], scratch)
+
+
+def _screen(bucket: Bucket, max_flips: int) -> np.ndarray:
+    """One row: the ids whose sketch is near another's. A crowd passes as a whole, and is left to the exact cosines."""
+    ids = bucket.members.field("id").to_numpy()
+    if len(ids) > BLOCK_ROWS:
+        return ids[None]
+    data, _ = flat_bytes(bucket.members.field("sketch"))
+    flips = np.zeros((len(ids), len(ids)), np.uint16)
+    for words in data.view(np.uint64).reshape(len(ids), -1).T.copy():
+        flips += np.bitwise_count(words[:, None] ^ words)
+    return ids[None, np.count_nonzero(flips <= max_flips, axis=1) > 1]
+
+
+def _compare(bucket: Bucket, planes: Hyperplanes, threshold: float) -> np.ndarray:
     """Three rows: the ids with new links, the heads of their trees, and how many vectors those links lead to.
 
     A pair is new in exactly one tile: that of its two blocks, in the first table that does not split it.
     """
-    vectors = _matrix(members.field("vector"))
+    vectors = scaled_matrix(bucket.members.field("vector"))
     norms = np.linalg.norm(vectors, axis=1)
     is_link = np.triu(vectors @ vectors.T / np.outer(norms, norms) >= threshold, 1)
+    if bucket.has_two_blocks:
+        is_link &= bucket.blocks[:, None] != bucket.blocks
     involved = np.flatnonzero(is_link.any(axis=0) | is_link.any(axis=1))
-    ids, copies, blocks = (values[involved] for values in fields(members, "id", "copies", "block"))
+    ids, copies = (values[involved] for values in fields(bucket.members, "id", "copies"))
     is_link = is_link[np.ix_(involved, involved)]
-    if has_two_blocks:
-        is_link &= blocks[:, None] != blocks
-    for signs in planes.signatures(vectors[involved]).T[:table]:
+    for signs in planes.signatures(vectors[involved]).T[: bucket.table].copy():
         is_link &= signs[:, None] != signs
     forest = Forest(len(involved))
     forest.link(*np.nonzero(is_link))

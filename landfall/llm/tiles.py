@@ -15,13 +15,15 @@ def deal_into_blocks(entries: DataFrame, block_rows: int, scratch: Scratch) -> D
     """The entries that have someone to be compared with, each with its ``block`` and the number of ``partners``.
 
     An entry has an ``id``, a ``bucket`` and a flag ``is_stored``; without the flag it only visits the bucket to
-    meet the stored ones. An optional ``weight`` lets a bulky entry count as several rows.
+    meet the stored ones. An optional ``n_members`` makes an entry a parcel of several, and an optional ``weight``
+    lets a bulky one count as several rows.
     """
-    weight = F.col("weight") if "weight" in entries.columns else F.lit(1)
+    members = F.col("n_members") if "n_members" in entries.columns else F.lit(1)
+    weight = F.col("weight") if "weight" in entries.columns else members
     sizes = scratch.table(
         entries.groupBy("bucket")
         .agg(
-            F.count("*").alias("members"),
+            F.sum(members).alias("members"),
             F.ceil(F.sum(weight) / block_rows).alias("blocks"),
             F.ceil(F.sum(F.when(F.col("is_stored"), weight)) / block_rows).alias("stored_blocks"),
         )

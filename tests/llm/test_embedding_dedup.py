@@ -1,8 +1,11 @@
 import numpy as np
 import pyarrow as pa
 
-from landfall.llm import queries
-from landfall.llm.embedding_dedup import Hyperplanes, embedding_groups
+from landfall.llm import embedding_dedup, queries
+from landfall.llm.embedding_dedup import SKETCH_BITS, allowed_flips, embedding_groups, suspects
+from landfall.llm.scratch import Scratch
+from landfall.llm.sign_tables import Hyperplanes
+from landfall.runtime import send_package
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.corpora import stored_rows, with_clashing_columns
 
@@ -13,10 +16,15 @@ def embeddings_of(spark, rows):
     return with_clashing_columns(spark, table)
 
 
-def brute_force(rows):
+def brute_force(rows, planes=None):
+    """With ``planes``, without the links that all their tables split, which may be one in 10,000."""
     ids, vectors = (np.array(part) for part in zip(*rows, strict=True))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     is_link = (units @ units.T >= 0.95) & ~np.eye(len(ids), dtype=bool)
+    if planes:
+        signs, (some, others) = planes.sign(pa.array(vectors.tolist())), np.nonzero(is_link)
+        is_link[some, others] = (signs[some] == signs[others]).any(axis=1)
+        assert is_link.sum() >= 0.9999 * len(some)
     roots = smallest_reachable(ids.tolist(), ids[np.argwhere(is_link)].tolist())
     return sorted((one, links, roots[one], one == roots[one]) for one, links in zip(ids, is_link.sum(1), strict=True))
 
@@ -46,6 +54,35 @@ def test_tables_reach_their_recall_at_any_size():
         assert (planes.signatures(bases) == planes.signatures(turned(bases, 0.95, draw))).any(axis=1).mean() > 0.975
 
 
+def test_sketches_of_pairs_at_the_threshold_differ_as_rarely_as_promised():
+    draw = np.random.default_rng(2)
+    bases, planes = draw.uniform(-1, 1, (5000, 64)), Hyperplanes(1, SKETCH_BITS, seed=0)
+    flips = (planes.signatures(bases) != planes.signatures(turned(bases, 0.95, draw))).sum(axis=1)
+    assert 0.02 < (flips > allowed_flips(0.95, 0.05)).mean() < 0.06
+    assert allowed_flips(1.0, 0.05) == 0
+
+
+def test_only_vectors_with_a_partner_are_suspects_also_where_shards_are_dealt_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SKETCH_BLOCK_ROWS", 64)
+    draw = np.random.default_rng(3)
+    bases = draw.standard_normal((1000, 64))
+    crowd = bases[0] + 0.01 * draw.standard_normal((200, 64))
+    rows = list(enumerate(np.vstack([bases, turned(bases[:100], 0.9501, draw), crowd]).tolist()))
+    vectors = embeddings_of(spark, rows).selectExpr("vec_id AS id", "embedding AS vector")
+    send_package(spark)
+    with Scratch() as scratch:
+        found = sorted(row.id for row in suspects(vectors, 0.95, 1e-4, 0, scratch).collect())
+    assert found == [*range(100), *range(1000, 1300)]
+
+
+def test_a_crowd_too_large_to_screen_keeps_every_link_that_shares_a_bucket(spark):
+    draw = np.random.default_rng(4)
+    noise = draw.choice([0.001, 0.25], (900, 1), p=[0.7, 0.3]) * draw.standard_normal((900, 16))
+    rows = list(enumerate((draw.standard_normal(16) + noise).tolist() + draw.standard_normal((3000, 16)).tolist()))
+    expected = brute_force(rows, Hyperplanes.sized_for(len(rows), 0.95, 1e-4 / 2, seed=0))
+    assert sorted(embedding_groups(embeddings_of(spark, rows)).collect()) == expected
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = list(enumerate(unusable * 2))
