@@ -18,9 +18,9 @@ def banded_edit_distance(one: Column, other: Column, limit: int) -> Column:
     if not 0 <= limit <= MAX_LIMIT:
         raise ValueError(f"the limit must be from 0 to {MAX_LIMIT}")
     ordered = F.when(F.length(one) >= F.length(other), _pair(one, other)).otherwise(_pair(other, one))
-    core = _let(_let(ordered, _reversed_rest), _reversed_rest)
-    spelled = _let(core, lambda pair: _pair(characters(pair["longer"]), characters(pair["shorter"])))
-    return _let(spelled, lambda pair: _walk_band(pair["longer"], pair["shorter"], limit))
+    core = let(let(ordered, _reversed_rest), _reversed_rest)
+    spelled = let(core, lambda pair: _pair(characters(pair["longer"]), characters(pair["shorter"])))
+    return let(spelled, lambda pair: _walk_band(pair["longer"], pair["shorter"], limit))
 
 
 def characters(text: Column) -> Column:
@@ -28,7 +28,7 @@ def characters(text: Column) -> Column:
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ""))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once. Inside a lambda Spark would compute it at every mention."""
     return F.transform(F.array(value), body)[0]
 
@@ -83,8 +83,8 @@ def _walk_band(longer: Column, shorter: Column, limit: int) -> Column:
 
         in_band = [F.get(longer, column + (bit - limit)) for bit in range(width)]
         matches = sum(F.when(other == character, 1 << bit).otherwise(0) for bit, other in enumerate(in_band))
-        level = _let(matches.cast("bigint"), level_with_diagonal)
-        return F.when(before["distance"] > limit, before).otherwise(_let(level, after))
+        level = let(matches.cast("bigint"), level_with_diagonal)
+        return F.when(before["distance"] > limit, before).otherwise(let(level, after))
 
     first = state(F.lit(0), F.lit(band - above_matrix).cast("bigint"), F.lit(above_matrix).cast("bigint"), surplus)
     return F.aggregate(shorter, first, advance, lambda last: F.least(last["distance"], F.lit(limit + 1)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.components import connected_components
 from landfall.llm.corpus import identified_texts
-from landfall.llm.edit_distance import banded_edit_distance, characters
+from landfall.llm.edit_distance import banded_edit_distance, characters, let
 from landfall.llm.scratch import Scratch, lasting_table
 from landfall.llm.tiles import deal_into_blocks, gather_tiles
 
@@ -128,7 +128,10 @@ def _buckets(line: Column, n_chars: Column, sizes: list[Column]) -> Column:
 
 
 def _links(distinct: DataFrame, texts: DataFrame, max_edits: int, block_rows: int, scratch: Scratch) -> DataFrame:
-    """``id`` and ``other`` of all different lines within ``max_edits``. Only lines that share a bucket are fetched."""
+    """Pairs of ``id`` and ``other`` that connect exactly what all pairs within ``max_edits`` would connect.
+
+    Only lines that share a bucket are fetched, and a tile gives fewer pairs than it has members.
+    """
     entries = distinct.select("id", "n_chars", F.posexplode("buckets").alias("place", "bucket")).select(
         "id",
         "bucket",
@@ -151,12 +154,31 @@ def _links(distinct: DataFrame, texts: DataFrame, max_edits: int, block_rows: in
     described = fetched.withColumns({"n_chars": F.length("line"), "parities": _parities(F.col("line"))})
     seated = described.select("id", "line", "n_chars", "parities", F.inline("seats"))
     tiles = gather_tiles(seated, "id", "is_stored", "n_chars", "parities", "line")
+    trees = tiles.select(F.explode(_linked_ids(F.col("members"), max_edits)).alias("ids"))
+    headed = trees.withColumn("other", F.array_min("ids"))
+    return headed.select(F.explode("ids").alias("id"), "other").where("id != other")
+
+
+def _linked_ids(members: Column, max_edits: int) -> Column:
+    """The ids of each set of several members that links connect.
+
+    Members join one by one. A newcomer is verified against a set only until one line matches, so a crowd of near
+    copies costs about one edit distance for each.
+    """
+
+    def join(trees: Column, member: Column) -> Column:
+        def merge(reached: Column) -> Column:
+            apart = F.filter(trees, lambda tree: F.forall(reached, lambda other: other[0]["id"] != tree[0]["id"]))
+            grown = F.concat(F.flatten(reached), F.array(member))
+            return F.concat(F.when(F.size(reached) == 0, trees).otherwise(apart), F.array(grown))
+
+        def is_reached(tree: Column) -> Column:
+            return F.exists(tree, lambda other: _are_similar(member, other, max_edits))
 
-    def links_of(member: Column, place: Column) -> Column:
-        partners = F.filter(F.slice("members", 1, place), lambda other: _are_similar(member, other, max_edits))
-        return F.struct(member["id"].alias("id"), partners["id"].alias("others"))
+        return let(F.filter(trees, is_reached), merge)
 
-    return tiles.select(F.inline(F.transform("members", links_of))).select("id", F.explode("others").alias("other"))
+    trees = F.aggregate(members, F.array_repeat(members, 0), join)
+    return F.transform(F.filter(trees, lambda tree: F.size(tree) > 1), lambda tree: tree["id"])
 
 
 def _parities(line: Column) -> Column:

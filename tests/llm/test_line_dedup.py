@@ -4,7 +4,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.llm import queries
+from landfall.llm import line_dedup, queries
+from landfall.llm.components import connected_components
 from landfall.llm.edit_distance import banded_edit_distance
 from landfall.llm.line_dedup import remove_repeated_lines
 from tests.llm.brute_force import smallest_reachable
@@ -62,6 +63,20 @@ def test_similar_lines_are_found_at_any_length_and_in_crowded_buckets(spark, max
     assert sorted(found.collect()) == brute_force(spark, by_id(rows), max_edits, min_chars)
 
 
+def test_a_crowd_of_near_copies_gives_a_few_links_for_each_and_not_all_pairs(spark, monkeypatch):
+    counts = []
+
+    def counted(links, scratch):
+        counts.append(links.count())
+        return connected_components(links, scratch)
+
+    monkeypatch.setattr(line_dedup, "connected_components", counted)
+    rows = [(number, f"A made-up footer that differs in one sign: {chr(0x4E00 + number)}") for number in range(200)]
+    found = remove_repeated_lines(documents_of(spark, rows)).select("doc_id", "removed")
+    assert sorted(found.collect()) == [(0, []), *((number, [(0, 0, 0)]) for number in range(1, 200))]
+    assert counts[0] < 3 * len(rows)
+
+
 def test_query_matches_brute_force_without_python(spark, small_dir, written_plans, tmp_path):
     found = queries.line_dedup(spark, small_dir)
     found.write.parquet(str(tmp_path / "lines"))
