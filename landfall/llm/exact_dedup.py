@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import counting_up, flat_bytes, from_flat_bytes, in_slabs
 from landfall.llm.corpus import identified_texts
 from landfall.llm.scratch import Scratch, lasting_table
-from landfall.runtime import send_package
+from landfall.runtime import broadcast_if_small, send_package
 
 CHUNK_BYTES = 1 << 16
 COPIES_PER_LANE = 128
@@ -41,7 +41,8 @@ def exact_duplicates(
         prints = scratch.table(fingerprints(texts, scratch, chunk_bytes, polynomials))
         unsettled, passes = prints, []
         while True:
-            compared = scratch.table(_compare_with_keepers(texts, _elect_keepers(unsettled, scratch), chunk_bytes))
+            candidates = broadcast_if_small(scratch.table(_elect_keepers(unsettled, scratch)))
+            compared = scratch.table(_compare_with_keepers(texts, candidates, chunk_bytes))
             passes.append(compared.where("is_equal").select("doc_id", "keep_id"))
             if compared.where("NOT is_equal").isEmpty():
                 break
