@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection
 from dataclasses import replace
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from landfall.operators.counting import fingerprint
 from landfall.operators.documents import HomeScores, make_documents
 from landfall.operators.star import Dimensions
 from landfall.operators.versions import live
+from landfall.runtime import staged
 from landfall.schemas import DOCUMENTS, FACT_COLUMNS
 from landfall.sources.files import Folder
 from landfall.sources.formats import checked_count
@@ -21,11 +23,11 @@ from landfall.sources.tables import Table, Version, Warehouse, month_in
 
 log = logging.getLogger(__name__)
 
-MONTHLY_DOCUMENTS = replace(DOCUMENTS, name="documents_by_month", month_of="arrival_date")
+MONTHLY_DOCUMENTS = replace(DOCUMENTS.compressed(), name="documents_by_month", month_of="arrival_date")
 
 
 def monthly_store(warehouse: Warehouse) -> PlainFolder:
-    """The documents that :func:`republish` keeps: JSON files in one subfolder per month of arrival."""
+    """The documents that :func:`republish` keeps: gzipped JSON files in one subfolder per month of arrival."""
     return PlainFolder(warehouse.spark, f"{warehouse.path}/{MONTHLY_DOCUMENTS.name}", MONTHLY_DOCUMENTS)
 
 
@@ -56,11 +58,16 @@ def republish(fact: Table, dimensions: Dimensions, home: HomeScores, warehouse:
     def record(number: int, **state) -> None:
         records.create_json(f"{number:08d}.json", {"number": number, "lookups": lookups, **state})
 
+    def documents_of(countries: DataFrame, month: str) -> DataFrame:
+        return make_documents(_current_rows(fact, source, [month]), dimensions._replace(countries=countries), home)
+
     if months:
         # Until they are replaced these months hold unknown documents, so a stop makes the next call do them again.
         settled = {month: digest for month, digest in files.items() if month not in months}
         record(before["number"] + 1, files=settled, rows=rows | dict.fromkeys(months, "unknown"))
-        store.replace_months(make_documents(_current_rows(fact, source, months), dimensions, home), months)
+        # The country dimension may be a join, which each month would otherwise measure and compute again.
+        with staged(dimensions.countries) as countries:
+            store.replace_months(partial(documents_of, countries), months)
     record(before["number"] + 2, files=files, rows=rows)
     checked_count(store.count() if store.exists() else 0, "the document store")
     return months

@@ -1,5 +1,6 @@
 """Comparing results as bags of rows, and running the queries' SQL."""
 
+import gzip
 import io
 import math
 from collections.abc import Iterable, Sequence
@@ -63,6 +64,12 @@ def file_text(output: PlainFolder) -> str:
     return "".join(file.read_bytes().decode() for file in Path(output.path).rglob("part-*"))
 
 
+def gzipped_lines(folder: str | Path) -> list[str]:
+    """The lines of the part files anywhere beneath a folder. Fails unless each of them is a gzip file."""
+    files = Path(folder).rglob("part-*")
+    return [line for file in files for line in gzip.decompress(file.read_bytes()).decode().splitlines()]
+
+
 def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")

@@ -1,9 +1,11 @@
+import json
 import os
 import random
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from landfall.jobs import history, incremental, merges
 from landfall.jobs.republishing import monthly_store, republish
@@ -13,11 +15,11 @@ from landfall.operators.star import Dimensions
 from landfall.operators.versions import live
 from landfall.plans import maintenance
 from landfall.plans.common import fact_of, raw_of
-from landfall.schemas import FACT_COLUMNS
+from landfall.schemas import FACT_COLUMNS, MONTHLY_FACT
 from landfall.sources.plain import PlainFolder
 from landfall.sources.tables import Table
 from tests import data
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, gzipped_lines, physical_plan, rows_of
 from tests.data import APRIL_1, Stop, arrival, day_number, deliver, frame, lookups, odd_tables, revision, stopping, utc
 
 MAY = {"arrdate": APRIL_1 + 30, "depdate": APRIL_1 + 32}
@@ -173,6 +175,38 @@ def test_a_month_that_is_rewritten_with_the_same_rows_keeps_its_documents(spark,
     assert april and set(store.glob("*2016-04*/part-*")) == april and spark.read.json(str(store)).count() == 4
 
 
+def test_monthly_documents_are_compressed_and_never_shuffled(spark, warehouse, monkeypatch):
+    fact = incremental.store_by_month(frame(spark, "arrivals", [arrival(), arrival(cicid=2, **MAY)]), warehouse)
+    given, written, save = lookups(spark), [], DataFrameWriter.save
+
+    def save_and_note(writer, *arguments):
+        written.append(writer._df)
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_note)
+    republish(fact, Dimensions.from_lookups(given), home_scores(given.happiness), warehouse)
+    assert written and not any("hashpartitioning" in physical_plan(rows) for rows in written)
+    store = Path(monthly_store(warehouse).path)
+    ids = {month.name: [json.loads(line)["id"] for line in gzipped_lines(month)] for month in store.iterdir()}
+    assert ids == {"month=2016-04-01": [1], "month=2016-05-01": [2]}
+
+
+def test_undated_arrivals_are_republished_and_a_month_without_matches_gets_no_folder(spark, warehouse):
+    def publish(*records):
+        rows = clean(frame(spark, "arrivals", records))
+        undated = rows.where("id = 1").drop("arrival_date")
+        fact, given = warehouse.table(MONTHLY_FACT), lookups(spark)
+        fact.replace(rows.unionByName(undated, allowMissingColumns=True))
+        return republish(fact, Dimensions.from_lookups(given), home_scores(given.happiness), warehouse)
+
+    assert publish(arrival(), arrival(cicid=2, **MAY)) == ["2016-04", "2016-05", "none"]
+    unmatched = [arrival(cicid=2, i94visa=4, **MAY), arrival(cicid=3, i94visa=4, **JUNE)]
+    assert publish(arrival(), *unmatched) == ["2016-05", "2016-06"]
+    store = monthly_store(warehouse)
+    assert store.folder.names("*") == ["month=2016-04-01", "month=__HIVE_DEFAULT_PARTITION__"]
+    assert rows_of(store.read().select("id", "arrival_date")) == [(1, None), (1, "2016-04-01T00:00:00")]
+
+
 def test_reloading_one_feed_of_the_history_leaves_the_others_even_after_compaction(spark, warehouse):
     def extracts(*lines):
         return frame(spark, "arrival_lines", data.numbered("a.txt", [*data.EXTRACT_HEADERS, *lines]))
