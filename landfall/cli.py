@@ -128,7 +128,7 @@ def _secrets(file: Path | None) -> dict[str, str]:
 )
 def _monthly_run(spark: SparkSession, args: Namespace) -> None:
     """Clean, load, join, export and publish, checking every stage for rows."""
-    outputs = Outputs.under(spark, args.warehouse, args.export, args.documents)
+    outputs = Outputs.under(spark, args.warehouse, args.export, args.documents).with_compressed_documents()
     files = [f"{args.lookups}/{name}" for name in (*(f"{name}.csv" for name in loads.CODE_LISTS), args.report_file)]
     lookups = loads.LookupFiles.at(spark, *files) if args.csv_lookups else read_lookups(spark, args.lookups)
     job = MonthlyRun(_arrivals(spark, args), lookups, outputs, args.home)
@@ -228,7 +228,7 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
 )
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish one document per arrival of the star schema in the warehouse or in a database."""
-    outputs = Outputs.under(spark, args.warehouse, documents=args.documents)
+    outputs = Outputs.under(spark, args.warehouse, documents=args.documents).with_compressed_documents()
     store = outputs.documents
     if args.connector:
         store = ConnectorStore(spark, args.connector, _secrets(args.connector_options))

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 LATE_AFTER_DAYS = 7
 
 # A table and not a plain folder, because a batch and the note that it is stored must appear together.
-STREAMED_DOCUMENTS = replace(DOCUMENTS, name="streamed_documents")
+STREAMED_DOCUMENTS = replace(DOCUMENTS.compressed(), name="streamed_documents")
 DISTINCT_FACT = Layout("distinct_fact", FACT_COLUMNS, month_of="arrival_date")
 WEEKLY_TRAFFIC = Layout(
     "weekly_traffic",

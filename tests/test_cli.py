@@ -13,7 +13,7 @@ from landfall.sources.formats import EmptyTableError
 from landfall.sources.plain import PlainFolder
 from landfall.sources.tables import Table
 from tests import data
-from tests.compare import assert_matches_sql, file_text, rows_of
+from tests.compare import assert_matches_sql, file_text, gzipped_lines, rows_of
 
 
 @pytest.fixture
@@ -48,6 +48,7 @@ def test_monthly_run_from_csv_lookups_in_two_sittings(spark, run, lookup_files,
     run(line)
     assert json.loads(capsys.readouterr().out)["documents"] == 1
     assert rows_of(spark.read.json(f"{warehouse.path}/documents").select("is_more_happy")) == [("True",)]
+    assert len(gzipped_lines(f"{warehouse.path}/documents")) == 1
     assert rows_of(spark.sql("SELECT country, visa FROM arrivals.result")) == [("Aland ", "Work")]
     run(f"check --warehouse {warehouse.path} --export {tmp_path}/out")
     assert json.loads(capsys.readouterr().out)["result_export"] == 1
@@ -74,6 +75,7 @@ def test_the_warehouse_steps_one_by_one(spark, run, lookup_files, warehouse, tmp
     run(f"publish --home Homeland --append {at}")
     run(f"compact --table {warehouse.path}/result")
     assert rows_of(spark.read.json(f"{warehouse.path}/documents").select("is_more_happy")) == [("False",), ("True",)]
+    assert len(gzipped_lines(f"{warehouse.path}/documents")) == 2
     run(f"panels --home Aland {at}")
     assert rows_of(warehouse.read(PANELS).where("panel = 'visa'")) == [("2015-01", "visa", "Work", 1, 1.0, 10.0)]
 
